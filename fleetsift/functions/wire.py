@@ -17,21 +17,22 @@ MAX_PREFIX_BYTES = 5
 
 _FIELD_NUMBERS = range(1, len(EVENT_FIELDS) + 1)
 
+# A prefix is handled as a *word*: its bytes, zero-padded to five, read as one big-endian number. For each
+# byte, these are the places of its seven bits in the prefix's number and in the word.
+_SEPTETS = ((0, 32), (7, 24), (14, 16), (21, 8), (28, 0))
+_ALL_TOP_BITS = 0x80_80_80_80_80
+
 # Damaged prefixes can point anywhere. Positions stop here: past any value, yet short of overflow.
 _LAST_POSITION = 2**31 - 1 - 2 * MAX_PREFIX_BYTES
 
 
 def _length_prefix(field: str) -> str:
-    number = f"(2L * octet_length({field}))"
-    branches = [f"WHEN {number} < 128 THEN binary(char({number}))"]
-    for width in range(2, MAX_PREFIX_BYTES + 1):
-        septets = [
-            f"shiftleft(shiftright({number}, {7 * index}) & 127, {8 * (width - 1 - index)})"
-            for index in range(width)
-        ]
-        top_bits = int("80" * (width - 1) + "00", 16)
-        branches.append(f"WHEN {number} < {128**width}L THEN unhex(hex({' | '.join(septets)} | {top_bits}L))")
-    return f"CASE {' '.join(branches)} END"
+    number = f"shiftleft(bigint(coalesce(octet_length({field}), 0)), 1)"
+    width = f"int((length(bin({number})) + 6) div 7)"
+    septets = " | ".join(f"shiftleft(shiftright({number}, {bit}) & 127L, {shift})" for bit, shift in _SEPTETS)
+    top_bits = f"(shiftleft({_ALL_TOP_BITS}L, 48 - 8 * {width}) & {_ALL_TOP_BITS}L)"
+    several_bytes = f"substring(unhex(hex({septets} | {top_bits})), 1, {width})"
+    return f"if({number} < 128L, binary(char({number})), {several_bytes})"
 
 
 def encoded_event() -> Column:
@@ -41,59 +42,54 @@ def encoded_event() -> Column:
 
 
 def layout_steps(value: str) -> list[list[str]]:
-    """Groups of SQL columns that, added one group after the other, locate the fields in `value`.
+    """Groups of SQL columns that, added one group after the other, read the length prefixes in `value`.
 
-    For field n they give `_width<n>` and `_prefix<n>`, the size and number of its length prefix, and
-    `_end<n>`, the position just past the field. The expressions below read these columns.
+    For field n they give `_width<n>` and `_prefix<n>`, the size and the number of its prefix, and `_end<n>`,
+    the position just past the field.
     """
-    steps = [[f"coalesce({value}, X'') AS _bytes", "1 AS _end0"]]
-    for n in _FIELD_NUMBERS:
-        start, lead, word, width = f"_end{n - 1}", f"_lead{n}", f"_word{n}", f"_width{n}"
-        # The next five bytes as one number, zero-padded. Most prefixes are one byte and skip the hex detour.
-        five_bytes = f"bigint(conv(rpad(hex(substring(_bytes, {start}, 5)), 10, '0'), 16, 10))"
-        shifts = [8 * (MAX_PREFIX_BYTES - 1 - index) for index in range(MAX_PREFIX_BYTES)]
-        last_byte = " ".join(f"WHEN {word} & {128 << shift}L = 0 THEN {i + 1}" for i, shift in enumerate(shifts))
-        septets = " | ".join(
-            f"shiftleft(shiftright({word}, {shift}) & 127, {7 * i})" for i, shift in enumerate(shifts)
-        )
-        prefix = f"({septets}) & ~shiftleft(-1L, 7 * {width})"
-        steps.append(
-            [
-                f"ascii(string(substring(_bytes, {start}, 1))) AS {lead}",
-                f"if({lead} < 128, shiftleft(bigint({lead}), 32), coalesce({five_bytes}, 0L)) AS {word}",
-                f"CASE {last_byte} ELSE {MAX_PREFIX_BYTES + 1} END AS {width}",
-                f"{prefix} AS _prefix{n}",
-                f"int(least({start} + {width} + shiftright({prefix}, 1), {_LAST_POSITION})) AS _end{n}",
-            ]
-        )
-    return steps
-
-
-def faulty_field() -> Column:
-    """The number of the first field that can't be read; null if the value is decodable."""
-    branches = " ".join(
-        f"WHEN _width{n} > {MAX_PREFIX_BYTES} OR _prefix{n} & 1 = 1 OR _end{n} - 1 > length(_bytes) THEN {n}"
-        for n in _FIELD_NUMBERS
-    )
-    return F.expr(f"CASE {branches} END")
-
-
-def has_bad_length(field_no: Column) -> Column:
-    """Whether that field's prefix never ends, or is complete but negative."""
-    checks = ", ".join(
-        f"_width{n} > {MAX_PREFIX_BYTES} "
-        f"OR (_prefix{n} & 1 = 1 AND _end{n - 1} + _width{n} - 1 <= length(_bytes))"
+    return [[f"coalesce({value}, X'') AS _bytes", "1 AS _end0"], *map(_read_prefix, _FIELD_NUMBERS)]
+
+
+def _read_prefix(n: int) -> list[str]:
+    start, lead, word, width = f"_end{n - 1}", f"_lead{n}", f"_word{n}", f"_width{n}"
+    # Most prefixes are one byte, and skip this detour through hex digits.
+    five_bytes = f"bigint(conv(rpad(hex(substring(_bytes, {start}, 5)), 10, '0'), 16, 10))"
+    last_byte = " ".join(f"WHEN {word} & {128 << shift}L = 0L THEN {bit // 7 + 1}" for bit, shift in _SEPTETS)
+    septets = " | ".join(f"shiftleft(shiftright({word}, {shift}) & 127L, {bit})" for bit, shift in _SEPTETS)
+    # Written out twice below, so that Spark generates it as a method of its own.
+    prefix = f"({septets}) & ~shiftleft(-1L, 7 * {width})"
+    return [
+        f"ascii(string(substring(_bytes, {start}, 1))) AS {lead}",
+        f"if({lead} < 128, shiftleft(bigint({lead}), 32), coalesce({five_bytes}, 0L)) AS {word}",
+        f"CASE {last_byte} ELSE {MAX_PREFIX_BYTES + 1} END AS {width}",
+        f"{prefix} AS _prefix{n}",
+        f"int(least({start} + {width} + shiftright({prefix}, 1), {_LAST_POSITION}L)) AS _end{n}",
+    ]
+
+
+def layout_summary() -> str:
+    """SQL that sums up the columns of `layout_steps` in `_fault` and each field's `_from<n>` and `_to<n>`.
+
+    `_fault` is null for a decodable value, and else the number of the first field that can't be read:
+    negative if its prefix is endless or odd, positive if the value ends too soon.
+
+    It is a one-row generator because Spark looks through plain columns. Each position builds on the one
+    before, so a filter or join key that it rewrote in terms of the raw bytes would grow exponentially.
+    """
+    faults = " ".join(
+        f"WHEN _width{n} > {MAX_PREFIX_BYTES} THEN {-n} "
+        f"WHEN _prefix{n} & 1L = 1L THEN if(_end{n - 1} + _width{n} > length(_bytes) + 1, {n}, {-n}) "
+        f"WHEN _end{n} > length(_bytes) + 1 THEN {n}"
         for n in _FIELD_NUMBERS
     )
-    return F.element_at(F.expr(f"array({checks})"), field_no)
+    bounds = ", ".join(f"_end{n - 1} + _width{n}, _end{n}" for n in _FIELD_NUMBERS)
+    names = ", ".join(f"_from{n}, _to{n}" for n in _FIELD_NUMBERS)
+    return f"stack(1, CASE {faults} END, {bounds}) AS (_fault, {names})"
 
 
-def decoded_fields() -> dict[str, Column]:
-    """The five fields of a decodable value, by name. Bytes that aren't UTF-8 read as U+FFFD."""
+def decoded_fields(value: str) -> dict[str, Column]:
+    """The five fields of a decodable value, from `layout_summary`. Bytes that aren't UTF-8 read as U+FFFD."""
     return {
-        field: F.expr(
-            f"make_valid_utf8(string(substring(_bytes, _end{n - 1} + _width{n}, "
-            f"_end{n} - _end{n - 1} - _width{n})))"
-        )
+        field: F.expr(f"make_valid_utf8(string(substring({value}, _from{n}, _to{n} - _from{n})))")
         for n, field in zip(_FIELD_NUMBERS, EVENT_FIELDS)
     }

@@ -20,39 +20,38 @@ STATEMENT_TABLES = ("events", "PCOLLECTION")
 DECODING_METRICS = "decoding"
 
 
-def locate_fields(messages: DataFrame) -> DataFrame:
-    """Add the layout columns of `msg_value` (see `wire`) and `field_no`: the first faulty field, or null."""
+def _locate_fields(messages: DataFrame) -> DataFrame:
+    """Add the columns of `wire.layout_summary` for `msg_value`."""
+    located = messages
     for columns in wire.layout_steps("msg_value"):
-        messages = messages.selectExpr("*", *columns)
-    # Besides counting, `observe` is a boundary that Spark moves no filter across. Each position builds on
-    # the one before, so a filter pushed through them would grow exponentially, and the stage's generated
-    # code would pass the size up to which the JVM compiles it.
-    return messages.withColumn("field_no", wire.faulty_field()).observe(
+        located = located.selectExpr("*", *columns)
+    # Besides counting, `observe` ends the generated method, which the JVM compiles only while it is small.
+    return located.select(*messages.columns, F.expr(wire.layout_summary())).observe(
         f"{DECODING_METRICS}_{uuid.uuid4().hex[:8]}",
         F.count("*").alias("messages"),
-        F.count("field_no").alias("undecodable"),
+        F.count("_fault").alias("undecodable"),
     )
 
 
 def decode_events(messages: DataFrame, strict: bool = False) -> DataFrame:
     """Replace `msg_value` by the five event fields. Undecodable messages are left out, or if `strict` fail."""
-    decodable = F.col("field_no").isNull()
+    decodable = F.col("_fault").isNull()
     if strict:
         complaint = F.format_string("Undecodable message at partition %d, offset %d", "partition_id", "msg_offset")
         decodable = F.when(decodable, True).otherwise(F.raise_error(complaint))
-    located = locate_fields(messages).where(decodable)
+    located = _locate_fields(messages).where(decodable)
     if strict:
         # Without this boundary a later filter could be tested first and hide a bad message.
         located = located.observe(f"accepted_{uuid.uuid4().hex[:8]}", F.count("*").alias("messages"))
     envelope = [name for name in messages.columns if name != "msg_value"]
-    return located.select(*envelope, *(field.alias(name) for name, field in wire.decoded_fields().items()))
+    return located.select(*envelope, *(field.alias(name) for name, field in wire.decoded_fields("msg_value").items()))
 
 
 def inspect_messages(messages: DataFrame) -> DataFrame:
     """Keep every message as it is, and add the five event fields, which are null if it is undecodable."""
-    decodable = F.col("field_no").isNull()
-    fields = [F.when(decodable, field).alias(name) for name, field in wire.decoded_fields().items()]
-    return locate_fields(messages).select(*messages.columns, *fields)
+    decodable = F.col("_fault").isNull()
+    fields = [F.when(decodable, field).alias(name) for name, field in wire.decoded_fields("msg_value").items()]
+    return _locate_fields(messages).select(*messages.columns, *fields)
 
 
 def decode_alerts(messages: DataFrame, indicator: Indicator = STANDING_INDICATOR) -> DataFrame:
@@ -70,12 +69,12 @@ def undecodable_messages(messages: DataFrame) -> DataFrame:
     reason = (
         F.when(size.isNull(), "null")
         .when(size == 0, "empty")
-        .when(wire.has_bad_length(F.col("field_no")), "bad_length")
+        .when(F.col("_fault") < 0, "bad_length")
         .otherwise("truncated")
     )
-    faulty = locate_fields(messages).where(F.col("field_no").isNotNull())
+    faulty = _locate_fields(messages).where(F.col("_fault").isNotNull())
     return faulty.select(
-        *messages.columns, reason.alias("reason"), F.when(size > 0, F.col("field_no")).alias("field_no")
+        *messages.columns, reason.alias("reason"), F.when(size > 0, F.abs("_fault")).alias("field_no")
     )
 
 

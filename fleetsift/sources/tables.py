@@ -56,9 +56,6 @@ class AppendTable:
         """All commits, oldest first."""
         return _list_commits(self.spark, self.path)
 
-    def find(self, name: str) -> Commit | None:
-        return next((commit for commit in self.commits() if commit.name == name), None)
-
     def append(self, rows: DataFrame, name: str | None = None) -> Commit:
         """Commit the rows, all or none, unless a commit of that name exists. Return the commit.
 

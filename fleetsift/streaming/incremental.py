@@ -35,9 +35,6 @@ class Ledger:
         self.table = CompactingTable(spark, path, f"{schema}, _hour BIGINT", cumulative=False)
         self._time = time
 
-    def has(self, batch_name: str) -> bool:
-        return self.table.find(batch_name) is not None
-
     def record(self, rows: DataFrame, batch_name: str) -> DataFrame:
         """Store a batch's rows unless that was done before, and return them as stored."""
         commit = self.table.append(self._in_hour_order(rows), batch_name)
@@ -56,12 +53,16 @@ class Ledger:
                 stored = stored.where(F.col("_hour").isin(wanted))
         return stored.drop("_hour")
 
-    def unseen(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """One of `rows` for each `key` that isn't stored yet. Rows with equal keys must have equal times."""
-        distinct = rows.dropDuplicates(list(key))
-        if not self.table.commits():
-            return distinct
-        return distinct.join(self.around(rows), list(key), "left_anti")
+    def record_unseen(self, rows: DataFrame, key: Sequence[str], batch_name: str) -> DataFrame:
+        """`record` one row for each `key` that isn't stored yet, null equalling null.
+
+        Rows with equal keys must have equal times.
+        """
+        unseen = rows.dropDuplicates(list(key))
+        if self.table.commits():
+            seen = self.around(rows)
+            unseen = unseen.join(seen, [unseen[name].eqNullSafe(seen[name]) for name in key], "left_anti")
+        return self.record(unseen, batch_name)
 
     def _with_hour(self, rows: DataFrame) -> DataFrame:
         hour = period_number(F.col(self._time), _HOUR_SECONDS)

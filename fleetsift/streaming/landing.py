@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,7 +16,6 @@ from fleetsift.operators.events import (
     reported_time,
     undecodable_messages,
 )
-from fleetsift.plans.scratch import materialize
 from fleetsift.sources.topics import FolderTopic, KafkaTopic, forwarded
 from fleetsift.streaming.incremental import Ledger
 from fleetsift.streaming.runner import AppendJob, StreamJob, StreamRun
@@ -106,8 +105,8 @@ class WindowedEvents(AppendJob):
 class Deduplicator(StreamJob):
     """Forwards each distinct message (key, time and value) once, however far apart its resends arrive.
 
-    Copies within a micro-batch collapse before the shuffle. Earlier messages are remembered by their SHA-256
-    digest, and since a resend keeps its time, only the hours that a batch touches are searched.
+    Copies within a micro-batch collapse before the shuffle. Earlier messages are looked up in a ledger, and
+    since a resend keeps its time, only in the hours that the batch touches.
     """
 
     destination: FolderTopic | KafkaTopic
@@ -116,20 +115,9 @@ class Deduplicator(StreamJob):
         return self.destination.read()
 
     def _start(self, stream: DataFrame, run: StreamRun) -> StreamingQuery:
-        return run.for_each_batch(stream.withColumn("digest", self._digest()), self._forward)
-
-    @staticmethod
-    def _digest() -> Column:
-        parts = []
-        for part in (F.col("msg_key"), F.col("msg_time").cast("string"), F.col("msg_value")):
-            # The length keeps the parts from running into each other, and tells null from empty.
-            parts += [F.coalesce(F.octet_length(part), F.lit(-1)).cast("string"), F.lit(":"), part]
-        return F.unhex(F.sha2(F.concat_ws("", *(part.cast("string") for part in parts)), 256))
+        return run.for_each_batch(stream, self._forward)
 
     def _forward(self, batch: DataFrame, name: str) -> None:
-        seen = Ledger(self.spark, f"{self.folder}/seen", "digest BINARY, msg_time TIMESTAMP_NTZ", "msg_time")
-        if seen.has(name):
-            return
-        fresh = materialize(seen.unseen(batch, ["digest"])).frame
+        seen = Ledger(self.spark, f"{self.folder}/seen", schemas.MESSAGE_SCHEMA, "msg_time")
+        fresh = seen.record_unseen(batch, ["msg_key", "msg_time", "msg_value"], name)
         self.destination.publish(forwarded(fresh), name)
-        seen.record(fresh, name)

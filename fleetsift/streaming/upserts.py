@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from fleetsift.functions.text import all_filled
 from fleetsift.operators.enrich import enriched_row, lookup_join
@@ -58,25 +59,25 @@ class FileCatalog(KeyedJob):
     )
     KEY = (_MD5,)
 
+    _SIGHTING_SCHEMA = (
+        "event_id BIGINT, received_at TIMESTAMP_NTZ, event_time TIMESTAMP_NTZ, host_name STRING, "
+        "action_file_name STRING, action_file_md5 STRING"
+    )
+
     def read(self) -> DataFrame:
         return self.table.read().drop("first_event_id")
 
     def _start(self, stream: DataFrame, run: StreamRun) -> StreamingQuery:
-        columns = ["event_id", "received_at", "event_time", "host_name", "action_file_name", _MD5]
-        return run.for_each_batch(stream.where(all_filled(_MD5)).select(*columns), self._merge)
+        sightings = stream.where(all_filled(_MD5)).to(StructType.fromDDL(self._SIGHTING_SCHEMA))
+        return run.for_each_batch(sightings, self._merge)
 
     def _merge(self, batch: DataFrame, name: str) -> None:
         table = self.table
-        events = Ledger(
-            self.spark, f"{self.folder}/events", "event_id BIGINT, received_at TIMESTAMP_NTZ", "received_at"
-        )
+        events = Ledger(self.spark, f"{self.folder}/events", self._SIGHTING_SCHEMA, "received_at")
         hosts = Ledger(self.spark, f"{self.folder}/hosts", f"{_MD5} STRING, host_name STRING")
-        if events.has(name):
-            return
-
-        fresh = materialize(events.unseen(batch, ["event_id"])).frame
+        fresh = events.record_unseen(batch, ["event_id"], name)
         pair = [_MD5, "host_name"]
-        new_hosts = hosts.record(hosts.unseen(fresh.select(*pair).dropna(), pair), name)
+        new_hosts = hosts.record_unseen(fresh.select(*pair).dropna(), pair, name)
         parts = fresh.select(
             _MD5,
             F.lit(1).alias("events"),
@@ -89,8 +90,6 @@ class FileCatalog(KeyedJob):
         if table.exists():
             parts = parts.unionByName(join_dimension(table.read(), fresh.select(_MD5).distinct(), self.KEY))
         table.upsert(self._add_up(parts), name)
-        # Last, so that a replay after a crash finds the same fresh events.
-        events.record(fresh, name)
 
     @staticmethod
     def _add_up(parts: DataFrame) -> DataFrame:

@@ -2,7 +2,6 @@
 
 import contextlib
 import io
-import itertools
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from datetime import datetime, timedelta
@@ -13,8 +12,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from fleetsift.queries.dataset import TABLE_SCHEMAS
+from fleetsift.schemas import LINE_SCHEMA
 
 
 def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
@@ -38,3 +40,71 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     for name in inexact:
         got, wanted = (table.sort_by([(key, "ascending") for key in exact])[name] for table in (actual, expected))
         assert got.to_pylist() == pytest.approx(wanted.to_pylist(), rel=1e-9, abs=1e-12)
+
+
+def rows_of(frame: DataFrame) -> Counter:
+    """The rows as a multiset of tuples."""
+    return Counter(map(tuple, frame.collect()))
+
+
+def values_of(frame: DataFrame, column: str) -> Counter:
+    return Counter(value for (value,) in frame.select(column).collect())
+
+
+def arrow_table(rows: Iterable[tuple], schema: str) -> pa.Table:
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    return pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in rows], fields)
+
+
+def frame_of(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    return spark.createDataFrame(arrow_table(rows, schema), StructType.fromDDL(schema))
+
+
+def numbered_lines(spark: SparkSession, files: Mapping[str, Iterable[str]]) -> DataFrame:
+    lines = [(name, number, text) for name, texts in files.items() for number, text in enumerate(texts, 1)]
+    return frame_of(spark, lines, LINE_SCHEMA)
+
+
+def deliver(folder: Path, table: pa.Table) -> None:
+    """Add one more Parquet file to a folder that a stream may be watching."""
+    folder.mkdir(exist_ok=True)
+    hidden = folder / ".incoming"
+    pq.write_table(table, hidden)
+    hidden.rename(folder / f"part-{len(list(folder.iterdir()))}.parquet")
+
+
+def varint(number: int) -> bytes:
+    return bytes([number]) if number < 128 else bytes([number % 128 + 128]) + varint(number // 128)
+
+
+def encode(*fields: str | bytes) -> bytes:
+    """The wire form of the given fields, padded with empty ones to five."""
+    data = [field.encode() if isinstance(field, str) else field for field in fields] + [b""] * (5 - len(fields))
+    return b"".join(varint(2 * len(field)) + field for field in data)
+
+
+def at(seconds: float) -> datetime:
+    """A time near one that doesn't exist on the clocks of the test session's time zone."""
+    return datetime(2025, 3, 9, 2) + timedelta(seconds=seconds)
+
+
+def message_rows(values: Iterable[bytes | None], first_offset: int = 0, partition: int = 0) -> list[tuple]:
+    return [(partition, offset, at(offset), "ws-1", value) for offset, value in enumerate(values, first_offset)]
+
+
+def plan_of(frame: DataFrame, mode: str = "simple") -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        frame.explain(mode)
+    return text.getvalue()
+
+
+@contextlib.contextmanager
+def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    """Apply session settings that are otherwise unset."""
+    for name, value in values.items():
+        spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        for name in values:
+            spark.conf.unset(name)

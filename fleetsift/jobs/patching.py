@@ -16,7 +16,6 @@ from fleetsift.plans.skew import join_dimension
 from fleetsift.sources.tables import KeyedTable
 
 _KEY = ["line_key"]
-_INITIAL_COMMIT = "initial"
 
 
 class LookupTable:
@@ -27,7 +26,8 @@ class LookupTable:
 
     def create(self, lookup: DataFrame) -> None:
         """Store the records to start from, unless that was done before."""
-        self._table.insert(lookup.withColumn("patch_file", F.lit(None).cast("string")), _INITIAL_COMMIT)
+        if not self._table.exists():
+            self._table.insert(lookup)
 
     def apply(self, patches: DataFrame) -> None:
         """Merge patch records that have their `source_file`."""
@@ -50,8 +50,7 @@ class EnrichedTable:
     def create(self, main: DataFrame, lookup: DataFrame) -> None:
         """Store the enrichment to start from, unless that was done before."""
         if not self._table.exists():
-            unpatched = F.lit(None).cast("string").alias("patch_file")
-            self._table.insert(lookup_join(main, lookup).select(*_KEY, enriched_row(), unpatched), _INITIAL_COMMIT)
+            self._table.insert(lookup_join(main, lookup).select(*_KEY, enriched_row()))
 
     def refresh(self, main: DataFrame, patches: DataFrame) -> DataFrame:
         """Merge patch records. Return each `row` that now occurs more or less often, with both numbers."""

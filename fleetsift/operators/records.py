@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -83,5 +84,8 @@ class LineCounter:
 
     def counts(self) -> LineCounts:
         """Call this after that job has run."""
-        # When no line is a record, Spark drops that branch from the plan, and its counts with it.
-        return LineCounts(**(self._observation.get or self._source.agg(*self._metrics).first().asDict()))
+        try:
+            return LineCounts(**self._observation.get)
+        except Py4JJavaError:
+            # When no line is a record, Spark drops that branch from the plan, and its counts with it.
+            return LineCounts(*self._source.agg(*self._metrics).first())

@@ -49,7 +49,10 @@ def key_overlap(main: DataFrame, lookup: DataFrame) -> DataFrame:
         on_side = F.col("side") == side
         # A sketch ignores the empty string, which is a key like any other, so it gets hashes.
         key = F.when(on_side, F.xxhash64("line_key"))
-        partial += [F.count_if(on_side).alias(f"{side}_records"), F.theta_sketch_agg(key, _THETA_LG_ENTRIES).alias(side)]
+        partial += [
+            F.count_if(on_side).alias(f"{side}_records"),
+            F.theta_sketch_agg(key, _THETA_LG_ENTRIES).alias(side),
+        ]
         merged += [
             F.coalesce(F.sum(f"{side}_records"), F.lit(0)).alias(f"{side}_records"),
             F.theta_union_agg(side, _THETA_LG_ENTRIES).alias(side),

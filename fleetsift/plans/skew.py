@@ -1,5 +1,6 @@
 """Finding the keys that are too large for one task, and joins that spread them."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -11,6 +12,10 @@ from fleetsift.plans.scratch import Materialized, materialize
 
 _SALT = "_salt"
 
+# Pieces are dealt to tasks by hash, which comes out even only if they are small and many.
+_PIECES_PER_LIMIT = 4
+_PIECES_PER_TASK = 16
+
 
 @dataclass(frozen=True)
 class HeavyKeys:
@@ -20,38 +25,49 @@ class HeavyKeys:
     """
 
     keys: Sequence[str]
+    limit: float
     weights: dict[int, float]
     complete: bool
 
     def __bool__(self) -> bool:
-        return bool(self.weights)
-
-    def listed(self) -> Column:
-        """True for the rows of the keys in `weights`."""
-        return F.xxhash64(*self.keys).isin(list(self.weights))
+        return bool(self.weights) or not self.complete
 
     def covering(self) -> Column:
         """True for the rows of every heavy key. If there were too many to list, that means all rows."""
-        return self.listed() if self.complete else F.lit(True)
+        return self._is_listed() if self.complete else F.lit(True)
+
+    def pieces(self, most: int) -> Column:
+        """Into how many pieces, up to `most`, to cut a row's key so that each stays well below the limit.
 
-    def above(self, limit: int) -> "HeavyKeys":
+        A key that isn't listed stays whole. It is lighter than all listed ones, so its share is small.
+        """
+        counts = [min(most, math.ceil(_PIECES_PER_LIMIT * weight / self.limit)) for weight in self.weights.values()]
+        by_hash = F.map_from_arrays(F.lit(list(self.weights)), F.lit(counts)).cast("map<bigint, bigint>")
+        return F.when(self._is_listed(), by_hash[F.xxhash64(*self.keys)]).otherwise(1)
+
+    def above(self, limit: float) -> "HeavyKeys":
+        """The keys that also exceed a higher limit."""
         weights = {key: weight for key, weight in self.weights.items() if weight > limit}
-        return HeavyKeys(self.keys, weights, self.complete or len(weights) < len(self.weights))
+        return HeavyKeys(self.keys, limit, weights, self.complete or len(weights) < len(self.weights))
+
+    def _is_listed(self) -> Column:
+        return F.xxhash64(*self.keys).isin(list(self.weights))
 
 
 def find_heavy_keys(
-    frame: DataFrame, keys: Sequence[str], limit: int | None = None, weight: Column | None = None
+    frame: DataFrame, keys: Sequence[str], limit: float | None = None, weight: Column | None = None
 ) -> HeavyKeys:
     """Find, in one pre-aggregated pass, the keys whose `weight` (by default their rows) exceeds `limit`."""
+    limit = GROUP_ROWS.of(frame) if limit is None else limit
     most = LITERALS.of(frame)
     heaviest = (
         frame.groupBy(F.xxhash64(*keys).alias("key_hash"))
         .agg((F.count("*") if weight is None else weight).alias("weight"))
-        .where(F.col("weight") > (GROUP_ROWS.of(frame) if limit is None else limit))
+        .where(F.col("weight") > limit)
         .orderBy(F.desc("weight"))
         .take(most + 1)
     )
-    return HeavyKeys(keys, dict(heaviest[:most]), complete=len(heaviest) <= most)
+    return HeavyKeys(keys, limit, dict(heaviest[:most]), complete=len(heaviest) <= most)
 
 
 def task_count(frame: DataFrame) -> int:
@@ -60,7 +76,7 @@ def task_count(frame: DataFrame) -> int:
 
 
 def salted_join(left: DataFrame, right: DataFrame, heavy: HeavyKeys, how: str = "inner") -> DataFrame:
-    """Join on `heavy.keys`, dealing a heavy key's left rows over all tasks and copying its right rows to each.
+    """Join on `heavy.keys`, cutting a heavy key's left rows into pieces and copying its right rows to each.
 
     `how` is a join type that emits no unmatched right rows. The salt doesn't depend on row order, so a
     retried task deals its rows the same way; the input partition in it separates identical rows.
@@ -68,7 +84,7 @@ def salted_join(left: DataFrame, right: DataFrame, heavy: HeavyKeys, how: str =
     if not heavy:
         return left.join(right, list(heavy.keys), how)
     tasks = task_count(left)
-    salts = F.when(heavy.listed(), tasks).otherwise(1).cast("bigint")
+    salts = heavy.pieces(_PIECES_PER_TASK * tasks)
     on = [*heavy.keys, _SALT]
     dealt = left.withColumn(_SALT, F.pmod(F.xxhash64(F.spark_partition_id(), *left.columns), salts))
     copied = right.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))

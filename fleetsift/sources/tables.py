@@ -8,7 +8,6 @@ never changed or removed, so a frame that was read earlier stays valid.
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,6 +63,8 @@ class AppendTable:
         commits = self.commits()
         for commit in commits:
             if commit.name == name:
+                # A stateful stream saves its state only as its micro-batch is computed, in a replay too.
+                rows.write.save(format="noop", mode="append")
                 return commit
         return self._write(rows, self.path, commits[-1].number + 1 if commits else 1, name or unique_name())
 
@@ -143,8 +144,8 @@ class KeyedTable:
 
     def replace(self, keys: DataFrame, rows: DataFrame, name: str | None = None) -> None:
         """Delete what is stored under the distinct `keys`, then add `rows`."""
-        deletions = keys.select(*self.key, F.lit(_DELETE).alias("_change"))
-        self._commit(self._marked(rows, F.lit(_INSERT)).unionByName(deletions, allowMissingColumns=True), name)
+        deletions = self._marked(keys.select(*self.key), F.lit(_DELETE))
+        self._commit(self._marked(rows, F.lit(_INSERT)).union(deletions), name)
 
     def upsert(self, rows: DataFrame, name: str | None = None, delete_where: Column | None = None) -> None:
         """Let each of `rows`, whose keys are distinct, replace its key's rows, or if it matches, delete them."""
@@ -161,7 +162,7 @@ class KeyedTable:
         return rows.select(*self.columns)
 
     def _marked(self, rows: DataFrame, change: Column) -> DataFrame:
-        return rows.select(*self.columns, change.alias("_change"))
+        return rows.withColumn("_change", change).to(self.changes.schema)
 
     def _commit(self, changes: DataFrame, name: str | None) -> None:
         number = max((commit.number for commit in self.changes.commits()), default=0) + 1

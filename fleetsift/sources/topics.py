@@ -195,7 +195,7 @@ class CapturedTopic(Source):
             raise ValueError("Starting at the latest offsets needs a checkpoint folder to remember them in")
         pinned = AppendTable(self.spark, f"{checkpoint}/starting-offsets", schema)
         ends = self.read().groupBy("partition_id").agg((F.max("msg_offset") + 1).alias("first"))
-        return pinned.read([pinned.append(ends, LATEST)])
+        return pinned.read(pinned.commits() or [pinned.append(ends)])
 
 
 class FolderTopic(CapturedTopic, Destination):

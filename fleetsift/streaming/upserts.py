@@ -10,7 +10,6 @@ from pyspark.sql.types import StructType
 from fleetsift.functions.text import all_filled
 from fleetsift.operators.enrich import enriched_row, lookup_join
 from fleetsift.operators.records import parse_records
-from fleetsift.plans.scratch import materialize
 from fleetsift.plans.skew import join_dimension
 from fleetsift.schemas import LINE_ID, REGISTRY_TYPES, REGISTRY_WRITTEN
 from fleetsift.sources.tables import AppendTable
@@ -127,10 +126,9 @@ class IncrementalEnrichment(RecomputingJob):
         return self.table.read().select(*LINE_ID, "main_count", "row")
 
     def _start(self, stream: DataFrame, run: StreamRun) -> StreamingQuery:
-        unmatched = self._lookup().withColumns(
-            {"main_count": F.lit(0), "main_payloads": F.lit(""), "lookup_payload": F.col("payload")}
-        )
-        self.table.insert(unmatched.select("*", enriched_row()), "lookup")
+        if not self.table.exists():
+            no_main = {"main_count": F.lit(0), "main_payloads": F.lit(""), "lookup_payload": F.col("payload")}
+            self.table.insert(self._lookup().withColumns(no_main).select("*", enriched_row()))
         return super()._start(stream, run)
 
     def _lookup(self) -> DataFrame:

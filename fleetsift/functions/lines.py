@@ -36,28 +36,29 @@ def is_record(line: Column) -> Column:
     return ~starts_like_header(line) & has_tokens(line, RECORD_TOKENS)
 
 
-def record_key(line: Column) -> Column:
+def first_token(line: Column) -> Column:
     return F.substring_index(line, ",", 1)
 
 
+def key_and_payload(line: Column) -> tuple[Column, Column]:
+    tokens = F.split(line, ",", RECORD_TOKENS + 1)
+    return F.get(tokens, 0), F.concat_ws(",", *(F.get(tokens, index) for index in range(1, RECORD_TOKENS)))
+
+
 def record_text(line: Column) -> Column:
     """Key and payload of a record, without any further tokens."""
     return F.substring_index(line, ",", RECORD_TOKENS)
 
 
-def record_payload(line: Column) -> Column:
-    return F.substring_index(record_text(line), ",", 1 - RECORD_TOKENS)
-
-
 def payload_field(payload: Column, position: int) -> Column:
     """Field 1 to 4 of a payload."""
-    return F.substring_index(F.substring_index(payload, ",", position), ",", -1)
+    return F.get(F.split(payload, ","), position - 1)
 
 
 def rejection_reason(line: Column) -> Column:
     """Why a line is no record; null if it is one."""
     return (
-        F.when(record_key(line) == HEADER_PREFIX, "header")
+        F.when(first_token(line) == HEADER_PREFIX, "header")
         .when(starts_like_header(line), "key_prefix")
         .when(line == "", "blank")
         .when(~has_tokens(line, RECORD_TOKENS), "short")

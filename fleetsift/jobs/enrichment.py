@@ -12,7 +12,7 @@ from fleetsift.operators.records import LineCounter, LineCounts, parse_records
 from fleetsift.plans.skew import HeavyKeys
 from fleetsift.schemas import LINE_ID
 from fleetsift.sources.folders import Folder
-from fleetsift.sources.text import read_lines, write_input_lines
+from fleetsift.sources.text import read_lines, write_lines
 
 logger = logging.getLogger(__name__)
 
@@ -89,7 +89,10 @@ def _write_overflow(main: DataFrame, lookup: DataFrame, oversized: HeavyKeys, pa
 
 def write_rows(rows: DataFrame, path: str, output_format: str = "parquet") -> None:
     """Write one-column rows to a new folder, as Parquet or as text shards with nothing quoted."""
-    rows.write.save(path, format=output_format)
+    if output_format == "text":
+        write_lines(rows, F.col("row"), path)
+    else:
+        rows.write.parquet(path)
 
 
 def read_rows(spark: SparkSession, path: str, output_format: str = "parquet") -> DataFrame:
@@ -102,7 +105,7 @@ def save_unmatched(main: DataFrame, lookup: DataFrame, path: str) -> None:
     Each line ends with the record's file and line number, as further tokens that an enrichment ignores.
     """
     line = F.concat_ws(",", "line_key", "payload", F.url_encode("source_file"), "line_no")
-    write_input_lines(unmatched_records(main, lookup), line, path)
+    write_lines(unmatched_records(main, lookup), line, path)
 
 
 def read_unmatched(spark: SparkSession, path: str) -> DataFrame:

@@ -22,7 +22,7 @@ from fleetsift.operators.events import (
 )
 from fleetsift.plans.scratch import materialize
 from fleetsift.plans.skew import explode_range
-from fleetsift.schemas import EVENT_FIELDS, MESSAGE_COLUMNS, MESSAGE_ID, MESSAGE_SCHEMA
+from fleetsift.schemas import EVENT_FIELDS, EVENT_SCHEMA, MESSAGE_COLUMNS, MESSAGE_ID, MESSAGE_SCHEMA
 from fleetsift.sources.folders import Folder
 from fleetsift.sources.tables import AppendTable
 from fleetsift.sources.topics import Destination, Source, forwarded
@@ -109,9 +109,7 @@ class Redrive:
     new dead letters, and a run that crashed in between is finished by the next.
     """
 
-    SCHEMA = (
-        f"{MESSAGE_SCHEMA}, reason STRING, field_no INT, schema_id BIGINT, repaired_value BINARY, is_alert BOOLEAN"
-    )
+    SCHEMA = f"{MESSAGE_SCHEMA}, reason STRING, field_no INT, schema_id BIGINT, {EVENT_SCHEMA}"
 
     def __init__(self, spark: SparkSession, folder: str, indicator: Indicator = STANDING_INDICATOR):
         self._spark = spark
@@ -124,35 +122,34 @@ class Redrive:
         letters = undecodable_messages(messages.select(*MESSAGE_COLUMNS))
         if self._attempts.commits():
             letters = letters.join(self._attempts.read(), list(MESSAGE_ID), "left_anti")
-        self._attempts.append(self._repair(letters))
+        self._attempts.append(self._try_without_header(letters))
 
         for commit in self._attempts.commits():
             mark = Folder(self._spark, f"{self._folder}/published/{commit.name}")
             if not mark.exists():
-                repaired = self._attempts.read([commit]).dropna(subset="repaired_value")
-                outgoing = forwarded(repaired).withColumn("msg_value", F.col("repaired_value"))
-                destination.publish(outgoing, commit.name)
+                destination.publish(forwarded(self._repairs(self._attempts.read([commit]))), commit.name)
                 mark.create()
 
     def repaired(self) -> DataFrame:
-        """The original messages with their `schema_id`, `repaired_value` and whether that `is_alert`."""
-        return self._attempts.read().where(F.col("repaired_value").isNotNull())
+        """The repaired messages, each with the `schema_id` that it had and whether it `is_alert`."""
+        return self._repairs(self._attempts.read())
 
     def still_dead(self) -> DataFrame:
         """The dead letters that could not be repaired, as they came."""
-        dead = self._attempts.read().where(F.col("repaired_value").isNull())
-        return dead.select(*MESSAGE_COLUMNS, "reason", "field_no")
+        return self._attempts.read().where(~_is_repaired()).select(*MESSAGE_COLUMNS, "reason", "field_no")
 
-    def _repair(self, letters: DataFrame) -> DataFrame:
+    @staticmethod
+    def _try_without_header(letters: DataFrame) -> DataFrame:
         original = F.col("original")
         body = F.when(F.startswith(original, F.lit(_HEADER_MARK)), F.substr(original, F.lit(_HEADER_BYTES + 1)))
         tried = inspect_messages(letters.withColumnRenamed("msg_value", "original").withColumn("msg_value", body))
-        outcome = {
-            "schema_id": F.conv(F.hex(F.substring(original, 2, _HEADER_BYTES - 1)), 16, 10).cast("bigint"),
-            "repaired_value": encoded_event(),
-            "is_alert": self._indicator.matches(),
-        }
-        decoded = F.col("event_type").isNotNull()
-        return tried.withColumn("msg_value", original).withColumns(
-            {name: F.when(decoded, value) for name, value in outcome.items()}
-        )
+        schema_id = F.conv(F.hex(F.substring(original, 2, _HEADER_BYTES - 1)), 16, 10).cast("bigint")
+        return tried.withColumns({"msg_value": original, "schema_id": F.when(_is_repaired(), schema_id)})
+
+    def _repairs(self, attempts: DataFrame) -> DataFrame:
+        outcome = {"msg_value": encoded_event(), "is_alert": self._indicator.matches()}
+        return attempts.where(_is_repaired()).withColumns(outcome).select(*MESSAGE_COLUMNS, "schema_id", "is_alert")
+
+
+def _is_repaired() -> Column:
+    return F.col("event_type").isNotNull()

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetsift.functions.lines import RECORD_TOKENS, record_key
+from fleetsift.functions.lines import RECORD_TOKENS, first_token
 from fleetsift.functions.times import floor_div
 from fleetsift.plans.limits import GROUP_BYTES
 from fleetsift.plans.ordered import SLICE, range_slices, running_sum, with_running
@@ -168,7 +168,7 @@ def unpack_rows(rows: DataFrame) -> DataFrame:
     payload_tokens = RECORD_TOKENS - 1
     ends = rows.select(
         "row",
-        record_key(F.col("row")).alias("line_key"),
+        first_token(F.col("row")).alias("line_key"),
         F.substring_index("row", ",", -payload_tokens).alias("lookup_payload"),
     )
     before = F.length("line_key") + len(LIST_OPENER)

@@ -10,10 +10,9 @@ from fleetsift.functions.lines import (
     RECORD_TOKENS,
     has_tokens,
     is_record,
+    key_and_payload,
     parse_size,
     payload_field,
-    record_key,
-    record_payload,
     starts_like_header,
 )
 from fleetsift.functions.times import parse_instant
@@ -31,9 +30,9 @@ def drop_short_lines(lines: DataFrame) -> DataFrame:
 
 def parse_records(lines: DataFrame) -> DataFrame:
     """Keep the records, with `line_key` and `payload` in place of `line_text`."""
-    line = F.col("line_text")
+    key, payload = key_and_payload(F.col("line_text"))
     records = drop_short_lines(drop_headers(lines))
-    return records.withColumns({"line_key": record_key(line), "payload": record_payload(line)}).drop("line_text")
+    return records.withColumns({"line_key": key, "payload": payload}).drop("line_text")
 
 
 def with_scan_fields(records: DataFrame) -> DataFrame:

@@ -14,20 +14,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     nodes connected to it, the same for all of them.
 
     Each step merges every node into the member of its neighbourhood with the least hash, under a new hash
-    each time (randomised contraction; Bögeholz, Brand and Todor, 2020). The graph shrinks by a constant
-    factor per step, so even a long chain takes only logarithmically many.
+    each time ("In-database connected component analysis", ICDE 2020). The graph shrinks by a constant factor
+    per step, so even a long chain takes only logarithmically many.
     """
     merges: list[Materialized] = []
     remaining = _store_simple_graph(edges)
     while remaining.rows:
         leaders = materialize(_choose_leaders(remaining.frame, seed=len(merges)))
         merges.append(leaders)
-        contracted = remaining.frame
+        merged = remaining.frame
         for _ in ("node", "neighbour"):
-            contracted = join_dimension(contracted, leaders, ["node"]).select(
+            merged = join_dimension(merged, leaders, ["node"]).select(
                 F.col("neighbour").alias("node"), F.col("component").alias("neighbour")
             )
-        remaining = _store_simple_graph(contracted)
+        remaining = _store_simple_graph(merged)
 
     if not merges:
         return remaining.frame.withColumnRenamed("neighbour", "component")

@@ -132,7 +132,7 @@ def dead_letter_redrive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that were repaired by removing a schema header, and published again."""
     redrive = publishing.Redrive(spark, scratch_folder(spark))
     redrive.run(Dataset(spark, data_dir).topic().read(), _new_topic(spark))
-    return redrive.repaired().select(*MESSAGE_ID, "msg_key", "schema_id", _value_hex("repaired_value"), "is_alert")
+    return redrive.repaired().select(*MESSAGE_ID, "msg_key", "schema_id", _value_hex(), "is_alert")
 
 
 def topic_replay(
@@ -171,8 +171,8 @@ def _new_run(spark: SparkSession) -> StreamRun:
     return StreamRun(scratch_folder(spark))
 
 
-def _value_hex(value: str = "msg_value") -> Column:
-    return F.hex(value).alias("value_hex")
+def _value_hex() -> Column:
+    return F.hex("msg_value").alias("value_hex")
 
 
 def _origin() -> list[Column]:

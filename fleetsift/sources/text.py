@@ -7,6 +7,9 @@ from fleetsift.plans.skew import join_dimension
 
 _BYTE_ORDER_MARK = "\ufeff"
 
+# The low 33 bits of `monotonically_increasing_id` count the rows of a task.
+_ROW_IN_TASK_MASK = 2**33 - 1
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The `line_text` of every line in a file, a folder or the files that fit a pattern."""
@@ -39,11 +42,12 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def write_input_lines(frame: DataFrame, line: Column, path: str) -> None:
-    """Write lines to a new folder so that `read_lines` finds the same records in it.
+def write_lines(frame: DataFrame, line: Column, path: str) -> None:
+    """Write UTF-8 shards to a new folder, with nothing quoted, so that `read_lines` gives the same lines.
 
-    Readers strip a byte order mark from the start of a file, so a line that begins with one gets a blank
-    line in front.
+    Readers strip a byte order mark from the start of a file, so a shard whose first line begins with that
+    character gets a real mark in front.
     """
-    guarded = F.when(line.startswith(_BYTE_ORDER_MARK), F.concat(F.lit("\n"), line)).otherwise(line)
-    frame.select(guarded).write.text(path)
+    opens_shard = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK_MASK) == 0
+    marked = F.when(opens_shard & line.startswith(_BYTE_ORDER_MARK), F.concat(F.lit(_BYTE_ORDER_MARK), line))
+    frame.select(marked.otherwise(line)).write.text(path)

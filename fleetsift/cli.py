@@ -17,7 +17,7 @@ from pyspark.sql import SparkSession
 from fleetsift.functions.indicators import STANDING_STATEMENT
 from fleetsift.jobs.enrichment import OUTPUT_FORMATS, run_enrichment
 from fleetsift.jobs.ingest import ScanTable
-from fleetsift.jobs.publishing import Redrive, publish_events, replay_alerts
+from fleetsift.jobs.publishing import Redrive, publish_events, repeat_events, replay_alerts
 from fleetsift.operators.events import DEFAULT_WINDOW, reported_time, time_key
 from fleetsift.queries import catalog
 from fleetsift.schemas import UPLOADED_EVENT_SCHEMA
@@ -103,7 +103,8 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish a Parquet table of events to a topic."""
     key = time_key(reported_time()) if args.key_by_time else None
-    report = publish_events(spark.read.parquet(args.events), open_destination(spark, args.to), key, args.rejects)
+    events = repeat_events(spark.read.parquet(args.events), args.copies)
+    report = publish_events(events, open_destination(spark, args.to), key, args.rejects)
     print(json.dumps(asdict(report)))
 
 
@@ -171,6 +172,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     command = add("publish", _publish, "--events", "--to")
     command.add_argument("--key-by-time", action="store_true", help="key each message by its event's time")
+    command.add_argument("--copies", type=int, default=1, help="publish each row this often, as a load test")
     command.add_argument("--rejects", help="folder for the rows with a null field")
 
     command = add("filter", _filter, "--source", "--to", "--checkpoint")

@@ -41,8 +41,10 @@ def first_token(line: Column) -> Column:
 
 
 def key_and_payload(line: Column) -> tuple[Column, Column]:
+    """Both parts of a record, with U+FFFD for bytes that aren't UTF-8. A filter on the key needs no split."""
     tokens = F.split(line, ",", RECORD_TOKENS + 1)
-    return F.get(tokens, 0), F.concat_ws(",", *(F.get(tokens, index) for index in range(1, RECORD_TOKENS)))
+    payload = F.concat_ws(",", *(F.get(tokens, index) for index in range(1, RECORD_TOKENS)))
+    return F.make_valid_utf8(first_token(line)), payload
 
 
 def record_text(line: Column) -> Column:

@@ -61,6 +61,13 @@ def publish_events(
     return report
 
 
+def repeat_events(events: DataFrame, copies: int) -> DataFrame:
+    """Each event so many times, spread over the cluster, for publishing as a load test."""
+    if copies < 1:
+        raise ValueError("It takes at least one copy")
+    return explode_range(events, F.lit(1), F.lit(copies), "_copy").drop("_copy") if copies > 1 else events
+
+
 def publish_missing(events: DataFrame, published: DataFrame, destination: Destination) -> DataFrame:
     """Publish the copies of each event that the `published` messages lack, and return what was lacking.
 

@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetsift.plans.scratch import materialize
+from fleetsift.plans.scratch import materialize, measure
 from fleetsift.plans.skew import join_dimension
 
 _MD5 = "action_file_md5"
@@ -51,5 +51,5 @@ class HashScreen:
         table = self.spark.read.schema(_SCHEMA).parquet(self.path)
         any_word = table.first()
         probes = events.withColumn("word_no", _word_no(any_word.words if any_word else 1))
-        found = join_dimension(probes, table.drop("words"), ["word_no"])
+        found = join_dimension(probes, measure(table.drop("words")), ["word_no"])
         return found.where(_bits().bitwiseAND(F.bitwise_not("bits")) == 0).select(*events.columns)

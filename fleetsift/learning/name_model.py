@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetsift.functions.text import all_filled
-from fleetsift.plans.scratch import materialize
+from fleetsift.plans.scratch import Measured, materialize, measure
 from fleetsift.plans.skew import join_dimension
 
 _NAME = "action_file_name"
@@ -14,6 +14,12 @@ _NAME = "action_file_name"
 # The marks before and after a name. No code point is negative.
 _START, _END = -1, -2
 
+_PARTS = {
+    "names": f"{_NAME} STRING",
+    "pairs": "before INT, after INT, pair_count BIGINT",
+    "contexts": "before INT, before_count BIGINT",
+}
+
 
 def _transitions(names: DataFrame) -> DataFrame:
     """One row per name and pair of neighbours in it, `before` and `after`, both marks included."""
@@ -26,19 +32,26 @@ def _transitions(names: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class NameModel:
-    """The model stored at `path`: the names it was trained on, and the counts of their transitions."""
+    """The names seen in training, and how often each transition, and any transition from a symbol, occurred."""
 
-    spark: SparkSession
-    path: str
+    names: Measured
+    pairs: Measured
+    contexts: Measured
 
     @classmethod
     def train(cls, events: DataFrame, path: str) -> "NameModel":
         """Learn from the events' distinct file names, and store the model in a new folder."""
-        model = cls(events.sparkSession, path)
+        spark = events.sparkSession
         events.where(all_filled(_NAME)).select(_NAME).distinct().write.parquet(f"{path}/names")
-        counts = _transitions(model._names()).groupBy("before", "after").agg(F.count("*").alias("pair_count"))
-        counts.write.parquet(f"{path}/transitions")
-        return model
+        pairs = _transitions(_read(spark, path, "names")).groupBy("before", "after")
+        pairs.agg(F.count("*").alias("pair_count")).write.parquet(f"{path}/pairs")
+        contexts = _read(spark, path, "pairs").groupBy("before")
+        contexts.agg(F.sum("pair_count").alias("before_count")).write.parquet(f"{path}/contexts")
+        return cls.load(spark, path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "NameModel":
+        return cls(**{part: measure(_read(spark, path, part)) for part in _PARTS})
 
     def score_unseen(self, events: DataFrame) -> DataFrame:
         """The events with a name not seen in training, adding its `surprise`: mean bits per transition.
@@ -46,21 +59,17 @@ class NameModel:
         Each distinct name is scored once, however many events carry it.
         """
         named = events.where(all_filled(_NAME))
-        unseen = materialize(join_dimension(named, self._names(), [_NAME], "left_anti")).frame
+        unseen = materialize(join_dimension(named, self.names, [_NAME], "left_anti")).frame
         return join_dimension(unseen, self._surprises(unseen.select(_NAME).distinct()), [_NAME])
 
     def _surprises(self, names: DataFrame) -> DataFrame:
-        pairs = self._read("transitions", "before INT, after INT, pair_count BIGINT")
-        contexts = materialize(pairs.groupBy("before").agg(F.sum("pair_count").alias("before_count")))
         # Every trained code point, and the start mark, comes before something. The end mark is one more.
-        symbols = max(contexts.rows, 1) + 1
-        counted = join_dimension(_transitions(names), pairs, ["before", "after"], "left")
-        counted = join_dimension(counted, contexts, ["before"], "left").fillna(0, ["pair_count", "before_count"])
-        chance = (F.col("pair_count") + 1) / (F.col("before_count") + symbols)
+        symbols = max(self.contexts.rows, 1) + 1
+        counted = join_dimension(_transitions(names), self.pairs, ["before", "after"], "left")
+        counted = join_dimension(counted, self.contexts, ["before"], "left")
+        chance = (F.zeroifnull("pair_count") + 1) / (F.zeroifnull("before_count") + symbols)
         return counted.groupBy(_NAME).agg(F.avg(-F.log2(chance)).alias("surprise"))
 
-    def _names(self) -> DataFrame:
-        return self._read("names", f"{_NAME} STRING")
 
-    def _read(self, part: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.path}/{part}")
+def _read(spark: SparkSession, path: str, part: str) -> DataFrame:
+    return spark.read.schema(_PARTS[part]).parquet(f"{path}/{part}")

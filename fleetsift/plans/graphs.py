@@ -1,11 +1,9 @@
 """Graph searches. Every step is stored in the shared folder, so losing an executor costs one step at most."""
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetsift.plans.scratch import Materialized, materialize
+from fleetsift.plans.scratch import Measured, materialize, scratch_folder
 from fleetsift.plans.skew import join_dimension
 
 
@@ -17,7 +15,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     each time ("In-database connected component analysis", ICDE 2020). The graph shrinks by a constant factor
     per step, so even a long chain takes only logarithmically many.
     """
-    merges: list[Materialized] = []
+    merges: list[Measured] = []
     remaining = _store_simple_graph(edges)
     while remaining.rows:
         leaders = materialize(_choose_leaders(remaining.frame, seed=len(merges)))
@@ -31,18 +29,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     if not merges:
         return remaining.frame.withColumnRenamed("neighbour", "component")
-    components = merges.pop()
+    components = merges.pop().frame
     for earlier in reversed(merges):
         members = earlier.frame.select(F.col("node").alias("member"), F.col("component").alias("node"))
-        components = materialize(
-            join_dimension(members, components, ["node"], "left").select(
-                F.col("member").alias("node"), F.coalesce("component", "node").alias("component")
-            )
+        # Both sides are shuffled afresh, so adaptive execution can split a leader with very many members.
+        components = members.join(components, "node", "left").select(
+            F.col("member").alias("node"), F.coalesce("component", "node").alias("component")
         )
-    return components.frame
+    return components
 
 
-def _store_simple_graph(edges: DataFrame) -> Materialized:
+def _store_simple_graph(edges: DataFrame) -> Measured:
     ends = ("node", "neighbour")
     proper = edges.where(F.col("node") != F.col("neighbour"))
     return materialize(
@@ -65,18 +62,19 @@ def nearest_sources(adjacency: DataFrame, sources: DataFrame) -> DataFrame:
     `adjacency` has any number of rows per `node`, each with a short array of `neighbours`, and lists every
     edge from both ends. The search takes one step per hop.
     """
+    spark = adjacency.sparkSession
+    folder = scratch_folder(spark)
     links = materialize(adjacency).frame
     start = sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("origin")).distinct()
-    layers = [materialize(start)]
-    for hops in count(1):
-        if not layers[-1].rows:
-            break
+    layers = [materialize(start, f"{folder}/0")]
+    while layers[-1].rows:
+        hops = len(layers)
         reached = join_dimension(links, layers[-1], ["node"]).select(
             F.explode("neighbours").alias("node"), F.lit(hops).alias("hops"), "origin"
         )
         # A neighbour of the newest layer that is known already lies in that layer or the one before.
         for known in layers[-2:]:
             reached = reached.unionByName(known.frame)
-        nearest = reached.groupBy("node").agg(F.min(F.struct("hops", "origin")).alias("best"))
-        layers.append(materialize(nearest.select("node", "best.*").where(F.col("hops") == hops)))
-    return links.sparkSession.read.schema(start.schema).parquet(*(layer.path for layer in layers))
+        nearest = reached.groupBy("node").agg(F.min(F.struct("hops", "origin")).alias("best")).select("node", "best.*")
+        layers.append(materialize(nearest.where(F.col("hops") == hops), f"{folder}/{hops}"))
+    return spark.read.schema(start.schema).parquet(f"{folder}/*")

@@ -54,11 +54,10 @@ def scratch_scope() -> Iterator[None]:
 
 
 @dataclass(frozen=True)
-class Materialized:
-    """A scratch table together with its measured size."""
+class Measured:
+    """A stored table together with its size, uncompressed."""
 
     frame: DataFrame
-    path: str
     rows: int
     bytes: int
 
@@ -67,16 +66,23 @@ class Materialized:
         return self.bytes <= BROADCAST_BYTES.of(self.frame)
 
 
-def materialize(frame: DataFrame) -> Materialized:
-    """Compute a frame once, cutting its lineage and measuring it on the way."""
+def materialize(frame: DataFrame, path: str | None = None) -> Measured:
+    """Compute a frame once into a scratch table, cutting its lineage and measuring it on the way."""
     spark = frame.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    row_bytes = sum(map(_field_bytes, frame.schema), F.lit(_ROW_OVERHEAD_BYTES).cast("bigint"))
+    path = path or f"{scratch_folder(spark)}/rows"
     size = Observation()
-    frame.observe(size, F.count("*").alias("rows"), F.sum(row_bytes).alias("bytes")).write.parquet(path)
-    measured = size.get
-    stored = spark.read.schema(frame.schema).parquet(path)
-    return Materialized(stored, path, measured["rows"], measured["bytes"] or 0)
+    frame.observe(size, *_size_metrics(frame)).write.parquet(path)
+    return Measured(spark.read.schema(frame.schema).parquet(path), **size.get)
+
+
+def measure(table: DataFrame) -> Measured:
+    """Measure a table that is stored already."""
+    return Measured(table, *table.agg(*_size_metrics(table)).first())
+
+
+def _size_metrics(frame: DataFrame) -> tuple[Column, Column]:
+    row_bytes = sum(map(_field_bytes, frame.schema), F.lit(_ROW_OVERHEAD_BYTES).cast("bigint"))
+    return F.count("*").alias("rows"), F.coalesce(F.sum(row_bytes), F.lit(0)).alias("bytes")
 
 
 def _field_bytes(field: StructField) -> Column | int:

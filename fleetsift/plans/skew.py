@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetsift.plans.limits import GROUP_ROWS, LITERALS
-from fleetsift.plans.scratch import Materialized, materialize
+from fleetsift.plans.scratch import Measured, materialize
 
 _SALT = "_salt"
 
@@ -93,7 +93,7 @@ def salted_join(left: DataFrame, right: DataFrame, heavy: HeavyKeys, how: str =
 
 
 def join_dimension(
-    facts: DataFrame, dimension: DataFrame | Materialized, on: Sequence[str], how: str = "inner"
+    facts: DataFrame, dimension: DataFrame | Measured, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join possibly skewed facts to a table with few rows per key.
 
@@ -101,7 +101,7 @@ def join_dimension(
     shuffled at all; otherwise their heavy keys are salted. A stream's keys can't be counted in advance, so
     there a large dimension is left to adaptive execution, which splits skewed partitions in each batch.
     """
-    stored = dimension if isinstance(dimension, Materialized) else materialize(dimension)
+    stored = dimension if isinstance(dimension, Measured) else materialize(dimension)
     if stored.fits_broadcast:
         return facts.join(F.broadcast(stored.frame), list(on), how)
     if facts.isStreaming:
@@ -117,7 +117,7 @@ def explode_range(frame: DataFrame, first: Column, last: Column, name: str) -> D
     step = GROUP_ROWS.of(frame)
     block = F.col("_block")
     return (
-        frame.withColumn("_block", F.explode(F.sequence(first, last, F.lit(step))))
+        frame.withColumn("_block", F.explode(F.sequence(first.cast("bigint"), last, F.lit(step))))
         .repartition(task_count(frame))
         .withColumn(name, F.explode(F.sequence(block, F.least(block + (step - 1), last))))
         .drop("_block")

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fleetsift.plans.scratch import materialize
 from fleetsift.plans.skew import join_dimension
 
 _BYTE_ORDER_MARK = "\ufeff"
@@ -24,16 +25,17 @@ def stream_lines(spark: SparkSession, path: str, **options: str) -> DataFrame:
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """Like `read_lines`, with each line's `source_file` (its full path) and `line_no`, counted from 1.
 
-    A large file is still read in parallel: one pass counts the lines of each block, and a second adds the
-    lines of the blocks before to each line's place in its own block.
+    A large file is still read in parallel: the lines of the blocks before are added to each line's place in
+    its own block. The scan is stored first, because Spark may cut the files differently the next time.
     """
     block = ["source_file", "block_start"]
-    lines = spark.read.text(path).select(
+    scan = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("source_file"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.monotonically_increasing_id().alias("scan_no"),
         F.col("value").alias("line_text"),
     )
+    lines = materialize(scan).frame
     blocks = lines.groupBy(*block).agg(F.count("*").alias("lines"), F.max("scan_no").alias("last_scan_no"))
     last_line_no = F.sum("lines").over(Window.partitionBy("source_file").orderBy("block_start"))
     shifts = blocks.select(*block, (last_line_no - F.col("last_scan_no")).alias("shift"))

@@ -67,6 +67,7 @@ class AlertIncidents(RecomputingJob):
     SCHEMA = "msg_key STRING, opened_at TIMESTAMP_NTZ, last_alert_at TIMESTAMP_NTZ, alerts BIGINT"
     KEY = ("msg_key",)
     FACT_SCHEMA = "msg_key STRING, msg_time TIMESTAMP_NTZ, alerts BIGINT"
+    REREADS_FACTS = True
 
     def summarize(self, batch: DataFrame) -> DataFrame:
         alerts = decode_alerts(_attributable(batch), self.indicator)
@@ -90,6 +91,7 @@ class AlertFollowUps(RecomputingJob):
     KEY = ("msg_key", "period")
     FACT_SCHEMA = f"{ENVELOPE_SCHEMA}, writes BIGINT, key_name STRING"
     FACT_TIME = "msg_time"
+    REREADS_FACTS = True
 
     def __post_init__(self) -> None:
         if self.indicator.event_type == REGISTRY_WRITTEN:

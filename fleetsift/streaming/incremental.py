@@ -98,6 +98,9 @@ class RecomputingJob(KeyedJob):
     # The time column of the facts, if those that share a key are at most `reach_seconds` apart.
     FACT_TIME: ClassVar[str | None] = None
 
+    # Whether `derive` reads its input more than once, which would search the ledger each time.
+    REREADS_FACTS: ClassVar[bool] = False
+
     @property
     def reach_seconds(self) -> int:
         return 0
@@ -130,5 +133,6 @@ class RecomputingJob(KeyedJob):
         touched = materialize(self.place(fresh).select(*self.KEY).distinct())
         if touched.rows:
             nearby = self.place(ledger.around(fresh, self.reach_seconds))
-            rows = self.derive(join_dimension(nearby, touched, self.KEY, "left_semi"))
+            placed = join_dimension(nearby, touched, self.KEY, "left_semi")
+            rows = self.derive(materialize(placed).frame if self.REREADS_FACTS else placed)
             table.replace(touched.frame, rows, name)

@@ -114,6 +114,7 @@ class IncrementalEnrichment(RecomputingJob):
     SCHEMA = "line_key STRING, source_file STRING, line_no BIGINT, main_count BIGINT, row STRING"
     KEY = ("line_key",)
     FACT_SCHEMA = "line_key STRING, payload STRING"
+    REREADS_FACTS = True
 
     def summarize(self, batch: DataFrame) -> DataFrame:
         return parse_records(batch)

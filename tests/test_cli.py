@@ -46,6 +46,14 @@ def test_publish_filter_stream_and_export(spark, run, tmp_path):
     assert values_of(spark.read.parquet(f"{tmp_path}/routes"), "route") == Counter(["alerts", "heartbeats"])
 
 
+def test_publishing_copies_as_a_load_test(spark, run, tmp_path, tight_limits):
+    deliver(tmp_path / "events", arrow_table([("3", "bad.exe", "", "", "")], EVENT_SCHEMA))
+    assert json.loads(run("publish --events @events --to @load --copies 1000"))["published"] == 1000
+    messages = FolderTopic(spark, f"{tmp_path}/load").read()
+    assert values_of(messages, "msg_value") == {encode("3", "bad.exe"): 1000}
+    assert len(values_of(messages, "partition_id")) > 1
+
+
 def test_an_archive_serves_as_a_topic(spark, run, odd_dir, tmp_path):
     run(f"stream archive --source capture:{odd_dir}/topic_messages.parquet --folder @archive")
     run("replay --source capture:@archive/table --to @backfill --start 2025-03-05 --end 2025-03-07")

@@ -109,8 +109,10 @@ def test_scratch_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark)
     kept = materialize(spark.range(3))
     with scratch_scope():
         passing = materialize(spark.range(3).selectExpr("repeat('a', 1000) AS text"))
-        assert passing.path.startswith(shared_folder(spark)) and passing.rows == 3 and passing.bytes > 3000
-    assert not Path(urlparse(passing.path).path).exists() and kept.frame.count() == 3
+        assert passing.rows == 3 and passing.bytes > 3000
+        file = Path(urlparse(passing.frame.inputFiles()[0]).path)
+        assert file.is_relative_to(urlparse(shared_folder(spark)).path) and file.exists()
+    assert not file.exists() and kept.frame.count() == 3
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():

@@ -6,7 +6,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetsift.operators.enrich import chunked_join, enriched_row, find_long_lists, lookup_join, wrap_rows
+from fleetsift.operators.enrich import (
+    MAX_LIST_BYTES,
+    ListTooLong,
+    chunked_join,
+    enriched_row,
+    find_long_lists,
+    lookup_join,
+    wrap_rows,
+)
 from fleetsift.operators.key_quality import unmatched_records
 from fleetsift.operators.records import LineCounter, LineCounts, parse_records
 from fleetsift.plans.skew import HeavyKeys
@@ -18,14 +26,10 @@ logger = logging.getLogger(__name__)
 
 OUTPUT_FORMATS = ("parquet", "text")
 
-# No value can exceed 2 GiB in Spark or Parquet, and writing one takes several times its size in memory.
-MAX_LIST_BYTES = 2**30
-
 _OVERFLOW_CHUNK_SIZE = 1000
 
-
-class ListTooLong(ValueError):
-    """A key's main payloads don't fit into one row."""
+# Parquet usually looks at a page's size only every hundred rows or more, which a few huge rows would overflow.
+_WIDE_ROW_OPTIONS = {"parquet.page.size.row.check.min": "1", "parquet.page.size.row.check.max": "1"}
 
 
 @dataclass(frozen=True)
@@ -80,7 +84,7 @@ def _write_overflow(main: DataFrame, lookup: DataFrame, oversized: HeavyKeys, pa
     main, lookup = main.where(oversized.covering()), lookup.where(oversized.covering())
     records = lookup.count()
     if records and not path:
-        raise ListTooLong(f"The list of key {lookup.first().line_key!r} is too long; give an overflow path")
+        raise ListTooLong(lookup.first().line_key)
     if records:
         chunked_join(main, lookup, _OVERFLOW_CHUNK_SIZE).write.parquet(path)
         logger.warning("Wrote %d lookup records with very long lists to %s", records, path)
@@ -92,7 +96,7 @@ def write_rows(rows: DataFrame, path: str, output_format: str = "parquet") -> No
     if output_format == "text":
         write_lines(rows, F.col("row"), path)
     else:
-        rows.write.parquet(path)
+        rows.write.options(**_WIDE_ROW_OPTIONS).parquet(path)
 
 
 def read_rows(spark: SparkSession, path: str, output_format: str = "parquet") -> DataFrame:

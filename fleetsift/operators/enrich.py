@@ -24,9 +24,19 @@ LIST_CLOSER = "],"
 
 CHUNK_SIZE = 50
 
+# No value can exceed 2 GiB in Spark or Parquet, and building one takes several times its size in memory.
+MAX_LIST_BYTES = 2**30
+
 _KEY = ["line_key"]
 
 
+class ListTooLong(ValueError):
+    """A key's payloads don't fit into one value."""
+
+    def __init__(self, key: str):
+        super().__init__(f"The payload list of key {key!r} is too long for one row; it has to be written in chunks")
+
+
 def find_long_lists(records: DataFrame, longer_than: float = math.inf) -> HeavyKeys:
     """The keys whose payload list is too long to sort in one task, or is `longer_than` so many bytes."""
     list_bytes = F.sum(F.octet_length("payload") + len(LIST_SEPARATOR))
@@ -36,11 +46,14 @@ def find_long_lists(records: DataFrame, longer_than: float = math.inf) -> HeavyK
 def collect_by_key(records: DataFrame, long_lists: HeavyKeys | None = None) -> DataFrame:
     """One row per key: `payload_count` and its payload list, `payloads`.
 
-    A long list is sorted and joined in ranges, by many tasks; only the finished pieces meet in one. Pass
-    `long_lists` if `find_long_lists` has been run already.
+    A long list is sorted and joined in ranges, by many tasks; only the finished pieces meet in one. A list
+    over `MAX_LIST_BYTES` is refused rather than cut; `chunk_by_key` has no such limit. Pass `long_lists` if
+    `find_long_lists` has been run already.
     """
     if long_lists is None:
         long_lists = find_long_lists(records)
+    if oversized := long_lists.above(MAX_LIST_BYTES):
+        raise ListTooLong(records.where(oversized.covering()).first().line_key)
     short = records.where(~long_lists.covering()) if long_lists else records
     lists = short.groupBy(*_KEY).agg(
         F.count("*").alias("payload_count"), _joined(_sorted_payloads()).alias("payloads")
@@ -128,6 +141,11 @@ def lookup_join(main: DataFrame, lookup: DataFrame, long_lists: HeavyKeys | None
     This is not an inner join. A lookup record without main records gets an empty list, and main records
     without a lookup record are left out.
     """
+    if long_lists is None:
+        long_lists = find_long_lists(main)
+    if long_lists:
+        long_lists, unwanted = long_lists.split_by_presence(lookup)
+        main = main.where(~unwanted.covering())
     joined = _attach_to_lookup(lookup, _side_lists(main, "main", long_lists))
     return joined.fillna({"main_count": 0, "main_payloads": ""})
 

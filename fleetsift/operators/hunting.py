@@ -3,7 +3,7 @@
 Uploads can repeat a row. Rows with the same `event_id` are equal, and every hunt counts them once.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetsift.functions.indicators import STANDING_INDICATOR, Indicator
@@ -19,6 +19,9 @@ from fleetsift.schemas import MALICIOUS, PROGRAM_STARTED
 
 _NAME, _MD5 = "action_file_name", "action_file_md5"
 
+# A name longer than this gets wider gaps rather than more. They still cover it all, at a cost linear in its length.
+_MAX_GAPS = 256
+
 
 def retro_hunt(events: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The events on hashes that are malicious now but had another verdict, or none, at the time."""
@@ -83,16 +86,18 @@ def lookalike_names(events: DataFrame, ratio: int = 10) -> DataFrame:
 
 
 def _gaps(spreads: DataFrame, role: str) -> DataFrame:
-    """One row per name and gap, with a hash of the text before and after it."""
-    name, cut = F.col("name"), F.col("cut")
-
-    def around(width: int) -> Column:
-        return F.xxhash64(F.left(name, cut), F.substr(name, cut + width + 1))
-
-    return spreads.withColumn("cut", F.explode(F.sequence(F.lit(0), F.length(name)))).select(
-        name.alias(f"{role}_name"),
-        F.col("hosts").alias(f"{role}_hosts"),
-        F.explode(F.array(around(0), around(1))).alias("gap"),
+    """One row per name, length that the `longer` of a pair could have, and gap in a name of that length."""
+    name, longer, gaps, number = map(F.col, ("name", "longer", "gaps", "number"))
+    start, end = (F.floor(place * longer / gaps).cast("int") for place in (number - 1, number))
+    return (
+        spreads.withColumn("longer", F.explode(F.array(F.length(name), F.length(name) + 1)))
+        .withColumn("gaps", F.least(longer, F.lit(_MAX_GAPS)).cast("bigint"))
+        .withColumn("number", F.explode(F.sequence(F.lit(1), gaps)))
+        .select(
+            name.alias(f"{role}_name"),
+            F.col("hosts").alias(f"{role}_hosts"),
+            F.xxhash64(longer, F.left(name, start), F.right(name, longer - end)).alias("gap"),
+        )
     )
 
 

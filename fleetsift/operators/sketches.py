@@ -15,7 +15,7 @@ _KLL_SIZE = 4096
 _MERGE_GROUPS = 256
 
 
-def _merge_group() -> Column:
+def merge_group() -> Column:
     """Sketches are merged in two levels, so that no task receives one from every input partition."""
     return F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS))
 
@@ -29,7 +29,7 @@ def delay_quantiles(events: DataFrame, percents: tuple[int, ...] = (50, 95, 99))
     )
     days = (
         delays.distinct()
-        .withColumn("merge_group", _merge_group())
+        .withColumn("merge_group", merge_group())
         .groupBy("received_date", "merge_group")
         .agg(F.count("*").alias("events"), F.kll_sketch_agg_bigint("delay", _KLL_SIZE).alias("sketch"))
         .groupBy("received_date")
@@ -57,7 +57,7 @@ def key_overlap(main: DataFrame, lookup: DataFrame) -> DataFrame:
             F.coalesce(F.sum(f"{side}_records"), F.lit(0)).alias(f"{side}_records"),
             F.theta_union_agg(side, _THETA_LG_ENTRIES).alias(side),
         ]
-    records = both_sides(main, lookup).withColumn("merge_group", _merge_group())
+    records = both_sides(main, lookup).withColumn("merge_group", merge_group())
     main_keys, lookup_keys = F.theta_sketch_estimate("main"), F.theta_sketch_estimate("lookup")
     shared_keys = F.theta_sketch_estimate(F.theta_intersection("main", "lookup"))
     return (

@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,6 +50,13 @@ class HeavyKeys:
         weights = {key: weight for key, weight in self.weights.items() if weight > limit}
         return HeavyKeys(self.keys, limit, weights, self.complete or len(weights) < len(self.weights))
 
+    def split_by_presence(self, frame: DataFrame) -> tuple["HeavyKeys", "HeavyKeys"]:
+        """The keys that may occur in another frame, and those that certainly don't."""
+        hashes = frame.where(self._is_listed()).select(F.xxhash64(*self.keys)).distinct()
+        present = {key: self.weights[key] for (key,) in hashes.collect()}
+        absent = {key: weight for key, weight in self.weights.items() if key not in present}
+        return replace(self, weights=present), replace(self, weights=absent, complete=True)
+
     def _is_listed(self) -> Column:
         return F.xxhash64(*self.keys).isin(list(self.weights))
 

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetsift.functions.text import all_filled
 from fleetsift.operators.events import decode_events
+from fleetsift.operators.sketches import merge_group
 from fleetsift.streaming.incremental import KeyedJob
 from fleetsift.streaming.runner import StreamRun
 
@@ -58,24 +59,31 @@ class HeavyHashes(KeyedJob):
 
     share: float = 0.01
 
-    SCHEMA = "report STRING, total BIGINT, leaders ARRAY<STRUCT<item: STRING, count: BIGINT>>"
-    KEY = ("report",)
+    # The table has one row. The struct is the state of Spark's `approx_top_k` functions.
+    SCHEMA = (
+        "scope STRING, total BIGINT, "
+        "state STRUCT<sketch: BINARY, maxItemsTracked: INT, itemDataType: STRING, itemDataTypeDDL: STRING>"
+    )
+    KEY = ("scope",)
 
     def read(self) -> DataFrame:
-        leaders = self.table.read().select("total", F.inline("leaders"))
-        heavy = leaders.where(F.col("count") >= F.col("total") * self.share * 0.75)
+        leaders = F.expr(f"approx_top_k_estimate(state, {math.ceil(2 / self.share)})")
+        estimates = self.table.read().select("total", F.inline(leaders))
+        heavy = estimates.where(F.col("count") >= F.col("total") * self.share * 0.75)
         return heavy.select(F.col("item").alias(_MD5), F.col("count").alias("events"))
 
     def _start(self, stream: DataFrame, run: StreamRun) -> StreamingQuery:
+        return run.for_each_batch(decode_events(stream).where(all_filled(_MD5)).select(_MD5), self._merge)
+
+    def _merge(self, batch: DataFrame, name: str) -> None:
         # Counts err by less than 3.5 / tracked of the total, well inside the margin of a quarter share.
-        tracked, reported = math.ceil(40 / self.share), math.ceil(2 / self.share)
-        report = (
-            decode_events(stream)
-            .where(all_filled(_MD5))
-            .agg(
-                F.lit("latest").alias("report"),
-                F.count("*").alias("total"),
-                F.expr(f"approx_top_k({_MD5}, {reported}, {tracked})").alias("leaders"),
-            )
+        tracked = math.ceil(40 / self.share)
+        parts = (
+            batch.withColumn("merge_group", merge_group())
+            .groupBy("merge_group")
+            .agg(F.count("*").alias("total"), F.expr(f"approx_top_k_accumulate({_MD5}, {tracked})").alias("state"))
+            .select(F.lit("all").alias("scope"), "total", "state")
         )
-        return run.for_each_batch(report, self.table.upsert, "complete")
+        merged = parts.union(self.table.read()).groupBy("scope")
+        state = F.expr(f"approx_top_k_combine(state, {tracked})")
+        self.table.upsert(merged.agg(F.sum("total").alias("total"), state.alias("state")), name)

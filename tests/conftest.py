@@ -3,10 +3,9 @@ from pathlib import Path
 
 import pytest
 
-from fleetsift.plans import limits
 from fleetsift.session import build_session
 from tests.odd_tables import write_odd_tables
-from tests.support import settings
+from tests.support import TIGHT_LIMITS, settings
 
 
 @pytest.fixture(scope="session")
@@ -43,15 +42,7 @@ def odd_dir(spark, tmp_path_factory) -> str:
 
 @pytest.fixture
 def tight_limits(spark):
-    """Make small inputs take the routes meant for huge ones: nothing is broadcast and busy keys are split."""
-    tight = {
-        limits.BROADCAST_BYTES.setting: -1,
-        limits.GROUP_ROWS.setting: 12,
-        limits.GROUP_BYTES.setting: 1500,
-        limits.KEY_VERSIONS.setting: 3,
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-    }
-    with settings(spark, tight):
+    with settings(spark, TIGHT_LIMITS):
         yield
 
 

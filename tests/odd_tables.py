@@ -76,6 +76,13 @@ def _events(rng: random.Random) -> list[tuple]:
     files = [(f"pc-{n}", name, f"{name}-usual") for n in range(21) for name in ("setup.exe", "\U0001f4c1a.dll")]
     typos = ["setup.exe", "setupp.exe", "etup.exe", "setup.ex", "s\u0435tup.exe", "steup.exe", "Setup.exe", "a.dll"]
     files += [("pc-0", name, f"typo-{n}") for n, name in enumerate(typos)]
+    long_name = "".join(rng.choices("abc", k=700))
+    files += [(f"pc-{n}", long_name, "long") for n in range(10)]
+    files += [
+        ("pc-0", long_name[:place] + added + long_name[place + removed :], "long")
+        for place in (0, 350, 351, 699)
+        for added, removed in (("x", 0), ("x", 1), ("", 1), ("xx", 2))
+    ]
     files += [("hot", f"chain-{n // 2}", f"link-{(n + 1) // 2}") for n in range(24)]
     files += [(f"hop-{(n + 1) // 2}" if n else "ws-1", "tool.exe", f"rare-{n // 2}") for n in range(8)]
     uploads += [[host, "1", name, md5, "", ""] for host, name, md5 in files]

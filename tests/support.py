@@ -3,7 +3,8 @@
 import contextlib
 import io
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -15,9 +16,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from fleetsift.plans import limits
 from fleetsift.queries.dataset import TABLE_SCHEMAS
 from fleetsift.schemas import LINE_SCHEMA
 
+# These make small inputs take the routes meant for huge ones: nothing is broadcast and busy keys are split.
+TIGHT_LIMITS = {
+    limits.BROADCAST_BYTES.setting: -1,
+    limits.GROUP_ROWS.setting: 12,
+    limits.GROUP_BYTES.setting: 1500,
+    limits.KEY_VERSIONS.setting: 3,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+}
+
 
 def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with the folder's tables as views."""
@@ -108,3 +119,17 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
     finally:
         for name in values:
             spark.conf.unset(name)
+
+
+@contextlib.contextmanager
+def run_ahead(request: pytest.FixtureRequest, check: Callable[[str], None]) -> Iterator[dict[str, Future]]:
+    """For a fixture: start `check` for the `name` of every selected test that uses it, several at a time.
+
+    Jobs this small spend their time planning, on one core each.
+    """
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=4)
+    try:
+        yield {name: pool.submit(check, name) for name in (test.callspec.params["name"] for test in tests)}
+    finally:
+        pool.shutdown(cancel_futures=True)

@@ -5,8 +5,8 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 
-from fleetsift.jobs.enrichment import ListTooLong, read_rows, run_enrichment, save_unmatched
-from fleetsift.operators.enrich import enriched_row, lookup_join, pair_join, unpack_rows
+from fleetsift.jobs.enrichment import read_rows, run_enrichment, save_unmatched
+from fleetsift.operators.enrich import ListTooLong, cogroup, enriched_row, lookup_join, pair_join, unpack_rows
 from fleetsift.operators.records import LineCounts, parse_records
 from fleetsift.queries.dataset import Dataset
 from tests.support import numbered_lines, plan_of, rows_of, values_of
@@ -127,6 +127,15 @@ def test_a_list_too_long_for_one_row_is_refused_or_kept_whole_in_chunks(spark, e
     assert ", ".join(chunk.main_payloads for chunk in chunks) == ", ".join(sorted(payloads))
 
 
+def test_an_oversized_list_matters_only_where_it_is_needed(spark, tight_limits, monkeypatch):
+    monkeypatch.setattr("fleetsift.operators.enrich.MAX_LIST_BYTES", 2000)
+    main = parse_records(numbered_lines(spark, {"scan": ["big,a,b,c,d"] * 500 + ["small,a,b,c,d"]}))
+    lookup = main.where("line_key = 'small'")
+    assert values_of(lookup_join(main, lookup), "main_payloads") == Counter(["a,b,c,d"])
+    with pytest.raises(ListTooLong, match="big"):
+        cogroup(main, lookup)
+
+
 def test_saved_unmatched_records_can_be_enriched_later(spark, tmp_path):
     main = parse_records(numbered_lines(spark, {"a,b.txt": ["1,a,b,c,d", "9,a,b,c,,x", "\ufeff9,e,f,g,h"]}))
     save_unmatched(main, main.where("line_key = '1'"), f"{tmp_path}/unmatched")

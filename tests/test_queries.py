@@ -3,7 +3,7 @@
 import pytest
 
 from fleetsift.queries import catalog, equivalent_sql
-from tests.support import assert_same_table, connect, plan_of
+from tests.support import TIGHT_LIMITS, assert_same_table, connect, plan_of, run_ahead, settings
 
 NAMES = [name for name in catalog() if equivalent_sql(name)]
 
@@ -15,11 +15,34 @@ def check(spark, name, folder):
     assert not any(operator in plan for operator in ("Cartesian", "NestedLoop", "Python"))
 
 
+@pytest.fixture(scope="class")
+def sample_checks(request, spark, data_root):
+    with run_ahead(request, lambda name: check(spark, name, data_root / "sf0.001")) as checks:
+        yield checks
+
+
+@pytest.fixture(scope="class")
+def odd_checks(request, spark, odd_dir):
+    with run_ahead(request, lambda name: check(spark, name, odd_dir)) as checks:
+        yield checks
+
+
+@pytest.fixture(scope="class")
+def split_checks(request, spark, odd_dir):
+    with settings(spark, TIGHT_LIMITS), run_ahead(request, lambda name: check(spark, name, odd_dir)) as checks:
+        yield checks
+
+
 @pytest.mark.parametrize("name", NAMES)
-def test_on_sample_tables(spark, data_root, name):
-    check(spark, name, data_root / "sf0.001")
+class TestUsualLimits:
+    def test_on_sample_tables(self, sample_checks, name):
+        sample_checks[name].result()
+
+    def test_on_odd_rows(self, odd_checks, name):
+        odd_checks[name].result()
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_on_odd_rows_with_busy_keys_split(spark, odd_dir, tight_limits, name):
-    check(spark, name, odd_dir)
+class TestTightLimits:
+    def test_on_odd_rows(self, split_checks, name):
+        split_checks[name].result()

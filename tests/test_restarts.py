@@ -11,7 +11,24 @@ from fleetsift.queries.dataset import TABLE_SCHEMAS, Dataset
 from fleetsift.schemas import MESSAGE_SCHEMA
 from fleetsift.sources.topics import CapturedTopic, FolderTopic, stream_parquet
 from fleetsift.streaming import detection, hosts, landing, upserts, windows
-from tests.support import arrow_table, assert_same_table, at, connect, deliver, encode, rows_of
+from tests.support import arrow_table, assert_same_table, at, connect, deliver, encode, rows_of, run_ahead
+
+# Each job and its input table, under the name of the query whose SQL gives its result.
+JOBS = {
+    "decode_events": (landing.DecodedEvents, "topic_messages"),
+    "dead_letters": (landing.DeadLetters, "topic_messages"),
+    "topic_source": (landing.TopicArchive, "topic_messages"),
+    "stream_route": (landing.TopicRouter, "topic_messages"),
+    "tumbling_window": (landing.WindowedEvents, "endpoint_events"),
+    "window_counts": (windows.WindowCounts, "topic_messages"),
+    "window_top_files": (windows.TopPrograms, "topic_messages"),
+    "sliding_alert_bursts": (windows.AlertBursts, "topic_messages"),
+    "host_sessions": (hosts.HostSessions, "topic_messages"),
+    "alert_incidents": (hosts.AlertIncidents, "topic_messages"),
+    "alert_then_registry": (hosts.AlertFollowUps, "topic_messages"),
+    "file_catalog_upsert": (upserts.FileCatalog, "endpoint_events"),
+    "registry_state_upsert": (upserts.RegistryState, "endpoint_events"),
+}
 
 
 def run_with_interruptions(job, odd_dir, table, tmp_path):
@@ -38,27 +55,21 @@ def assert_matches(frame, odd_dir, statement):
     assert_same_table(frame.select(*expected.column_names).toArrow(), expected)
 
 
-@pytest.mark.parametrize(
-    "kind, table, query",
-    [
-        (landing.DecodedEvents, "topic_messages", "decode_events"),
-        (landing.DeadLetters, "topic_messages", "dead_letters"),
-        (landing.TopicArchive, "topic_messages", "topic_source"),
-        (landing.TopicRouter, "topic_messages", "stream_route"),
-        (landing.WindowedEvents, "endpoint_events", "tumbling_window"),
-        (windows.WindowCounts, "topic_messages", "window_counts"),
-        (windows.TopPrograms, "topic_messages", "window_top_files"),
-        (windows.AlertBursts, "topic_messages", "sliding_alert_bursts"),
-        (hosts.HostSessions, "topic_messages", "host_sessions"),
-        (hosts.AlertIncidents, "topic_messages", "alert_incidents"),
-        (hosts.AlertFollowUps, "topic_messages", "alert_then_registry"),
-        (upserts.FileCatalog, "endpoint_events", "file_catalog_upsert"),
-        (upserts.RegistryState, "endpoint_events", "registry_state_upsert"),
-    ],
-)
-def test_job_with_one_input(spark, odd_dir, tmp_path, kind, table, query):
-    result = run_with_interruptions(kind(spark, f"{tmp_path}/job"), odd_dir, table, tmp_path)
-    assert_matches(result, odd_dir, equivalent_sql(query))
+@pytest.fixture(scope="module")
+def restart_checks(request, spark, odd_dir, tmp_path_factory):
+    def check(name):
+        kind, table = JOBS[name]
+        folder = tmp_path_factory.mktemp(name)
+        result = run_with_interruptions(kind(spark, f"{folder}/job"), odd_dir, table, folder)
+        assert_matches(result, odd_dir, equivalent_sql(name))
+
+    with run_ahead(request, check) as checks:
+        yield checks
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_job_with_one_input(restart_checks, name):
+    restart_checks[name].result()
 
 
 def test_deduplicator(spark, odd_dir, tmp_path):

@@ -17,6 +17,7 @@ from fleetsift.operators.enrich import (
 )
 from fleetsift.operators.key_quality import unmatched_records
 from fleetsift.operators.records import LineCounter, LineCounts, parse_records
+from fleetsift.plans.scratch import scratch_scope
 from fleetsift.plans.skew import HeavyKeys
 from fleetsift.schemas import LINE_ID
 from fleetsift.sources.folders import Folder
@@ -39,6 +40,7 @@ class EnrichmentReport:
     overflow_records: int
 
 
+@scratch_scope()
 def run_enrichment(
     spark: SparkSession,
     main_path: str,
@@ -103,6 +105,7 @@ def read_rows(spark: SparkSession, path: str, output_format: str = "parquet") ->
     return spark.read.schema("row STRING").load(path, format=output_format)
 
 
+@scratch_scope()
 def save_unmatched(main: DataFrame, lookup: DataFrame, path: str) -> None:
     """Write the numbered main records that have no lookup record, as main input for a later enrichment.
 

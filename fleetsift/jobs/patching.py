@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fleetsift.functions.lines import DELETION_PAYLOAD
 from fleetsift.operators.enrich import enriched_row, lookup_join
 from fleetsift.operators.inventory import deciding_patches
-from fleetsift.plans.scratch import materialize
+from fleetsift.plans.scratch import materialize, scratch_scope
 from fleetsift.plans.skew import join_dimension
 from fleetsift.sources.tables import KeyedTable
 
@@ -29,6 +29,7 @@ class LookupTable:
         if not self._table.exists():
             self._table.insert(lookup)
 
+    @scratch_scope()
     def apply(self, patches: DataFrame) -> None:
         """Merge patch records that have their `source_file`."""
         changes = materialize(deciding_patches(patches, self._table.read()))

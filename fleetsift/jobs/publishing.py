@@ -20,7 +20,7 @@ from fleetsift.operators.events import (
     require_event_fields,
     undecodable_messages,
 )
-from fleetsift.plans.scratch import materialize
+from fleetsift.plans.scratch import materialize, scratch_scope
 from fleetsift.plans.skew import explode_range
 from fleetsift.schemas import EVENT_FIELDS, EVENT_SCHEMA, MESSAGE_COLUMNS, MESSAGE_ID, MESSAGE_SCHEMA
 from fleetsift.sources.folders import Folder
@@ -92,6 +92,7 @@ def publish_missing(events: DataFrame, published: DataFrame, destination: Destin
     return shortfall.frame
 
 
+@scratch_scope()
 def replay_alerts(
     source: Source,
     destination: Destination,

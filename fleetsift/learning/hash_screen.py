@@ -11,21 +11,21 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetsift.plans.scratch import materialize, measure
+from fleetsift.plans.scratch import materialize, measure, scratch_scope
 from fleetsift.plans.skew import join_dimension
+from fleetsift.schemas import MD5
 
-_MD5 = "action_file_md5"
 _SCHEMA = "word_no BIGINT, bits BIGINT, words BIGINT"
 _HASHES_PER_WORD = 3
 _BITS_PER_HASH = 7
 
 
 def _word_no(words: int) -> Column:
-    return F.pmod(F.xxhash64(F.lit("word"), _MD5), F.lit(words))
+    return F.pmod(F.xxhash64(F.lit("word"), MD5), F.lit(words))
 
 
 def _bits() -> Column:
-    draws = F.xxhash64(F.lit("bits"), _MD5)
+    draws = F.xxhash64(F.lit("bits"), MD5)
     places = (F.shiftright(draws, 6 * index).bitwiseAND(63).cast("int") for index in range(_BITS_PER_HASH))
     return reduce(Column.bitwiseOR, (F.call_function("shiftleft", F.expr("1L"), place) for place in places))
 
@@ -38,9 +38,10 @@ class HashScreen:
     path: str
 
     @classmethod
+    @scratch_scope()
     def build(cls, hashes: DataFrame, path: str) -> "HashScreen":
         """Store a screen for the distinct `action_file_md5` values in a new folder."""
-        listed = materialize(hashes.select(_MD5))
+        listed = materialize(hashes.select(MD5))
         words = max(1, math.ceil(listed.rows / _HASHES_PER_WORD))
         filled = listed.frame.groupBy(_word_no(words).alias("word_no")).agg(F.bit_or(_bits()).alias("bits"))
         filled.withColumn("words", F.lit(words).cast("bigint")).write.parquet(path)

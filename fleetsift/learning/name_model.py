@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 from fleetsift.functions.text import all_filled
 from fleetsift.plans.scratch import Measured, materialize, measure
 from fleetsift.plans.skew import join_dimension
-
-_NAME = "action_file_name"
+from fleetsift.schemas import NAME
 
 # The marks before and after a name. No code point is negative.
 _START, _END = -1, -2
 
 _PARTS = {
-    "names": f"{_NAME} STRING",
+    "names": f"{NAME} STRING",
     "pairs": "before INT, after INT, pair_count BIGINT",
     "contexts": "before INT, before_count BIGINT",
 }
@@ -23,11 +22,11 @@ _PARTS = {
 
 def _transitions(names: DataFrame) -> DataFrame:
     """One row per name and pair of neighbours in it, `before` and `after`, both marks included."""
-    points = F.transform(F.split(_NAME, ""), lambda character: F.ascii(character))
+    points = F.transform(F.split(NAME, ""), lambda character: F.ascii(character))
     neighbours = F.arrays_zip(
         F.array_prepend("points", _START).alias("before"), F.array_append("points", _END).alias("after")
     )
-    return names.withColumn("points", points).select(_NAME, F.inline(neighbours).alias("before", "after"))
+    return names.withColumn("points", points).select(NAME, F.inline(neighbours).alias("before", "after"))
 
 
 @dataclass(frozen=True)
@@ -42,7 +41,7 @@ class NameModel:
     def train(cls, events: DataFrame, path: str) -> "NameModel":
         """Learn from the events' distinct file names, and store the model in a new folder."""
         spark = events.sparkSession
-        events.where(all_filled(_NAME)).select(_NAME).distinct().write.parquet(f"{path}/names")
+        events.where(all_filled(NAME)).select(NAME).distinct().write.parquet(f"{path}/names")
         pairs = _transitions(_read(spark, path, "names")).groupBy("before", "after")
         pairs.agg(F.count("*").alias("pair_count")).write.parquet(f"{path}/pairs")
         contexts = _read(spark, path, "pairs").groupBy("before")
@@ -58,9 +57,9 @@ class NameModel:
 
         Each distinct name is scored once, however many events carry it.
         """
-        named = events.where(all_filled(_NAME))
-        unseen = materialize(join_dimension(named, self.names, [_NAME], "left_anti")).frame
-        return join_dimension(unseen, self._surprises(unseen.select(_NAME).distinct()), [_NAME])
+        named = events.where(all_filled(NAME))
+        unseen = materialize(join_dimension(named, self.names, [NAME], "left_anti")).frame
+        return join_dimension(unseen, self._surprises(unseen.select(NAME).distinct()), [NAME])
 
     def _surprises(self, names: DataFrame) -> DataFrame:
         # Every trained code point, and the start mark, comes before something. The end mark is one more.
@@ -68,7 +67,7 @@ class NameModel:
         counted = join_dimension(_transitions(names), self.pairs, ["before", "after"], "left")
         counted = join_dimension(counted, self.contexts, ["before"], "left")
         chance = (F.zeroifnull("pair_count") + 1) / (F.zeroifnull("before_count") + symbols)
-        return counted.groupBy(_NAME).agg(F.avg(-F.log2(chance)).alias("surprise"))
+        return counted.groupBy(NAME).agg(F.avg(-F.log2(chance)).alias("surprise"))
 
 
 def _read(spark: SparkSession, path: str, part: str) -> DataFrame:

@@ -10,11 +10,9 @@ from pyspark.sql import functions as F
 from fleetsift.functions.indicators import STANDING_INDICATOR
 from fleetsift.functions.text import all_filled
 from fleetsift.operators.verdicts import judged_hashes
-from fleetsift.plans.scratch import materialize
+from fleetsift.plans.scratch import materialize, scratch_scope
 from fleetsift.plans.skew import join_dimension
-from fleetsift.schemas import EVENT_TYPES, MALICIOUS
-
-_HOST, _NAME, _MD5 = "host_name", "action_file_name", "action_file_md5"
+from fleetsift.schemas import EVENT_TYPES, HOST, MALICIOUS, MD5, NAME
 
 # Traits of a file name, each a pattern to search the lower-cased name for.
 _NAME_TRAITS = {
@@ -39,32 +37,32 @@ def file_features(events: DataFrame) -> DataFrame:
     behaviour["at_night"] = ~F.hour("event_time").between(6, 21)
     behaviour["alert"] = STANDING_INDICATOR.matches()
 
-    flagged = events.where(all_filled(_MD5)).select(
-        "event_id", _MD5, _NAME, _HOST, *(flag.alias(name) for name, flag in behaviour.items())
+    flagged = events.where(all_filled(MD5)).select(
+        "event_id", MD5, NAME, HOST, *(flag.alias(name) for name, flag in behaviour.items())
     )
     sightings = materialize(
         flagged.distinct()
-        .groupBy(_MD5, _NAME, _HOST)
+        .groupBy(MD5, NAME, HOST)
         .agg(F.count("*").alias("events"), *(F.count_if(name).alias(name) for name in behaviour))
     ).frame
     names = (
-        sightings.groupBy(_NAME)
+        sightings.groupBy(NAME)
         .agg(F.count("*").alias("name_sightings"))
-        .withColumns({trait: F.lower(_NAME).rlike(pattern) for trait, pattern in _NAME_TRAITS.items()})
+        .withColumns({trait: F.lower(NAME).rlike(pattern) for trait, pattern in _NAME_TRAITS.items()})
     )
-    hosts = sightings.groupBy(_HOST).agg((F.sum("alert") > 0).alias("alerting_host"))
-    described = join_dimension(join_dimension(sightings, names, [_NAME], "left"), hosts, [_HOST], "left")
+    hosts = sightings.groupBy(HOST).agg((F.sum("alert") > 0).alias("alerting_host"))
+    described = join_dimension(join_dimension(sightings, names, [NAME], "left"), hosts, [HOST], "left")
 
     def mean_of(flag: str) -> Column:
         return F.avg(F.col(flag).cast("double")).alias(flag)
 
     return (
-        described.groupBy(_MD5)
+        described.groupBy(MD5)
         .agg(
             F.log1p(F.sum("events")).alias("log_events"),
             F.log1p(F.count("*")).alias("log_sightings"),
             F.log(F.max("name_sightings") / F.count("*")).alias("log_name_borrowing"),
-            F.log1p(F.avg(F.length(_NAME))).alias("log_name_length"),
+            F.log1p(F.avg(F.length(NAME))).alias("log_name_length"),
             *((F.sum(name) / F.sum("events")).alias(name) for name in behaviour),
             *map(mean_of, [*_NAME_TRAITS, "alerting_host"]),
         )
@@ -74,19 +72,20 @@ def file_features(events: DataFrame) -> DataFrame:
 
 def is_held_out() -> Column:
     """The quarter of the hashes whose verdicts are kept for judging the model, told by their last digit."""
-    return F.right(_MD5, F.lit(1)).isin("0", "1", "2", "3")
+    return F.right(MD5, F.lit(1)).isin("0", "1", "2", "3")
 
 
+@scratch_scope()
 def train_verdict_model(features: DataFrame, verdicts: DataFrame, path: str) -> None:
     """Fit a logistic regression on the judged hashes that aren't held out, and store it in a new folder."""
     examples = materialize(
         features.where(~is_held_out())
-        .join(judged_hashes(verdicts), _MD5)
+        .join(judged_hashes(verdicts), MD5)
         .withColumn("malicious", (F.col("verdict") == MALICIOUS).cast("double"))
     ).frame
     if examples.select("malicious").distinct().count() == 2:
         stages = [
-            VectorAssembler(inputCols=features.drop(_MD5).columns, outputCol="features"),
+            VectorAssembler(inputCols=features.drop(MD5).columns, outputCol="features"),
             LogisticRegression(labelCol="malicious", regParam=_REGULARISATION, tol=1e-4),
         ]
     else:
@@ -100,10 +99,10 @@ def score_files(features: DataFrame, path: str) -> DataFrame:
     scored = PipelineModel.load(path).transform(features)
     if "score" not in scored.columns:
         scored = scored.withColumn("score", vector_to_array("probability")[1])
-    return scored.select(_MD5, "score")
+    return scored.select(MD5, "score")
 
 
 def with_labels(scores: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Put each hash's `label`, null if it isn't judged, and `held_out` beside its score."""
-    labelled = scores.join(judged_hashes(verdicts), _MD5, "left")
-    return labelled.select(_MD5, F.col("verdict").alias("label"), is_held_out().alias("held_out"), "score")
+    labelled = scores.join(judged_hashes(verdicts), MD5, "left")
+    return labelled.select(MD5, F.col("verdict").alias("label"), is_held_out().alias("held_out"), "score")

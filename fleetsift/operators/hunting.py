@@ -15,9 +15,7 @@ from fleetsift.operators.verdicts import malicious_hashes, verdict_history
 from fleetsift.plans.as_of import as_of_join
 from fleetsift.plans.scratch import materialize
 from fleetsift.plans.skew import join_dimension
-from fleetsift.schemas import MALICIOUS, PROGRAM_STARTED
-
-_NAME, _MD5 = "action_file_name", "action_file_md5"
+from fleetsift.schemas import MALICIOUS, MD5, NAME, PROGRAM_STARTED
 
 # A name longer than this gets wider gaps rather than more. They still cover it all, at a cost linear in its length.
 _MAX_GAPS = 256
@@ -26,41 +24,41 @@ _MAX_GAPS = 256
 def retro_hunt(events: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The events on hashes that are malicious now but had another verdict, or none, at the time."""
     malicious = materialize(malicious_hashes(verdicts))
-    timed = events.dropna(subset="event_time").select("event_id", "host_name", _MD5, "event_time")
-    history = join_dimension(verdict_history(verdicts), malicious, [_MD5], "left_semi").withColumnsRenamed(
+    timed = events.dropna(subset="event_time").select("event_id", "host_name", MD5, "event_time")
+    history = join_dimension(verdict_history(verdicts), malicious, [MD5], "left_semi").withColumnsRenamed(
         {"decided_at": "since", "verdict": "verdict_then"}
     )
     return (
-        as_of_join(join_dimension(timed, malicious, [_MD5]), history, _MD5, "event_time", "since")
+        as_of_join(join_dimension(timed, malicious, [MD5]), history, MD5, "event_time", "since")
         .where(~F.col("verdict_then").eqNullSafe(MALICIOUS))
-        .select("event_id", "host_name", _MD5, "verdict_then", "decided_at")
+        .select("event_id", "host_name", MD5, "verdict_then", "decided_at")
         .distinct()
     )
 
 
 def indicator_near_misses(events: DataFrame, indicator: Indicator = STANDING_INDICATOR) -> DataFrame:
     """The events that would be alerts but for padding, a leading zero, a path or the case of the name."""
-    event_type, name, md5 = (F.btrim(field, F.lit(" \t\r\n")) for field in ("event_type", _NAME, _MD5))
+    event_type, name, md5 = (F.btrim(field, F.lit(" \t\r\n")) for field in ("event_type", NAME, MD5))
     base_name = F.substring_index(F.substring_index(name, "/", -1), "\\", -1)
     when_tidied = indicator.fits(F.ltrim(event_type, F.lit("0")), ascii_lower(base_name), md5)
     near_misses = events.where(when_tidied & ~indicator.matches().eqNullSafe(True))
-    return near_misses.select("event_id", "host_name", "event_type", _NAME, _MD5).distinct()
+    return near_misses.select("event_id", "host_name", "event_type", NAME, MD5).distinct()
 
 
 def masquerading_files(events: DataFrame, ratio: int = 10) -> DataFrame:
     """The hashes that use a name on at most 1/`ratio` as many hosts as the name's usual hash does."""
     spreads = materialize(
-        events.where(all_filled("host_name", _NAME, _MD5))
-        .groupBy(_NAME, ascii_lower(F.col(_MD5)).alias(_MD5))
+        events.where(all_filled("host_name", NAME, MD5))
+        .groupBy(NAME, ascii_lower(F.col(MD5)).alias(MD5))
         .agg(F.count_distinct("host_name").alias("hosts"))
     ).frame
-    widest = F.min(F.struct(-F.col("hosts"), _MD5))
+    widest = F.min(F.struct(-F.col("hosts"), MD5))
     usual = (
         spreads.where(F.col("hosts") >= ratio)
-        .groupBy(_NAME)
-        .agg(widest[_MD5].alias("usual_md5"), F.max("hosts").alias("usual_hosts"))
+        .groupBy(NAME)
+        .agg(widest[MD5].alias("usual_md5"), F.max("hosts").alias("usual_hosts"))
     )
-    return join_dimension(spreads, usual, [_NAME]).where(F.col("hosts") * ratio <= F.col("usual_hosts"))
+    return join_dimension(spreads, usual, [NAME]).where(F.col("hosts") * ratio <= F.col("usual_hosts"))
 
 
 def lookalike_names(events: DataFrame, ratio: int = 10) -> DataFrame:
@@ -71,8 +69,8 @@ def lookalike_names(events: DataFrame, ratio: int = 10) -> DataFrame:
     practically nothing else, without comparing names two by two.
     """
     spreads = materialize(
-        events.where(all_filled("host_name", _NAME))
-        .groupBy(F.col(_NAME).alias("name"))
+        events.where(all_filled("host_name", NAME))
+        .groupBy(F.col(NAME).alias("name"))
         .agg(F.count_distinct("host_name").alias("hosts"))
     ).frame
     common = _gaps(spreads.where(F.col("hosts") >= ratio), "common")
@@ -103,14 +101,14 @@ def _gaps(spreads: DataFrame, role: str) -> DataFrame:
 
 def site_exposure(lookup: DataFrame, main: DataFrame, messages: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Per site, how many hosts hold a malicious file by their scans, or have started one by the topic."""
-    held = with_scan_fields(main).select("line_key", F.col("file_md5").alias(_MD5), F.lit(False).alias("started"))
+    held = with_scan_fields(main).select("line_key", F.col("file_md5").alias(MD5), F.lit(False).alias("started"))
     started = (
         decode_events(messages.dropna(subset="msg_key"))
         .where(F.col("event_type") == PROGRAM_STARTED)
-        .select("msg_key", _MD5, F.lit(True))
+        .select("msg_key", MD5, F.lit(True))
     )
     exposed = (
-        join_dimension(held.union(started), malicious_hashes(verdicts), [_MD5], "left_semi")
+        join_dimension(held.union(started), malicious_hashes(verdicts), [MD5], "left_semi")
         .groupBy("line_key")
         .agg(F.bool_or(~F.col("started")).alias("holds"), F.bool_or("started").alias("runs"))
     )

@@ -12,10 +12,10 @@ from fleetsift.functions.text import matches_pattern
 from fleetsift.operators.verdicts import judged_hashes
 from fleetsift.plans.scratch import materialize
 from fleetsift.plans.skew import join_dimension
-from fleetsift.schemas import CLEAN, MALICIOUS
+from fleetsift.schemas import CLEAN, MALICIOUS, MD5, NAME
 
 # What a rule can match on, and the event column for it. The rule's column is `<field>_pattern`.
-_FIELDS = {"name": "action_file_name", "md5": "action_file_md5"}
+_FIELDS = {"name": NAME, "md5": MD5}
 
 # A literal start or end is cut to one of these lengths, which bounds the lookups per event.
 _ANCHOR_LENGTHS = (8, 4, 2, 0)
@@ -93,23 +93,21 @@ def backtest_rules(rules: DataFrame, events: DataFrame, verdicts: DataFrame) ->
 
     Rules are tried once per distinct type, name and hash rather than once per event.
     """
-    subject = ["type_key", "name_key", "md5_key"]
-    fields = ["event_type", *_FIELDS.values()]
-    # Wrapped in an array, a null field can be joined on like any other value.
-    keyed = events.withColumns({key: F.array(field) for key, field in zip(subject, fields)})
-    subjects = keyed.select(*subject).distinct().withColumns({f: F.col(k)[0] for k, f in zip(subject, fields)})
-    matches = materialize(RuleIndex(rules).match(subjects)).frame
-    hit_subjects = matches.groupBy(*subject, "action_file_md5").agg(F.count("*").alias("rules"))
-    judged = join_dimension(hit_subjects, judged_hashes(verdicts), ["action_file_md5"], "left")
-
-    hit_events = join_dimension(keyed.select("event_id", "host_name", *subject), judged, subject).distinct()
-    per_host = hit_events.groupBy(*subject, "host_name", "verdict", "rules").agg(F.count("*").alias("events"))
+    # As one struct, the three fields can be joined on even where they are null.
+    sightings = events.select("event_id", "host_name", F.struct("event_type", *_FIELDS.values()).alias("subject"))
+    subjects = sightings.select("subject").distinct().select("subject", "subject.*")
+    matches = materialize(RuleIndex(rules).match(subjects).select("subject", "rule_id"))
+    hit_subjects = matches.frame.groupBy("subject").agg(F.count("*").alias("rules")).select("*", f"subject.{MD5}")
+    judged = join_dimension(hit_subjects, judged_hashes(verdicts), [MD5], "left").drop(MD5)
+
+    hit_events = join_dimension(sightings, judged, ["subject"]).distinct()
+    per_host = hit_events.groupBy("subject", "host_name", "verdict", "rules").agg(F.count("*").alias("events"))
 
     def hits(where: Column) -> Column:
         return F.sum(F.when(where, F.col("events")))
 
     totals = (
-        join_dimension(per_host, matches.select(*subject, "rule_id"), subject)
+        join_dimension(per_host, matches, ["subject"])
         .groupBy("rule_id")
         .agg(
             F.sum("events").alias("hits"),

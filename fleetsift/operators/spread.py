@@ -10,19 +10,17 @@ from fleetsift.operators.verdicts import judged_hashes
 from fleetsift.plans.graphs import connected_components, nearest_sources
 from fleetsift.plans.scratch import materialize
 from fleetsift.plans.skew import find_heavy_keys, join_dimension, salted_join
-from fleetsift.schemas import MALICIOUS
-
-_HOST, _NAME, _MD5 = "host_name", "action_file_name", "action_file_md5"
+from fleetsift.schemas import HOST, MALICIOUS, MD5, NAME
 
 _ITERATIONS_PER_CHECKPOINT = 5
 
 
 def file_families(events: DataFrame) -> DataFrame:
     """Each hash with its family: all hashes connected to it by shared names, called after the least of them."""
-    pairs = materialize(events.where(all_filled(_NAME, _MD5)).select(_NAME, _MD5).distinct()).frame
+    pairs = materialize(events.where(all_filled(NAME, MD5)).select(NAME, MD5).distinct()).frame
     # Tying each hash to the least hash of its name connects them all with no more edges than pairs.
-    names = materialize(pairs.groupBy(_NAME).agg(F.min(_MD5).alias("neighbour")))
-    edges = join_dimension(pairs, names, [_NAME]).withColumnRenamed(_MD5, "node")
+    names = materialize(pairs.groupBy(NAME).agg(F.min(MD5).alias("neighbour")))
+    edges = join_dimension(pairs, names, [NAME]).withColumnRenamed(MD5, "node")
     # A name is counted at its least hash, and so once in its family.
     hashes = edges.groupBy("node").agg(F.count_if(F.col("node") == F.col("neighbour")).alias("names"))
     members = materialize(
@@ -34,7 +32,7 @@ def file_families(events: DataFrame) -> DataFrame:
         F.min("node").alias("family"), F.count("*").alias("family_hashes"), F.sum("names").alias("family_names")
     )
     return join_dimension(members, families, ["component"]).select(
-        F.col("node").alias(_MD5), "family", "family_hashes", "family_names"
+        F.col("node").alias(MD5), "family", "family_hashes", "family_names"
     )
 
 
@@ -45,20 +43,20 @@ def expand_indicator(
 
     Each comes with its fewest `hops` and its `origin`, the least of the alerting hosts that near.
     """
-    events = events.dropna(subset=_HOST)
-    sightings = events.where(all_filled(_MD5)).select(_MD5, _HOST).distinct()
+    events = events.dropna(subset=HOST)
+    sightings = events.where(all_filled(MD5)).select(MD5, HOST).distinct()
     # One host too many shows that a hash isn't rare, so no more of a common hash's hosts are shuffled.
-    place = F.row_number().over(Window.partitionBy(_MD5).orderBy(_HOST))
+    place = F.row_number().over(Window.partitionBy(MD5).orderBy(HOST))
     circles = (
         sightings.withColumn("place", place)
         .where(F.col("place") <= rare_hosts + 1)
-        .groupBy(_MD5)
-        .agg(F.collect_list(_HOST).alias("neighbours"))
+        .groupBy(MD5)
+        .agg(F.collect_list(HOST).alias("neighbours"))
         .where(F.size("neighbours").between(2, rare_hosts))
     )
     links = circles.select(F.explode("neighbours").alias("node"), "neighbours")
-    alerting = keep_alerts(events, indicator).select(F.col(_HOST).alias("node"))
-    return nearest_sources(links, alerting).withColumnRenamed("node", _HOST)
+    alerting = keep_alerts(events, indicator).select(F.col(HOST).alias("node"))
+    return nearest_sources(links, alerting).withColumnRenamed("node", HOST)
 
 
 def propagate_risk(events: DataFrame, verdicts: DataFrame, iterations: int = 10) -> DataFrame:
@@ -69,34 +67,34 @@ def propagate_risk(events: DataFrame, verdicts: DataFrame, iterations: int = 10)
     """
     if iterations < 1:
         raise ValueError("It takes at least one iteration")
-    pairs = events.where(all_filled(_HOST, _MD5)).select(_HOST, _MD5).distinct()
-    links = materialize(join_dimension(pairs, judged_hashes(verdicts), [_MD5], "left")).frame
+    pairs = events.where(all_filled(HOST, MD5)).select(HOST, MD5).distinct()
+    links = materialize(join_dimension(pairs, judged_hashes(verdicts), [MD5], "left")).frame
     # Judged hashes never change, so they shrink to two numbers per host, which ride along on its open links.
     hosts = materialize(
-        links.groupBy(_HOST).agg(
+        links.groupBy(HOST).agg(
             F.count("*").alias("hashes"), F.count_if(F.col("verdict") == MALICIOUS).alias("malicious")
         )
     )
     unjudged = links.where(F.col("verdict").isNull()).drop("verdict")
-    open_links = materialize(join_dimension(unjudged, hosts, [_HOST])).frame
-    busy_hosts, common_hashes = find_heavy_keys(open_links, [_HOST]), find_heavy_keys(open_links, [_MD5])
+    open_links = materialize(join_dimension(unjudged, hosts, [HOST])).frame
+    busy_hosts, common_hashes = find_heavy_keys(open_links, [HOST]), find_heavy_keys(open_links, [MD5])
 
     def hash_risks(host_risk: DataFrame) -> DataFrame:
-        joined = salted_join(open_links.select(_HOST, _MD5), host_risk, busy_hosts)
-        return joined.groupBy(_MD5).agg(F.avg("risk").alias("risk"))
+        joined = salted_join(open_links.select(HOST, MD5), host_risk, busy_hosts)
+        return joined.groupBy(MD5).agg(F.avg("risk").alias("risk"))
 
     def host_risks(hash_risk: DataFrame) -> DataFrame:
         risk = (F.first("malicious") + F.sum("risk")) / F.first("hashes")
-        return salted_join(open_links, hash_risk, common_hashes).groupBy(_HOST).agg(risk.alias("risk"))
+        return salted_join(open_links, hash_risk, common_hashes).groupBy(HOST).agg(risk.alias("risk"))
 
     judged_share = F.col("malicious") / F.col("hashes")
-    host_risk = hosts.frame.select(_HOST, judged_share.alias("risk"))
+    host_risk = hosts.frame.select(HOST, judged_share.alias("risk"))
     for iteration in range(2, iterations + 1):
         host_risk = host_risks(hash_risks(host_risk))
         if iteration % _ITERATIONS_PER_CHECKPOINT == 0 or iteration == iterations:
             host_risk = materialize(host_risk).frame
 
-    all_hosts = hosts.frame.join(host_risk, _HOST, "left").select(
-        F.lit("host").alias("node_kind"), F.col(_HOST).alias("node"), F.coalesce("risk", judged_share).alias("risk")
+    all_hosts = hosts.frame.join(host_risk, HOST, "left").select(
+        F.lit("host").alias("node_kind"), F.col(HOST).alias("node"), F.coalesce("risk", judged_share).alias("risk")
     )
-    return all_hosts.union(hash_risks(host_risk).select(F.lit("hash"), _MD5, "risk"))
+    return all_hosts.union(hash_risks(host_risk).select(F.lit("hash"), MD5, "risk"))

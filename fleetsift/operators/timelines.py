@@ -5,18 +5,21 @@ from pyspark.sql import functions as F
 
 from fleetsift.functions.times import period_number, seconds
 from fleetsift.plans.as_of import as_of_join
-from fleetsift.plans.ordered import running_max, running_min, running_sum, slice_heavy_groups, with_running
+from fleetsift.plans.ordered import running_min, running_sum, slice_heavy_groups, with_running
 from fleetsift.plans.scratch import materialize
 from fleetsift.plans.skew import find_heavy_keys, join_dimension
 from fleetsift.schemas import MESSAGE_ID
 
-_HOST = ["msg_key"]
+_SENDER = ["msg_key"]
 
 
 def activity_spans(events: DataFrame, is_alert: Column, gap_seconds: int) -> DataFrame:
-    """Sum up a host's events per period as long as the session gap. No session can end inside such a span."""
+    """Sum up a host's events per period as long as the session gap. No session can end inside such a span.
+
+    However much a host sends, it has at most one span per period, so sessions can be cut from its spans in one task.
+    """
     return (
-        events.groupBy(*_HOST, period_number(F.col("msg_time"), gap_seconds).alias("period"))
+        events.groupBy(*_SENDER, period_number(F.col("msg_time"), gap_seconds).alias("period"))
         .agg(
             F.min("msg_time").alias("first_at"),
             F.max("msg_time").alias("last_at"),
@@ -29,17 +32,17 @@ def activity_spans(events: DataFrame, is_alert: Column, gap_seconds: int) -> Dat
 
 def merge_spans(spans: DataFrame, gap_seconds: int) -> DataFrame:
     """Merge a host's spans, or earlier sessions, into sessions wherever they are at most the gap apart."""
-    order = ["first_at", "last_at"]
-    # Equal spans are added up first, so that the order below leaves nothing to chance.
-    distinct = spans.groupBy(*_HOST, *order).agg(F.sum("events").alias("events"), F.sum("alerts").alias("alerts"))
-    ordered = slice_heavy_groups(distinct, _HOST, order)
-    reached = with_running(ordered, _HOST, order, {"reach": running_max(F.col("last_at"))})
-    continues = F.col("first_at") <= F.col("reach") + seconds(gap_seconds)
-    opening = F.when(~continues.eqNullSafe(True), F.col("first_at"))
+    duration = (F.col("last_at") - F.col("first_at")).cast("decimal(18, 6)")
+    session = F.session_window("first_at", F.make_interval(secs=duration + gap_seconds))
     return (
-        with_running(reached, _HOST, order, {"last_opening": running_max(opening)})
-        .groupBy(*_HOST, F.coalesce(opening, "last_opening").alias("first_at"))
-        .agg(F.max("last_at").alias("last_at"), F.sum("events").alias("events"), F.sum("alerts").alias("alerts"))
+        spans.groupBy(*_SENDER, session)
+        .agg(
+            F.min("first_at").alias("first_at"),
+            F.max("last_at").alias("last_at"),
+            F.sum("events").alias("events"),
+            F.sum("alerts").alias("alerts"),
+        )
+        .drop("session_window")
     )
 
 
@@ -49,8 +52,8 @@ def throttle_alerts(alert_counts: DataFrame, quiet_seconds: int) -> DataFrame:
     Where an incident opens depends on the one before, so this is no window function. A host with few alert
     times is walked through in order; for one with many, the chain of openings is found by pointer doubling.
     """
-    moments = alert_counts.groupBy(*_HOST, "msg_time").agg(F.sum("alerts").alias("alerts"))
-    noisy = find_heavy_keys(alert_counts, _HOST)
+    moments = alert_counts.groupBy(*_SENDER, "msg_time").agg(F.sum("alerts").alias("alerts"))
+    noisy = find_heavy_keys(alert_counts, _SENDER)
     if not noisy:
         return _walk_incidents(moments, quiet_seconds)
     return _walk_incidents(moments.where(~noisy.covering()), quiet_seconds).unionByName(
@@ -76,28 +79,28 @@ def _walk_incidents(moments: DataFrame, quiet_seconds: int) -> DataFrame:
 
     shape = "struct<opened_at: timestamp_ntz, last_alert_at: timestamp_ntz, alerts: bigint>"
     start = state(F.array(), F.lit(None)).cast(f"struct<closed: array<{shape}>, current: {shape}>")
-    timelines = moments.groupBy(*_HOST).agg(
+    timelines = moments.groupBy(*_SENDER).agg(
         F.sort_array(F.collect_list(F.struct("msg_time", "alerts"))).alias("timeline")
     )
-    return timelines.select(*_HOST, F.inline(F.array_compact(F.aggregate("timeline", start, step, close))))
+    return timelines.select(*_SENDER, F.inline(F.array_compact(F.aggregate("timeline", start, step, close))))
 
 
 def _chain_incidents(moments: DataFrame, quiet_seconds: int) -> DataFrame:
     """`jumps` leads from any moment to the opening 1, then 2, 4, ... incidents on, had one opened there."""
-    moment = [*_HOST, "msg_time"]
+    moment = [*_SENDER, "msg_time"]
     jumps = materialize(_next_openings(moments, quiet_seconds))
-    openings = materialize(moments.groupBy(*_HOST).agg(F.min("msg_time").alias("msg_time")))
+    openings = materialize(moments.groupBy(*_SENDER).agg(F.min("msg_time").alias("msg_time")))
     while jumps.rows:
-        reached = join_dimension(jumps.frame, openings, moment).select(*_HOST, "target")
+        reached = join_dimension(jumps.frame, openings, moment).select(*_SENDER, "target")
         openings = materialize(openings.frame.union(reached))
-        halfway = jumps.frame.select(*_HOST, F.col("msg_time").alias("source"), F.col("target").alias("msg_time"))
+        halfway = jumps.frame.select(*_SENDER, F.col("msg_time").alias("source"), F.col("target").alias("msg_time"))
         jumps = materialize(
-            join_dimension(halfway, jumps, moment).select(*_HOST, F.col("source").alias("msg_time"), "target")
+            join_dimension(halfway, jumps, moment).select(*_SENDER, F.col("source").alias("msg_time"), "target")
         )
     starts = openings.frame.withColumnRenamed("msg_time", "opened_at")
     return (
         as_of_join(moments, starts, "msg_key", "msg_time", "opened_at")
-        .groupBy(*_HOST, "opened_at")
+        .groupBy(*_SENDER, "opened_at")
         .agg(F.max("msg_time").alias("last_alert_at"), F.sum("alerts").alias("alerts"))
     )
 
@@ -106,12 +109,12 @@ def _next_openings(moments: DataFrame, quiet_seconds: int) -> DataFrame:
     """For each moment, the `target`: the host's first moment at least `quiet_seconds` later, if there is one."""
     order = ["at", "is_alert"]
     time = F.col("msg_time")
-    marks = moments.select(*_HOST, "msg_time", F.explode(F.lit([True, False])).alias("is_alert")).withColumn(
+    marks = moments.select(*_SENDER, "msg_time", F.explode(F.lit([True, False])).alias("is_alert")).withColumn(
         "at", F.when(F.col("is_alert"), time).otherwise(time + seconds(quiet_seconds))
     )
     next_alert = {"target": running_min(F.when(F.col("is_alert"), time))}
-    followed = with_running(slice_heavy_groups(marks, _HOST, order), _HOST, order, next_alert, backwards=True)
-    return followed.where(~F.col("is_alert")).select(*_HOST, "msg_time", "target").dropna()
+    followed = with_running(slice_heavy_groups(marks, _SENDER, order), _SENDER, order, next_alert, backwards=True)
+    return followed.where(~F.col("is_alert")).select(*_SENDER, "msg_time", "target").dropna()
 
 
 def place_in_periods(marks: DataFrame, within_seconds: int) -> DataFrame:
@@ -136,7 +139,7 @@ def writes_after_alerts(placed: DataFrame) -> DataFrame:
     An alert's followers are its period's own writes after it and the borrowed ones up to it. Two running
     totals give these without ever pairing alerts with writes, however dense both are.
     """
-    cell, order = [*_HOST, "period"], ["position", *MESSAGE_ID]
+    cell, order = [*_SENDER, "period"], ["position", *MESSAGE_ID]
     is_alert, borrowed = F.col("writes").isNull(), F.col("borrowed")
     near_alerts = join_dimension(placed, placed.where(is_alert).select(*cell).distinct(), cell, "left_semi")
     # A write has no offset, so it sorts before an alert at the same position, which suits both totals.

@@ -1,5 +1,6 @@
 """Whether messages and events arrive complete, in order and at their usual pace."""
 
+import math
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -11,12 +12,14 @@ from fleetsift.operators.events import is_publishable
 from fleetsift.operators.inventory import current_inventory
 from fleetsift.plans.limits import GROUP_ROWS
 from fleetsift.plans.ordered import SLICE, Running, running_max, with_running
+from fleetsift.plans.skew import PIECES_PER_LIMIT
 from fleetsift.schemas import EVENT_FIELDS, MESSAGE_ID
 
 
 def _along_offsets(messages: DataFrame, columns: dict[str, Running]) -> DataFrame:
     """Running aggregates over each partition. Offsets are unique, so a range of them is a bounded slice."""
-    sliced = messages.withColumn(SLICE, floor_div(F.col("msg_offset"), GROUP_ROWS.of(messages)))
+    width = math.ceil(GROUP_ROWS.of(messages) / PIECES_PER_LIMIT)
+    sliced = messages.withColumn(SLICE, floor_div(F.col("msg_offset"), width))
     return with_running(sliced, ["partition_id"], ["msg_offset"], columns)
 
 

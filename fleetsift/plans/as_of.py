@@ -20,20 +20,26 @@ def as_of_join(facts: DataFrame, versions: DataFrame, key: str, time: str, since
     long_histories = find_heavy_keys(versions, [key], KEY_VERSIONS.of(versions))
     if long_histories:
         is_long = long_histories.covering()
-        joined = _search_lists(facts.where(~is_long), packed.where(~is_long), key, time, since).unionByName(
+        joined = _join_periods(facts.where(~is_long), packed.where(~is_long), key, time, since).unionByName(
             _merge_timelines(facts.where(is_long), packed.where(is_long), key, time, since)
         )
     else:
-        joined = _search_lists(facts, packed, key, time, since)
+        joined = _join_periods(facts, packed, key, time, since)
     return joined.select(*facts.columns, "_version.*")
 
 
-def _search_lists(facts: DataFrame, versions: DataFrame, key: str, time: str, since: str) -> DataFrame:
-    """For short histories: one equi-join hands each fact its key's whole list of versions."""
-    lists = versions.groupBy(key).agg(F.sort_array(F.collect_list("_version"), asc=False).alias("_versions"))
-    begun = F.filter("_versions", lambda version: version[since] <= F.col(time))
-    joined = join_dimension(facts, lists, [key], "left")
-    return joined.withColumn("_version", F.get(begun, 0)).drop("_versions")
+def _join_periods(facts: DataFrame, versions: DataFrame, key: str, time: str, since: str) -> DataFrame:
+    """For short histories: join each fact to its key's periods, and keep the one that holds its time.
+
+    A period without a version comes first. It takes the facts that are too early, or have no time.
+    """
+    histories = versions.groupBy(key).agg(F.sort_array(F.collect_list("_version")).alias("_history"))
+    periods = histories.select(
+        "*", F.posexplode(F.array_prepend("_history", None)).alias("_index", "_version")
+    ).select(key, "_version", F.get("_history", "_index")[since].alias("_until"))
+    begun = F.col("_version").isNull() | (F.col("_version")[since] <= F.col(time))
+    ended = (F.col("_until") <= F.col(time)).eqNullSafe(True)
+    return join_dimension(facts, periods, [key], "left").where(begun & ~ended).drop("_until")
 
 
 def _merge_timelines(facts: DataFrame, versions: DataFrame, key: str, time: str, since: str) -> DataFrame:

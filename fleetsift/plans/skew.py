@@ -13,7 +13,7 @@ from fleetsift.plans.scratch import Measured, materialize
 _SALT = "_salt"
 
 # Pieces are dealt to tasks by hash, which comes out even only if they are small and many.
-_PIECES_PER_LIMIT = 4
+PIECES_PER_LIMIT = 4
 _PIECES_PER_TASK = 16
 
 
@@ -41,7 +41,7 @@ class HeavyKeys:
 
         A key that isn't listed stays whole. It is lighter than all listed ones, so its share is small.
         """
-        counts = [min(most, math.ceil(_PIECES_PER_LIMIT * weight / self.limit)) for weight in self.weights.values()]
+        counts = [min(most, math.ceil(PIECES_PER_LIMIT * weight / self.limit)) for weight in self.weights.values()]
         by_hash = F.map_from_arrays(F.lit(list(self.weights)), F.lit(counts)).cast("map<bigint, bigint>")
         return F.when(self._is_listed(), by_hash[F.xxhash64(*self.keys)]).otherwise(1)
 

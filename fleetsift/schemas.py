@@ -9,6 +9,11 @@ EVENT_FIELDS = (
     "action_register_data",
 )
 
+# The columns that most analyses turn on.
+HOST = "host_name"
+NAME = "action_file_name"
+MD5 = "action_file_md5"
+
 # Values of event_type. They are compared as text, so '03' is not a program start.
 FILE_WRITTEN = "1"
 FILE_DELETED = "2"

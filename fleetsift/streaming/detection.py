@@ -6,7 +6,6 @@ The stored side is prepared once when the job starts, not for every micro-batch.
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
 
 from fleetsift.functions.indicators import STANDING_INDICATOR, Indicator
 from fleetsift.learning.hash_screen import HashScreen
@@ -15,9 +14,8 @@ from fleetsift.operators.events import decode_alerts, decode_events
 from fleetsift.operators.inventory import current_inventory
 from fleetsift.operators.rules import RuleIndex
 from fleetsift.plans.skew import join_dimension
-from fleetsift.schemas import MESSAGE_ID
-from fleetsift.sources.tables import AppendTable
-from fleetsift.streaming.runner import AppendJob, StreamJob, StreamRun
+from fleetsift.schemas import MESSAGE_ID, NAME
+from fleetsift.streaming.runner import AppendJob, BatchwiseAppendJob
 
 
 @dataclass(frozen=True)
@@ -62,22 +60,12 @@ class ScreenedMessages(AppendJob):
 
 
 @dataclass(frozen=True)
-class ScoredNames(StreamJob):
+class ScoredNames(BatchwiseAppendJob):
     """The messages with a file name that the model never saw, each with how random that name looks."""
 
     model: NameModel
 
     SCHEMA = "partition_id BIGINT, msg_offset BIGINT, action_file_name STRING, surprise DOUBLE"
 
-    @property
-    def table(self) -> AppendTable:
-        return AppendTable(self.spark, self.table_path, self.SCHEMA)
-
-    def read(self) -> DataFrame:
-        return self.table.read()
-
-    def _start(self, stream: DataFrame, run: StreamRun) -> StreamingQuery:
-        def score(batch: DataFrame, name: str) -> None:
-            self.table.append(self.model.score_unseen(batch), name)
-
-        return run.for_each_batch(decode_events(stream).select(*MESSAGE_ID, "action_file_name"), score)
+    def transform(self, rows: DataFrame) -> DataFrame:
+        return self.model.score_unseen(decode_events(rows).select(*MESSAGE_ID, NAME))

@@ -40,10 +40,11 @@ class HostSessions(KeyedJob):
 
     def _merge(self, batch: DataFrame, name: str) -> None:
         table, gap = self.table, self.gap_seconds
-        spans = materialize(timelines.activity_spans(decode_events(batch), self.indicator.matches(), gap)).frame
+        spans = timelines.activity_spans(decode_events(batch), self.indicator.matches(), gap)
         if not table.exists():
             table.insert(timelines.merge_spans(spans, gap), name)
             return
+        spans = materialize(spans).frame
         reach = spans.groupBy("msg_key").agg(
             (F.min("first_at") - seconds(gap)).alias("from"), (F.max("last_at") + seconds(gap)).alias("to")
         )

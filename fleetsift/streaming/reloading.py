@@ -4,14 +4,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from fleetsift.operators.events import decode_events
 from fleetsift.operators.rules import RuleIndex
 from fleetsift.schemas import ENVELOPE_SCHEMA, EVENT_SCHEMA, RULE_SCHEMA
 from fleetsift.sources.tables import AppendTable
-from fleetsift.streaming.runner import StreamJob, StreamRun
+from fleetsift.streaming.runner import BatchwiseAppendJob
 
 
 class Watchlist:
@@ -49,7 +48,7 @@ class Watchlist:
 
 
 @dataclass(frozen=True)
-class LiveMatches(StreamJob):
+class LiveMatches(BatchwiseAppendJob):
     """Matches each micro-batch against the watchlist's newest version.
 
     A batch is stored whole and once, so every message is judged by exactly one version, even across a crash.
@@ -59,15 +58,5 @@ class LiveMatches(StreamJob):
 
     SCHEMA = "partition_id BIGINT, msg_offset BIGINT, version BIGINT, rule_id BIGINT, matched_on STRING"
 
-    @property
-    def table(self) -> AppendTable:
-        return AppendTable(self.spark, self.table_path, self.SCHEMA)
-
-    def read(self) -> DataFrame:
-        return self.table.read()
-
-    def _start(self, stream: DataFrame, run: StreamRun) -> StreamingQuery:
-        def match(batch: DataFrame, name: str) -> None:
-            self.table.append(self.watchlist.match(decode_events(batch)), name)
-
-        return run.for_each_batch(stream, match)
+    def transform(self, rows: DataFrame) -> DataFrame:
+        return self.watchlist.match(decode_events(rows))

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from fleetsift.plans.scratch import scratch_scope
+from fleetsift.sources.tables import AppendTable
 from fleetsift.sources.topics import Destination
 
 _QUERY_ID_PROPERTY = "sql.streaming.queryId"
@@ -34,7 +35,7 @@ class StreamRun:
         return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
     def for_each_batch(
-        self, stream: DataFrame, handle: Callable[[DataFrame, str], None], output_mode: str = "append"
+        self, stream: DataFrame, handle: Callable[[DataFrame, str], object], output_mode: str = "append"
     ) -> StreamingQuery:
         """Call `handle` with each micro-batch and a name that only a replay of that batch shares."""
 
@@ -110,3 +111,17 @@ class AppendJob(StreamJob):
         rows = self.transform(stream).to(StructType.fromDDL(self.SCHEMA))
         writer = rows.writeStream.format("parquet").option("path", self.table_path)
         return run.start(writer.partitionBy(*self.PARTITION_BY))
+
+
+class BatchwiseAppendJob(AppendJob):
+    """An append job whose `transform` is planned anew for each micro-batch, and so may do all that a batch can."""
+
+    @property
+    def table(self) -> AppendTable:
+        return AppendTable(self.spark, self.table_path, self.SCHEMA, self.PARTITION_BY)
+
+    def read(self) -> DataFrame:
+        return self.table.read()
+
+    def _start(self, stream: DataFrame, run: StreamRun) -> StreamingQuery:
+        return run.for_each_batch(stream, lambda batch, name: self.table.append(self.transform(batch), name))

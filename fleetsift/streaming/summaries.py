@@ -10,11 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 from fleetsift.functions.text import all_filled
 from fleetsift.operators.events import decode_events
 from fleetsift.operators.sketches import merge_group
+from fleetsift.schemas import MD5
 from fleetsift.streaming.incremental import KeyedJob
 from fleetsift.streaming.runner import StreamRun
 
-_MD5 = "action_file_md5"
-
 
 @dataclass(frozen=True)
 class DailyDistinct(KeyedJob):
@@ -43,7 +42,7 @@ class DailyDistinct(KeyedJob):
             .groupBy(F.col("msg_time").cast("date").alias("day"))
             .agg(
                 F.count("*").alias("events"),
-                F.hll_sketch_agg(_MD5, self.lg_buckets).alias("hashes"),
+                F.hll_sketch_agg(MD5, self.lg_buckets).alias("hashes"),
                 F.hll_sketch_agg(host, self.lg_buckets).alias("hosts"),
             )
         )
@@ -70,10 +69,10 @@ class HeavyHashes(KeyedJob):
         leaders = F.expr(f"approx_top_k_estimate(state, {math.ceil(2 / self.share)})")
         estimates = self.table.read().select("total", F.inline(leaders))
         heavy = estimates.where(F.col("count") >= F.col("total") * self.share * 0.75)
-        return heavy.select(F.col("item").alias(_MD5), F.col("count").alias("events"))
+        return heavy.select(F.col("item").alias(MD5), F.col("count").alias("events"))
 
     def _start(self, stream: DataFrame, run: StreamRun) -> StreamingQuery:
-        return run.for_each_batch(decode_events(stream).where(all_filled(_MD5)).select(_MD5), self._merge)
+        return run.for_each_batch(decode_events(stream).where(all_filled(MD5)).select(MD5), self._merge)
 
     def _merge(self, batch: DataFrame, name: str) -> None:
         # Counts err by less than 3.5 / tracked of the total, well inside the margin of a quarter share.
@@ -81,7 +80,7 @@ class HeavyHashes(KeyedJob):
         parts = (
             batch.withColumn("merge_group", merge_group())
             .groupBy("merge_group")
-            .agg(F.count("*").alias("total"), F.expr(f"approx_top_k_accumulate({_MD5}, {tracked})").alias("state"))
+            .agg(F.count("*").alias("total"), F.expr(f"approx_top_k_accumulate({MD5}, {tracked})").alias("state"))
             .select(F.lit("all").alias("scope"), "total", "state")
         )
         merged = parts.union(self.table.read()).groupBy("scope")

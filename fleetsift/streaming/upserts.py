@@ -11,13 +11,11 @@ from fleetsift.functions.text import all_filled
 from fleetsift.operators.enrich import enriched_row, lookup_join
 from fleetsift.operators.records import parse_records
 from fleetsift.plans.skew import join_dimension
-from fleetsift.schemas import LINE_ID, REGISTRY_TYPES, REGISTRY_WRITTEN
+from fleetsift.schemas import LINE_ID, MD5, REGISTRY_TYPES, REGISTRY_WRITTEN
 from fleetsift.sources.tables import AppendTable
 from fleetsift.streaming.incremental import KeyedJob, Ledger, RecomputingJob
 from fleetsift.streaming.runner import StreamRun
 
-_MD5 = "action_file_md5"
-
 
 class RegistryState(KeyedJob):
     """Each host's current registry contents. Per key the latest event decides, then the greater id.
@@ -56,7 +54,7 @@ class FileCatalog(KeyedJob):
         "action_file_md5 STRING, events BIGINT, hosts BIGINT, first_seen TIMESTAMP_NTZ, "
         "last_seen TIMESTAMP_NTZ, first_name STRING, first_event_id BIGINT"
     )
-    KEY = (_MD5,)
+    KEY = (MD5,)
 
     _SIGHTING_SCHEMA = (
         "event_id BIGINT, received_at TIMESTAMP_NTZ, event_time TIMESTAMP_NTZ, host_name STRING, "
@@ -67,33 +65,33 @@ class FileCatalog(KeyedJob):
         return self.table.read().drop("first_event_id")
 
     def _start(self, stream: DataFrame, run: StreamRun) -> StreamingQuery:
-        sightings = stream.where(all_filled(_MD5)).to(StructType.fromDDL(self._SIGHTING_SCHEMA))
+        sightings = stream.where(all_filled(MD5)).to(StructType.fromDDL(self._SIGHTING_SCHEMA))
         return run.for_each_batch(sightings, self._merge)
 
     def _merge(self, batch: DataFrame, name: str) -> None:
         table = self.table
         events = Ledger(self.spark, f"{self.folder}/events", self._SIGHTING_SCHEMA, "received_at")
-        hosts = Ledger(self.spark, f"{self.folder}/hosts", f"{_MD5} STRING, host_name STRING")
+        hosts = Ledger(self.spark, f"{self.folder}/hosts", f"{MD5} STRING, host_name STRING")
         fresh = events.record_unseen(batch, ["event_id"], name)
-        pair = [_MD5, "host_name"]
+        pair = [MD5, "host_name"]
         new_hosts = hosts.record_unseen(fresh.select(*pair).dropna(), pair, name)
         parts = fresh.select(
-            _MD5,
+            MD5,
             F.lit(1).alias("events"),
             F.lit(0).alias("hosts"),
             F.col("event_time").alias("first_seen"),
             F.col("event_time").alias("last_seen"),
             F.col("action_file_name").alias("first_name"),
             F.col("event_id").alias("first_event_id"),
-        ).unionByName(new_hosts.select(_MD5, F.lit(1).alias("hosts")), allowMissingColumns=True)
+        ).unionByName(new_hosts.select(MD5, F.lit(1).alias("hosts")), allowMissingColumns=True)
         if table.exists():
-            parts = parts.unionByName(join_dimension(table.read(), fresh.select(_MD5).distinct(), self.KEY))
+            parts = parts.unionByName(join_dimension(table.read(), fresh.select(MD5).distinct(), self.KEY))
         table.upsert(self._add_up(parts), name)
 
     @staticmethod
     def _add_up(parts: DataFrame) -> DataFrame:
         sighting = F.struct(F.col("first_seen").isNull(), "first_seen", "first_event_id", "first_name")
-        totals = parts.groupBy(_MD5).agg(
+        totals = parts.groupBy(MD5).agg(
             F.sum("events").alias("events"),
             F.sum("hosts").alias("hosts"),
             F.max("last_seen").alias("last_seen"),

@@ -47,7 +47,7 @@ def collect_by_key(records: DataFrame, long_lists: HeavyKeys | None = None) -> D
     """One row per key: `payload_count` and its payload list, `payloads`.
 
     A long list is sorted and joined in ranges, by many tasks; only the finished pieces meet in one. A list
-    over `MAX_LIST_BYTES` is refused rather than cut; `chunk_by_key` has no such limit. Pass `long_lists` if
+    over `MAX_LIST_BYTES` is refused rather than cut; `chunked_join` has no such limit. Pass `long_lists` if
     `find_long_lists` has been run already.
     """
     if long_lists is None:
@@ -65,23 +65,12 @@ def collect_by_key(records: DataFrame, long_lists: HeavyKeys | None = None) -> D
     return lists.unionByName(_join_in_order(pieces, _KEY, SLICE))
 
 
-def chunk_by_key(records: DataFrame, size: int = CHUNK_SIZE) -> DataFrame:
-    """Each key's payload list cut into `payloads` of `size` items, the last maybe fewer, by `chunk_no` from 1.
-
-    No task ever holds a long list, so this works for keys of any size.
-    """
-    if size < 1:
-        raise ValueError("A chunk must hold at least one payload")
-    long_lists = find_long_lists(records)
-    short = records.where(~long_lists.covering()) if long_lists else records
-    lists = short.groupBy(*_KEY).agg(_sorted_payloads().alias("list"))
+def _chunk_short_lists(records: DataFrame, size: int) -> DataFrame:
+    lists = records.groupBy(*_KEY).agg(_sorted_payloads().alias("list"))
     texts = F.transform(
         F.sequence(F.lit(1), F.size("list"), F.lit(size)), lambda start: _joined(F.slice("list", start, size))
     )
-    chunks = lists.select(*_KEY, F.posexplode(texts).alias("chunk", "payloads"))
-    if long_lists:
-        chunks = chunks.unionByName(_chunk_long_lists(records.where(long_lists.covering()), size))
-    return chunks.select(*_KEY, (F.col("chunk").cast("bigint") + 1).alias("chunk_no"), "payloads")
+    return _as_chunks(lists.select(*_KEY, F.posexplode(texts).alias("chunk", "payloads")))
 
 
 def _chunk_long_lists(records: DataFrame, size: int) -> DataFrame:
@@ -92,7 +81,12 @@ def _chunk_long_lists(records: DataFrame, size: int) -> DataFrame:
     spread = explode_range(placed, floor_div(start, size), floor_div(end - 1, size), "chunk")
     chunk_start = F.col("chunk") * size
     copies_in_chunk = F.least(end, chunk_start + size) - F.greatest(start, chunk_start)
-    return _join_in_order(_as_text_runs(spread, copies_in_chunk), [*_KEY, "chunk"], "payload").drop("payload_count")
+    return _as_chunks(_join_in_order(_as_text_runs(spread, copies_in_chunk), [*_KEY, "chunk"], "payload"))
+
+
+def _as_chunks(pieces: DataFrame) -> DataFrame:
+    chunk_no = F.col("chunk").cast("bigint") + 1
+    return pieces.select(*_KEY, chunk_no.alias("chunk_no"), F.col("payloads").alias("main_payloads"))
 
 
 def _sorted_payloads() -> Column:
@@ -151,9 +145,25 @@ def lookup_join(main: DataFrame, lookup: DataFrame, long_lists: HeavyKeys | None
 
 
 def chunked_join(main: DataFrame, lookup: DataFrame, size: int = CHUNK_SIZE) -> DataFrame:
-    """Like `lookup_join`, but with one row of bounded size for each `chunk_no` of the list."""
-    chunks = chunk_by_key(main, size).withColumnRenamed("payloads", "main_payloads")
-    return _attach_to_lookup(lookup, chunks).fillna({"chunk_no": 1, "main_payloads": ""})
+    """Like `lookup_join`, with the list cut into chunks of `size` payloads: one row per `chunk_no`, from 1.
+
+    No task ever holds a long list, so this works for keys of any size.
+    """
+    if size < 1:
+        raise ValueError("A chunk must hold at least one payload")
+    no_chunk = {"chunk_no": 1, "main_payloads": ""}
+    long_lists = find_long_lists(main)
+    if not long_lists:
+        return _attach_to_lookup(lookup, _chunk_short_lists(main, size)).fillna(no_chunk)
+
+    is_long, is_first = long_lists.covering(), F.col("chunk_no") == 1
+    long_chunks = materialize(_chunk_long_lists(main.where(is_long), size)).frame
+    # The outer join brings a key's chunks together in one task, so of a long list it gets only the first.
+    # For the others, the lookup records travel to the chunks.
+    gathered = _chunk_short_lists(main.where(~is_long), size).union(long_chunks.where(is_first))
+    travelling = lookup.where(is_long).withColumnRenamed("payload", "lookup_payload")
+    scattered = join_dimension(long_chunks.where(~is_first), travelling, _KEY)
+    return _attach_to_lookup(lookup, gathered).fillna(no_chunk).unionByName(scattered)
 
 
 def pair_join(main: DataFrame, lookup: DataFrame) -> DataFrame:

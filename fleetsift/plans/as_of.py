@@ -16,8 +16,8 @@ def as_of_join(facts: DataFrame, versions: DataFrame, key: str, time: str, since
     `facts`. Every fact comes out once; the added columns are null where no version applies.
     """
     values = [since, *(name for name in versions.columns if name not in (key, since))]
-    packed = versions.select(key, F.struct(*values).alias("_version"))
-    long_histories = find_heavy_keys(versions, [key], KEY_VERSIONS.of(versions))
+    packed = materialize(versions.select(key, F.struct(*values).alias("_version"))).frame
+    long_histories = find_heavy_keys(packed, [key], KEY_VERSIONS.of(packed))
     if long_histories:
         is_long = long_histories.covering()
         joined = _join_periods(facts.where(~is_long), packed.where(~is_long), key, time, since).unionByName(

@@ -1,11 +1,15 @@
 """Graph searches. Every step is stored in the shared folder, so losing an executor costs one step at most."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetsift.plans.scratch import Measured, materialize, scratch_folder
 from fleetsift.plans.skew import join_dimension
 
+_ENDS = ("node", "neighbour")
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """From (`node`, `neighbour`) edges, give each `node` with an edge to another its `component`: one of the
@@ -18,42 +22,37 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges: list[Measured] = []
     remaining = _store_simple_graph(edges)
     while remaining.rows:
-        leaders = materialize(_choose_leaders(remaining.frame, seed=len(merges)))
+        leaders = _choose_leaders(remaining.frame, seed=len(merges))
         merges.append(leaders)
-        merged = remaining.frame
-        for _ in ("node", "neighbour"):
-            merged = join_dimension(merged, leaders, ["node"]).select(
-                F.col("neighbour").alias("node"), F.col("component").alias("neighbour")
-            )
-        remaining = _store_simple_graph(merged)
+        remaining = _store_simple_graph(_follow(_follow(remaining.frame, "node", leaders), "neighbour", leaders))
 
     if not merges:
         return remaining.frame.withColumnRenamed("neighbour", "component")
-    components = merges.pop().frame
+    components = merges.pop().frame.toDF("node", "component")
     for earlier in reversed(merges):
-        members = earlier.frame.select(F.col("node").alias("member"), F.col("component").alias("node"))
         # Both sides are shuffled afresh, so adaptive execution can split a leader with very many members.
-        components = members.join(components, "node", "left").select(
-            F.col("member").alias("node"), F.coalesce("component", "node").alias("component")
-        )
+        joined = earlier.frame.withColumnRenamed("leader", "node").join(components, "node", "left")
+        components = joined.select(F.col("member").alias("node"), F.coalesce("component", "node").alias("component"))
     return components
 
 
 def _store_simple_graph(edges: DataFrame) -> Measured:
-    ends = ("node", "neighbour")
     proper = edges.where(F.col("node") != F.col("neighbour"))
-    return materialize(
-        proper.select(F.least(*ends).alias("node"), F.greatest(*ends).alias("neighbour")).distinct()
-    )
-
-
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    ranked = [
-        F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("name"))
-        for end in ("node", "neighbour")
-    ]
-    offers = edges.select(F.least(*ranked).alias("offer"), F.explode(F.array("node", "neighbour")).alias("end"))
-    return offers.groupBy(F.col("end").alias("node")).agg(F.min("offer")["name"].alias("component"))
+    return materialize(proper.select(F.least(*_ENDS), F.greatest(*_ENDS)).toDF(*_ENDS).distinct())
+
+
+def _choose_leaders(edges: DataFrame, seed: int) -> Measured:
+    """Each `member` with its `leader`. Going on to the leader's own leader halves the number of steps."""
+    ranked = [F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("name")) for end in _ENDS]
+    offers = edges.select(F.least(*ranked).alias("offer"), F.explode(F.array(*_ENDS)).alias("member"))
+    nearest = materialize(offers.groupBy("member").agg(F.min("offer")["name"].alias("leader")))
+    return materialize(_follow(nearest.frame, "leader", nearest))
+
+
+def _follow(frame: DataFrame, column: str, leaders: Measured) -> DataFrame:
+    """Replace the nodes in one column by their leaders."""
+    by_column = replace(leaders, frame=leaders.frame.toDF(column, "_leader"))
+    return join_dimension(frame, by_column, [column]).withColumn(column, F.col("_leader")).select(*frame.columns)
 
 
 def nearest_sources(adjacency: DataFrame, sources: DataFrame) -> DataFrame:

@@ -15,6 +15,9 @@ from fleetsift.plans.skew import find_heavy_keys, task_count
 
 SLICE = "_slice"
 
+# Slices are later dealt to tasks by hash, which would be uneven with only a handful.
+_MIN_SLICES = 48
+
 
 @dataclass(frozen=True)
 class Running:
@@ -45,7 +48,8 @@ def range_slices(frame: DataFrame, order: Sequence[str]) -> DataFrame:
 
     The boundaries come from a sample, so the result must be materialized before it is read twice.
     """
-    return frame.repartitionByRange(task_count(frame), *order).withColumn(SLICE, F.spark_partition_id())
+    slices = max(task_count(frame), _MIN_SLICES)
+    return frame.repartitionByRange(slices, *order).withColumn(SLICE, F.spark_partition_id())
 
 
 def slice_heavy_groups(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

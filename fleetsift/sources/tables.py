@@ -157,6 +157,7 @@ class KeyedTable:
         rows = self.changes.read(commits).where(F.col("_change") != _DELETE)
         if len(commits) > 1:
             later = self.changes.read(commits[1:]).where(F.col("_change") != _INSERT)
+            # Both sides are plain scans, so Spark knows their sizes, and can split a key with many rows.
             same_key = [rows[name] == later[name] for name in self.key]
             rows = rows.join(later, [*same_key, later["_number"] > rows["_number"]], "left_anti")
         return rows.select(*self.columns)

@@ -62,6 +62,11 @@ def values_of(frame: DataFrame, column: str) -> Counter:
     return Counter(value for (value,) in frame.select(column).collect())
 
 
+def largest_task(frame: DataFrame) -> int:
+    """The most rows that any one task of the last stage gives."""
+    return max(values_of(frame.select(F.spark_partition_id().alias("task")), "task").values())
+
+
 def arrow_table(rows: Iterable[tuple], schema: str) -> pa.Table:
     fields = to_arrow_schema(StructType.fromDDL(schema))
     return pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in rows], fields)

@@ -6,10 +6,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from fleetsift.jobs.enrichment import read_rows, run_enrichment, save_unmatched
-from fleetsift.operators.enrich import ListTooLong, cogroup, enriched_row, lookup_join, pair_join, unpack_rows
+from fleetsift.operators.enrich import ListTooLong, chunked_join, cogroup, enriched_row, lookup_join, pair_join, unpack_rows
 from fleetsift.operators.records import LineCounts, parse_records
 from fleetsift.queries.dataset import Dataset
-from tests.support import numbered_lines, plan_of, rows_of, values_of
+from tests.support import largest_task, numbered_lines, plan_of, rows_of, values_of
 
 MAIN = """key,v1,v2,v3,v4
 1,a,b,c,d
@@ -136,6 +136,12 @@ def test_an_oversized_list_matters_only_where_it_is_needed(spark, tight_limits,
         cogroup(main, lookup)
 
 
+def test_the_chunks_of_a_hot_key_never_meet_in_one_task(spark, tight_limits):
+    main = spark.range(20_000).selectExpr("'hot' AS line_key", "concat(least(id, 10000), ',b,c,d') AS payload")
+    chunks = chunked_join(main, parse_records(numbered_lines(spark, {"inventory": ["hot,w,x,y,z"]})))
+    assert chunks.count() == 400 and largest_task(chunks) < 400 / 3
+
+
 def test_saved_unmatched_records_can_be_enriched_later(spark, tmp_path):
     main = parse_records(numbered_lines(spark, {"a,b.txt": ["1,a,b,c,d", "9,a,b,c,,x", "\ufeff9,e,f,g,h"]}))
     save_unmatched(main, main.where("line_key = '1'"), f"{tmp_path}/unmatched")

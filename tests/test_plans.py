@@ -17,7 +17,7 @@ from fleetsift.plans.scratch import materialize, scratch_scope, shared_folder
 from fleetsift.plans.skew import explode_range, find_heavy_keys, join_dimension
 from fleetsift.queries.audits import offset_gaps
 from fleetsift.queries.messaging import indicator_filter
-from tests.support import frame_of, plan_of, rows_of, settings, values_of
+from tests.support import frame_of, largest_task, plan_of, rows_of, settings, values_of
 
 SIZE = 3000
 
@@ -29,10 +29,6 @@ def skewed(spark):
     return spark.range(SIZE, numPartitions=4).withColumn("key", key)
 
 
-def largest_task(frame):
-    return max(values_of(frame.select(F.spark_partition_id().alias("task")), "task").values())
-
-
 def test_a_small_dimension_is_broadcast_and_the_facts_stay_in_place(spark, skewed):
     plan = plan_of(join_dimension(skewed, spark.range(500).toDF("key"), ["key"]))
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan

@@ -15,7 +15,7 @@ from fleetsift.functions.times import floor_div
 from fleetsift.plans.limits import GROUP_BYTES
 from fleetsift.plans.ordered import SLICE, range_slices, running_sum, with_running
 from fleetsift.plans.scratch import materialize
-from fleetsift.plans.skew import HeavyKeys, explode_range, find_heavy_keys, salted_join
+from fleetsift.plans.skew import HeavyKeys, explode_range, find_heavy_keys, join_dimension, salted_join
 
 # An enriched row reads `key, [main, main],lookup`.
 LIST_OPENER = ", ["

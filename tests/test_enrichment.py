@@ -6,7 +6,15 @@ import pyarrow.parquet as pq
 import pytest
 
 from fleetsift.jobs.enrichment import read_rows, run_enrichment, save_unmatched
-from fleetsift.operators.enrich import ListTooLong, chunked_join, cogroup, enriched_row, lookup_join, pair_join, unpack_rows
+from fleetsift.operators.enrich import (
+    ListTooLong,
+    chunked_join,
+    cogroup,
+    enriched_row,
+    lookup_join,
+    pair_join,
+    unpack_rows,
+)
 from fleetsift.operators.records import LineCounts, parse_records
 from fleetsift.queries.dataset import Dataset
 from tests.support import largest_task, numbered_lines, plan_of, rows_of, values_of

@@ -18,6 +18,7 @@ from fleetsift.functions.indicators import STANDING_STATEMENT
 from fleetsift.jobs.enrichment import OUTPUT_FORMATS, run_enrichment
 from fleetsift.jobs.ingest import ScanTable
 from fleetsift.jobs.publishing import Redrive, publish_events, repeat_events, replay_alerts
+from fleetsift.operators.enrich import MAX_LIST_BYTES
 from fleetsift.operators.events import DEFAULT_WINDOW, reported_time, time_key
 from fleetsift.queries import catalog
 from fleetsift.schemas import UPLOADED_EVENT_SCHEMA
@@ -90,7 +91,13 @@ def parse_starting_offsets(text: str) -> StartingOffsets:
 def _enrich(spark: SparkSession, args: argparse.Namespace) -> None:
     """Attach to each lookup line the main lines of its key."""
     report = run_enrichment(
-        spark, args.main, args.lookup, args.output, output_format=args.format, overflow_path=args.overflow
+        spark,
+        args.main,
+        args.lookup,
+        args.output,
+        output_format=args.format,
+        overflow_path=args.overflow,
+        max_list_bytes=args.max_list_bytes,
     )
     print(json.dumps(asdict(report)))
 
@@ -167,6 +174,7 @@ def build_parser() -> argparse.ArgumentParser:
     command = add("enrich", _enrich, "--main", "--lookup", "--output")
     command.add_argument("--format", choices=OUTPUT_FORMATS, default="parquet")
     command.add_argument("--overflow", help="folder for the keys whose list is too long for one row")
+    command.add_argument("--max-list-bytes", type=int, default=MAX_LIST_BYTES, help="the longest list for one row")
 
     add("ingest", _ingest, "--main", "--table")
 

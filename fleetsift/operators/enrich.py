@@ -24,8 +24,8 @@ LIST_CLOSER = "],"
 
 CHUNK_SIZE = 50
 
-# No value can exceed 2 GiB in Spark or Parquet, and building one takes several times its size in memory.
-MAX_LIST_BYTES = 2**30
+# No value can reach 2 GiB in Spark or Parquet. Building one takes several times its size in memory.
+MAX_LIST_BYTES = 2_000_000_000
 
 _KEY = ["line_key"]
 
@@ -65,70 +65,12 @@ def collect_by_key(records: DataFrame, long_lists: HeavyKeys | None = None) -> D
     return lists.unionByName(_join_in_order(pieces, _KEY, SLICE))
 
 
-def _chunk_short_lists(records: DataFrame, size: int) -> DataFrame:
-    lists = records.groupBy(*_KEY).agg(_sorted_payloads().alias("list"))
-    texts = F.transform(
-        F.sequence(F.lit(1), F.size("list"), F.lit(size)), lambda start: _joined(F.slice("list", start, size))
-    )
-    return _as_chunks(lists.select(*_KEY, F.posexplode(texts).alias("chunk", "payloads")))
-
-
-def _chunk_long_lists(records: DataFrame, size: int) -> DataFrame:
-    """Find each distinct payload's place in its list, then send its copies to the chunks that they fall in."""
-    sliced = materialize(range_slices(_count_copies(records), [*_KEY, "payload"])).frame
-    placed = with_running(sliced, _KEY, ["payload"], {"start": running_sum(F.col("copies"))})
-    start, end = F.col("start"), F.col("start") + F.col("copies")
-    spread = explode_range(placed, floor_div(start, size), floor_div(end - 1, size), "chunk")
-    chunk_start = F.col("chunk") * size
-    copies_in_chunk = F.least(end, chunk_start + size) - F.greatest(start, chunk_start)
-    return _as_chunks(_join_in_order(_as_text_runs(spread, copies_in_chunk), [*_KEY, "chunk"], "payload"))
-
-
-def _as_chunks(pieces: DataFrame) -> DataFrame:
-    chunk_no = F.col("chunk").cast("bigint") + 1
-    return pieces.select(*_KEY, chunk_no.alias("chunk_no"), F.col("payloads").alias("main_payloads"))
-
-
-def _sorted_payloads() -> Column:
-    return F.sort_array(F.collect_list("payload"))
-
-
-def _joined(payloads: Column) -> Column:
-    return F.array_join(payloads, LIST_SEPARATOR)
-
-
-def _count_copies(records: DataFrame) -> DataFrame:
-    return records.groupBy(*_KEY, "payload").agg(F.count("*").alias("copies"))
-
-
-def _as_text_runs(payloads: DataFrame, copies: Column) -> DataFrame:
-    text = _joined(F.array_repeat("payload", copies.cast("int")))
-    return payloads.withColumns({"payload_count": copies, "payloads": text})
-
-
-def _join_in_order(pieces: DataFrame, groups: Sequence[str], order: str) -> DataFrame:
-    ordered = F.sort_array(F.collect_list(F.struct(order, "payloads")))
-    return pieces.groupBy(*groups).agg(
-        F.sum("payload_count").alias("payload_count"), _joined(ordered["payloads"]).alias("payloads")
-    )
-
-
-def _side_lists(records: DataFrame, side: str, long_lists: HeavyKeys | None = None) -> DataFrame:
-    names = {"payload_count": f"{side}_count", "payloads": f"{side}_payloads"}
-    return collect_by_key(records, long_lists).withColumnsRenamed(names)
-
-
 def cogroup(main: DataFrame, lookup: DataFrame) -> DataFrame:
     """One row per key on either side, with each side's count and payload list. A missing side is empty."""
     joined = _side_lists(main, "main").join(_side_lists(lookup, "lookup"), _KEY, "full")
     return joined.select(*_KEY, "main_count", "lookup_count", "main_payloads", "lookup_payloads").fillna(0).fillna("")
 
 
-def _attach_to_lookup(lookup: DataFrame, per_key: DataFrame) -> DataFrame:
-    lookup = lookup.withColumnRenamed("payload", "lookup_payload")
-    return salted_join(lookup, per_key, find_heavy_keys(lookup, _KEY), "left")
-
-
 def lookup_join(main: DataFrame, lookup: DataFrame, long_lists: HeavyKeys | None = None) -> DataFrame:
     """One row per lookup record: its columns, `lookup_payload`, and its key's `main_count` and `main_payloads`.
 
@@ -210,3 +152,62 @@ def unpack_rows(rows: DataFrame) -> DataFrame:
         "main_payload",
         "lookup_payload",
     )
+
+
+def _side_lists(records: DataFrame, side: str, long_lists: HeavyKeys | None = None) -> DataFrame:
+    names = {"payload_count": f"{side}_count", "payloads": f"{side}_payloads"}
+    return collect_by_key(records, long_lists).withColumnsRenamed(names)
+
+
+def _attach_to_lookup(lookup: DataFrame, per_key: DataFrame) -> DataFrame:
+    lookup = lookup.withColumnRenamed("payload", "lookup_payload")
+    # The lists are as large as the main input, however small its compressed files look, so they are never broadcast.
+    return salted_join(lookup, per_key.hint("merge"), find_heavy_keys(lookup, _KEY), "left")
+
+
+def _chunk_short_lists(records: DataFrame, size: int) -> DataFrame:
+    lists = records.groupBy(*_KEY).agg(_sorted_payloads().alias("list"))
+    texts = F.transform(
+        F.sequence(F.lit(1), F.size("list"), F.lit(size)), lambda start: _joined(F.slice("list", start, size))
+    )
+    return _as_chunks(lists.select(*_KEY, F.posexplode(texts).alias("chunk", "payloads")))
+
+
+def _chunk_long_lists(records: DataFrame, size: int) -> DataFrame:
+    """Find each distinct payload's place in its list, then send its copies to the chunks that they fall in."""
+    sliced = materialize(range_slices(_count_copies(records), [*_KEY, "payload"])).frame
+    placed = with_running(sliced, _KEY, ["payload"], {"start": running_sum(F.col("copies"))})
+    start, end = F.col("start"), F.col("start") + F.col("copies")
+    spread = explode_range(placed, floor_div(start, size), floor_div(end - 1, size), "chunk")
+    chunk_start = F.col("chunk") * size
+    copies_in_chunk = F.least(end, chunk_start + size) - F.greatest(start, chunk_start)
+    return _as_chunks(_join_in_order(_as_text_runs(spread, copies_in_chunk), [*_KEY, "chunk"], "payload"))
+
+
+def _as_chunks(pieces: DataFrame) -> DataFrame:
+    chunk_no = F.col("chunk").cast("bigint") + 1
+    return pieces.select(*_KEY, chunk_no.alias("chunk_no"), F.col("payloads").alias("main_payloads"))
+
+
+def _count_copies(records: DataFrame) -> DataFrame:
+    return records.groupBy(*_KEY, "payload").agg(F.count("*").alias("copies"))
+
+
+def _as_text_runs(payloads: DataFrame, copies: Column) -> DataFrame:
+    text = _joined(F.array_repeat("payload", copies.cast("int")))
+    return payloads.withColumns({"payload_count": copies, "payloads": text})
+
+
+def _join_in_order(pieces: DataFrame, groups: Sequence[str], order: str) -> DataFrame:
+    ordered = F.sort_array(F.collect_list(F.struct(order, "payloads")))
+    return pieces.groupBy(*groups).agg(
+        F.sum("payload_count").alias("payload_count"), _joined(ordered["payloads"]).alias("payloads")
+    )
+
+
+def _sorted_payloads() -> Column:
+    return F.sort_array(F.collect_list("payload"))
+
+
+def _joined(payloads: Column) -> Column:
+    return F.array_join(payloads, LIST_SEPARATOR)

@@ -111,9 +111,11 @@ def join_dimension(
     stored = dimension if isinstance(dimension, Measured) else materialize(dimension)
     if stored.fits_broadcast:
         return facts.join(F.broadcast(stored.frame), list(on), how)
+    # Spark would go by the compressed size, and might broadcast it after all.
+    large = stored.frame.hint("merge")
     if facts.isStreaming:
-        return facts.join(stored.frame, list(on), how)
-    return salted_join(facts, stored.frame, find_heavy_keys(facts, on), how)
+        return facts.join(large, list(on), how)
+    return salted_join(facts, large, find_heavy_keys(facts, on), how)
 
 
 def explode_range(frame: DataFrame, first: Column, last: Column, name: str) -> DataFrame:

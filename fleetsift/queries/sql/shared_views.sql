@@ -86,7 +86,7 @@ decoded AS (
             FOR field IN fields] AS fields
     FROM reading WHERE field_no = 5 AND fault IS NULL
 ),
-topic_events AS (
+topic_events AS MATERIALIZED (
     SELECT partition_id, msg_offset, msg_time, msg_key, fields,
            fields[1] AS event_type, fields[2] AS action_file_name, fields[3] AS action_file_md5,
            fields[4] AS action_register_key_name, fields[5] AS action_register_data,

@@ -145,7 +145,11 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
         rows = open_source(spark, args.source).stream()
     else:
         rows = stream_parquet(spark, args.source, UPLOADED_EVENT_SCHEMA, {})
-    STREAM_JOBS[args.job](spark, args.folder).start(rows, args.every).awaitTermination()
+    job = STREAM_JOBS[args.job](spark, args.folder)
+    if args.every:
+        job.start(rows, args.every).awaitTermination()
+    else:
+        job.catch_up(rows)
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:

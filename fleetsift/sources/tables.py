@@ -17,6 +17,9 @@ from fleetsift.sources.folders import Folder
 
 _COMMIT_PREFIX = "commit="
 
+# If a table has this column, it holds the number of the commit that brought the row.
+COMMIT_NUMBER = "_number"
+
 # Kinds of change. An insert adds a row, a delete displaces its key's earlier rows, and an upsert does both.
 _INSERT, _DELETE, _UPSERT = "insert", "delete", "upsert"
 
@@ -28,7 +31,7 @@ class Commit:
     path: str
 
 
-def unique_name() -> str:
+def _unique_name() -> str:
     """A commit name for a write that is never replayed."""
     return uuid.uuid4().hex
 
@@ -55,6 +58,9 @@ class AppendTable:
         """All commits, oldest first."""
         return _list_commits(self.spark, self.path)
 
+    def last_commit(self) -> Commit | None:
+        return max(self.commits(), key=lambda commit: commit.number, default=None)
+
     def append(self, rows: DataFrame, name: str | None = None) -> Commit:
         """Commit the rows, all or none, unless a commit of that name exists. Return the commit.
 
@@ -66,7 +72,8 @@ class AppendTable:
                 # A stateful stream saves its state only as its micro-batch is computed, in a replay too.
                 rows.write.save(format="noop", mode="append")
                 return commit
-        return self._write(rows, self.path, commits[-1].number + 1 if commits else 1, name or unique_name())
+        number = commits[-1].number + 1 if commits else 1
+        return self._write(rows.withColumn(COMMIT_NUMBER, F.lit(number)), self.path, number, name or _unique_name())
 
     def read(self, commits: Sequence[Commit] | None = None) -> DataFrame:
         """The rows of the given commits, by default of all."""
@@ -78,7 +85,7 @@ class AppendTable:
 
     def _write(self, rows: DataFrame, folder: str, number: int, name: str) -> Commit:
         commit = Commit(number, name, f"{folder}/{_COMMIT_PREFIX}{number:010d}-{name}")
-        staged = Folder(self.spark, f"{self.path}/_staging/{unique_name()}")
+        staged = Folder(self.spark, f"{self.path}/_staging/{_unique_name()}")
         rows.to(self.schema).write.partitionBy(*self.partition_by).parquet(staged.path)
         staged.rename_to(Folder(self.spark, commit.path))
         return commit
@@ -93,7 +100,7 @@ class CompactingTable(AppendTable):
     COMMITS_PER_SNAPSHOT = 100
 
     def __init__(self, spark: SparkSession, path: str, schema: str, cumulative: bool):
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, f"{schema}, {COMMIT_NUMBER} BIGINT")
         self._cumulative = cumulative
         self._snapshot_folder = f"{path}/_snapshots"
 
@@ -132,8 +139,8 @@ class KeyedTable:
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]):
         self.key = list(key)
-        self.changes = CompactingTable(spark, path, f"{schema}, _change STRING, _number BIGINT", cumulative=True)
-        self.columns = self.changes.schema.names[:-2]
+        self.changes = CompactingTable(spark, path, f"{schema}, _change STRING", cumulative=True)
+        self.columns = StructType.fromDDL(schema).names
 
     def exists(self) -> bool:
         return bool(self.changes.commits())
@@ -159,15 +166,15 @@ class KeyedTable:
             later = self.changes.read(commits[1:]).where(F.col("_change") != _INSERT)
             # Both sides are plain scans, so Spark knows their sizes, and can split a key with many rows.
             same_key = [rows[name] == later[name] for name in self.key]
-            rows = rows.join(later, [*same_key, later["_number"] > rows["_number"]], "left_anti")
+            rows = rows.join(later, [*same_key, later[COMMIT_NUMBER] > rows[COMMIT_NUMBER]], "left_anti")
         return rows.select(*self.columns)
 
     def _marked(self, rows: DataFrame, change: Column) -> DataFrame:
         return rows.withColumn("_change", change).to(self.changes.schema)
 
     def _commit(self, changes: DataFrame, name: str | None) -> None:
-        number = max((commit.number for commit in self.changes.commits()), default=0) + 1
-        self.changes.append(changes.withColumn("_number", F.lit(number)), name)
-        self.changes.compact_if_due(
-            lambda recent: self._marked(self.read(), F.lit(_INSERT)).withColumn("_number", F.lit(recent[-1].number))
-        )
+        self.changes.append(changes, name)
+        self.changes.compact_if_due(self._snapshot)
+
+    def _snapshot(self, recent: list[Commit]) -> DataFrame:
+        return self.read().withColumns({"_change": F.lit(_INSERT), COMMIT_NUMBER: F.lit(recent[-1].number)})

@@ -12,12 +12,13 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from fleetsift.functions.times import period_number
 from fleetsift.plans.limits import LITERALS
-from fleetsift.plans.scratch import materialize
+from fleetsift.plans.scratch import materialize, scratch_scope
 from fleetsift.plans.skew import join_dimension
-from fleetsift.sources.tables import CompactingTable, KeyedTable
+from fleetsift.sources.tables import COMMIT_NUMBER, CompactingTable, KeyedTable
 from fleetsift.streaming.runner import StreamJob, StreamRun
 
 _HOUR_SECONDS = 3600
@@ -33,13 +34,30 @@ class Ledger:
 
     def __init__(self, spark: SparkSession, path: str, schema: str, time: str | None = None):
         self.table = CompactingTable(spark, path, f"{schema}, _hour BIGINT", cumulative=False)
+        self._columns = StructType.fromDDL(schema).names
         self._time = time
 
     def record(self, rows: DataFrame, batch_name: str) -> DataFrame:
         """Store a batch's rows unless that was done before, and return them as stored."""
         commit = self.table.append(self._in_hour_order(rows), batch_name)
         self.table.compact_if_due(lambda recent: self._in_hour_order(self.table.read(recent)))
-        return self.table.read([commit]).drop("_hour")
+        return self.table.read([commit]).select(*self._columns)
+
+    def record_unseen(self, rows: DataFrame, key: Sequence[str], batch_name: str) -> DataFrame:
+        """`record` one row for each `key` that isn't stored yet, null equalling null.
+
+        Rows with equal keys must have equal times.
+        """
+        unseen = rows.dropDuplicates(list(key))
+        if self.table.commits():
+            seen = self._possible_copies(rows, key)
+            unseen = unseen.join(seen, [unseen[name].eqNullSafe(seen[name]) for name in key], "left_anti")
+        return self.record(unseen, batch_name)
+
+    def after(self, commit_number: int) -> DataFrame:
+        """The rows that later commits brought."""
+        commits = [commit for commit in self.table.live_commits() if commit.number > commit_number]
+        return self.table.read(commits).where(F.col(COMMIT_NUMBER) > commit_number).select(*self._columns)
 
     def around(self, rows: DataFrame, reach_seconds: int = 0) -> DataFrame:
         """At least all stored rows whose time is within `reach_seconds` of that of one of `rows`."""
@@ -51,18 +69,19 @@ class Ledger:
                 reach = math.ceil(reach_seconds / _HOUR_SECONDS)
                 wanted = {hour + shift for hour in hours for shift in range(-reach, reach + 1)}
                 stored = stored.where(F.col("_hour").isin(wanted))
-        return stored.drop("_hour")
+        return stored.select(*self._columns)
 
-    def record_unseen(self, rows: DataFrame, key: Sequence[str], batch_name: str) -> DataFrame:
-        """`record` one row for each `key` that isn't stored yet, null equalling null.
+    def _possible_copies(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """At least all stored rows that share a key with one of `rows`.
 
-        Rows with equal keys must have equal times.
+        The key hashes of a small batch are broadcast, so that the ledger is only scanned and never shuffled.
         """
-        unseen = rows.dropDuplicates(list(key))
-        if self.table.commits():
-            seen = self.around(rows)
-            unseen = unseen.join(seen, [unseen[name].eqNullSafe(seen[name]) for name in key], "left_anti")
-        return self.record(unseen, batch_name)
+        key_hash = F.xxhash64(*key).alias("_key_hash")
+        probes = materialize(rows.select(key_hash, *([self._time] if self._time else [])))
+        stored = self.around(probes.frame)
+        if not probes.fits_broadcast:
+            return stored
+        return join_dimension(stored.select("*", key_hash), probes, ["_key_hash"], "left_semi")
 
     def _with_hour(self, rows: DataFrame) -> DataFrame:
         hour = period_number(F.col(self._time), _HOUR_SECONDS)
@@ -121,13 +140,32 @@ class RecomputingJob(KeyedJob):
     def derive(self, placed: DataFrame) -> DataFrame:
         """The table's rows for some keys, from all their facts."""
 
+    def catch_up(self, stream: DataFrame) -> DataFrame:
+        """A backlog's micro-batches touch the same keys again and again, so the table is refreshed only once."""
+        self._run().for_each_batch(stream, self._record).awaitTermination()
+        self._refresh()
+        return self.read()
+
     def _start(self, stream: DataFrame, run: StreamRun) -> StreamingQuery:
-        return run.for_each_batch(stream, self._merge)
+        def record_and_refresh(batch: DataFrame, name: str) -> None:
+            self._record(batch, name)
+            self._refresh()
+
+        return run.for_each_batch(stream, record_and_refresh)
 
-    def _merge(self, batch: DataFrame, name: str) -> None:
+    def _record(self, batch: DataFrame, name: str) -> None:
+        self.facts.record(self.summarize(batch), name)
+
+    @scratch_scope()
+    def _refresh(self) -> None:
+        """Bring the table up to the ledger. Each of its commits is named after the ledger's last at the time."""
         ledger, table = self.facts, self.table
-        fresh = ledger.record(self.summarize(batch), name)
-        if not table.exists():
+        newest, refreshed = ledger.table.last_commit(), table.changes.last_commit()
+        covered = int(refreshed.name) if refreshed else 0
+        if newest is None or newest.number == covered:
+            return
+        fresh, name = ledger.after(covered), str(newest.number)
+        if not refreshed:
             table.insert(self.derive(self.place(fresh)), name)
             return
         touched = materialize(self.place(fresh).select(*self.KEY).distinct())

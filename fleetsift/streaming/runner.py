@@ -79,7 +79,7 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Carry on from where the job last stopped. See `StreamRun` for `interval`."""
-        return self._start(stream, StreamRun(f"{self.folder}/checkpoint", interval))
+        return self._start(stream, self._run(interval))
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Work off all input that is there, and return the output so far."""
@@ -90,6 +90,9 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The output so far."""
 
+    def _run(self, interval: str | None = None) -> StreamRun:
+        return StreamRun(f"{self.folder}/checkpoint", interval)
+
     @abstractmethod
     def _start(self, stream: DataFrame, run: StreamRun) -> StreamingQuery: ...
 

@@ -104,7 +104,7 @@ class FileCatalog(KeyedJob):
 class IncrementalEnrichment(RecomputingJob):
     """Keeps the enriched table current while main lines arrive, rewriting only the keys that they touch.
 
-    The numbered `lookup_lines` are stored when the job first starts, and stay as they were then.
+    The numbered `lookup_lines` are stored in the job's first run, and stay as they were then.
     """
 
     lookup_lines: DataFrame
@@ -124,11 +124,12 @@ class IncrementalEnrichment(RecomputingJob):
     def read(self) -> DataFrame:
         return self.table.read().select(*LINE_ID, "main_count", "row")
 
-    def _start(self, stream: DataFrame, run: StreamRun) -> StreamingQuery:
+    def _refresh(self) -> None:
         if not self.table.exists():
+            # Before the first facts, every lookup record has its row already, with an empty list.
             no_main = {"main_count": F.lit(0), "main_payloads": F.lit(""), "lookup_payload": F.col("payload")}
-            self.table.insert(self._lookup().withColumns(no_main).select("*", enriched_row()))
-        return super()._start(stream, run)
+            self.table.insert(self._lookup().withColumns(no_main).select("*", enriched_row()), name="0")
+        super()._refresh()
 
     def _lookup(self) -> DataFrame:
         schema = "source_file STRING, line_no BIGINT, line_key STRING, payload STRING"

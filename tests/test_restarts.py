@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from fleetsift.queries import equivalent_sql, with_shared_sql
 from fleetsift.queries.dataset import TABLE_SCHEMAS, Dataset
 from fleetsift.schemas import MESSAGE_SCHEMA
+from fleetsift.sources.tables import CompactingTable
 from fleetsift.sources.topics import CapturedTopic, FolderTopic, stream_parquet
 from fleetsift.streaming import detection, hosts, landing, upserts, windows
 from tests.support import arrow_table, assert_same_table, at, connect, deliver, encode, rows_of, run_ahead
@@ -72,6 +73,26 @@ def test_job_with_one_input(restart_checks, name):
     restart_checks[name].result()
 
 
+def test_a_backlog_is_merged_at_once_even_after_a_crash_before_the_merge(spark, odd_dir, tmp_path, monkeypatch):
+    class Crashing(windows.WindowCounts):
+        def derive(self, placed):
+            raise ConnectionError
+
+    monkeypatch.setattr(CompactingTable, "COMMITS_PER_SNAPSHOT", 3)
+    rows = pq.read_table(f"{odd_dir}/topic_messages.parquet")
+    topic = CapturedTopic(spark, f"{tmp_path}/inbox", {"maxFilesPerTrigger": "1"})
+    job = windows.WindowCounts(spark, f"{tmp_path}/job")
+    deliver(tmp_path / "inbox", rows[:800])
+    job.catch_up(topic.stream())
+    for part in (rows[800:830], rows[830:860], rows[860:]):
+        deliver(tmp_path / "inbox", part)
+    with pytest.raises(ConnectionError):
+        Crashing(spark, job.folder).catch_up(topic.stream())
+
+    assert_matches(job.catch_up(topic.stream()), odd_dir, equivalent_sql("window_counts"))
+    assert (len(job.facts.table.commits()), len(job.table.changes.commits())) == (4, 2)
+
+
 def test_deduplicator(spark, odd_dir, tmp_path):
     job = landing.Deduplicator(spark, f"{tmp_path}/job", FolderTopic(spark, f"{tmp_path}/out"))
     result = run_with_interruptions(job, odd_dir, "topic_messages", tmp_path)
@@ -102,5 +123,5 @@ def test_a_late_alert_revises_what_was_stored(spark, tmp_path, kind, on_time, la
     for times in (on_time, [late]):
         rows = [(0, seconds, at(seconds), "ws-1", encode("3", "bad.exe")) for seconds in times]
         deliver(tmp_path / "inbox", arrow_table(rows, MESSAGE_SCHEMA))
-        result = job.catch_up(CapturedTopic(spark, f"{tmp_path}/inbox").stream())
-    assert rows_of(result.drop("events")) == Counter(("ws-1", at(a), at(b), alerts) for a, b, alerts in expected)
+        job.start(CapturedTopic(spark, f"{tmp_path}/inbox").stream()).awaitTermination()
+    assert rows_of(job.read().drop("events")) == Counter(("ws-1", at(a), at(b), alerts) for a, b, alerts in expected)

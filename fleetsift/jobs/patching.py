@@ -55,20 +55,20 @@ class EnrichedTable:
 
     def refresh(self, main: DataFrame, patches: DataFrame) -> DataFrame:
         """Merge patch records. Return each `row` that now occurs more or less often, with both numbers."""
-        before = self._table.read()
-        changes = materialize(deciding_patches(patches, before)).frame
+        changes = materialize(deciding_patches(patches, self._table.read())).frame
         keys = materialize(changes.select(*_KEY).distinct())
 
         def of_patched_keys(rows: DataFrame) -> DataFrame:
             return join_dimension(rows, keys, _KEY, "left_semi")
 
+        old = self._table.read(of_patched_keys).withColumn("is_new", F.lit(False))
         if keys.rows:
             row = F.when(F.col("lookup_payload") != DELETION_PAYLOAD, enriched_row())
             self._table.replace(keys.frame, lookup_join(of_patched_keys(main), changes).withColumn("row", row))
-
-        both = before.withColumn("is_new", F.lit(False)).union(self._table.read().withColumn("is_new", F.lit(True)))
+        new = self._table.read(of_patched_keys).withColumn("is_new", F.lit(True))
         return (
-            of_patched_keys(both.dropna(subset="row"))
+            old.union(new)
+            .dropna(subset="row")
             .groupBy("row")
             .agg(F.count_if(~F.col("is_new")).alias("old_copies"), F.count_if("is_new").alias("new_copies"))
             .where(F.col("old_copies") != F.col("new_copies"))

@@ -68,7 +68,10 @@ class LineCounts:
 
 
 class LineCounter:
-    """Counts lines during the first job that reads `lines`, at the cost of no pass of its own."""
+    """Counts lines during the first job that reads `lines`, at the cost of no pass of its own.
+
+    The counts are for reports. If Spark has to redo part of that job, it counts those lines again.
+    """
 
     def __init__(self, lines: DataFrame):
         line = F.col("line_text")

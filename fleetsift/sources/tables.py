@@ -159,12 +159,13 @@ class KeyedTable:
         change = F.lit(_UPSERT) if delete_where is None else F.when(delete_where, _DELETE).otherwise(_UPSERT)
         self._commit(self._marked(rows, change), name)
 
-    def read(self) -> DataFrame:
+    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The current rows, or those that `narrow` keeps. It runs first, so that only they need be shuffled."""
         commits = self.changes.live_commits()
-        rows = self.changes.read(commits).where(F.col("_change") != _DELETE)
+        rows = narrow(self.changes.read(commits).where(F.col("_change") != _DELETE))
         if len(commits) > 1:
             later = self.changes.read(commits[1:]).where(F.col("_change") != _INSERT)
-            # Both sides are plain scans, so Spark knows their sizes, and can split a key with many rows.
+            # Neither side is an aggregate, so adaptive execution can split a key with many rows.
             same_key = [rows[name] == later[name] for name in self.key]
             rows = rows.join(later, [*same_key, later[COMMIT_NUMBER] > rows[COMMIT_NUMBER]], "left_anti")
         return rows.select(*self.columns)

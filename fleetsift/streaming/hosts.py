@@ -50,7 +50,7 @@ class HostSessions(KeyedJob):
         )
         within_reach = (F.col("last_at") >= F.col("from")) & (F.col("first_at") <= F.col("to"))
         reopened = materialize(
-            join_dimension(table.read(), reach, ["msg_key"]).where(within_reach).drop("from", "to")
+            table.read(lambda sessions: join_dimension(sessions, reach, ["msg_key"]).where(within_reach))
         ).frame
         table.replace(reopened, timelines.merge_spans(reopened.unionByName(spans), gap), name)
 
@@ -59,14 +59,14 @@ class HostSessions(KeyedJob):
 class AlertIncidents(RecomputingJob):
     """Throttles a host's alerts into at most one incident every `quiet_seconds`.
 
-    A late alert can shift every later incident, so a host's incidents are always revised together.
+    A late alert can shift every later incident, so a host's incidents are revised from its earliest new alert on.
     """
 
     quiet_seconds: int = 600
     indicator: Indicator = STANDING_INDICATOR
 
     SCHEMA = "msg_key STRING, opened_at TIMESTAMP_NTZ, last_alert_at TIMESTAMP_NTZ, alerts BIGINT"
-    KEY = ("msg_key",)
+    KEY = ("msg_key", "opened_at")
     FACT_SCHEMA = "msg_key STRING, msg_time TIMESTAMP_NTZ, alerts BIGINT"
     REREADS_FACTS = True
 
@@ -77,6 +77,17 @@ class AlertIncidents(RecomputingJob):
     def derive(self, placed: DataFrame) -> DataFrame:
         return timelines.throttle_alerts(placed, self.quiet_seconds)
 
+    def affected_by(self, fresh: DataFrame) -> tuple[DataFrame, DataFrame]:
+        host = ["msg_key"]
+        earliest = materialize(fresh.groupBy(*host).agg(F.min("msg_time").alias("since")))
+        still_open = F.col("opened_at") + seconds(self.quiet_seconds) > F.col("since")
+        stale = materialize(
+            self.table.read(lambda incidents: join_dimension(incidents, earliest, host).where(still_open))
+        ).frame
+        starts = earliest.frame.union(stale.select(*self.KEY)).groupBy(*host).agg(F.min("since").alias("since"))
+        alerts = join_dimension(self.facts.around(fresh), starts, host)
+        return stale, alerts.where(F.col("msg_time") >= F.col("since")).drop("since")
+
 
 @dataclass(frozen=True)
 class AlertFollowUps(RecomputingJob):

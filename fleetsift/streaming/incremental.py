@@ -22,6 +22,8 @@ from fleetsift.sources.tables import COMMIT_NUMBER, CompactingTable, KeyedTable
 from fleetsift.streaming.runner import StreamJob, StreamRun
 
 _HOUR_SECONDS = 3600
+
+# The hour under which rows without a time are filed.
 _NO_HOUR = -(2**62)
 
 
@@ -140,6 +142,12 @@ class RecomputingJob(KeyedJob):
     def derive(self, placed: DataFrame) -> DataFrame:
         """The table's rows for some keys, from all their facts."""
 
+    def affected_by(self, fresh: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The keys whose rows the fresh facts make stale, and all placed facts needed to replace those rows."""
+        touched = materialize(self.place(fresh).select(*self.KEY).distinct())
+        nearby = self.place(self.facts.around(fresh, self.reach_seconds))
+        return touched.frame, join_dimension(nearby, touched, self.KEY, "left_semi")
+
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """A backlog's micro-batches touch the same keys again and again, so the table is refreshed only once."""
         self._run().for_each_batch(stream, self._record).awaitTermination()
@@ -165,12 +173,8 @@ class RecomputingJob(KeyedJob):
         if newest is None or newest.number == covered:
             return
         fresh, name = ledger.after(covered), str(newest.number)
-        if not refreshed:
+        if refreshed:
+            stale, placed = self.affected_by(fresh)
+            table.replace(stale, self.derive(materialize(placed).frame if self.REREADS_FACTS else placed), name)
+        else:
             table.insert(self.derive(self.place(fresh)), name)
-            return
-        touched = materialize(self.place(fresh).select(*self.KEY).distinct())
-        if touched.rows:
-            nearby = self.place(ledger.around(fresh, self.reach_seconds))
-            placed = join_dimension(nearby, touched, self.KEY, "left_semi")
-            rows = self.derive(materialize(placed).frame if self.REREADS_FACTS else placed)
-            table.replace(touched.frame, rows, name)

@@ -85,7 +85,8 @@ class FileCatalog(KeyedJob):
             F.col("event_id").alias("first_event_id"),
         ).unionByName(new_hosts.select(MD5, F.lit(1).alias("hosts")), allowMissingColumns=True)
         if table.exists():
-            parts = parts.unionByName(join_dimension(table.read(), fresh.select(MD5).distinct(), self.KEY))
+            touched = fresh.select(MD5).distinct()
+            parts = parts.unionByName(table.read(lambda stored: join_dimension(stored, touched, self.KEY)))
         table.upsert(self._add_up(parts), name)
 
     @staticmethod

@@ -116,6 +116,8 @@ def test_incremental_enrichment(spark, odd_dir, tmp_path):
     [
         (hosts.HostSessions, [0, 600, 901], 300, [(0, 600, 3), (901, 901, 1)]),
         (hosts.AlertIncidents, [100, 650, 700], 50, [(50, 100, 2), (650, 700, 2)]),
+        (hosts.AlertIncidents, [0, 700, 1250], 600, [(0, 0, 1), (600, 700, 2), (1250, 1250, 1)]),
+        (hosts.AlertIncidents, [0, 700, 1300], 1299, [(0, 0, 1), (700, 1299, 2), (1300, 1300, 1)]),
     ],
 )
 def test_a_late_alert_revises_what_was_stored(spark, tmp_path, kind, on_time, late, expected):

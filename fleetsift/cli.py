@@ -10,76 +10,69 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from datetime import datetime
-from urllib.parse import parse_qsl
+from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from fleetsift.functions.indicators import STANDING_STATEMENT
 from fleetsift.jobs.enrichment import OUTPUT_FORMATS, run_enrichment
 from fleetsift.jobs.ingest import ScanTable
 from fleetsift.jobs.publishing import Redrive, publish_events, repeat_events, replay_alerts
+from fleetsift.learning.hash_screen import HashScreen
+from fleetsift.learning.name_model import NameModel
 from fleetsift.operators.enrich import MAX_LIST_BYTES
 from fleetsift.operators.events import DEFAULT_WINDOW, reported_time, time_key
+from fleetsift.operators.records import parse_records
 from fleetsift.queries import catalog
 from fleetsift.schemas import UPLOADED_EVENT_SCHEMA
 from fleetsift.session import build_session
-from fleetsift.sources.text import read_numbered_lines
-from fleetsift.sources.topics import (
-    EARLIEST,
-    LATEST,
-    CapturedTopic,
-    Destination,
-    FolderTopic,
-    KafkaTopic,
-    Source,
-    StartingOffsets,
-    stream_parquet,
-)
-from fleetsift.streaming import hosts, landing, summaries, upserts, windows
+from fleetsift.sources.text import read_lines, read_numbered_lines, stream_lines
+from fleetsift.sources.topics import EARLIEST, LATEST, StartingOffsets, open_destination, open_source, stream_parquet
+from fleetsift.streaming import detection, hosts, landing, reloading, summaries, upserts, windows
 from fleetsift.streaming.filtering import run_filter
-from fleetsift.streaming.runner import StreamRun
-
-# The streaming jobs that need nothing but a topic, and those that need nothing but uploaded events.
-TOPIC_JOBS = {
-    "decode": landing.DecodedEvents,
-    "dead-letters": landing.DeadLetters,
-    "archive": landing.TopicArchive,
-    "route": landing.TopicRouter,
-    "window-counts": windows.WindowCounts,
-    "top-programs": windows.TopPrograms,
-    "alert-bursts": windows.AlertBursts,
-    "sessions": hosts.HostSessions,
-    "incidents": hosts.AlertIncidents,
-    "follow-ups": hosts.AlertFollowUps,
-    "daily-distinct": summaries.DailyDistinct,
-    "heavy-hashes": summaries.HeavyHashes,
+from fleetsift.streaming.runner import StreamJob, StreamRun
+
+
+def _stream_topic(spark: SparkSession, address: str) -> DataFrame:
+    return open_source(spark, address).stream()
+
+
+def _stream_uploads(spark: SparkSession, path: str) -> DataFrame:
+    return stream_parquet(spark, path, UPLOADED_EVENT_SCHEMA, {})
+
+
+class JobKind(NamedTuple):
+    """A streaming job, how to open its `--source`, and how to open the `--using` that it may need."""
+
+    job: Callable[..., StreamJob]
+    source: Callable[[SparkSession, str], DataFrame] = _stream_topic
+    using: Callable[[SparkSession, str], object] | None = None
+
+
+STREAM_JOBS = {
+    "decode": JobKind(landing.DecodedEvents),
+    "dead-letters": JobKind(landing.DeadLetters),
+    "archive": JobKind(landing.TopicArchive),
+    "route": JobKind(landing.TopicRouter),
+    "window-counts": JobKind(windows.WindowCounts),
+    "top-programs": JobKind(windows.TopPrograms),
+    "alert-bursts": JobKind(windows.AlertBursts),
+    "sessions": JobKind(hosts.HostSessions),
+    "incidents": JobKind(hosts.AlertIncidents),
+    "follow-ups": JobKind(hosts.AlertFollowUps),
+    "daily-distinct": JobKind(summaries.DailyDistinct),
+    "heavy-hashes": JobKind(summaries.HeavyHashes),
+    "dedup": JobKind(landing.Deduplicator, using=open_destination),
+    "match-rules": JobKind(detection.RuleMatches, using=lambda spark, path: spark.read.parquet(path)),
+    "match-watchlist": JobKind(reloading.LiveMatches, using=reloading.Watchlist),
+    "place-alerts": JobKind(detection.EnrichedAlerts, using=lambda spark, path: parse_records(read_lines(spark, path))),
+    "screen": JobKind(detection.ScreenedMessages, using=HashScreen),
+    "score-names": JobKind(detection.ScoredNames, using=NameModel.load),
+    "tag-windows": JobKind(landing.WindowedEvents, _stream_uploads),
+    "file-catalog": JobKind(upserts.FileCatalog, _stream_uploads),
+    "registry-state": JobKind(upserts.RegistryState, _stream_uploads),
+    "enrich": JobKind(upserts.IncrementalEnrichment, stream_lines, using=read_numbered_lines),
 }
-UPLOAD_JOBS = {
-    "tag-windows": landing.WindowedEvents,
-    "file-catalog": upserts.FileCatalog,
-    "registry-state": upserts.RegistryState,
-}
-STREAM_JOBS = TOPIC_JOBS | UPLOAD_JOBS
-
-
-def open_source(spark: SparkSession, address: str) -> Source:
-    location, _, query = address.partition("?")
-    options = dict(parse_qsl(query))
-    if location.startswith("kafka://"):
-        servers, _, name = location.removeprefix("kafka://").partition("/")
-        if not (servers and name):
-            raise ValueError(f"Expected kafka://SERVERS/NAME, not {location}")
-        return KafkaTopic(spark, servers, name, options)
-    if location.startswith("capture:"):
-        return CapturedTopic(spark, location.removeprefix("capture:"), options)
-    return FolderTopic(spark, location, options)
-
-
-def open_destination(spark: SparkSession, address: str) -> Destination:
-    topic = open_source(spark, address)
-    if not isinstance(topic, Destination):
-        raise ValueError("A capture can only be read")
-    return topic
 
 
 def parse_starting_offsets(text: str) -> StartingOffsets:
@@ -139,13 +132,16 @@ def _redrive(spark: SparkSession, args: argparse.Namespace) -> None:
     Redrive(spark, args.folder).run(open_source(spark, args.source).read(), open_destination(spark, args.to))
 
 
+def _build_job(spark: SparkSession, args: argparse.Namespace) -> StreamJob:
+    kind = STREAM_JOBS[args.job]
+    if bool(kind.using) != bool(args.using):
+        raise SystemExit(f"The job {args.job} {'needs' if kind.using else 'takes no'} --using")
+    return kind.job(spark, args.folder, kind.using(spark, args.using)) if kind.using else kind.job(spark, args.folder)
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a streaming job on a topic, or on a folder of uploaded events."""
-    if args.job in TOPIC_JOBS:
-        rows = open_source(spark, args.source).stream()
-    else:
-        rows = stream_parquet(spark, args.source, UPLOADED_EVENT_SCHEMA, {})
-    job = STREAM_JOBS[args.job](spark, args.folder)
+    """Run a streaming job on a topic, or on a folder of uploaded events or main files."""
+    job, rows = _build_job(spark, args), STREAM_JOBS[args.job].source(spark, args.source)
     if args.every:
         job.start(rows, args.every).awaitTermination()
     else:
@@ -154,7 +150,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write a streaming job's current output as plain Parquet."""
-    STREAM_JOBS[args.job](spark, args.folder).read().write.parquet(args.output)
+    _build_job(spark, args).read().write.parquet(args.output)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -206,11 +202,12 @@ def build_parser() -> argparse.ArgumentParser:
 
     add("redrive", _redrive, "--source", "--to", "--folder")
 
-    command = add("stream", _stream, "--source", "--folder")
-    command.add_argument("job", choices=STREAM_JOBS)
-    command.add_argument("--every", help=every)
+    stream, export = add("stream", _stream, "--source", "--folder"), add("export", _export, "--folder", "--output")
+    stream.add_argument("--every", help=every)
+    for command in (stream, export):
+        command.add_argument("job", choices=STREAM_JOBS)
+        command.add_argument("--using", help="the job's output topic, rules, watchlist, lookup files, screen or model")
 
-    add("export", _export, "--folder", "--output").add_argument("job", choices=STREAM_JOBS)
     add("query", _query, "--data", "--output").add_argument("name", choices=sorted(catalog()))
     return parser
 

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from fleetsift.operators.line_quality import rejected_lines
 from fleetsift.operators.records import LineCounter, LineCounts, parse_records, with_scan_fields
+from fleetsift.plans.scratch import scratch_scope
+from fleetsift.plans.skew import join_dimension
 from fleetsift.schemas import LINE_ID
 from fleetsift.sources.tables import AppendTable
 
@@ -24,13 +26,15 @@ class ScanTable:
     def __init__(self, spark: SparkSession, path: str):
         self._table = AppendTable(spark, path, self.SCHEMA, partition_by=["seen_date"])
 
+    @scratch_scope()
     def load(self, lines: DataFrame) -> LineCounts:
         """Add the records among numbered lines, all or none. Lines that were loaded before are skipped."""
         counter = LineCounter(lines)
         scans = with_scan_fields(parse_records(counter.lines))
         if self._table.commits():
             files = lines.select("source_file").distinct()
-            scans = scans.join(self._table.read().join(files, "source_file"), list(LINE_ID), "left_anti")
+            loaded = join_dimension(self._table.read().select(*LINE_ID), files, ["source_file"], "left_semi")
+            scans = scans.join(loaded, list(LINE_ID), "left_anti")
         self._table.append(scans.withColumn("seen_date", F.col("seen_at").cast("date")))
         counts = counter.counts()
         if counts.dropped:
@@ -49,7 +53,7 @@ class Quarantine:
     def __init__(self, spark: SparkSession, path: str):
         self._table = AppendTable(spark, path, self.SCHEMA)
 
-    def collect_from(self, main_lines: DataFrame, lookup_lines: DataFrame) -> None:
+    def add_from(self, main_lines: DataFrame, lookup_lines: DataFrame) -> None:
         """Add the rejected ones among numbered lines, unless they are here already."""
         rejected = rejected_lines(main_lines, lookup_lines)
         if self._table.commits():

@@ -15,7 +15,7 @@ def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine table of all lines that the enrichment drops, with reasons."""
     data = Dataset(spark, data_dir)
     quarantine = Quarantine(spark, scratch_folder(spark))
-    quarantine.collect_from(data.read("main_lines"), data.read("lookup_lines"))
+    quarantine.add_from(data.read("main_lines"), data.read("lookup_lines"))
     return quarantine.read()
 
 

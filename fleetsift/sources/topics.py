@@ -10,6 +10,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
+from urllib.parse import parse_qsl
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -238,6 +239,27 @@ class FolderTopic(CapturedTopic, Destination):
         )
 
 
+def open_source(spark: SparkSession, address: str) -> Source:
+    """The topic at `kafka://SERVERS/NAME`, `capture:PATH` or a folder's path, with any options after a `?`."""
+    location, _, query = address.partition("?")
+    options = dict(parse_qsl(query))
+    if location.startswith("kafka://"):
+        servers, _, name = location.removeprefix("kafka://").partition("/")
+        if not (servers and name):
+            raise ValueError(f"Expected kafka://SERVERS/NAME, not {location}")
+        return KafkaTopic(spark, servers, name, options)
+    if location.startswith("capture:"):
+        return CapturedTopic(spark, location.removeprefix("capture:"), options)
+    return FolderTopic(spark, location, options)
+
+
+def open_destination(spark: SparkSession, address: str) -> Destination:
+    topic = open_source(spark, address)
+    if not isinstance(topic, Destination):
+        raise ValueError("A capture can only be read")
+    return topic
+
+
 def _is_forwarded(messages: DataFrame) -> bool:
     return "origin_offset" in messages.columns
 

@@ -85,7 +85,7 @@ class AlertIncidents(RecomputingJob):
             self.table.read(lambda incidents: join_dimension(incidents, earliest, host).where(still_open))
         ).frame
         starts = earliest.frame.union(stale.select(*self.KEY)).groupBy(*host).agg(F.min("since").alias("since"))
-        alerts = join_dimension(self.facts.around(fresh), starts, host)
+        alerts = join_dimension(self.facts.read(), starts, host)
         return stale, alerts.where(F.col("msg_time") >= F.col("since")).drop("since")
 
 

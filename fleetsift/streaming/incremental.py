@@ -56,10 +56,10 @@ class Ledger:
             unseen = unseen.join(seen, [unseen[name].eqNullSafe(seen[name]) for name in key], "left_anti")
         return self.record(unseen, batch_name)
 
-    def after(self, commit_number: int) -> DataFrame:
-        """The rows that later commits brought."""
-        commits = [commit for commit in self.table.live_commits() if commit.number > commit_number]
-        return self.table.read(commits).where(F.col(COMMIT_NUMBER) > commit_number).select(*self._columns)
+    def read(self, after_commit: int = 0) -> DataFrame:
+        """All rows, or those that came after the commit with that number."""
+        commits = [commit for commit in self.table.live_commits() if commit.number > after_commit]
+        return self.table.read(commits).where(F.col(COMMIT_NUMBER) > after_commit).select(*self._columns)
 
     def around(self, rows: DataFrame, reach_seconds: int = 0) -> DataFrame:
         """At least all stored rows whose time is within `reach_seconds` of that of one of `rows`."""
@@ -172,7 +172,7 @@ class RecomputingJob(KeyedJob):
         covered = int(refreshed.name) if refreshed else 0
         if newest is None or newest.number == covered:
             return
-        fresh, name = ledger.after(covered), str(newest.number)
+        fresh, name = ledger.read(after_commit=covered), str(newest.number)
         if refreshed:
             stale, placed = self.affected_by(fresh)
             table.replace(stale, self.derive(materialize(placed).frame if self.REREADS_FACTS else placed), name)

@@ -7,7 +7,7 @@ import pytest
 
 from fleetsift import cli
 from fleetsift.schemas import EVENT_SCHEMA
-from fleetsift.sources.topics import FolderTopic, KafkaTopic
+from fleetsift.sources.topics import FolderTopic, KafkaTopic, open_destination
 from tests.support import arrow_table, deliver, encode, rows_of, values_of
 
 
@@ -36,6 +36,18 @@ def test_enrich_refuses_to_start_without_an_output(run):
         run("enrich --main @lines --lookup @lines")
 
 
+def test_enriching_files_as_they_arrive(spark, run, tmp_path):
+    (tmp_path / "scans").mkdir()
+    (tmp_path / "scans/first").write_text("1,a,b,c,d\n")
+    (tmp_path / "inventory").write_text("1,w,x,y,z\n2,w,x,y,z\n")
+    with pytest.raises(SystemExit, match="needs --using"):
+        run("stream enrich --source @scans --folder @job")
+    run("stream enrich --source @scans --folder @job --using @inventory")
+    run("export enrich --folder @job --using @inventory --output @out")
+    rows = values_of(spark.read.parquet(f"{tmp_path}/out"), "row")
+    assert rows == Counter(["1, [a,b,c,d],w,x,y,z", "2, [],w,x,y,z"])
+
+
 def test_publish_filter_stream_and_export(spark, run, tmp_path):
     deliver(tmp_path / "events", arrow_table([("3", "bad.exe", "", "", ""), ("6", "", "", "", "")], EVENT_SCHEMA))
     assert json.loads(run("publish --events @events --to @in")) == {"published": 2, "rejected": 0}
@@ -67,9 +79,9 @@ def test_an_archive_serves_as_a_topic(spark, run, odd_dir, tmp_path):
 
 
 def test_addresses_and_offsets(spark):
-    topic = cli.open_destination(spark, "kafka://a:1,b:2/events?x=y")
+    topic = open_destination(spark, "kafka://a:1,b:2/events?x=y")
     assert topic == KafkaTopic(spark, "a:1,b:2", "events", {"x": "y"})
     for address in ("kafka://a:1", "capture:/data"):
         with pytest.raises(ValueError):
-            cli.open_destination(spark, address)
+            open_destination(spark, address)
     assert cli.parse_starting_offsets("0:5,3:70") == {0: 5, 3: 70}

@@ -87,7 +87,7 @@ def test_a_line_is_quarantined_once(spark, tmp_path):
     quarantine = Quarantine(spark, str(tmp_path))
     for size in (1, 2):
         lines = numbered_lines(spark, {"a": ["short"] * size})
-        quarantine.collect_from(lines, lines)
+        quarantine.add_from(lines, lines)
     assert quarantine.read().count() == 4
 
 

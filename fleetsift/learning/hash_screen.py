@@ -1,7 +1,7 @@
-"""A compact screen for a very long list of hashes: a blocked Bloom filter, stored as a table.
+"""A compact screen for a very long list of hashes: a blocked Bloom filter, stored as a table of pages.
 
-All of a hash's bits lie in one 64-bit word, so building it is one aggregation and testing is one equi-join.
-It takes under three bytes of bits per listed hash, misses none, and passes about 0.15% of the others.
+All of a hash's bits lie in one 64-bit word of one page, so building is an aggregation and testing an equi-join.
+It takes under three bytes per listed hash, misses none, and passes about 0.15% of the others.
 """
 
 import math
@@ -15,13 +15,15 @@ from fleetsift.plans.scratch import materialize, measure, scratch_scope
 from fleetsift.plans.skew import join_dimension
 from fleetsift.schemas import MD5
 
-_SCHEMA = "word_no BIGINT, bits BIGINT, words BIGINT"
+_SCHEMA = "page_no BIGINT, words ARRAY<BIGINT>, page_count BIGINT"
+_WORDS_PER_PAGE = 64
 _HASHES_PER_WORD = 3
 _BITS_PER_HASH = 7
 
 
-def _word_no(words: int) -> Column:
-    return F.pmod(F.xxhash64(F.lit("word"), MD5), F.lit(words))
+def _draw(name: str, choices: int) -> Column:
+    """A number below `choices` that depends on the hash, and is independent of draws by other names."""
+    return F.pmod(F.xxhash64(F.lit(name), MD5), F.lit(choices)).alias(name)
 
 
 def _bits() -> Column:
@@ -42,15 +44,27 @@ class HashScreen:
     def build(cls, hashes: DataFrame, path: str) -> "HashScreen":
         """Store a screen for the distinct `action_file_md5` values in a new folder."""
         listed = materialize(hashes.select(MD5))
-        words = max(1, math.ceil(listed.rows / _HASHES_PER_WORD))
-        filled = listed.frame.groupBy(_word_no(words).alias("word_no")).agg(F.bit_or(_bits()).alias("bits"))
-        filled.withColumn("words", F.lit(words).cast("bigint")).write.parquet(path)
+        page_count = max(1, math.ceil(listed.rows / (_HASHES_PER_WORD * _WORDS_PER_PAGE)))
+        places = F.sequence(F.lit(0), F.lit(_WORDS_PER_PAGE - 1))
+        pages = (
+            listed.frame.groupBy(_draw("page_no", page_count), _draw("word_no", _WORDS_PER_PAGE))
+            .agg(F.bit_or(_bits()).alias("word"))
+            .groupBy("page_no")
+            .agg(F.map_from_entries(F.collect_list(F.struct("word_no", "word"))).alias("filled"))
+            .select(
+                "page_no",
+                F.transform(places, lambda place: F.coalesce(F.col("filled")[place], F.lit(0))).alias("words"),
+                F.lit(page_count).cast("bigint").alias("page_count"),
+            )
+        )
+        pages.write.parquet(path)
         return cls(hashes.sparkSession, path)
 
     def keep_passing(self, events: DataFrame) -> DataFrame:
         """The events, batch or stream, whose hash may be listed."""
-        table = self.spark.read.schema(_SCHEMA).parquet(self.path)
-        any_word = table.first()
-        probes = events.withColumn("word_no", _word_no(any_word.words if any_word else 1))
-        found = join_dimension(probes, measure(table.drop("words")), ["word_no"])
-        return found.where(_bits().bitwiseAND(F.bitwise_not("bits")) == 0).select(*events.columns)
+        pages = self.spark.read.schema(_SCHEMA).parquet(self.path)
+        any_page = pages.select("page_count").first()
+        probes = events.select("*", _draw("page_no", any_page.page_count if any_page else 1))
+        found = join_dimension(probes, measure(pages.drop("page_count")), ["page_no"])
+        word = F.get("words", _draw("word_no", _WORDS_PER_PAGE).cast("int"))
+        return found.where(_bits().bitwiseAND(F.bitwise_not(word)) == 0).select(*events.columns)

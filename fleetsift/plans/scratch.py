@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType, StructField
 
 from fleetsift.plans.limits import BROADCAST_BYTES
 from fleetsift.sources.folders import TemporaryFolder
@@ -86,10 +86,12 @@ def _size_metrics(frame: DataFrame) -> tuple[Column, Column]:
 
 
 def _field_bytes(field: StructField) -> Column | int:
-    if isinstance(field.dataType, (StringType, BinaryType)):
-        content = F.col(field.name)
-    elif isinstance(field.dataType, AtomicType):
+    """About what a value takes in memory. Other nested values are reckoned by the length of their text."""
+    kind, value = field.dataType, F.col(field.name)
+    if isinstance(kind, AtomicType) and not isinstance(kind, (StringType, BinaryType)):
         return _FIELD_BYTES
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+        content = F.array_size(value) * _FIELD_BYTES
     else:
-        content = F.col(field.name).cast("string")
-    return _FIELD_BYTES + F.coalesce(F.octet_length(content), F.lit(0))
+        content = F.octet_length(value.cast("string"))
+    return _FIELD_BYTES + F.coalesce(content, F.lit(0))

@@ -11,6 +11,7 @@ from fleetsift.learning.hash_screen import HashScreen
 from fleetsift.operators.events import encode_events
 from fleetsift.operators.key_quality import sample_keys
 from fleetsift.operators.sketches import delay_quantiles, key_overlap
+from fleetsift.plans.scratch import measure
 from fleetsift.queries import audits, monitoring, with_shared_sql
 from fleetsift.schemas import EVENT_FIELDS
 from fleetsift.sources.topics import CapturedTopic
@@ -129,6 +130,7 @@ def test_a_stored_screen_misses_no_listed_hash_and_passes_few_others(spark, tmp_
     HashScreen.build(hashes.where("listed"), f"{tmp_path}/screen")
     passed = values_of(HashScreen(spark, f"{tmp_path}/screen").keep_passing(hashes), "listed")
     assert passed[True] == 50_000 and passed[False] < 0.003 * 150_000
+    assert measure(spark.read.parquet(f"{tmp_path}/screen")).bytes < 3 * 50_000
 
 
 def test_screened_messages_of_odd_rows(spark, odd_dir):

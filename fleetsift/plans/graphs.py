@@ -2,7 +2,7 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetsift.plans.scratch import Measured, materialize, scratch_folder
@@ -15,9 +15,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """From (`node`, `neighbour`) edges, give each `node` with an edge to another its `component`: one of the
     nodes connected to it, the same for all of them.
 
-    Each step merges every node into the member of its neighbourhood with the least hash, under a new hash
-    each time ("In-database connected component analysis", ICDE 2020). The graph shrinks by a constant factor
-    per step, so even a long chain takes only logarithmically many.
+    Each step ranks the nodes by a new hash and merges every node into a leader at most two hops away. A star
+    collapses at once and a chain shrinks by a constant factor, so it takes only logarithmically many steps.
     """
     merges: list[Measured] = []
     remaining = _store_simple_graph(edges)
@@ -42,11 +41,15 @@ def _store_simple_graph(edges: DataFrame) -> Measured:
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> Measured:
-    """Each `member` with its `leader`. Going on to the leader's own leader halves the number of steps."""
-    ranked = [F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("name")) for end in _ENDS]
-    offers = edges.select(F.least(*ranked).alias("offer"), F.explode(F.array(*_ENDS)).alias("member"))
-    nearest = materialize(offers.groupBy("member").agg(F.min("offer")["name"].alias("leader")))
-    return materialize(_follow(nearest.frame, "leader", nearest))
+    """Each `member` with its `leader`: its best neighbour or that one's best, whichever has the lesser hash."""
+
+    def ranked(node: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), node).alias("rank"), F.col(node).alias("name"))
+
+    both_ways = edges.select(F.stack(F.lit(2), *_ENDS, *reversed(_ENDS)).alias("member", "neighbour"))
+    best = materialize(both_ways.groupBy("member").agg(F.min(ranked("neighbour"))["name"].alias("near")))
+    candidates = _follow(best.frame.withColumn("far", F.col("near")), "far", best)
+    return materialize(candidates.select("member", F.least(ranked("near"), ranked("far"))["name"].alias("leader")))
 
 
 def _follow(frame: DataFrame, column: str, leaders: Measured) -> DataFrame:

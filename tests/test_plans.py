@@ -101,6 +101,12 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     assert sorted(map(sorted, members.values())) == [list(chain), list(star), [5000, 5001]]
 
 
+def test_a_star_of_any_size_takes_one_step(spark):
+    components = connected_components(spark.range(1, 20_000).selectExpr("id AS node", "0L AS neighbour"))
+    assert list(values_of(components, "component").values()) == [20_000]
+    assert "Join" not in plan_of(components)
+
+
 def test_scratch_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark):
     kept = materialize(spark.range(3))
     with scratch_scope():

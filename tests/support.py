@@ -1,7 +1,6 @@
 """Builders for small inputs, and comparisons of results."""
 
 import contextlib
-import io
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -110,9 +109,8 @@ def message_rows(values: Iterable[bytes | None], first_offset: int = 0, partitio
 
 
 def plan_of(frame: DataFrame, mode: str = "simple") -> str:
-    with contextlib.redirect_stdout(io.StringIO()) as text:
-        frame.explain(mode)
-    return text.getvalue()
+    """What `explain` would print. Catching its output instead would mix up concurrent tests."""
+    return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), mode)
 
 
 @contextlib.contextmanager

@@ -12,6 +12,7 @@ def check(spark, name, folder):
     result = catalog()[name](spark, str(folder))
     assert_same_table(result.toArrow(), connect(folder).sql(equivalent_sql(name)).to_arrow_table())
     plan = plan_of(result)
+    assert "Scan" in plan
     assert not any(operator in plan for operator in ("Cartesian", "NestedLoop", "Python"))
 
 

@@ -36,6 +36,13 @@ class Bench:
         deliver(self.folder / "in", arrow_table(message_rows(values, self.next_offset, partition), MESSAGE_SCHEMA))
         self.next_offset += len(values)
 
+    def forget_last_batch(self):
+        """Leave the checkpoint as a crash would that came just after the last batch was published."""
+        commits = self.folder / "checkpoint/filter/commits"
+        last = max(int(file.name) for file in commits.glob("[0-9]*"))
+        for name in (f"{last}", f".{last}.crc"):
+            (commits / name).unlink(missing_ok=True)
+
     def filter(self, **options):
         run_filter(self.source, self.output, StreamRun(f"{self.folder}/checkpoint"), **options)
         return values_of(self.output.read(), "msg_value")
@@ -58,8 +65,7 @@ def test_a_restart_or_a_replayed_batch_neither_loses_nor_repeats(spark, bench, t
     dead_letters = DeadLetters(spark, f"{tmp_path}/dead")
     bench.send(alert("a") + b"tail", HARMLESS, alert("cut")[:-1], alert("a"))
     bench.filter(dead_letters=dead_letters)
-    for file in (tmp_path / "checkpoint/filter/commits").iterdir():
-        file.unlink()
+    bench.forget_last_batch()
     bench.send(None, alert("b"))
     assert bench.filter(dead_letters=dead_letters) == Counter([alert("a"), alert("a"), alert("b")])
     assert rows_of(dead_letters.read().select("msg_offset", "msg_key", "msg_value", "reason")) == Counter(
@@ -95,13 +101,14 @@ def test_a_statement_may_use_either_table_name_and_its_own_subqueries(spark, ben
     assert not spark.sql("SHOW VIEWS").collect()
 
 
-def test_a_statement_may_count_per_window(bench):
+def test_a_statement_may_count_per_window_even_across_a_replay(bench):
     statement = """
         SELECT event_type, '' AS action_file_name, '' AS action_file_md5, '' AS action_register_key_name,
                string(count(*)) AS action_register_data
         FROM events GROUP BY window, event_type"""
     bench.send(encode("1"), encode("1"), encode("2"))
     bench.filter(statement=statement, window="10 milliseconds")
+    bench.forget_last_batch()
     bench.send(encode("6"))
     counts = bench.filter(statement=statement, window="10 milliseconds")
     assert counts == Counter([encode("1", "", "", "", "2"), encode("2", "", "", "", "1")])

@@ -123,6 +123,15 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         shared_folder(cluster)
 
 
+def test_a_local_session_without_a_shared_folder_gets_one_and_keeps_it(tmp_path, monkeypatch):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    folders = [None]
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append)
+    session = SimpleNamespace(conf={}, sparkContext=context)
+    assert shared_folder(session) == shared_folder(session)
+    assert Path(folders[-1]).parent == tmp_path
+
+
 def test_filters_and_column_choices_reach_the_scan(spark, odd_dir):
     assert "EqualTo(action_file_name,bad.exe)" in plan_of(indicator_filter(spark, odd_dir), "formatted")
     assert "msg_value" not in plan_of(offset_gaps(spark, odd_dir), "formatted")

@@ -20,6 +20,13 @@ class Folder:
     def create(self) -> None:
         self._system.mkdirs(self._location)
 
+    def create_new(self) -> str:
+        """Create the folder, which must not exist yet, and return its path with scheme and host."""
+        if self.exists():
+            raise FileExistsError(self.path)
+        self.create()
+        return self._system.makeQualified(self._location).toString()
+
     def names(self) -> list[str]:
         """The sorted names of the entries directly inside."""
         if not self.exists():
@@ -38,9 +45,7 @@ class TemporaryFolder(Folder):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        if self.exists():
-            raise FileExistsError(path)
-        self.create()
+        self.create_new()
         self._system.deleteOnExit(self._location)
 
     def remove(self) -> None:

@@ -20,7 +20,6 @@ from fleetsift.jobs.ingest import ScanTable
 from fleetsift.jobs.publishing import Redrive, publish_events, repeat_events, replay_alerts
 from fleetsift.learning.hash_screen import HashScreen
 from fleetsift.learning.name_model import NameModel
-from fleetsift.operators.enrich import MAX_LIST_BYTES
 from fleetsift.operators.events import DEFAULT_WINDOW, reported_time, time_key
 from fleetsift.operators.records import parse_records
 from fleetsift.queries import catalog
@@ -30,6 +29,7 @@ from fleetsift.sources.text import read_lines, read_numbered_lines, stream_lines
 from fleetsift.sources.topics import EARLIEST, LATEST, StartingOffsets, open_destination, open_source, stream_parquet
 from fleetsift.streaming import detection, hosts, landing, reloading, summaries, upserts, windows
 from fleetsift.streaming.filtering import run_filter
+from fleetsift.streaming.journal import Journal
 from fleetsift.streaming.runner import StreamJob, StreamRun
 
 
@@ -89,8 +89,8 @@ def _enrich(spark: SparkSession, args: argparse.Namespace) -> None:
         args.lookup,
         args.output,
         output_format=args.format,
-        overflow_path=args.overflow,
-        max_list_bytes=args.max_list_bytes,
+        chunk_size=args.chunk_size,
+        skip_hidden=args.skip_hidden,
     )
     print(json.dumps(asdict(report)))
 
@@ -111,17 +111,24 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
 def _filter(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stream a topic through a SQL statement into another topic."""
     run_filter(
-        open_source(spark, args.source),
+        open_source(spark, args.source, args.skip_expired),
         open_destination(spark, args.to),
         StreamRun(args.checkpoint, args.every),
         statement=args.sql,
         window=args.window,
+        time_column=args.time_column,
         starting_offsets=args.starting_offsets,
         dead_letters=landing.DeadLetters(spark, args.dead_letters) if args.dead_letters else None,
         strict=args.strict,
+        journal=Journal(spark, args.journal) if args.journal else None,
     )
 
 
+def _metrics(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write a filter's throughput, match rate and backlog per partition and period as Parquet."""
+    Journal(spark, args.journal).metrics(args.period_seconds).write.parquet(args.output)
+
+
 def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
     """Filter a past stretch of a topic again."""
     replay_alerts(open_source(spark, args.source), open_destination(spark, args.to), args.start, args.end)
@@ -173,8 +180,8 @@ def build_parser() -> argparse.ArgumentParser:
 
     command = add("enrich", _enrich, "--main", "--lookup", "--output")
     command.add_argument("--format", choices=OUTPUT_FORMATS, default="parquet")
-    command.add_argument("--overflow", help="folder for the keys whose list is too long for one row")
-    command.add_argument("--max-list-bytes", type=int, default=MAX_LIST_BYTES, help="the longest list for one row")
+    command.add_argument("--chunk-size", type=int, help="write one row per so many payloads, for keys of any size")
+    command.add_argument("--skip-hidden", action="store_true", help="only warn of input files named _* or .*")
 
     add("ingest", _ingest, "--main", "--table")
 
@@ -186,16 +193,21 @@ def build_parser() -> argparse.ArgumentParser:
     command = add("filter", _filter, "--source", "--to", "--checkpoint")
     command.add_argument("--sql", default=STANDING_STATEMENT, help="a query on the table `events`")
     command.add_argument("--window", default=DEFAULT_WINDOW)
+    command.add_argument("--time-column", help="such as msg_time; by default windows are of processing time")
     command.add_argument(
         "--starting-offsets",
         type=parse_starting_offsets,
         default=EARLIEST,
         help="earliest, latest or PARTITION:OFFSET,...",
     )
-    command.add_argument("--dead-letters", help="folder for the undecodable messages")
+    command.add_argument("--dead-letters", help="folder for the undecodable messages; by default in the checkpoint's")
+    command.add_argument("--journal", help="folder in which to record progress, for metrics and expired offsets")
+    command.add_argument("--skip-expired", action="store_true", help="go on if the saved offsets have expired")
     command.add_argument("--strict", action="store_true", help="fail on an undecodable message")
     command.add_argument("--every", help=every)
 
+    add("metrics", _metrics, "--journal", "--output").add_argument("--period-seconds", type=int, default=5)
+
     command = add("replay", _replay, "--source", "--to")
     for option in ("--start", "--end"):
         command.add_argument(option, required=True, type=datetime.fromisoformat, help="an ISO time, UTC by default")

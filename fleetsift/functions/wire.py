@@ -67,6 +67,11 @@ def _read_prefix(n: int) -> list[str]:
     ]
 
 
+def layout_columns() -> list[str]:
+    """The names of the columns of `layout_summary`."""
+    return ["_fault", *(f"{side}{n}" for n in _FIELD_NUMBERS for side in ("_from", "_to"))]
+
+
 def layout_summary() -> str:
     """SQL that sums up the columns of `layout_steps` in `_fault` and each field's `_from<n>` and `_to<n>`.
 
@@ -83,8 +88,7 @@ def layout_summary() -> str:
         for n in _FIELD_NUMBERS
     )
     bounds = ", ".join(f"_end{n - 1} + _width{n}, _end{n}" for n in _FIELD_NUMBERS)
-    names = ", ".join(f"_from{n}, _to{n}" for n in _FIELD_NUMBERS)
-    return f"stack(1, CASE {faults} END, {bounds}) AS (_fault, {names})"
+    return f"stack(1, CASE {faults} END, {bounds}) AS ({', '.join(layout_columns())})"
 
 
 def decoded_fields(value: str) -> dict[str, Column]:

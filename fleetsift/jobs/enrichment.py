@@ -6,19 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetsift.operators.enrich import (
-    MAX_LIST_BYTES,
-    ListTooLong,
-    chunked_join,
-    enriched_row,
-    find_long_lists,
-    lookup_join,
-    wrap_rows,
-)
+from fleetsift.operators.enrich import chunked_join, enriched_row, lookup_join, wrap_rows
 from fleetsift.operators.key_quality import unmatched_records
 from fleetsift.operators.records import LineCounter, LineCounts, parse_records
-from fleetsift.plans.scratch import scratch_scope
-from fleetsift.plans.skew import HeavyKeys
+from fleetsift.plans.scratch import WIDE_ROW_OPTIONS, scratch_scope
 from fleetsift.schemas import LINE_ID
 from fleetsift.sources.folders import Folder
 from fleetsift.sources.text import read_lines, write_lines
@@ -27,17 +18,11 @@ logger = logging.getLogger(__name__)
 
 OUTPUT_FORMATS = ("parquet", "text")
 
-_OVERFLOW_CHUNK_SIZE = 1000
-
-# Parquet usually looks at a page's size only every hundred rows or more, which a few huge rows would overflow.
-_WIDE_ROW_OPTIONS = {"parquet.page.size.row.check.min": "1", "parquet.page.size.row.check.max": "1"}
-
 
 @dataclass(frozen=True)
 class EnrichmentReport:
     main: LineCounts
     lookup: LineCounts
-    overflow_records: int
 
 
 @scratch_scope()
@@ -48,14 +33,15 @@ def run_enrichment(
     output_path: str,
     *,
     output_format: str = "parquet",
-    overflow_path: str | None = None,
-    max_list_bytes: int = MAX_LIST_BYTES,
+    chunk_size: int | None = None,
+    skip_hidden: bool = False,
 ) -> EnrichmentReport:
     """Enrich the files at two paths or patterns into the new folder `output_path`.
 
-    Lines that are no records are skipped and counted. A list is never cut: the lookup records of a key whose
-    list exceeds `max_list_bytes` go to `overflow_path` instead, whole, in the form of `chunked_join`. Without
-    that path the job raises `ListTooLong` before it has shuffled a payload or written anything.
+    Lines that are no records are skipped and counted. Each lookup record gives one row with its key's whole list.
+    If that can't fit into one value, `ListTooLong` is raised before any output is written. With a `chunk_size`,
+    every lookup record gives one row per so many payloads instead, which suits keys of any size.
+    See `read_lines` for `skip_hidden`.
     """
     if not output_path:
         raise ValueError("An output path is required")
@@ -64,41 +50,26 @@ def run_enrichment(
     if Folder(spark, output_path).exists():
         raise FileExistsError(output_path)
 
-    main_counter = LineCounter(read_lines(spark, main_path))
-    lookup_counter = LineCounter(read_lines(spark, lookup_path))
+    main_counter = LineCounter(read_lines(spark, main_path, skip_hidden))
+    lookup_counter = LineCounter(read_lines(spark, lookup_path, skip_hidden))
     main, lookup = parse_records(main_counter.lines), parse_records(lookup_counter.lines)
 
-    long_lists = find_long_lists(main, max_list_bytes)
-    overflow_records = 0
-    if oversized := long_lists.above(max_list_bytes):
-        overflow_records = _write_overflow(main, lookup, oversized, overflow_path)
-        main, lookup = main.where(~oversized.covering()), lookup.where(~oversized.covering())
-    write_rows(wrap_rows(lookup_join(main, lookup, long_lists), enriched_row()), output_path, output_format)
+    joined = lookup_join(main, lookup) if chunk_size is None else chunked_join(main, lookup, chunk_size)
+    write_rows(wrap_rows(joined, enriched_row()), output_path, output_format)
 
-    report = EnrichmentReport(main_counter.counts(), lookup_counter.counts(), overflow_records)
+    report = EnrichmentReport(main_counter.counts(), lookup_counter.counts())
     for side, counts in (("main", report.main), ("lookup", report.lookup)):
         if counts.malformed:
             logger.warning("Skipped %d malformed of %d %s lines", counts.malformed, counts.lines, side)
     return report
 
 
-def _write_overflow(main: DataFrame, lookup: DataFrame, oversized: HeavyKeys, path: str | None) -> int:
-    main, lookup = main.where(oversized.covering()), lookup.where(oversized.covering())
-    records = lookup.count()
-    if records and not path:
-        raise ListTooLong(lookup.first().line_key)
-    if records:
-        chunked_join(main, lookup, _OVERFLOW_CHUNK_SIZE).write.parquet(path)
-        logger.warning("Wrote %d lookup records with very long lists to %s", records, path)
-    return records
-
-
 def write_rows(rows: DataFrame, path: str, output_format: str = "parquet") -> None:
     """Write one-column rows to a new folder, as Parquet or as text shards with nothing quoted."""
     if output_format == "text":
         write_lines(rows, F.col("row"), path)
     else:
-        rows.write.options(**_WIDE_ROW_OPTIONS).parquet(path)
+        rows.write.options(**WIDE_ROW_OPTIONS).parquet(path)
 
 
 def read_rows(spark: SparkSession, path: str, output_format: str = "parquet") -> DataFrame:

@@ -31,7 +31,7 @@ class ScanTable:
         """Add the records among numbered lines, all or none. Lines that were loaded before are skipped."""
         counter = LineCounter(lines)
         scans = with_scan_fields(parse_records(counter.lines))
-        if self._table.commits():
+        if self._table.exists():
             files = lines.select("source_file").distinct()
             loaded = join_dimension(self._table.read().select(*LINE_ID), files, ["source_file"], "left_semi")
             scans = scans.join(loaded, list(LINE_ID), "left_anti")
@@ -56,7 +56,7 @@ class Quarantine:
     def add_from(self, main_lines: DataFrame, lookup_lines: DataFrame) -> None:
         """Add the rejected ones among numbered lines, unless they are here already."""
         rejected = rejected_lines(main_lines, lookup_lines)
-        if self._table.commits():
+        if self._table.exists():
             rejected = rejected.join(self.read(), ["side", *LINE_ID], "left_anti")
         self._table.append(rejected)
 

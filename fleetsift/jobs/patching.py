@@ -32,7 +32,7 @@ class LookupTable:
     @scratch_scope()
     def apply(self, patches: DataFrame) -> None:
         """Merge patch records that have their `source_file`."""
-        changes = materialize(deciding_patches(patches, self._table.read()))
+        changes = materialize(_deciding(patches, self._table))
         if changes.rows:
             self._table.replace(changes.frame.select(*_KEY).distinct(), changes.frame)
 
@@ -55,17 +55,18 @@ class EnrichedTable:
 
     def refresh(self, main: DataFrame, patches: DataFrame) -> DataFrame:
         """Merge patch records. Return each `row` that now occurs more or less often, with both numbers."""
-        changes = materialize(deciding_patches(patches, self._table.read())).frame
+        changes = materialize(_deciding(patches, self._table)).frame
         keys = materialize(changes.select(*_KEY).distinct())
+        ranges = self._table.layout.ranges_of(keys.frame)
 
         def of_patched_keys(rows: DataFrame) -> DataFrame:
             return join_dimension(rows, keys, _KEY, "left_semi")
 
-        old = self._table.read(of_patched_keys).withColumn("is_new", F.lit(False))
+        old = self._table.read(of_patched_keys, ranges).withColumn("is_new", F.lit(False))
         if keys.rows:
             row = F.when(F.col("lookup_payload") != DELETION_PAYLOAD, enriched_row())
             self._table.replace(keys.frame, lookup_join(of_patched_keys(main), changes).withColumn("row", row))
-        new = self._table.read(of_patched_keys).withColumn("is_new", F.lit(True))
+        new = self._table.read(of_patched_keys, ranges).withColumn("is_new", F.lit(True))
         return (
             old.union(new)
             .dropna(subset="row")
@@ -76,3 +77,7 @@ class EnrichedTable:
 
     def read(self) -> DataFrame:
         return self._table.read().select("row").dropna()
+
+
+def _deciding(patches: DataFrame, table: KeyedTable) -> DataFrame:
+    return deciding_patches(patches, table.read(ranges=table.layout.ranges_of(patches)))

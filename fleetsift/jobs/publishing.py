@@ -128,7 +128,7 @@ class Redrive:
     def run(self, messages: DataFrame, destination: Destination) -> None:
         """Try the undecodable ones among `messages`, which may be a topic or its dead letters."""
         letters = undecodable_messages(messages.select(*MESSAGE_COLUMNS))
-        if self._attempts.commits():
+        if self._attempts.exists():
             letters = letters.join(self._attempts.read(), list(MESSAGE_ID), "left_anti")
         self._attempts.append(self._try_without_header(letters))
 

@@ -6,13 +6,13 @@ It takes under three bytes per listed hash, misses none, and passes about 0.15%
 
 import math
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetsift.plans.scratch import materialize, measure, scratch_scope
-from fleetsift.plans.skew import join_dimension
+from fleetsift.plans.scratch import Measured, materialize, measure, scratch_scope
+from fleetsift.plans.skew import join_dimension, look_up
 from fleetsift.schemas import MD5
 
 _SCHEMA = "page_no BIGINT, words ARRAY<BIGINT>, page_count BIGINT"
@@ -61,10 +61,22 @@ class HashScreen:
         return cls(hashes.sparkSession, path)
 
     def keep_passing(self, events: DataFrame) -> DataFrame:
-        """The events, batch or stream, whose hash may be listed."""
-        pages = self.spark.read.schema(_SCHEMA).parquet(self.path)
-        any_page = pages.select("page_count").first()
-        probes = events.select("*", _draw("page_no", any_page.page_count if any_page else 1))
-        found = join_dimension(probes, measure(pages.drop("page_count")), ["page_no"])
+        """The events whose hash may be listed. A screen too large to broadcast is asked once per distinct hash."""
+        if self._pages.fits_broadcast:
+            return self._probe(events)
+        stored = materialize(events).frame
+        passing = self._probe(stored.select(MD5).distinct())
+        return join_dimension(stored, passing, [MD5], "left_semi").select(*events.columns)
+
+    @cached_property
+    def _pages(self) -> Measured:
+        return measure(self.spark.read.schema(_SCHEMA).parquet(self.path))
+
+    @cached_property
+    def _page_count(self) -> int:
+        return self._pages.frame.select("page_count").first().page_count if self._pages.rows else 1
+
+    def _probe(self, rows: DataFrame) -> DataFrame:
+        found = look_up(rows.select("*", _draw("page_no", self._page_count)), self._pages, ["page_no"])
         word = F.get("words", _draw("word_no", _WORDS_PER_PAGE).cast("int"))
-        return found.where(_bits().bitwiseAND(F.bitwise_not(word)) == 0).select(*events.columns)
+        return found.where(_bits().bitwiseAND(F.bitwise_not(word)) == 0).select(*rows.columns)

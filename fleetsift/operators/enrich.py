@@ -4,8 +4,8 @@ All functions take records (see `parse_records`). A key's *payload list* holds i
 order, repeats kept, joined by a comma and a space.
 """
 
-import math
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,8 +14,18 @@ from fleetsift.functions.lines import RECORD_TOKENS, first_token
 from fleetsift.functions.times import floor_div
 from fleetsift.plans.limits import GROUP_BYTES
 from fleetsift.plans.ordered import SLICE, range_slices, running_sum, with_running
-from fleetsift.plans.scratch import materialize
-from fleetsift.plans.skew import HeavyKeys, explode_range, find_heavy_keys, join_dimension, salted_join
+from fleetsift.plans.scratch import materialize, measure
+from fleetsift.plans.skew import (
+    PIECES_PER_LIMIT,
+    WEIGHT,
+    HeavyKeys,
+    explode_range,
+    join_dimension,
+    join_many_to_many,
+    keep_heavy,
+    salted_join,
+    task_count,
+)
 
 # An enriched row reads `key, [main, main],lookup`.
 LIST_OPENER = ", ["
@@ -24,10 +34,11 @@ LIST_CLOSER = "],"
 
 CHUNK_SIZE = 50
 
-# No value can reach 2 GiB in Spark or Parquet. Building one takes several times its size in memory.
-MAX_LIST_BYTES = 2_000_000_000
+# No value can reach 2 GiB in Spark or Parquet, and a row holds a little more than its list.
+MAX_LIST_BYTES = 2**31 - 2**16
 
 _KEY = ["line_key"]
+_ITEMS_PER_PIECE = 1000
 
 
 class ListTooLong(ValueError):
@@ -37,52 +48,60 @@ class ListTooLong(ValueError):
         super().__init__(f"The payload list of key {key!r} is too long for one row; it has to be written in chunks")
 
 
-def find_long_lists(records: DataFrame, longer_than: float = math.inf) -> HeavyKeys:
-    """The keys whose payload list is too long to sort in one task, or is `longer_than` so many bytes."""
-    list_bytes = F.sum(F.octet_length("payload") + len(LIST_SEPARATOR))
-    return find_heavy_keys(records, _KEY, min(GROUP_BYTES.of(records), longer_than), list_bytes)
-
-
-def collect_by_key(records: DataFrame, long_lists: HeavyKeys | None = None) -> DataFrame:
+@dataclass(frozen=True)
+class _Lists:
+    """Records told apart by whether one task can sort their key's list, with the `sizes` of the `long` lists."""
+
+    short: DataFrame
+    long: DataFrame | None = None
+    sizes: DataFrame | None = None
+
+    @classmethod
+    def of(cls, records: DataFrame, long_lists: HeavyKeys) -> "_Lists":
+        if not long_lists:
+            return cls(records)
+        # Stored, so that the two routes don't each parse the input again.
+        stored = materialize(long_lists.weigh(records.select(*_KEY, "payload"))).frame
+        is_short = F.col(WEIGHT).isNull()
+        return cls(stored.where(is_short), stored.where(~is_short), long_lists.table.frame)
+
+    def whole(self) -> DataFrame:
+        """A long list is sorted and joined in ranges, by many tasks; only the finished pieces meet in one."""
+        lists = self.short.groupBy(*_KEY).agg(
+            F.count("*").alias("payload_count"), _joined(_sorted_payloads()).alias("payloads")
+        )
+        if self.long is None:
+            return lists
+        if oversized := self.sizes.where(F.col(WEIGHT) > MAX_LIST_BYTES).first():
+            raise ListTooLong(oversized.line_key)
+        runs = range_slices(_count_copies(self.long), [*_KEY, "payload"])
+        pieces = _join_in_order(_as_text_runs(runs, F.col("copies")), [*_KEY, SLICE], "payload")
+        return lists.unionByName(_join_in_order(pieces, _KEY, SLICE))
+
+
+def collect_by_key(records: DataFrame) -> DataFrame:
     """One row per key: `payload_count` and its payload list, `payloads`.
 
-    A long list is sorted and joined in ranges, by many tasks; only the finished pieces meet in one. A list
-    over `MAX_LIST_BYTES` is refused rather than cut; `chunked_join` has no such limit. Pass `long_lists` if
-    `find_long_lists` has been run already.
+    A list over `MAX_LIST_BYTES` raises `ListTooLong` and is never cut; `chunked_join` has no such limit.
     """
-    if long_lists is None:
-        long_lists = find_long_lists(records)
-    if oversized := long_lists.above(MAX_LIST_BYTES):
-        raise ListTooLong(records.where(oversized.covering()).first().line_key)
-    short = records.where(~long_lists.covering()) if long_lists else records
-    lists = short.groupBy(*_KEY).agg(
-        F.count("*").alias("payload_count"), _joined(_sorted_payloads()).alias("payloads")
-    )
-    if not long_lists:
-        return lists
-    runs = range_slices(_count_copies(records.where(long_lists.covering())), [*_KEY, "payload"])
-    pieces = _join_in_order(_as_text_runs(runs, F.col("copies")), [*_KEY, SLICE], "payload")
-    return lists.unionByName(_join_in_order(pieces, _KEY, SLICE))
+    sizes = records.groupBy(*_KEY).agg(_list_bytes().alias(WEIGHT))
+    return _Lists.of(records, keep_heavy(sizes, _KEY, GROUP_BYTES.of(records))).whole()
 
 
 def cogroup(main: DataFrame, lookup: DataFrame) -> DataFrame:
     """One row per key on either side, with each side's count and payload list. A missing side is empty."""
-    joined = _side_lists(main, "main").join(_side_lists(lookup, "lookup"), _KEY, "full")
+    joined = _as_side(collect_by_key(main), "main").join(_as_side(collect_by_key(lookup), "lookup"), _KEY, "full")
     return joined.select(*_KEY, "main_count", "lookup_count", "main_payloads", "lookup_payloads").fillna(0).fillna("")
 
 
-def lookup_join(main: DataFrame, lookup: DataFrame, long_lists: HeavyKeys | None = None) -> DataFrame:
+def lookup_join(main: DataFrame, lookup: DataFrame) -> DataFrame:
     """One row per lookup record: its columns, `lookup_payload`, and its key's `main_count` and `main_payloads`.
 
     This is not an inner join. A lookup record without main records gets an empty list, and main records
-    without a lookup record are left out.
+    without a lookup record are left out. Only a lookup key's list can raise `ListTooLong`.
     """
-    if long_lists is None:
-        long_lists = find_long_lists(main)
-    if long_lists:
-        long_lists, unwanted = long_lists.split_by_presence(lookup)
-        main = main.where(~unwanted.covering())
-    joined = _attach_to_lookup(lookup, _side_lists(main, "main", long_lists))
+    lists, busy = _plan_join(main, lookup)
+    joined = _attach_to_lookup(lookup, _as_side(lists.whole(), "main"), busy)
     return joined.fillna({"main_count": 0, "main_payloads": ""})
 
 
@@ -94,29 +113,22 @@ def chunked_join(main: DataFrame, lookup: DataFrame, size: int = CHUNK_SIZE) ->
     if size < 1:
         raise ValueError("A chunk must hold at least one payload")
     no_chunk = {"chunk_no": 1, "main_payloads": ""}
-    long_lists = find_long_lists(main)
-    if not long_lists:
-        return _attach_to_lookup(lookup, _chunk_short_lists(main, size)).fillna(no_chunk)
+    lists, busy = _plan_join(main, lookup)
+    short_chunks = _chunk_short_lists(lists.short, size)
+    if lists.long is None:
+        return _attach_to_lookup(lookup, short_chunks, busy).fillna(no_chunk)
 
-    is_long, is_first = long_lists.covering(), F.col("chunk_no") == 1
-    long_chunks = materialize(_chunk_long_lists(main.where(is_long), size)).frame
+    long_chunks, is_first = materialize(_chunk_long_lists(lists.long, size)).frame, F.col("chunk_no") == 1
     # The outer join brings a key's chunks together in one task, so of a long list it gets only the first.
-    # For the others, the lookup records travel to the chunks.
-    gathered = _chunk_short_lists(main.where(~is_long), size).union(long_chunks.where(is_first))
-    travelling = lookup.where(is_long).withColumnRenamed("payload", "lookup_payload")
-    scattered = join_dimension(long_chunks.where(~is_first), travelling, _KEY)
-    return _attach_to_lookup(lookup, gathered).fillna(no_chunk).unionByName(scattered)
+    gathered = _attach_to_lookup(lookup, short_chunks.union(long_chunks.where(is_first)), busy)
+    scattered = join_many_to_many(long_chunks.where(~is_first), _as_lookup(lookup), _KEY)
+    return gathered.fillna(no_chunk).unionByName(scattered)
 
 
 def pair_join(main: DataFrame, lookup: DataFrame) -> DataFrame:
     """One row for each main record and lookup record with the same key."""
-    sides = main.select(*_KEY, F.lit(True).alias("is_main")).union(lookup.select(*_KEY, F.lit(False)))
-    pairs = F.count_if("is_main").cast("double") * F.count_if(~F.col("is_main"))
-    return salted_join(
-        main.select(*_KEY, F.col("payload").alias("main_payload")),
-        lookup.select(*_KEY, F.col("payload").alias("lookup_payload")),
-        find_heavy_keys(sides, _KEY, weight=pairs),
-    )
+    main = main.select(*_KEY, F.col("payload").alias("main_payload"))
+    return join_many_to_many(main, _as_lookup(lookup.select(*_KEY, "payload")), _KEY)
 
 
 def enriched_row() -> Column:
@@ -144,25 +156,63 @@ def unpack_rows(rows: DataFrame) -> DataFrame:
     before = F.length("line_key") + len(LIST_OPENER)
     after = F.length("lookup_payload") + len(LIST_CLOSER)
     listed = F.substring("row", before + 1, F.length("row") - before - after)
-    item = f"({','.join(['[^,]*+'] * payload_tokens)}){LIST_SEPARATOR}"
-    items = F.regexp_extract_all(F.concat(listed, F.lit(LIST_SEPARATOR)), F.lit(item), 1)
-    return ends.select(*_KEY, "lookup_payload", F.posexplode_outer(items).alias("index", "main_payload")).select(
+    item = ",".join(["[^,]*+"] * payload_tokens)
+    lists = ends.select(*_KEY, "lookup_payload", F.concat(listed, F.lit(LIST_SEPARATOR)).alias("items"))
+    is_long = F.octet_length("items") > max(GROUP_BYTES.of(rows), len(LIST_SEPARATOR))
+    # The task that reads a long row only cuts it into pieces; others take these apart.
+    cuts = F.regexp_extract_all("items", F.lit(f"(?:{item}{LIST_SEPARATOR}){{1,{_ITEMS_PER_PIECE}}}+"), 0)
+    pieces = lists.where(is_long).select(*_KEY, "lookup_payload", F.posexplode(cuts).alias("piece", "items"))
+    pieces = pieces.repartition(task_count(rows)).unionByName(lists.where(~is_long).withColumn("piece", F.lit(0)))
+    items = F.regexp_extract_all("items", F.lit(f"({item}){LIST_SEPARATOR}"), 1)
+    return pieces.select("*", F.posexplode_outer(items).alias("index", "main_payload")).select(
         *_KEY,
-        F.coalesce(F.col("index") + 1, F.lit(0)).cast("bigint").alias("item_no"),
+        F.zeroifnull(F.col("piece").cast("bigint") * _ITEMS_PER_PIECE + F.col("index") + 1).alias("item_no"),
         "main_payload",
         "lookup_payload",
     )
 
 
-def _side_lists(records: DataFrame, side: str, long_lists: HeavyKeys | None = None) -> DataFrame:
-    names = {"payload_count": f"{side}_count", "payloads": f"{side}_payloads"}
-    return collect_by_key(records, long_lists).withColumnsRenamed(names)
+def _plan_join(main: DataFrame, lookup: DataFrame) -> tuple[_Lists, HeavyKeys]:
+    """The main records that can reach the output, and the keys with too much output for one task.
+
+    This reads each input once. If the lookup's keys are few, unmatched main records are dropped before any shuffle.
+    """
+    limit = GROUP_BYTES.of(main)
+    keys = materialize(lookup.groupBy(*_KEY).agg(F.count("*").alias("rows"), _list_bytes().alias("own_bytes")))
+    if keys.fits_broadcast:
+        main = join_dimension(main, keys, _KEY, "left_semi")
+    lists = main.groupBy(*_KEY).agg(_list_bytes().alias("list_bytes"))
+    output_bytes = F.greatest("rows", F.lit(1)).cast("double") * F.zeroifnull("list_bytes") + F.zeroifnull("own_bytes")
+    heavy = keep_heavy(lists.join(keys.frame, _KEY, "full").withColumn(WEIGHT, output_bytes), _KEY, limit)
+    if not heavy:
+        return _Lists(main), heavy
+
+    def among_heavy(condition: Column, weight: Column) -> HeavyKeys:
+        return replace(heavy, table=measure(heavy.table.frame.where(condition).select(*_KEY, weight.alias(WEIGHT))))
+
+    is_wanted, list_bytes = F.col("rows").isNotNull(), F.col("list_bytes")
+    if unwanted := among_heavy(~is_wanted, list_bytes):
+        main, _ = unwanted.split(main)
+    # A list is copied to each piece of its key, so a key gets no more pieces than it has lookup rows.
+    busy = among_heavy(F.col("rows") > 1, F.least(WEIGHT, F.col("rows") * (limit / PIECES_PER_LIMIT)))
+    return _Lists.of(main, among_heavy(is_wanted & (list_bytes > limit), list_bytes)), busy
+
+
+def _list_bytes() -> Column:
+    return F.sum(F.octet_length("payload") + len(LIST_SEPARATOR)) - len(LIST_SEPARATOR)
+
+
+def _as_side(lists: DataFrame, side: str) -> DataFrame:
+    return lists.withColumnsRenamed({"payload_count": f"{side}_count", "payloads": f"{side}_payloads"})
+
+
+def _as_lookup(lookup: DataFrame) -> DataFrame:
+    return lookup.withColumnRenamed("payload", "lookup_payload")
 
 
-def _attach_to_lookup(lookup: DataFrame, per_key: DataFrame) -> DataFrame:
-    lookup = lookup.withColumnRenamed("payload", "lookup_payload")
+def _attach_to_lookup(lookup: DataFrame, per_key: DataFrame, busy: HeavyKeys) -> DataFrame:
     # The lists are as large as the main input, however small its compressed files look, so they are never broadcast.
-    return salted_join(lookup, per_key.hint("merge"), find_heavy_keys(lookup, _KEY), "left")
+    return salted_join(_as_lookup(lookup), per_key.hint("merge"), busy, "left", part_copies=True)
 
 
 def _chunk_short_lists(records: DataFrame, size: int) -> DataFrame:

@@ -20,8 +20,13 @@ STATEMENT_TABLES = ("events", "PCOLLECTION")
 DECODING_METRICS = "decoding"
 
 
-def _locate_fields(messages: DataFrame) -> DataFrame:
-    """Add the columns of `wire.layout_summary` for `msg_value`."""
+def locate_fields(messages: DataFrame) -> DataFrame:
+    """Add the columns of `wire.layout_summary` for `msg_value`.
+
+    The functions here take messages with or without them, so several can share one reading of a cached batch.
+    """
+    if "_fault" in messages.columns:
+        return messages
     located = messages
     for columns in wire.layout_steps("msg_value"):
         located = located.selectExpr("*", *columns)
@@ -33,25 +38,37 @@ def _locate_fields(messages: DataFrame) -> DataFrame:
     )
 
 
+def _own_columns(messages: DataFrame) -> list[str]:
+    return [name for name in messages.columns if name not in wire.layout_columns()]
+
+
+def is_decodable() -> Column:
+    """For messages that have been through `locate_fields`."""
+    return F.col("_fault").isNull()
+
+
+def require_decodable(messages: DataFrame) -> DataFrame:
+    """Like `locate_fields`, but an undecodable message fails the job."""
+    complaint = F.format_string("Undecodable message at partition %d, offset %d", "partition_id", "msg_offset")
+    located = locate_fields(messages).where(F.when(is_decodable(), True).otherwise(F.raise_error(complaint)))
+    # Without this boundary a later filter could be tested first and hide a bad message.
+    return located.observe(f"accepted_{uuid.uuid4().hex[:8]}", F.count("*").alias("messages"))
+
+
 def decode_events(messages: DataFrame, strict: bool = False) -> DataFrame:
     """Replace `msg_value` by the five event fields. Undecodable messages are left out, or if `strict` fail."""
-    decodable = F.col("_fault").isNull()
-    if strict:
-        complaint = F.format_string("Undecodable message at partition %d, offset %d", "partition_id", "msg_offset")
-        decodable = F.when(decodable, True).otherwise(F.raise_error(complaint))
-    located = _locate_fields(messages).where(decodable)
-    if strict:
-        # Without this boundary a later filter could be tested first and hide a bad message.
-        located = located.observe(f"accepted_{uuid.uuid4().hex[:8]}", F.count("*").alias("messages"))
-    envelope = [name for name in messages.columns if name != "msg_value"]
+    located = require_decodable(messages) if strict else locate_fields(messages).where(is_decodable())
+    envelope = [name for name in _own_columns(messages) if name != "msg_value"]
     return located.select(*envelope, *(field.alias(name) for name, field in wire.decoded_fields("msg_value").items()))
 
 
-def inspect_messages(messages: DataFrame) -> DataFrame:
-    """Keep every message as it is, and add the five event fields, which are null if it is undecodable."""
-    decodable = F.col("_fault").isNull()
-    fields = [F.when(decodable, field).alias(name) for name, field in wire.decoded_fields("msg_value").items()]
-    return _locate_fields(messages).select(*messages.columns, *fields)
+def inspect_messages(messages: DataFrame, diagnose: bool = False) -> DataFrame:
+    """Keep every message as it is, and add the five event fields, which are null if it is undecodable.
+
+    With `diagnose`, also add the `reason` and `field_no` of `undecodable_messages`, which are null if it isn't.
+    """
+    fields = [F.when(is_decodable(), field).alias(name) for name, field in wire.decoded_fields("msg_value").items()]
+    return locate_fields(messages).select(*_own_columns(messages), *fields, *(_diagnosis() if diagnose else ()))
 
 
 def decode_alerts(messages: DataFrame, indicator: Indicator = STANDING_INDICATOR) -> DataFrame:
@@ -65,17 +82,18 @@ def undecodable_messages(messages: DataFrame) -> DataFrame:
 
     The reason is 'null' or 'empty' for a value without any field, else 'bad_length' or 'truncated'.
     """
+    return locate_fields(messages).where(~is_decodable()).select(*_own_columns(messages), *_diagnosis())
+
+
+def _diagnosis() -> tuple[Column, Column]:
     size = F.length("msg_value")
     reason = (
         F.when(size.isNull(), "null")
         .when(size == 0, "empty")
         .when(F.col("_fault") < 0, "bad_length")
-        .otherwise("truncated")
-    )
-    faulty = _locate_fields(messages).where(F.col("_fault").isNotNull())
-    return faulty.select(
-        *messages.columns, reason.alias("reason"), F.when(size > 0, F.abs("_fault")).alias("field_no")
+        .when(F.col("_fault") > 0, "truncated")
     )
+    return reason.alias("reason"), F.when(size > 0, F.abs("_fault")).alias("field_no")
 
 
 def keep_alerts(events: DataFrame, indicator: Indicator = STANDING_INDICATOR) -> DataFrame:
@@ -120,7 +138,9 @@ def encode_events(events: DataFrame, key: Column | None = None) -> DataFrame:
     """One message per event, with `msg_value` and, unless it is to be keyless, the given `msg_key`."""
     require_event_fields(events)
     key = F.lit(None).cast("string") if key is None else key
-    return events.select(key.alias("msg_key"), wire.encoded_event().alias("msg_value"))
+    # The key has a step of its own: a clock key is a reflective call, which Spark generates no code around.
+    keyed = events.select(key.alias("msg_key"), *EVENT_FIELDS)
+    return keyed.select("msg_key", wire.encoded_event().alias("msg_value"))
 
 
 def clock_key() -> Column:

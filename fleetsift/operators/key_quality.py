@@ -7,7 +7,7 @@ from fleetsift.functions.text import ascii_lower
 from fleetsift.operators.enrich import LIST_CLOSER, LIST_OPENER, LIST_SEPARATOR
 from fleetsift.operators.records import both_sides
 from fleetsift.plans.scratch import materialize
-from fleetsift.plans.skew import join_dimension
+from fleetsift.plans.skew import join_dimension, join_many_to_many
 
 
 def key_profile(main: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -69,7 +69,8 @@ def near_miss_keys(main: DataFrame, lookup: DataFrame) -> DataFrame:
     is_known = F.col("lookup_records") > 0
     known = keys.where(is_known).select("loose", F.col("line_key").alias("lookup_key"), "lookup_records")
     strays = keys.where(~is_known).select("loose", F.col("line_key").alias("main_key"), "main_records")
-    return strays.join(known, "loose").select("main_key", "lookup_key", "main_records", "lookup_records")
+    pairs = join_many_to_many(strays, known, ["loose"])
+    return pairs.select("main_key", "lookup_key", "main_records", "lookup_records")
 
 
 def sample_keys(main: DataFrame, lookup: DataFrame, share: float = 0.1, seed: int = 0) -> DataFrame:

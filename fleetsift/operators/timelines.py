@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetsift.functions.times import period_number, seconds
 from fleetsift.plans.as_of import as_of_join
+from fleetsift.plans.limits import GROUP_ROWS
 from fleetsift.plans.ordered import running_min, running_sum, slice_heavy_groups, with_running
 from fleetsift.plans.scratch import materialize
 from fleetsift.plans.skew import find_heavy_keys, join_dimension
@@ -12,6 +13,9 @@ from fleetsift.schemas import MESSAGE_ID
 
 _SENDER = ["msg_key"]
 
+# The most alert times of a host that are walked through in one row. The walk copies its incidents at each new one.
+_LONGEST_WALK = 2000
+
 
 def activity_spans(events: DataFrame, is_alert: Column, gap_seconds: int) -> DataFrame:
     """Sum up a host's events per period as long as the session gap. No session can end inside such a span.
@@ -53,12 +57,11 @@ def throttle_alerts(alert_counts: DataFrame, quiet_seconds: int) -> DataFrame:
     times is walked through in order; for one with many, the chain of openings is found by pointer doubling.
     """
     moments = alert_counts.groupBy(*_SENDER, "msg_time").agg(F.sum("alerts").alias("alerts"))
-    noisy = find_heavy_keys(alert_counts, _SENDER)
+    noisy = find_heavy_keys(alert_counts, _SENDER, min(GROUP_ROWS.of(moments), _LONGEST_WALK))
     if not noisy:
         return _walk_incidents(moments, quiet_seconds)
-    return _walk_incidents(moments.where(~noisy.covering()), quiet_seconds).unionByName(
-        _chain_incidents(materialize(moments.where(noisy.covering())).frame, quiet_seconds)
-    )
+    few, many = noisy.split(moments)
+    return _walk_incidents(few, quiet_seconds).unionByName(_chain_incidents(materialize(many).frame, quiet_seconds))
 
 
 def _walk_incidents(moments: DataFrame, quiet_seconds: int) -> DataFrame:

@@ -19,9 +19,9 @@ def as_of_join(facts: DataFrame, versions: DataFrame, key: str, time: str, since
     packed = materialize(versions.select(key, F.struct(*values).alias("_version"))).frame
     long_histories = find_heavy_keys(packed, [key], KEY_VERSIONS.of(packed))
     if long_histories:
-        is_long = long_histories.covering()
-        joined = _join_periods(facts.where(~is_long), packed.where(~is_long), key, time, since).unionByName(
-            _merge_timelines(facts.where(is_long), packed.where(is_long), key, time, since)
+        (short_facts, long_facts), (short, long) = long_histories.split(facts), long_histories.split(packed)
+        joined = _join_periods(short_facts, short, key, time, since).unionByName(
+            _merge_timelines(long_facts, long, key, time, since)
         )
     else:
         joined = _join_periods(facts, packed, key, time, since)

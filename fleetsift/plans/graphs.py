@@ -5,11 +5,18 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetsift.plans.limits import GROUP_ROWS
 from fleetsift.plans.scratch import Measured, materialize, scratch_folder
-from fleetsift.plans.skew import join_dimension
+from fleetsift.plans.skew import join_dimension, join_many_to_many
+from fleetsift.sources.layouts import by_hash
+from fleetsift.sources.tables import BucketedTable
 
 _ENDS = ("node", "neighbour")
 
+# After so many steps a search tries to double its stride, if that takes at most so many times the first edges.
+_STEPS_PER_STRIDE = 3
+_SHORTCUT_GROWTH = 8
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """From (`node`, `neighbour`) edges, give each `node` with an edge to another its `component`: one of the
@@ -58,25 +65,54 @@ def _follow(frame: DataFrame, column: str, leaders: Measured) -> DataFrame:
     return join_dimension(frame, by_column, [column]).withColumn(column, F.col("_leader")).select(*frame.columns)
 
 
-def nearest_sources(adjacency: DataFrame, sources: DataFrame) -> DataFrame:
+def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """For each `node` reachable from a node of `sources`: the fewest `hops`, and the least `origin` that near.
 
-    `adjacency` has any number of rows per `node`, each with a short array of `neighbours`, and lists every
-    edge from both ends. The search takes one step per hop.
+    `edges` lists every (`node`, `neighbour`) from both ends. They are stored by node, and a step reads only the
+    buckets of its frontier. A search that goes on and on follows long, thin paths, and these are cheap to shortcut:
+    each time the edges are extended to twice their reach, a step covers twice as many hops.
     """
-    spark = adjacency.sparkSession
+    spark, layout = edges.sparkSession, by_hash("node")
     folder = scratch_folder(spark)
-    links = materialize(adjacency).frame
+
+    def by_node(paths: DataFrame) -> BucketedTable:
+        shortest = paths.where("node != neighbour").groupBy(*_ENDS).agg(F.min("length").alias("length"))
+        table = BucketedTable(spark, scratch_folder(spark), shortest.schema.toNullable().toDDL(), layout)
+        table.append(shortest)
+        return table
+
+    links, stride, budget = by_node(edges.withColumn("length", F.lit(1))), 1, None
     start = sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("origin")).distinct()
-    layers = [materialize(start, f"{folder}/0")]
-    while layers[-1].rows:
-        hops = len(layers)
-        reached = join_dimension(links, layers[-1], ["node"]).select(
-            F.explode("neighbours").alias("node"), F.lit(hops).alias("hops"), "origin"
+    layers, depth = [materialize(start, f"{folder}/0")], 0
+    while (ranges := layout.ranges_of(frontier := layers[-1].frame.where(F.col("hops") == depth))).bounds:
+        if len(layers) % _STEPS_PER_STRIDE == 0 and budget != 0:
+            edge_count, two_step_paths = _count_paths(links.read())
+            budget = budget or max(_SHORTCUT_GROWTH * edge_count, GROUP_ROWS.of(edges))
+            if two_step_paths <= budget:
+                links, stride = by_node(_extend(links.read())), 2 * stride
+            else:
+                budget = 0
+        nearby = links.read_parts(links.parts(ranges), ranges)
+        reached = join_dimension(nearby, replace(layers[-1], frame=frontier), ["node"]).select(
+            F.col("neighbour").alias("node"), (depth + F.col("length")).alias("hops"), "origin"
         )
-        # A neighbour of the newest layer that is known already lies in that layer or the one before.
-        for known in layers[-2:]:
+        # A known node within one stride of the frontier lies in the last layers, as strides at most double.
+        for known in layers[-3:]:
             reached = reached.unionByName(known.frame)
         nearest = reached.groupBy("node").agg(F.min(F.struct("hops", "origin")).alias("best")).select("node", "best.*")
-        layers.append(materialize(nearest.where(F.col("hops") == hops), f"{folder}/{hops}"))
+        layers.append(materialize(nearest.where(F.col("hops") > depth), f"{folder}/{len(layers)}"))
+        depth += stride
     return spark.read.schema(start.schema).parquet(f"{folder}/*")
+
+
+def _count_paths(links: DataFrame) -> tuple[int, float]:
+    degree = F.col("count")
+    return tuple(links.groupBy("node").count().agg(F.sum(degree), F.sum(degree.cast("double") * degree)).first())
+
+
+def _extend(links: DataFrame) -> DataFrame:
+    """The links, and every path of two of them."""
+    arriving = links.select("node", F.col("neighbour").alias("via"), F.col("length").alias("before"))
+    leaving = links.select(F.col("node").alias("via"), "neighbour", "length")
+    paths = join_many_to_many(arriving, leaving, ["via"]).select(*_ENDS, F.col("before") + F.col("length"))
+    return links.select(*_ENDS, "length").union(paths)

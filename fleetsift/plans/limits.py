@@ -26,6 +26,3 @@ GROUP_BYTES = Limit("spark.fleetsift.groupBytes", 32 * 2**20)
 
 # The most versions of one key that an as-of join tries one by one.
 KEY_VERSIONS = Limit("spark.fleetsift.keyVersions", 64)
-
-# The most values that are fetched to be written into a plan as literals.
-LITERALS = Limit("spark.fleetsift.literals", 1000)

@@ -57,8 +57,9 @@ def slice_heavy_groups(frame: DataFrame, keys: Sequence[str], order: Sequence[st
     heavy = find_heavy_keys(frame, keys)
     if not heavy:
         return frame
-    sliced = materialize(range_slices(frame.where(heavy.covering()), [*keys, *order])).frame
-    return frame.where(~heavy.covering()).withColumn(SLICE, F.lit(0)).unionByName(sliced)
+    light, large = heavy.split(frame)
+    sliced = materialize(range_slices(large, [*keys, *order])).frame
+    return light.withColumn(SLICE, F.lit(0)).unionByName(sliced)
 
 
 def with_running(

@@ -17,6 +17,9 @@ from fleetsift.sources.folders import TemporaryFolder
 _ROW_OVERHEAD_BYTES = 32
 _FIELD_BYTES = 8
 
+# Parquet usually looks at a page's size only every hundred rows or more, which a few huge rows would overflow.
+WIDE_ROW_OPTIONS = {"parquet.page.size.row.check.min": "1", "parquet.page.size.row.check.max": "1"}
+
 _scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -40,17 +43,35 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder.path
 
 
+class ScratchSpace:
+    """Scratch folders that go together, whenever their owner says so."""
+
+    def __init__(self):
+        self._made: list[TemporaryFolder] = []
+
+    @contextmanager
+    def in_use(self) -> Iterator[None]:
+        """Folders made inside the block belong to this space, not to an enclosing one."""
+        token = _scope.set(self._made)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
+
+    def clear(self) -> None:
+        while self._made:
+            self._made.pop().remove()
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the scratch folders made inside the block, so that a long-running job doesn't pile them up."""
-    made: list[TemporaryFolder] = []
-    token = _scope.set(made)
+    space = ScratchSpace()
     try:
-        yield
+        with space.in_use():
+            yield
     finally:
-        _scope.reset(token)
-        for folder in made:
-            folder.remove()
+        space.clear()
 
 
 @dataclass(frozen=True)

@@ -1,15 +1,17 @@
 """Finding the keys that are too large for one task, and joins that spread them."""
 
-import math
+import operator
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetsift.plans.limits import GROUP_ROWS, LITERALS
+from fleetsift.plans.limits import GROUP_ROWS
 from fleetsift.plans.scratch import Measured, materialize
 
+WEIGHT = "_weight"
 _SALT = "_salt"
 
 # Pieces are dealt to tasks by hash, which comes out even only if they are small and many.
@@ -19,62 +21,44 @@ _PIECES_PER_TASK = 16
 
 @dataclass(frozen=True)
 class HeavyKeys:
-    """The heaviest keys of a frame, known by their hashes. It is falsy if there are none.
-
-    A light key that shares a hash with a heavy one merely takes the same, equally exact, route.
-    """
+    """A stored `table` of all the `keys` whose `WEIGHT` exceeds `limit`. It is falsy if there are none."""
 
     keys: Sequence[str]
     limit: float
-    weights: dict[int, float]
-    complete: bool
+    table: Measured
 
     def __bool__(self) -> bool:
-        return bool(self.weights) or not self.complete
-
-    def covering(self) -> Column:
-        """True for the rows of every heavy key. If there were too many to list, that means all rows."""
-        return self._is_listed() if self.complete else F.lit(True)
-
-    def pieces(self, most: int) -> Column:
-        """Into how many pieces, up to `most`, to cut a row's key so that each stays well below the limit.
-
-        A key that isn't listed stays whole. It is lighter than all listed ones, so its share is small.
-        """
-        counts = [min(most, math.ceil(PIECES_PER_LIMIT * weight / self.limit)) for weight in self.weights.values()]
-        by_hash = F.map_from_arrays(F.lit(list(self.weights)), F.lit(counts)).cast("map<bigint, bigint>")
-        return F.when(self._is_listed(), by_hash[F.xxhash64(*self.keys)]).otherwise(1)
-
-    def above(self, limit: float) -> "HeavyKeys":
-        """The keys that also exceed a higher limit."""
-        weights = {key: weight for key, weight in self.weights.items() if weight > limit}
-        return HeavyKeys(self.keys, limit, weights, self.complete or len(weights) < len(self.weights))
-
-    def split_by_presence(self, frame: DataFrame) -> tuple["HeavyKeys", "HeavyKeys"]:
-        """The keys that may occur in another frame, and those that certainly don't."""
-        hashes = frame.where(self._is_listed()).select(F.xxhash64(*self.keys)).distinct()
-        present = {key: self.weights[key] for (key,) in hashes.collect()}
-        absent = {key: weight for key, weight in self.weights.items() if key not in present}
-        return replace(self, weights=present), replace(self, weights=absent, complete=True)
-
-    def _is_listed(self) -> Column:
-        return F.xxhash64(*self.keys).isin(list(self.weights))
+        return self.table.rows > 0
+
+    def weigh(self, frame: DataFrame) -> DataFrame:
+        """Add the table's other columns, which are null in the rows of light keys. A null key is a key like any."""
+        names = {key: f"_heavy_{key}" for key in self.keys}
+        table = self.table.frame.withColumnsRenamed(names)
+        same_key = [F.col(key).eqNullSafe(F.col(name)) for key, name in names.items()]
+        # Should the heavy keys be too many to broadcast, adaptive execution splits the skewed partitions.
+        hinted = table.hint("broadcast" if self.table.fits_broadcast else "merge")
+        return frame.join(hinted, same_key, "left").drop(*names.values())
+
+    def split(self, frame: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of the light keys, and those of the heavy ones."""
+        weighed, is_light = self.weigh(frame), F.col(WEIGHT).isNull()
+        return weighed.where(is_light).select(*frame.columns), weighed.where(~is_light).select(*frame.columns)
+
+    def pieces(self) -> Column:
+        """In a weighed frame, into how many pieces to cut a row's key so that each stays well below the limit."""
+        wanted = PIECES_PER_LIMIT * F.zeroifnull(WEIGHT).cast("double") / max(self.limit, 1)
+        return F.ceil(F.greatest(F.least(wanted, F.lit(_PIECES_PER_TASK * task_count(self.table.frame))), F.lit(1)))
+
+
+def find_heavy_keys(frame: DataFrame, keys: Sequence[str], limit: float | None = None) -> HeavyKeys:
+    """Find, in one pre-aggregated pass, the keys with more than `limit` rows."""
+    limit = GROUP_ROWS.of(frame) if limit is None else limit
+    return keep_heavy(frame.groupBy(*keys).agg(F.count("*").alias(WEIGHT)), keys, limit)
 
 
-def find_heavy_keys(
-    frame: DataFrame, keys: Sequence[str], limit: float | None = None, weight: Column | None = None
-) -> HeavyKeys:
-    """Find, in one pre-aggregated pass, the keys whose `weight` (by default their rows) exceeds `limit`."""
-    limit = GROUP_ROWS.of(frame) if limit is None else limit
-    most = LITERALS.of(frame)
-    heaviest = (
-        frame.groupBy(F.xxhash64(*keys).alias("key_hash"))
-        .agg((F.count("*") if weight is None else weight).alias("weight"))
-        .where(F.col("weight") > limit)
-        .orderBy(F.desc("weight"))
-        .take(most + 1)
-    )
-    return HeavyKeys(keys, limit, dict(heaviest[:most]), complete=len(heaviest) <= most)
+def keep_heavy(weights: DataFrame, keys: Sequence[str], limit: float) -> HeavyKeys:
+    """The heavy ones among keys that have their `WEIGHT` already."""
+    return HeavyKeys(keys, limit, materialize(weights.where(F.col(WEIGHT) > limit)))
 
 
 def task_count(frame: DataFrame) -> int:
@@ -82,21 +66,69 @@ def task_count(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def salted_join(left: DataFrame, right: DataFrame, heavy: HeavyKeys, how: str = "inner") -> DataFrame:
+def salted_join(
+    left: DataFrame, right: DataFrame, heavy: HeavyKeys, how: str = "inner", part_copies: bool = False
+) -> DataFrame:
     """Join on `heavy.keys`, cutting a heavy key's left rows into pieces and copying its right rows to each.
 
-    `how` is a join type that emits no unmatched right rows. The salt doesn't depend on row order, so a
-    retried task deals its rows the same way; the input partition in it separates identical rows.
+    `how` is a join type that emits no unmatched right rows. Identical left rows of one input partition stay
+    together unless `part_copies` is set, which costs a sort and pays if each of them yields much output.
     """
     if not heavy:
         return left.join(right, list(heavy.keys), how)
-    tasks = task_count(left)
-    salts = heavy.pieces(_PIECES_PER_TASK * tasks)
-    on = [*heavy.keys, _SALT]
-    dealt = left.withColumn(_SALT, F.pmod(F.xxhash64(F.spark_partition_id(), *left.columns), salts))
-    copied = right.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-    # A fixed task count stops Spark from merging small inputs whose joined output is large.
-    return dealt.repartition(tasks, *on).join(copied, on, how).drop(_SALT)
+    dealt = _with_lot(heavy.weigh(left), part_copies).select(*left.columns, _drawn(heavy.pieces()).alias(_SALT))
+    copied = heavy.weigh(right).select(*right.columns, _each(heavy.pieces()).alias(_SALT))
+    return _join_pieces(dealt, copied, [*heavy.keys, _SALT], how).drop(_SALT)
+
+
+def join_many_to_many(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner join in which a key may have very many rows on either side, or on both.
+
+    A key with too many pairs is laid out as a grid in the proportions of its two sides. Each left row goes to one
+    row of that grid and each right row to one column, so every pair meets in exactly one cell.
+    """
+    sides = left.select(*on, F.lit(True).alias("_is_left")).union(right.select(*on, F.lit(False)))
+    lefts, rights = F.count_if("_is_left").cast("double"), F.count_if(~F.col("_is_left"))
+    pairs = sides.groupBy(*on).agg((lefts * rights).alias(WEIGHT), F.try_divide(lefts, rights).alias("_shape"))
+    heavy = keep_heavy(pairs, on, GROUP_ROWS.of(left))
+    if not heavy:
+        return left.join(right, list(on))
+    ideal_height = F.ceil(F.sqrt(heavy.pieces() * F.coalesce("_shape", F.lit(1))))
+    height = F.least(ideal_height, heavy.pieces())
+    width = F.ceil(heavy.pieces() / height)
+    across = _with_lot(heavy.weigh(left), True).select(*left.columns, _drawn(height), _each(width))
+    down = _with_lot(heavy.weigh(right), True).select(*right.columns, _each(height), _drawn(width))
+    cell = ["_grid_row", "_grid_column"]
+    joined = _join_pieces(across.toDF(*left.columns, *cell), down.toDF(*right.columns, *cell), [*on, *cell], "inner")
+    return joined.drop(*cell)
+
+
+def _with_lot(frame: DataFrame, part_copies: bool) -> DataFrame:
+    """Add a number to deal rows by. It doesn't depend on the order of the rows, so a retried task deals alike."""
+    if part_copies:
+        lot = F.monotonically_increasing_id() + F.hash(F.spark_partition_id())
+        return frame.sortWithinPartitions(*frame.columns).withColumn("_lot", lot)
+    return frame.withColumn("_lot", F.xxhash64(F.spark_partition_id(), *frame.columns))
+
+
+def _drawn(pieces: Column) -> Column:
+    return F.pmod("_lot", pieces)
+
+
+def _each(pieces: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), pieces - 1))
+
+
+def _join_pieces(left: DataFrame, right: DataFrame, on: list[str], how: str) -> DataFrame:
+    """Join with a fixed task count, which stops Spark from merging small inputs whose joined output is large.
+
+    Spark keeps that layout only while it joins on the very same columns, and it drops those that it finds constant.
+    So they are packed into one. Packed nulls would match each other, which is why the right side leaves them out.
+    """
+    piece = F.struct(*on).cast(left.select(*on).union(right.select(*on)).schema.toNullable()).alias("_piece")
+    left = left.select(*on, *(name for name in left.columns if name not in on), piece)
+    right = right.where(reduce(operator.and_, map(F.isnotnull, on))).select("*", piece).drop(*on)
+    return left.repartition(task_count(left), "_piece").join(right.hint("merge"), "_piece", how).drop("_piece")
 
 
 def join_dimension(
@@ -106,7 +138,7 @@ def join_dimension(
 
     The dimension is computed once and measured. If it is small it is broadcast and the facts aren't
     shuffled at all; otherwise their heavy keys are salted. A stream's keys can't be counted in advance, so
-    there a large dimension is left to adaptive execution, which splits skewed partitions in each batch.
+    where its dimension may be large, join each micro-batch with `look_up` instead.
     """
     stored = dimension if isinstance(dimension, Measured) else materialize(dimension)
     if stored.fits_broadcast:
@@ -118,6 +150,15 @@ def join_dimension(
     return salted_join(facts, large, find_heavy_keys(facts, on), how)
 
 
+def look_up(batch: DataFrame, dimension: Measured, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Like `join_dimension` for facts with few keys: a large dimension is cut to these keys, not shuffled whole."""
+    if dimension.fits_broadcast:
+        return join_dimension(batch, dimension, on, how)
+    stored = materialize(batch).frame
+    needed = join_dimension(dimension.frame, stored.select(*on).distinct(), on, "left_semi")
+    return join_dimension(stored, needed, on, how)
+
+
 def explode_range(frame: DataFrame, first: Column, last: Column, name: str) -> DataFrame:
     """One row for each number from `first` to `last`, which must not be below it.
 

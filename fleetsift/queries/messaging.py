@@ -16,8 +16,9 @@ from fleetsift.queries.dataset import Dataset
 from fleetsift.schemas import EVENT_FIELDS, MESSAGE_ID
 from fleetsift.sources.topics import ORIGIN_COLUMNS, FolderTopic, forwarded
 from fleetsift.streaming import landing
-from fleetsift.streaming.filtering import MeteredFilter, run_filter
-from fleetsift.streaming.runner import StreamRun, run_together
+from fleetsift.streaming.filtering import run_filter
+from fleetsift.streaming.journal import Journal
+from fleetsift.streaming.runner import StreamRun
 
 # A statement may return the fields in any order, and further columns besides.
 REDACTED_AUTOSTART_FEED = """
@@ -27,6 +28,16 @@ REDACTED_AUTOSTART_FEED = """
     WHERE event_type IN ('4', '5') AND contains(action_register_key_name, 'Autostart')
 """
 
+# One event per window, type and hash. The registry fields carry the window's start in epoch milliseconds and the count.
+CONDENSED_FEED = """
+    SELECT event_type, min(action_file_name) AS action_file_name, action_file_md5,
+           coalesce(string(timestampdiff(MILLISECOND, TIMESTAMP_NTZ '1970-01-01', window.start)), '')
+               AS action_register_key_name,
+           string(count(*)) AS action_register_data
+    FROM events
+    GROUP BY window, event_type, action_file_md5
+"""
+
 
 def encode_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wire form of every uploaded event without a null field."""
@@ -72,8 +83,7 @@ def topic_source(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_filter_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the standing filter publishes from the topic, keyed by the wall clock."""
     alerts = _new_topic(spark)
-    set_aside = landing.DeadLetters(spark, scratch_folder(spark))
-    run_filter(Dataset(spark, data_dir).topic(), alerts, _new_run(spark), dead_letters=set_aside)
+    run_filter(Dataset(spark, data_dir).topic(), alerts, _new_run(spark))
     return _keys_and_values(alerts)
 
 
@@ -84,6 +94,20 @@ def stream_sql(spark: SparkSession, data_dir: str, statement: str = REDACTED_AUT
     return feed.read().select(_value_hex())
 
 
+def window_sql(
+    spark: SparkSession,
+    data_dir: str,
+    statement: str = CONDENSED_FEED,
+    time_column: str = "msg_time",
+    window: str = events.DEFAULT_WINDOW,
+) -> DataFrame:
+    """What a statement that groups by window publishes, decoded; by default a condensed feed of all events."""
+    feed = _new_topic(spark)
+    topic = Dataset(spark, data_dir).topic()
+    run_filter(topic, feed, _new_run(spark), statement=statement, time_column=time_column, window=window)
+    return events.decode_events(feed.read(), strict=True).select(*EVENT_FIELDS)
+
+
 def publish_then_filter_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts that a consumer sees once the uploaded events have been published and filtered."""
     uploads, alerts = _new_topic(spark), _new_topic(spark)
@@ -94,19 +118,15 @@ def publish_then_filter_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_progress_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Throughput, match rate and backlog of the standing filter, per partition and 5 seconds of its run."""
-    messages = Dataset(spark, data_dir).topic().stream()
-    job = MeteredFilter(spark, scratch_folder(spark), _new_topic(spark))
-    job.count_arrivals(messages).awaitTermination()
-    return job.catch_up(messages)
+    journal = Journal(spark, scratch_folder(spark))
+    run_filter(Dataset(spark, data_dir).topic(), _new_topic(spark), _new_run(spark), journal=journal)
+    return journal.metrics()
 
 
 def decode_events(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The topic landed as a typed event table, with undecodable messages set aside."""
-    messages = Dataset(spark, data_dir).topic().stream()
     table = landing.DecodedEvents(spark, scratch_folder(spark), strict)
-    set_aside = landing.DeadLetters(spark, scratch_folder(spark))
-    run_together([lambda: table.start(messages), lambda: set_aside.start(messages)])
-    return table.read()
+    return table.catch_up(Dataset(spark, data_dir).topic().stream())
 
 
 def tumbling_window(spark: SparkSession, data_dir: str, window: str = events.DEFAULT_WINDOW) -> DataFrame:

@@ -1,14 +1,24 @@
 """Folder operations on any file system that Spark can reach."""
 
+import re
+
 from pyspark.sql import SparkSession
 
+_SEPARATOR = "\0"
+
+
+def escape_pattern(path: str) -> str:
+    """The pattern that matches just this path."""
+    return re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", path)
+
 
 class Folder:
     """A path on the cluster's file system, whether or not it exists yet."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self._location = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._jvm = spark._jvm
+        self._location = self._hadoop("fs.Path")(path)
         self._system = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -27,17 +37,43 @@ class Folder:
         self.create()
         return self._system.makeQualified(self._location).toString()
 
-    def names(self) -> list[str]:
-        """The sorted names of the entries directly inside."""
-        if not self.exists():
+    def size(self) -> int:
+        """The bytes of all files inside."""
+        return self._system.getContentSummary(self._location).getLength()
+
+    def find(self, pattern: str) -> list[str]:
+        """The sorted paths inside that fit a relative pattern, relative too. They are fetched all at once."""
+        entries = self._system.globStatus(self._hadoop("fs.Path")(f"{escape_pattern(self.path)}/{pattern}"))
+        if not entries:
             return []
-        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._location))
+        listing = self._jvm.scala.Predef.genericWrapArray(self._hadoop("fs.FileUtil").stat2Paths(entries)).mkString(_SEPARATOR)
+        depth = pattern.count("/") + 1
+        return sorted("/".join(path.split("/")[-depth:]) for path in listing.split(_SEPARATOR))
+
+    def filled_files(self, name_pattern: str) -> list[str]:
+        """Taking the path as a pattern: the files with content and a fitting name that it, or a folder of it, has."""
+        fits = self._hadoop("fs.GlobFilter")(name_pattern)
+        found = (self._system.globStatus(self._hadoop("fs.Path")(own), fits) for own in (self.path, f"{self.path}/*"))
+        entries = (entry for own in found for entry in own or ())
+        return [entry.getPath().toString() for entry in entries if entry.isFile() and entry.getLen()]
+
+    def read_text(self) -> str:
+        """The content of the small file at this path."""
+        stream = self._system.open(self._location)
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()
+
+    def write_text(self, text: str) -> None:
+        stream = self._system.create(self._location)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
 
-    def rename_to(self, target: "Folder") -> None:
-        """Move to a path that is still free. This is atomic on HDFS and local disks."""
-        self._system.mkdirs(target._location.getParent())
-        if target.exists() or not self._system.rename(self._location, target._location):
-            raise OSError(f"Could not rename {self.path} to {target.path}")
+    def _hadoop(self, name: str):
+        return getattr(self._jvm, f"org.apache.hadoop.{name}")
 
 
 class TemporaryFolder(Folder):

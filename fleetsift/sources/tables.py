@@ -1,52 +1,61 @@
 """Parquet tables that jobs can add to, or merge into, exactly once.
 
-Each write is a *commit*: a folder of Parquet files, written aside and then renamed into place. Commits have
-names, and a name that is there already is skipped, which makes a replayed micro-batch harmless. Files are
-never changed or removed, so a frame that was read earlier stays valid.
+Each write is a *commit*: Parquet files written straight to a folder of their own, and then an empty marker file
+that makes them count. Nothing relies on a rename, so this holds on object stores too. Commits have names, and a name
+that is there already is skipped, which makes a replayed micro-batch harmless. Files are never changed or removed,
+so a frame that was read earlier stays valid.
+
+    commit=NAME/attempt=NUMBER-ID/   the rows of one try
+    _log/NUMBER/ID-NAME              the marker of the try that succeeded
+    _log/latest                      where to start looking for the highest number
 """
 
+import json
+import math
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fleetsift.plans.scratch import WIDE_ROW_OPTIONS
 from fleetsift.sources.folders import Folder
-
-_COMMIT_PREFIX = "commit="
+from fleetsift.sources.layouts import Layout, Ranges, by_hash
 
 # If a table has this column, it holds the number of the commit that brought the row.
 COMMIT_NUMBER = "_number"
+POSITION = "_position"
+_BUCKET = "_bucket"
 
 # Kinds of change. An insert adds a row, a delete displaces its key's earlier rows, and an upsert does both.
 _INSERT, _DELETE, _UPSERT = "insert", "delete", "upsert"
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, order=True)
 class Commit:
     number: int
+    attempt: str
     name: str
-    path: str
-
 
-def _unique_name() -> str:
-    """A commit name for a write that is never replayed."""
-    return uuid.uuid4().hex
+    @property
+    def folder(self) -> str:
+        return f"commit={self.name}/attempt={self.number}-{self.attempt}"
 
-
-def _list_commits(spark: SparkSession, path: str) -> list[Commit]:
-    commits = []
-    for entry in Folder(spark, path).names():
-        if entry.startswith(_COMMIT_PREFIX):
-            number, name = entry.removeprefix(_COMMIT_PREFIX).split("-", 1)
-            commits.append(Commit(int(number), name, f"{path}/{entry}"))
-    return commits
+    @property
+    def marker(self) -> str:
+        return f"_log/{self.number}/{self.attempt}-{self.name}"
 
 
 class AppendTable:
-    """A table that only grows. Any Parquet reader can read its folder, seeing `commit` as a partition."""
+    """A table that only grows. Appending costs the same few file operations however many commits there are.
+
+    Several writers may append at once; their commits may then share a number.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()):
         self.spark = spark
@@ -56,126 +65,216 @@ class AppendTable:
 
     def commits(self) -> list[Commit]:
         """All commits, oldest first."""
-        return _list_commits(self.spark, self.path)
+        return self._numbered("[0-9]*")
 
     def last_commit(self) -> Commit | None:
-        return max(self.commits(), key=lambda commit: commit.number, default=None)
+        hint = self._at("_log/latest")
+        try:
+            number = int(hint.read_text()) if hint.exists() else 1
+        except (Py4JJavaError, ValueError):
+            # A writer is replacing the hint, or died doing so.
+            return max(self.commits(), default=None)
+        last = None
+        while found := self._numbered(number):
+            last, number = found[-1], number + 1
+        return last
+
+    def exists(self) -> bool:
+        """Whether anything has been committed."""
+        return bool(self._numbered(1))
 
     def append(self, rows: DataFrame, name: str | None = None) -> Commit:
         """Commit the rows, all or none, unless a commit of that name exists. Return the commit.
 
         Columns are matched to the schema by name; missing ones are stored as null.
         """
-        commits = self.commits()
-        for commit in commits:
-            if commit.name == name:
-                # A stateful stream saves its state only as its micro-batch is computed, in a replay too.
-                rows.write.save(format="noop", mode="append")
-                return commit
-        number = commits[-1].number + 1 if commits else 1
-        return self._write(rows.withColumn(COMMIT_NUMBER, F.lit(number)), self.path, number, name or _unique_name())
+        if name and (commit := self._named(name)):
+            # A stateful stream saves its state only as its micro-batch is computed, in a replay too.
+            rows.write.save(format="noop", mode="append")
+            return commit
+        last = self.last_commit()
+        commit = Commit(last.number + 1 if last else 1, uuid.uuid4().hex[:16], name or uuid.uuid4().hex)
+        self._write(rows.withColumn(COMMIT_NUMBER, F.lit(commit.number)), commit)
+        self._at(commit.marker).write_text("")
+        self._at("_log/latest").write_text(str(commit.number))
+        return commit
 
     def read(self, commits: Sequence[Commit] | None = None) -> DataFrame:
         """The rows of the given commits, by default of all."""
-        paths = [commit.path for commit in (self.commits() if commits is None else commits)]
+        return self._read_folders([commit.folder for commit in (self.commits() if commits is None else commits)])
+
+    def superseded_paths(self) -> list[str]:
+        """Folders that a retention job may remove while no writer is at work."""
+        committed = {commit.folder for commit in self.commits()}
+        return [f"{self.path}/{own}" for own in self._at("").find("commit=*/attempt=*") if own not in committed]
+
+    def _at(self, relative_path: str) -> Folder:
+        return Folder(self.spark, f"{self.path}/{relative_path}")
+
+    def _numbered(self, pattern: int | str) -> list[Commit]:
+        markers = (marker.split("/") for marker in self._at("_log").find(f"{pattern}/[!.]*"))
+        return sorted(Commit(int(number), *rest.split("-", 1)) for number, rest in markers)
+
+    def _named(self, name: str) -> Commit | None:
+        tries = (own.removeprefix("attempt=").split("-") for own in self._at(f"commit={name}").find("attempt=*"))
+        commits = (Commit(int(number), attempt, name) for number, attempt in tries)
+        return next((commit for commit in commits if self._at(commit.marker).exists()), None)
+
+    def _read_folders(self, folders: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(self.schema)
-        if self.partition_by and paths:
+        if self.partition_by and folders:
             reader = reader.option("basePath", self.path)
-        return reader.parquet(*paths).select(*self.schema.names)
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).select(*self.schema.names)
 
-    def _write(self, rows: DataFrame, folder: str, number: int, name: str) -> Commit:
-        commit = Commit(number, name, f"{folder}/{_COMMIT_PREFIX}{number:010d}-{name}")
-        staged = Folder(self.spark, f"{self.path}/_staging/{_unique_name()}")
-        rows.to(self.schema).write.partitionBy(*self.partition_by).parquet(staged.path)
-        staged.rename_to(Folder(self.spark, commit.path))
-        return commit
+    def _write(self, rows: DataFrame, commit: Commit) -> None:
+        rows = rows.to(self.schema)
+        if self.partition_by:
+            # Otherwise each task leaves a tiny file in every partition that it has a row for.
+            rows = rows.hint("rebalance", *self.partition_by)
+        rows.write.partitionBy(*self.partition_by).parquet(f"{self.path}/{commit.folder}")
 
 
-class CompactingTable(AppendTable):
-    """An append table with a single writer, who rereads it often and so folds its commits into snapshots.
+class Part(NamedTuple):
+    """A folder with rows of one bucket, none from a later commit than `number`. Parts of a `tier` are alike in size."""
 
-    A snapshot stands for all commits up to it if the table is `cumulative`, else for those since the last one.
-    """
+    bucket: int
+    tier: int
+    number: int
+    folder: str
 
-    COMMITS_PER_SNAPSHOT = 100
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, cumulative: bool):
-        super().__init__(spark, path, f"{schema}, {COMMIT_NUMBER} BIGINT")
-        self._cumulative = cumulative
-        self._snapshot_folder = f"{path}/_snapshots"
+class BucketedTable(AppendTable):
+    """An append table for a single writer who keeps rereading small parts of it.
 
-    def live_commits(self) -> list[Commit]:
-        """The snapshots and commits that together hold each row once."""
-        snapshots = self._snapshots()
-        return (snapshots[-1:] if self._cumulative else snapshots) + self._commits_after(snapshots)
+    A `layout` gives each row a position; neighbouring positions share a bucket. A commit writes one folder per
+    bucket that it touches, sorted by position, and a list of all live folders. A read opens only the buckets that it
+    asks for. When a touched bucket has several parts of like size, these alone are folded into one.
+    """
 
-    def read(self, commits: Sequence[Commit] | None = None) -> DataFrame:
-        return super().read(self.live_commits() if commits is None else commits)
+    PARTS_PER_FOLD = 8
+    _FIRST_TIER_BYTES = 2**20
 
-    def compact_if_due(self, fold: Callable[[list[Commit]], DataFrame]) -> None:
-        """Once enough commits have piled up, store as a snapshot what `fold` makes of them."""
-        recent = self._commits_after(self._snapshots())
-        if len(recent) >= self.COMMITS_PER_SNAPSHOT:
-            self._write(fold(recent), self._snapshot_folder, recent[-1].number, recent[-1].name)
+    def __init__(self, spark: SparkSession, path: str, schema: str, layout: Layout):
+        super().__init__(spark, path, f"{schema}, {COMMIT_NUMBER} BIGINT, {POSITION} BIGINT")
+        self.columns = StructType.fromDDL(schema).names
+        self.layout = layout
 
-    def superseded_paths(self) -> list[str]:
-        """Folders that a retention job may remove. The last commit stays, to recognise its replay."""
-        live = set(self.live_commits())
-        return [commit.path for commit in self._snapshots() + self.commits()[:-1] if commit not in live]
+    def parts(self, ranges: Ranges | None = None) -> list[Part]:
+        """The live parts, or those that may hold the given positions."""
+        span, parts = self._listing()
+        return [part for part in parts if ranges is None or ranges.meets(part.bucket * span, span)]
 
-    def _snapshots(self) -> list[Commit]:
-        return _list_commits(self.spark, self._snapshot_folder)
+    def read_parts(self, parts: Sequence[Part], ranges: Ranges | None = None) -> DataFrame:
+        rows = self._read_folders([part.folder for part in parts])
+        return rows if ranges is None else rows.where(ranges.overlap(F.col(POSITION), F.col(POSITION)))
 
-    def _commits_after(self, snapshots: list[Commit]) -> list[Commit]:
-        covered = snapshots[-1].number if snapshots else 0
-        return [commit for commit in self.commits() if commit.number > covered]
+    def superseded_paths(self) -> list[str]:
+        """Also the parts that were folded. Those of the last commit stay, as its replay reads them."""
+        live, abandoned = {part.folder for part in self.parts()}, super().superseded_paths()
+        earlier = {commit.folder for commit in self.commits()[:-1]}
+        folders = (own for inner in ("", "_folded/") for own in self._at("").find(f"*/*/{inner}{_BUCKET}=*"))
+        folded = (own for own in folders if own not in live and "/".join(own.split("/")[:2]) in earlier)
+        return abandoned + [f"{self.path}/{own}" for own in folded]
+
+    def _listing(self) -> tuple[int, list[Part]]:
+        """How many positions a bucket spans, which the first commit fixes, and the live parts."""
+        if not (last := self.last_commit()):
+            return self.layout.span(self.spark), []
+        stored = json.loads(self._at(f"{last.folder}/_parts.json").read_text())
+        return stored["span"], [Part(*part) for part in stored["parts"]]
+
+    def _write(self, rows: DataFrame, commit: Commit) -> None:
+        span, parts = self._listing()
+        fresh = self._write_parts(rows.withColumn(POSITION, self.layout.position), commit.number, commit.folder, span)
+        touched, alike = {part.bucket for part in fresh}, defaultdict(list)
+        for part in (parts := parts + fresh):
+            if part.bucket in touched:
+                alike[part.bucket, part.tier].append(part)
+        # Buckets wait for different numbers of parts, so that they don't all fall due in the same commit.
+        due = {own for (bucket, _), group in alike.items() if len(group) >= self.PARTS_PER_FOLD + bucket % 4 for own in group}
+        if due:
+            folded = self._write_parts(self._fold(sorted(due)), commit.number, f"{commit.folder}/_folded", span)
+            parts = [part for part in parts if part not in due] + folded
+        self._at(f"{commit.folder}/_parts.json").write_text(json.dumps({"span": span, "parts": parts}))
+
+    def _fold(self, parts: Sequence[Part]) -> DataFrame:
+        return self.read_parts(parts)
+
+    def _write_parts(self, rows: DataFrame, number: int, folder: str, span: int) -> list[Part]:
+        bucketed = rows.to(self.schema).withColumn(_BUCKET, F.floor(F.col(POSITION) / span))
+        writer = bucketed.hint("rebalance", _BUCKET).sortWithinPartitions(_BUCKET, POSITION).write
+        writer.options(**WIDE_ROW_OPTIONS).partitionBy(_BUCKET).parquet(f"{self.path}/{folder}")
+        parts = []
+        for name in self._at(folder).find(f"{_BUCKET}=*"):
+            size = max(self._at(f"{folder}/{name}").size() / self._FIRST_TIER_BYTES, 1)
+            tier = int(math.log(size, self.PARTS_PER_FOLD))
+            parts.append(Part(int(name.partition("=")[2]), tier, number, f"{folder}/{name}"))
+        return parts
+
+
+class _ChangeTable(BucketedTable):
+    """The changes to a keyed table. A key's position never varies, so all its changes lie in one bucket."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], layout: Layout):
+        super().__init__(spark, path, f"{schema}, _change STRING", layout)
+        self._key = key
+
+    def undisplaced(self, rows: DataFrame, parts: Sequence[Part], ranges: Ranges | None = None) -> DataFrame:
+        """Those of the parts' `rows` that no later change among the parts has displaced."""
+        by_bucket = defaultdict(list)
+        for part in parts:
+            by_bucket[part.bucket].append(part)
+        if not (contested := [part for group in by_bucket.values() if len(group) > 1 for part in group]):
+            return rows
+        later = self.read_parts(contested, ranges).where(F.col("_change") != _INSERT)
+        # Neither side is an aggregate, so adaptive execution can split a key with many rows.
+        same_key = [rows[name] == later[name] for name in self._key]
+        return rows.join(later, [*same_key, later[COMMIT_NUMBER] > rows[COMMIT_NUMBER]], "left_anti")
+
+    def _fold(self, parts: Sequence[Part]) -> DataFrame:
+        return self.undisplaced(self.read_parts(parts), parts)
 
 
 class KeyedTable:
     """A table whose rows are replaced or deleted by key. Several rows may share a key; none has a null one.
 
-    A write stores only the changes; reading leaves out the rows that a later change has displaced.
+    A write stores only the changes; reading leaves out the rows that a later change has displaced. The `layout`
+    must depend on key columns only, and is a hash of all of them by default.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]):
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], layout: Layout | None = None):
         self.key = list(key)
-        self.changes = CompactingTable(spark, path, f"{schema}, _change STRING", cumulative=True)
+        self.layout = layout or by_hash(*key)
+        self.changes = _ChangeTable(spark, path, schema, key, self.layout)
         self.columns = StructType.fromDDL(schema).names
 
     def exists(self) -> bool:
-        return bool(self.changes.commits())
+        return self.changes.exists()
 
     def insert(self, rows: DataFrame, name: str | None = None) -> None:
         """Add rows beside the stored ones. Like each write here, it is one commit, skipped if `name` exists."""
-        self._commit(self._marked(rows, F.lit(_INSERT)), name)
+        self.changes.append(self._marked(rows, F.lit(_INSERT)), name)
 
     def replace(self, keys: DataFrame, rows: DataFrame, name: str | None = None) -> None:
         """Delete what is stored under the distinct `keys`, then add `rows`."""
         deletions = self._marked(keys.select(*self.key), F.lit(_DELETE))
-        self._commit(self._marked(rows, F.lit(_INSERT)).union(deletions), name)
+        self.changes.append(self._marked(rows, F.lit(_INSERT)).union(deletions), name)
 
     def upsert(self, rows: DataFrame, name: str | None = None, delete_where: Column | None = None) -> None:
         """Let each of `rows`, whose keys are distinct, replace its key's rows, or if it matches, delete them."""
         change = F.lit(_UPSERT) if delete_where is None else F.when(delete_where, _DELETE).otherwise(_UPSERT)
-        self._commit(self._marked(rows, change), name)
-
-    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """The current rows, or those that `narrow` keeps. It runs first, so that only they need be shuffled."""
-        commits = self.changes.live_commits()
-        rows = narrow(self.changes.read(commits).where(F.col("_change") != _DELETE))
-        if len(commits) > 1:
-            later = self.changes.read(commits[1:]).where(F.col("_change") != _INSERT)
-            # Neither side is an aggregate, so adaptive execution can split a key with many rows.
-            same_key = [rows[name] == later[name] for name in self.key]
-            rows = rows.join(later, [*same_key, later[COMMIT_NUMBER] > rows[COMMIT_NUMBER]], "left_anti")
-        return rows.select(*self.columns)
+        self.changes.append(self._marked(rows, change), name)
 
-    def _marked(self, rows: DataFrame, change: Column) -> DataFrame:
-        return rows.withColumn("_change", change).to(self.changes.schema)
+    def read(
+        self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows, ranges: Ranges | None = None
+    ) -> DataFrame:
+        """The current rows, or those at the positions in `ranges` that `narrow` keeps.
 
-    def _commit(self, changes: DataFrame, name: str | None) -> None:
-        self.changes.append(changes, name)
-        self.changes.compact_if_due(self._snapshot)
+        `narrow` runs before displaced rows are sorted out, so that only its rows need be shuffled.
+        """
+        parts = self.changes.parts(ranges)
+        rows = narrow(self.changes.read_parts(parts, ranges).where(F.col("_change") != _DELETE))
+        return self.changes.undisplaced(rows, parts, ranges).select(*self.columns)
 
-    def _snapshot(self, recent: list[Commit]) -> DataFrame:
-        return self.read().withColumns({"_change": F.lit(_INSERT), COMMIT_NUMBER: F.lit(recent[-1].number)})
+    def _marked(self, rows: DataFrame, change: Column) -> DataFrame:
+        return rows.withColumn("_change", change).to(self.changes.schema)

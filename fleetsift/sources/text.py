@@ -1,25 +1,59 @@
 """Reading and writing text files, one row per line."""
 
+import logging
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetsift.plans.scratch import materialize
 from fleetsift.plans.skew import join_dimension
+from fleetsift.sources.folders import Folder
+from fleetsift.sources.topics import file_stream
+
+logger = logging.getLogger(__name__)
 
 _BYTE_ORDER_MARK = "\ufeff"
 
 # The low 33 bits of `monotonically_increasing_id` count the rows of a task.
 _ROW_IN_TASK_MASK = 2**33 - 1
 
+# Names that Spark passes over, except those ending in `.crc`, of which there may be one per data file.
+_HIDDEN_NAMES = "[_.]{,?,??,???,*[!c],*[!r]c,*[!c]rc,*[!.]crc}"
+# What writers and file managers leave beside the data.
+_MARKER_NAMES = re.compile(r"/(_SUCCESS|_metadata|_common_metadata|_(started|committed)_[^/]*|\.DS_Store)$")
+
+
+class HiddenInput(ValueError):
+    """Some input files have names that Spark doesn't read."""
+
+    def __init__(self, files: list[str]):
+        more = f" and {len(files) - 10} more" if len(files) > 10 else ""
+        super().__init__(f"Spark skips names that start with '_' or '.': {', '.join(files[:10])}{more}")
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The `line_text` of every line in a file, a folder or the files that fit a pattern."""
+
+def read_lines(spark: SparkSession, path: str, skip_hidden: bool = False) -> DataFrame:
+    """The `line_text` of every line in a file, a folder or the files that fit a pattern.
+
+    Data files whose names start with `_` or `.` can't be read. They raise `HiddenInput`, or with `skip_hidden`
+    are only named in a warning.
+    """
+    _report_hidden_files(spark, path, skip_hidden)
     return spark.read.text(path).withColumnRenamed("value", "line_text")
 
 
 def stream_lines(spark: SparkSession, path: str, **options: str) -> DataFrame:
-    """Like `read_lines`, for files that keep arriving."""
-    return spark.readStream.options(**options).text(path).withColumnRenamed("value", "line_text")
+    """Like `read_lines`, for files that keep arriving. Uploads in progress have hidden names, so these only warn."""
+    _report_hidden_files(spark, path, skip_hidden=True)
+    return file_stream(spark, options).text(path).withColumnRenamed("value", "line_text")
+
+
+def _report_hidden_files(spark: SparkSession, path: str, skip_hidden: bool) -> None:
+    hidden = [file for file in Folder(spark, path).filled_files(_HIDDEN_NAMES) if not _MARKER_NAMES.search(file)]
+    if hidden and not skip_hidden:
+        raise HiddenInput(hidden)
+    if hidden:
+        logger.warning("%s", HiddenInput(hidden))
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -28,6 +62,7 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     A large file is still read in parallel: the lines of the blocks before are added to each line's place in
     its own block. The scan is stored first, because Spark may cut the files differently the next time.
     """
+    _report_hidden_files(spark, path, skip_hidden=False)
     block = ["source_file", "block_start"]
     scan = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("source_file"),

@@ -6,19 +6,23 @@ bytes) and `msg_value`. A forwarded message may also bring its `msg_time`, `orig
 """
 
 import json
+import operator
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
+from functools import reduce
 from urllib.parse import parse_qsl
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from fleetsift.functions.times import as_utc, drop_zone, time_literal
+from fleetsift.plans.scratch import materialize
 from fleetsift.plans.skew import join_dimension
 from fleetsift.schemas import MESSAGE_COLUMNS, MESSAGE_SCHEMA
-from fleetsift.sources.folders import Folder
+from fleetsift.sources.folders import Folder, escape_pattern
 from fleetsift.sources.tables import AppendTable
 
 EARLIEST = "earliest"
@@ -29,8 +33,15 @@ StartingOffsets = str | Mapping[int, int]
 
 ORIGIN_COLUMNS = {"partition_id": "origin_partition", "msg_offset": "origin_offset"}
 
-# A backlog of files is worked off in micro-batches of this many bytes for each core of the cluster.
+# A backlog is worked off in micro-batches of this many bytes of files, or Kafka messages, for each core.
 _BATCH_BYTES_PER_CORE = 512 * 2**20
+_BATCH_MESSAGES_PER_CORE = 2_000_000
+
+# By default a file stream silently passes over files a week older than its newest, such as a restored archive.
+_ANY_FILE_AGE = "365000d"
+
+# How many offset ranges a replay hands to the Parquet reader. Beyond that, partitions share a range.
+_PUSHED_RANGES = 32
 
 
 def forwarded(messages: DataFrame) -> DataFrame:
@@ -38,17 +49,25 @@ def forwarded(messages: DataFrame) -> DataFrame:
     return messages.drop(*ORIGIN_COLUMNS.values()).withColumnsRenamed(ORIGIN_COLUMNS)
 
 
+def file_stream(spark: SparkSession, options: Mapping[str, str]) -> DataStreamReader:
+    """A reader that takes every new file, however old its date, in micro-batches of bounded size."""
+    reader = spark.readStream.option("maxFileAge", _ANY_FILE_AGE)
+    if "maxFilesPerTrigger" not in options:
+        reader = reader.option("maxBytesPerTrigger", _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
+    return reader.options(**options)
+
+
 def stream_parquet(spark: SparkSession, path: str, schema: str, options: Mapping[str, str]) -> DataFrame:
-    """Read a Parquet folder or a single file as a stream, in micro-batches of bounded size."""
+    """Read a Parquet folder or a single file as a `file_stream`."""
     if Folder(spark, path).is_file():
         # A file stream takes only folders and patterns.
         parent, slash, name = path.rpartition("/")
         path = f"{parent}{slash}{{{name}}}"
-    reader = spark.readStream.schema(schema)
-    if "maxFilesPerTrigger" not in options:
-        cores = spark.sparkContext.defaultParallelism
-        reader = reader.option("maxBytesPerTrigger", _BATCH_BYTES_PER_CORE * cores)
-    return reader.options(**options).parquet(path)
+    return file_stream(spark, options).schema(schema).parquet(path)
+
+
+class OffsetsExpired(RuntimeError):
+    """Messages left a topic before its consumer had read them."""
 
 
 class Source(ABC):
@@ -67,6 +86,11 @@ class Source(ABC):
     def stream(self, starting_offsets: StartingOffsets = EARLIEST, checkpoint: str | None = None) -> DataFrame:
         """The messages as a stream. `checkpoint` is the job's folder, to remember where `LATEST` was."""
 
+    def expired_ranges(self, saved: DataFrame) -> DataFrame | None:
+        """Of a consumer's `saved_offset` per partition, those that the topic no longer reaches back to, each with the
+        `earliest_offset` that it still has. None if the topic's own reader watches for this."""
+        return None
+
 
 class Destination(ABC):
     """A topic that can be published to."""
@@ -82,13 +106,15 @@ class KafkaTopic(Source, Destination):
     """A Kafka topic, with at-least-once delivery. It needs Spark's Kafka connector on the class path.
 
     `options` go to the connector as they are, such as `groupIdPrefix` or `maxOffsetsPerTrigger`. What a
-    forwarded message brings along travels as JSON in one record header.
+    forwarded message brings along travels as JSON in one record header. A stream whose saved position has expired
+    fails, unless `skip_expired` lets it go on from the earliest remaining offset; the connector then logs the gap.
     """
 
     spark: SparkSession
     bootstrap_servers: str
     name: str
     options: Mapping[str, str] = field(default_factory=dict)
+    skip_expired: bool = False
 
     HEADER = "forwarded"
     HEADER_SCHEMA = "msg_time STRING, origin_partition BIGINT, origin_offset BIGINT"
@@ -103,6 +129,11 @@ class KafkaTopic(Source, Destination):
             subscribe=self.name, includeHeaders="true", startingOffsets=starting_offsets
         )
 
+    def stream_options(self, starting_offsets: StartingOffsets = EARLIEST) -> dict[str, str]:
+        cores = self.spark.sparkContext.defaultParallelism
+        defaults = {"maxOffsetsPerTrigger": str(_BATCH_MESSAGES_PER_CORE * cores), "minPartitions": str(cores)}
+        return {**defaults, "failOnDataLoss": str(not self.skip_expired).lower(), **self.read_options(starting_offsets)}
+
     def range_options(self, start: datetime, end: datetime) -> dict[str, str]:
         return self.connector_options(
             subscribe=self.name,
@@ -119,7 +150,7 @@ class KafkaTopic(Source, Destination):
         return self.to_messages(self.spark.read.load(format="kafka", **self.range_options(start, end)))
 
     def stream(self, starting_offsets: StartingOffsets = EARLIEST, checkpoint: str | None = None) -> DataFrame:
-        options = self.read_options(starting_offsets)
+        options = self.stream_options(starting_offsets)
         return self.to_messages(self.spark.readStream.load(format="kafka", **options))
 
     def publish(self, messages: DataFrame, delivery: str | None = None) -> None:
@@ -152,14 +183,20 @@ class KafkaTopic(Source, Destination):
 
 @dataclass(frozen=True)
 class CapturedTopic(Source):
-    """Messages stored as Parquet in `MESSAGE_SCHEMA`, such as an archive. `options` go to the file stream."""
+    """Messages stored as Parquet in `MESSAGE_SCHEMA`, such as an archive. `options` go to the file stream.
+
+    If a consumer's saved position has expired, `skip_expired` says whether it may go on or gets `OffsetsExpired`.
+    """
 
     spark: SparkSession
     path: str
     options: Mapping[str, str] = field(default_factory=dict)
+    skip_expired: bool = False
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(MESSAGE_SCHEMA).parquet(self.path).select(*MESSAGE_COLUMNS)
+        table = AppendTable(self.spark, self.path, MESSAGE_SCHEMA)
+        stored = table.read() if table.exists() else self.spark.read.schema(MESSAGE_SCHEMA).parquet(self.path)
+        return stored.select(*MESSAGE_COLUMNS)
 
     def read_between(self, start: datetime, end: datetime) -> DataFrame:
         messages = self.read()
@@ -168,11 +205,27 @@ class CapturedTopic(Source):
         def first_offset_from(moment: datetime) -> Column:
             return F.min(F.when(F.col("msg_time") >= time_literal(moment), offset))
 
-        bounds = messages.groupBy("partition_id").agg(
-            first_offset_from(start).alias("first"), first_offset_from(end).alias("stop")
+        from_start = messages.where(F.col("msg_time") >= time_literal(start)).groupBy("partition_id")
+        bounds = materialize(
+            from_start.agg(F.min(offset).alias("first"), F.coalesce(first_offset_from(end), F.lit(2**63 - 1)).alias("stop"))
         )
-        in_range = (offset >= F.col("first")) & (F.col("stop").isNull() | (offset < F.col("stop")))
-        return join_dimension(messages, bounds, ["partition_id"]).where(in_range).select(*messages.columns)
+        # As literals, the bounds let the reader skip the row groups of other offsets without fetching their values.
+        hulls = bounds.frame.groupBy(F.pmod("partition_id", F.lit(_PUSHED_RANGES))).agg(
+            F.min("partition_id"), F.max("partition_id"), F.min("first"), F.max("stop")
+        )
+        pushed = [
+            F.col("partition_id").between(low, high) & (offset >= first) & (offset < stop)
+            for _, low, high, first, stop in hulls.collect()
+        ]
+        nearby = join_dimension(messages.where(reduce(operator.or_, pushed, F.lit(False))), bounds, ["partition_id"])
+        return nearby.where((offset >= F.col("first")) & (offset < F.col("stop"))).select(*messages.columns)
+
+    def expired_ranges(self, saved: DataFrame) -> DataFrame:
+        earliest = self.read().groupBy("partition_id").agg(F.min("msg_offset").alias("earliest_offset"))
+        expired = materialize(saved.join(earliest, "partition_id").where("saved_offset < earliest_offset"))
+        if expired.rows and not self.skip_expired:
+            raise OffsetsExpired(f"The saved offsets of {expired.rows} partitions have expired: {expired.frame.first()}")
+        return expired.frame
 
     def stream(self, starting_offsets: StartingOffsets = EARLIEST, checkpoint: str | None = None) -> DataFrame:
         """Partitions that `starting_offsets` doesn't name, or that appear later, are read from their start."""
@@ -209,23 +262,27 @@ class FolderTopic(CapturedTopic, Destination):
         "key BINARY, value BINARY, msg_time TIMESTAMP_NTZ, origin_partition BIGINT, origin_offset BIGINT"
     )
 
+    _DELIVERED = "_delivered"
+
     def read(self) -> DataFrame:
-        return self._to_messages(self._records().read())
+        marks = Folder(self.spark, self.path).find(f"commit=*/attempt=*/{self._DELIVERED}")
+        folders = (f"{self.path}/{mark.removesuffix(self._DELIVERED)}" for mark in marks)
+        return self._to_messages(self.spark.read.schema(self.RECORD_SCHEMA).parquet(*folders))
 
     def publish(self, messages: DataFrame, delivery: str | None = None) -> None:
         if _is_forwarded(messages):
             brought = ["msg_time", *ORIGIN_COLUMNS.values()]
         else:
             brought = [drop_zone(F.current_timestamp()).alias("msg_time")]
-        self._records().append(messages.select(*_key_and_value(), *brought), delivery)
-
-    def _records(self) -> AppendTable:
-        return AppendTable(self.spark, self.path, self.RECORD_SCHEMA)
+        records = AppendTable(self.spark, self.path, self.RECORD_SCHEMA)
+        commit = records.append(messages.select(*_key_and_value(), *brought), delivery)
+        Folder(self.spark, f"{self.path}/{commit.folder}/{self._DELIVERED}").create()
 
     def _stream_all(self) -> DataFrame:
-        Folder(self.spark, self.path).create()
-        options = {"recursiveFileLookup": "true", **self.options}
-        return self._to_messages(stream_parquet(self.spark, self.path, self.RECORD_SCHEMA, options))
+        # The pattern steps into each delivery's mark and out again, so it matches only deliveries that have one.
+        # The backslash keeps the two dots from being simplified away before the match.
+        delivered = f"{escape_pattern(self.path)}/commit=*/attempt=*/{self._DELIVERED}*/.\\."
+        return self._to_messages(file_stream(self.spark, self.options).schema(self.RECORD_SCHEMA).parquet(delivered))
 
     @staticmethod
     def _to_messages(records: DataFrame) -> DataFrame:
@@ -239,7 +296,7 @@ class FolderTopic(CapturedTopic, Destination):
         )
 
 
-def open_source(spark: SparkSession, address: str) -> Source:
+def open_source(spark: SparkSession, address: str, skip_expired: bool = False) -> Source:
     """The topic at `kafka://SERVERS/NAME`, `capture:PATH` or a folder's path, with any options after a `?`."""
     location, _, query = address.partition("?")
     options = dict(parse_qsl(query))
@@ -247,10 +304,10 @@ def open_source(spark: SparkSession, address: str) -> Source:
         servers, _, name = location.removeprefix("kafka://").partition("/")
         if not (servers and name):
             raise ValueError(f"Expected kafka://SERVERS/NAME, not {location}")
-        return KafkaTopic(spark, servers, name, options)
+        return KafkaTopic(spark, servers, name, options, skip_expired)
     if location.startswith("capture:"):
-        return CapturedTopic(spark, location.removeprefix("capture:"), options)
-    return FolderTopic(spark, location, options)
+        return CapturedTopic(spark, location.removeprefix("capture:"), options, skip_expired)
+    return FolderTopic(spark, location, options, skip_expired)
 
 
 def open_destination(spark: SparkSession, address: str) -> Destination:

@@ -4,6 +4,7 @@ The stored side is prepared once when the job starts, not for every micro-batch.
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
@@ -13,8 +14,9 @@ from fleetsift.learning.name_model import NameModel
 from fleetsift.operators.events import decode_alerts, decode_events
 from fleetsift.operators.inventory import current_inventory
 from fleetsift.operators.rules import RuleIndex
-from fleetsift.plans.skew import join_dimension
-from fleetsift.schemas import MESSAGE_ID, NAME
+from fleetsift.plans.scratch import Measured, ScratchSpace, materialize
+from fleetsift.plans.skew import look_up
+from fleetsift.schemas import MD5, MESSAGE_ID, NAME
 from fleetsift.streaming.runner import AppendJob, BatchwiseAppendJob
 
 
@@ -31,7 +33,7 @@ class RuleMatches(AppendJob):
 
 
 @dataclass(frozen=True)
-class EnrichedAlerts(AppendJob):
+class EnrichedAlerts(BatchwiseAppendJob):
     """Each alert once, with its host's current site, os and team from the `lookup` records, if known."""
 
     lookup: DataFrame
@@ -43,12 +45,16 @@ class EnrichedAlerts(AppendJob):
     )
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        hosts = current_inventory(self.lookup).withColumnRenamed("line_key", "msg_key")
-        return join_dimension(decode_alerts(rows, self.indicator), hosts, ["msg_key"], "left")
+        return look_up(decode_alerts(rows, self.indicator), self._hosts, ["msg_key"], "left")
+
+    @cached_property
+    def _hosts(self) -> Measured:
+        with ScratchSpace().in_use():
+            return materialize(current_inventory(self.lookup).withColumnRenamed("line_key", "msg_key"))
 
 
 @dataclass(frozen=True)
-class ScreenedMessages(AppendJob):
+class ScreenedMessages(BatchwiseAppendJob):
     """The messages whose hash passes a screen."""
 
     screen: HashScreen
@@ -56,7 +62,7 @@ class ScreenedMessages(AppendJob):
     SCHEMA = "partition_id BIGINT, msg_offset BIGINT, action_file_md5 STRING"
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        return self.screen.keep_passing(decode_events(rows))
+        return self.screen.keep_passing(decode_events(rows).select(*MESSAGE_ID, MD5))
 
 
 @dataclass(frozen=True)

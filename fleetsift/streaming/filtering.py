@@ -1,44 +1,21 @@
 """The streaming filter: from one topic, through a SQL statement, to another."""
 
-from dataclasses import dataclass
+from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
 
-from fleetsift.functions.indicators import STANDING_CONDITION, STANDING_STATEMENT
-from fleetsift.functions.times import drop_zone
-from fleetsift.operators.events import (
-    DEFAULT_WINDOW,
-    assign_windows,
-    clock_key,
-    decode_events,
-    encode_events,
-    inspect_messages,
-    run_statement,
-)
-from fleetsift.plans.scratch import materialize
-from fleetsift.schemas import EVENT_FIELDS
-from fleetsift.sources.tables import AppendTable
+from fleetsift.functions.indicators import STANDING_STATEMENT
+from fleetsift.operators.events import DEFAULT_WINDOW, decode_events, locate_fields
+from fleetsift.plans.scratch import materialize, scratch_scope
+from fleetsift.plans.skew import join_dimension
+from fleetsift.sources.folders import Folder
+from fleetsift.sources.layouts import by_time
 from fleetsift.sources.topics import EARLIEST, Destination, Source, StartingOffsets
+from fleetsift.streaming.incremental import Ledger
+from fleetsift.streaming.journal import Journal
 from fleetsift.streaming.landing import DeadLetters
-from fleetsift.streaming.runner import StreamJob, StreamRun, run_together
-
-
-def filter_messages(
-    messages: DataFrame, statement: str = STANDING_STATEMENT, window: str = DEFAULT_WINDOW, strict: bool = False
-) -> DataFrame:
-    """The messages to publish: what the statement returns, encoded afresh and keyed by the wall clock.
-
-    The statement reads the table `events`, which has the five fields and the `window` of processing time.
-    It must return the five fields; other columns are ignored. It may group by `window`, and then a window's
-    rows come out once later events have closed it.
-    """
-    events = decode_events(messages, strict).select(*EVENT_FIELDS, F.current_timestamp().alias("processed_at"))
-    # Processing time is never late, so this watermark drops nothing.
-    timed = events.withWatermark("processed_at", "0 seconds")
-    windowed = assign_windows(timed, F.col("processed_at"), window).drop("processed_at")
-    return encode_events(run_statement(windowed, statement), clock_key())
+from fleetsift.streaming.runner import StreamRun, run_together
+from fleetsift.streaming.statements import WINDOWED_EVENT_SCHEMA, Statement
 
 
 def run_filter(
@@ -48,90 +25,83 @@ def run_filter(
     *,
     statement: str = STANDING_STATEMENT,
     window: str = DEFAULT_WINDOW,
+    time_column: str | None = None,
     starting_offsets: StartingOffsets = EARLIEST,
     dead_letters: DeadLetters | None = None,
     strict: bool = False,
+    journal: Journal | None = None,
 ) -> None:
     """Run the filter until its input is worked off or, if `run` has an interval, until it is stopped.
 
-    `starting_offsets` counts only on the first run; later ones resume from the checkpoint. Undecodable
-    messages are counted in the query's progress and skipped. `dead_letters` stores them, as a consumer of
-    its own that can't hold up the alerts. With `strict`, the first of them fails the job instead.
+    See `Statement` for the statement and its windows, and `WindowFeed` for one that groups by them. A statement that
+    can't be completed is refused before anything is read. `starting_offsets` counts only on the first run; later
+    ones resume from the checkpoint. Undecodable messages go to `dead_letters`, by default the folder `dead-letters`
+    in the checkpoint's; with `strict`, the first of them fails the job instead. A `journal` records the progress.
+    Each micro-batch is fetched and parsed once for all these outputs.
     """
     messages = source.stream(starting_offsets, run.checkpoint)
-    matches = filter_messages(messages, statement, window, strict)
-    starters = [lambda: run.part("filter").publish(matches, destination)]
-    if dead_letters:
-        starters.append(lambda: dead_letters.start(messages, run.interval))
+    spark, query = messages.sparkSession, Statement(statement, window, time_column)
+    feed = WindowFeed(spark, f"{run.checkpoint}/windows", query, destination) if query.needs_whole_windows(messages) else None
+    dead_letters = dead_letters or DeadLetters(spark, f"{run.checkpoint}/dead-letters")
+
+    def handle(batch: DataFrame, name: str) -> None:
+        started = datetime.now(timezone.utc)
+        located = locate_fields(batch).persist()
+        try:
+            table = query.table_of(decode_events(located, strict))
+            if feed:
+                feed.record(table, name, publish=bool(run.interval))
+            else:
+                destination.publish(query.messages(table), name)
+            if not strict:
+                dead_letters.take(located, name)
+            if journal:
+                journal.record(located, None if feed else query, started, name)
+        finally:
+            located.unpersist()
+
+    starters = [lambda: run.part("filter").for_each_batch(messages, handle)]
+    if journal:
+        journal.check_saved_offsets(source)
+        starters.insert(0, lambda: journal.count_arrivals(messages, run.part("arrivals")))
     run_together(starters)
+    if feed:
+        feed.publish_changes()
 
 
-@dataclass(frozen=True)
-class MeteredFilter(StreamJob):
-    """A filter by a SQL `condition` that also records throughput, match rate and backlog per partition.
+class WindowFeed:
+    """Publishes a statement that groups by window, leaving out no window and no late event.
 
-    The backlog is what has arrived less what has been filtered. Arrivals are counted by `count_arrivals`,
-    a second, light query on the same topic that decodes nothing and should have no rate limit.
+    Events go to a ledger by window. The statement is then run on all events of the windows that have changed: once
+    at the end of a run that works off its input, or after each micro-batch of an endless one. So a window that gets
+    more events later is published again in full, and its last messages are the ones that count. Windows of
+    processing time end with their run.
     """
 
-    destination: Destination
-    condition: str = STANDING_CONDITION
-    period_seconds: int = 5
-
-    _COUNTS = ("arrived", "messages", "value_bytes", "undecodable", "matches")
-
-    def count_arrivals(self, messages: DataFrame, interval: str | None = None) -> StreamingQuery:
-        def record(batch: DataFrame, name: str) -> None:
-            self._record("arrivals", batch.groupBy("partition_id").agg(F.count("*").alias("arrived")), name)
-
-        run = StreamRun(f"{self.folder}/arrivals-checkpoint", interval)
-        return run.for_each_batch(messages.select("partition_id"), record)
-
-    def read(self) -> DataFrame:
-        """One row per partition and period of processing time in which messages arrived or were filtered."""
-        entries = self._log("arrivals").read().union(self._log("progress").read()).fillna(0, self._COUNTS)
-        so_far = Window.partitionBy("partition_id").orderBy("recorded_at")
-        waiting = F.greatest(F.sum(F.col("arrived") - F.col("messages")).over(so_far), F.lit(0))
-        period = F.window("recorded_at", f"{self.period_seconds} seconds")["start"].alias("period_start")
-        return (
-            entries.withColumn("waiting", waiting)
-            .groupBy(period, "partition_id")
-            .agg(
-                *(F.sum(name).alias(name) for name in self._COUNTS),
-                F.max("waiting").alias("peak_backlog"),
-                F.max_by("waiting", "recorded_at").alias("backlog"),
-            )
-            .withColumn("messages_per_second", F.col("messages") / self.period_seconds)
-            .withColumn("match_rate", F.try_divide("matches", "messages"))
-        )
-
-    def _start(self, stream: DataFrame, run: StreamRun) -> StreamingQuery:
-        decoded = F.col("event_type").isNotNull()
-        outcomes = inspect_messages(stream).select(
-            "partition_id",
-            F.length("msg_value").alias("bytes"),
-            decoded.alias("decoded"),
-            F.when(decoded & F.expr(self.condition), F.struct(*EVENT_FIELDS)).alias("match"),
-        )
-        return run.for_each_batch(outcomes, self._publish_and_count)
-
-    def _publish_and_count(self, batch: DataFrame, name: str) -> None:
-        outcomes = materialize(batch).frame
-        matches = outcomes.where(F.col("match").isNotNull()).select("match.*")
-        self.destination.publish(encode_events(matches, clock_key()), name)
-        counts = outcomes.groupBy("partition_id").agg(
-            F.count("*").alias("messages"),
-            F.sum("bytes").alias("value_bytes"),
-            F.count_if(~F.col("decoded")).alias("undecodable"),
-            F.count("match").alias("matches"),
-        )
-        self._record("progress", counts, name)
-
-    def _log(self, name: str) -> AppendTable:
-        counts = ", ".join(f"{count} BIGINT" for count in self._COUNTS)
-        return AppendTable(
-            self.spark, f"{self.folder}/{name}", f"recorded_at TIMESTAMP_NTZ, partition_id BIGINT, {counts}"
-        )
-
-    def _record(self, log: str, counts: DataFrame, batch_name: str) -> None:
-        self._log(log).append(counts.withColumn("recorded_at", drop_zone(F.current_timestamp())), batch_name)
+    def __init__(self, spark: SparkSession, folder: str, statement: Statement, destination: Destination):
+        self._statement, self._destination = statement, destination
+        self._events = Ledger(spark, f"{folder}/events", WINDOWED_EVENT_SCHEMA, by_time("window.start"))
+        self._mark = Folder(spark, f"{folder}/published")
+        self._published = int(self._mark.exists() and self._mark.read_text() or 0)
+        self._closed = 0 if statement.time_column else self._published
+
+    def record(self, events: DataFrame, batch_name: str, publish: bool) -> None:
+        self._events.record(events, batch_name)
+        if publish:
+            self.publish_changes()
+
+    @scratch_scope()
+    def publish_changes(self) -> None:
+        newest = self._events.table.last_commit()
+        if newest is None or newest.number == self._published:
+            return
+        events = self._events.read(after_commit=self._published)
+        if self._published > self._closed:
+            # The struct makes the null window a key like any other.
+            key = "struct(window) AS changed"
+            changed = materialize(events.selectExpr(key).distinct())
+            nearby = self._events.around(events, after_commit=self._closed).selectExpr("*", key)
+            events = join_dimension(nearby, changed, ["changed"], "left_semi").drop("changed")
+        self._destination.publish(self._statement.messages(events), newest.name)
+        self._mark.write_text(str(newest.number))
+        self._published = newest.number

@@ -13,6 +13,8 @@ from fleetsift.operators.events import decode_alerts, decode_events
 from fleetsift.plans.scratch import materialize
 from fleetsift.plans.skew import join_dimension
 from fleetsift.schemas import ENVELOPE_SCHEMA, MESSAGE_ID, REGISTRY_WRITTEN
+from fleetsift.sources.layouts import Layout, by_hash, by_period, by_time
+from fleetsift.sources.tables import POSITION
 from fleetsift.streaming.incremental import KeyedJob, RecomputingJob
 from fleetsift.streaming.runner import StreamRun
 
@@ -32,8 +34,15 @@ class HostSessions(KeyedJob):
     gap_seconds: int = 300
     indicator: Indicator = STANDING_INDICATOR
 
-    SCHEMA = "msg_key STRING, first_at TIMESTAMP_NTZ, last_at TIMESTAMP_NTZ, events BIGINT, alerts BIGINT"
-    KEY = ("msg_key", "first_at")
+    SCHEMA = (
+        "msg_key STRING, first_at TIMESTAMP_NTZ, last_at TIMESTAMP_NTZ, events BIGINT, alerts BIGINT, "
+        "first_minute BIGINT"
+    )
+    KEY = ("msg_key", "last_at")
+    TIME = "last_at"
+
+    def read(self) -> DataFrame:
+        return self.table.read().drop("first_minute")
 
     def _start(self, stream: DataFrame, run: StreamRun) -> StreamingQuery:
         return run.for_each_batch(_attributable(stream), self._merge)
@@ -42,17 +51,25 @@ class HostSessions(KeyedJob):
         table, gap = self.table, self.gap_seconds
         spans = timelines.activity_spans(decode_events(batch), self.indicator.matches(), gap)
         if not table.exists():
-            table.insert(timelines.merge_spans(spans, gap), name)
+            table.insert(self._sessions(spans), name)
             return
         spans = materialize(spans).frame
         reach = spans.groupBy("msg_key").agg(
             (F.min("first_at") - seconds(gap)).alias("from"), (F.max("last_at") + seconds(gap)).alias("to")
         )
         within_reach = (F.col("last_at") >= F.col("from")) & (F.col("first_at") <= F.col("to"))
-        reopened = materialize(
-            table.read(lambda sessions: join_dimension(sessions, reach, ["msg_key"]).where(within_reach))
-        ).frame
-        table.replace(reopened, timelines.merge_spans(reopened.unionByName(spans), gap), name)
+        minutes = self.layout.ranges_of(spans, 2 * gap)
+        near_batch = minutes.overlap(F.col("first_minute"), F.col(POSITION))
+
+        def touched(sessions: DataFrame) -> DataFrame:
+            return join_dimension(sessions.where(near_batch), reach, ["msg_key"]).where(within_reach)
+
+        # A session is filed under its end, which may be any time after an event that falls inside it.
+        reopened = materialize(table.read(touched, minutes.onwards())).frame.drop("first_minute")
+        table.replace(reopened, self._sessions(reopened.unionByName(spans)), name)
+
+    def _sessions(self, spans: DataFrame) -> DataFrame:
+        return timelines.merge_spans(spans, self.gap_seconds).withColumn("first_minute", by_time("first_at").position)
 
 
 @dataclass(frozen=True)
@@ -70,6 +87,10 @@ class AlertIncidents(RecomputingJob):
     FACT_SCHEMA = "msg_key STRING, msg_time TIMESTAMP_NTZ, alerts BIGINT"
     REREADS_FACTS = True
 
+    @property
+    def layout(self) -> Layout:
+        return by_hash("msg_key")
+
     def summarize(self, batch: DataFrame) -> DataFrame:
         alerts = decode_alerts(_attributable(batch), self.indicator)
         return alerts.groupBy("msg_key", "msg_time").agg(F.count("*").alias("alerts"))
@@ -81,11 +102,12 @@ class AlertIncidents(RecomputingJob):
         host = ["msg_key"]
         earliest = materialize(fresh.groupBy(*host).agg(F.min("msg_time").alias("since")))
         still_open = F.col("opened_at") + seconds(self.quiet_seconds) > F.col("since")
+        ranges = self.layout.ranges_of(earliest.frame)
         stale = materialize(
-            self.table.read(lambda incidents: join_dimension(incidents, earliest, host).where(still_open))
+            self.table.read(lambda incidents: join_dimension(incidents, earliest, host).where(still_open), ranges)
         ).frame
         starts = earliest.frame.union(stale.select(*self.KEY)).groupBy(*host).agg(F.min("since").alias("since"))
-        alerts = join_dimension(self.facts.read(), starts, host)
+        alerts = join_dimension(self.facts.around(earliest.frame), starts, host)
         return stale, alerts.where(F.col("msg_time") >= F.col("since")).drop("since")
 
 
@@ -113,6 +135,10 @@ class AlertFollowUps(RecomputingJob):
     def reach_seconds(self) -> int:
         return 2 * self.within_seconds
 
+    @property
+    def layout(self) -> Layout:
+        return by_period("period", self.within_seconds)
+
     def summarize(self, batch: DataFrame) -> DataFrame:
         """One fact per alert, and one per host and instant with writes."""
         is_write = F.col("event_type") == REGISTRY_WRITTEN

@@ -4,7 +4,6 @@ A watermark would drop such rows, and without one a state store would hold all h
 keep their history as pre-aggregated Parquet instead, and recompute only what a micro-batch touches.
 """
 
-import math
 from abc import abstractmethod
 from collections.abc import Sequence
 from typing import ClassVar
@@ -12,66 +11,46 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
-from fleetsift.functions.times import period_number
-from fleetsift.plans.limits import LITERALS
 from fleetsift.plans.scratch import materialize, scratch_scope
 from fleetsift.plans.skew import join_dimension
-from fleetsift.sources.tables import COMMIT_NUMBER, CompactingTable, KeyedTable
+from fleetsift.sources.layouts import Layout, by_hash, by_time
+from fleetsift.sources.tables import COMMIT_NUMBER, BucketedTable, KeyedTable
 from fleetsift.streaming.runner import StreamJob, StreamRun
 
-_HOUR_SECONDS = 3600
-
-# The hour under which rows without a time are filed.
-_NO_HOUR = -(2**62)
-
 
 class Ledger:
-    """What a job remembers of earlier micro-batches.
-
-    If the rows have a `time` column they are stored in order of its hour, so that Parquet's statistics let
-    a read skip the hours that a new batch doesn't touch.
-    """
+    """What a job remembers of earlier micro-batches, laid out so that a new batch reads only its own neighbourhood."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, time: str | None = None):
-        self.table = CompactingTable(spark, path, f"{schema}, _hour BIGINT", cumulative=False)
-        self._columns = StructType.fromDDL(schema).names
-        self._time = time
+    def __init__(self, spark: SparkSession, path: str, schema: str, layout: Layout):
+        self.table = BucketedTable(spark, path, schema, layout)
 
     def record(self, rows: DataFrame, batch_name: str) -> DataFrame:
         """Store a batch's rows unless that was done before, and return them as stored."""
-        commit = self.table.append(self._in_hour_order(rows), batch_name)
-        self.table.compact_if_due(lambda recent: self._in_hour_order(self.table.read(recent)))
-        return self.table.read([commit]).select(*self._columns)
+        return self.table.read([self.table.append(rows, batch_name)]).select(*self.table.columns)
 
     def record_unseen(self, rows: DataFrame, key: Sequence[str], batch_name: str) -> DataFrame:
         """`record` one row for each `key` that isn't stored yet, null equalling null.
 
-        Rows with equal keys must have equal times.
+        Rows with equal keys must have equal positions in the layout.
         """
         unseen = rows.dropDuplicates(list(key))
-        if self.table.commits():
-            seen = self._possible_copies(rows, key)
+        if self.table.exists():
+            unseen = materialize(unseen).frame
+            seen = self._possible_copies(unseen, key)
             unseen = unseen.join(seen, [unseen[name].eqNullSafe(seen[name]) for name in key], "left_anti")
         return self.record(unseen, batch_name)
 
     def read(self, after_commit: int = 0) -> DataFrame:
         """All rows, or those that came after the commit with that number."""
-        commits = [commit for commit in self.table.live_commits() if commit.number > after_commit]
-        return self.table.read(commits).where(F.col(COMMIT_NUMBER) > after_commit).select(*self._columns)
-
-    def around(self, rows: DataFrame, reach_seconds: int = 0) -> DataFrame:
-        """At least all stored rows whose time is within `reach_seconds` of that of one of `rows`."""
-        stored = self.table.read()
-        if self._time:
-            most = LITERALS.of(rows)
-            hours = [hour for (hour,) in self._with_hour(rows).select("_hour").distinct().take(most + 1)]
-            if len(hours) <= most:
-                reach = math.ceil(reach_seconds / _HOUR_SECONDS)
-                wanted = {hour + shift for hour in hours for shift in range(-reach, reach + 1)}
-                stored = stored.where(F.col("_hour").isin(wanted))
-        return stored.select(*self._columns)
+        rows = self.table.read_parts([part for part in self.table.parts() if part.number > after_commit])
+        return rows.where(F.col(COMMIT_NUMBER) > after_commit).select(*self.table.columns)
+
+    def around(self, rows: DataFrame, reach_seconds: int = 0, after_commit: int = 0) -> DataFrame:
+        """At least all stored rows with the position of one of `rows`, or a time within `reach_seconds` of it."""
+        ranges = self.table.layout.ranges_of(rows, reach_seconds)
+        nearby = self.table.read_parts(self.table.parts(ranges), ranges)
+        return nearby.where(F.col(COMMIT_NUMBER) > after_commit).select(*self.table.columns)
 
     def _possible_copies(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """At least all stored rows that share a key with one of `rows`.
@@ -79,19 +58,11 @@ class Ledger:
         The key hashes of a small batch are broadcast, so that the ledger is only scanned and never shuffled.
         """
         key_hash = F.xxhash64(*key).alias("_key_hash")
-        probes = materialize(rows.select(key_hash, *([self._time] if self._time else [])))
-        stored = self.around(probes.frame)
+        probes, stored = materialize(rows.select(key_hash)), self.around(rows)
         if not probes.fits_broadcast:
             return stored
         return join_dimension(stored.select("*", key_hash), probes, ["_key_hash"], "left_semi")
 
-    def _with_hour(self, rows: DataFrame) -> DataFrame:
-        hour = period_number(F.col(self._time), _HOUR_SECONDS)
-        return rows.withColumn("_hour", F.coalesce(hour, F.lit(_NO_HOUR)))
-
-    def _in_hour_order(self, rows: DataFrame) -> DataFrame:
-        return self._with_hour(rows).sortWithinPartitions("_hour") if self._time else rows
-
 
 class KeyedJob(StreamJob):
     """A job that merges each micro-batch into a keyed table."""
@@ -99,9 +70,22 @@ class KeyedJob(StreamJob):
     SCHEMA: ClassVar[str]
     KEY: ClassVar[Sequence[str]]
 
+    # The time column among the key's, if the table is to be laid out by that rather than by a hash of the key.
+    TIME: ClassVar[str | None] = None
+
+    @property
+    def layout(self) -> Layout:
+        return by_time(self.TIME) if self.TIME else by_hash(*self.KEY)
+
     @property
     def table(self) -> KeyedTable:
-        return KeyedTable(self.spark, self.table_path, self.SCHEMA, self.KEY)
+        return KeyedTable(self.spark, self.table_path, self.SCHEMA, self.KEY, self.layout)
+
+    def stored_under(self, rows: DataFrame) -> DataFrame:
+        """The table's rows with the key of one of `rows`. Only their buckets are read."""
+        keys = materialize(rows.select(*self.KEY).distinct())
+        ranges = self.layout.ranges_of(keys.frame)
+        return self.table.read(lambda stored: join_dimension(stored, keys, self.KEY, "left_semi"), ranges)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -117,6 +101,7 @@ class RecomputingJob(KeyedJob):
     FACT_SCHEMA: ClassVar[str]
 
     # The time column of the facts, if those that share a key are at most `reach_seconds` apart.
+    # Without one they are laid out like the table.
     FACT_TIME: ClassVar[str | None] = None
 
     # Whether `derive` reads its input more than once, which would search the ledger each time.
@@ -128,7 +113,8 @@ class RecomputingJob(KeyedJob):
 
     @property
     def facts(self) -> Ledger:
-        return Ledger(self.spark, f"{self.folder}/facts", self.FACT_SCHEMA, self.FACT_TIME)
+        layout = by_time(self.FACT_TIME) if self.FACT_TIME else self.layout
+        return Ledger(self.spark, f"{self.folder}/facts", self.FACT_SCHEMA, layout)
 
     @abstractmethod
     def summarize(self, batch: DataFrame) -> DataFrame:

@@ -11,29 +11,40 @@ from fleetsift.functions.indicators import STANDING_INDICATOR, Indicator
 from fleetsift.operators.events import (
     DEFAULT_WINDOW,
     assign_windows,
-    decode_events,
     inspect_messages,
     reported_time,
+    require_decodable,
     undecodable_messages,
 )
+from fleetsift.sources.layouts import by_time
 from fleetsift.sources.topics import FolderTopic, KafkaTopic, forwarded
 from fleetsift.streaming.incremental import Ledger
-from fleetsift.streaming.runner import AppendJob, StreamJob, StreamRun
+from fleetsift.streaming.runner import AppendJob, BatchwiseAppendJob, StreamJob, StreamRun
 
 
 @dataclass(frozen=True)
 class DecodedEvents(AppendJob):
-    """Lands a topic as a typed event table. Run `DeadLetters` beside it to keep what can't be decoded."""
+    """Lands a topic as a typed event table, and sets aside what can't be decoded, in one reading and one commit."""
 
     strict: bool = False
 
-    SCHEMA = f"{schemas.ENVELOPE_SCHEMA}, {schemas.EVENT_SCHEMA}"
+    SCHEMA = f"{schemas.MESSAGE_SCHEMA}, {schemas.EVENT_SCHEMA}, reason STRING, field_no INT, decoded BOOLEAN"
+    PARTITION_BY = ("decoded",)
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        return decode_events(rows, self.strict)
+        decoded = F.col("reason").isNull()
+        inspected = inspect_messages(require_decodable(rows) if self.strict else rows, diagnose=True)
+        return inspected.withColumns({"decoded": decoded, "msg_value": F.when(~decoded, F.col("msg_value"))})
+
+    def read(self) -> DataFrame:
+        return super().read().where("decoded").drop("msg_value", "reason", "field_no", "decoded")
+
+    def set_aside(self) -> DataFrame:
+        """The undecodable messages, as `DeadLetters` has them."""
+        return super().read().where("NOT decoded").drop(*schemas.EVENT_FIELDS, "decoded")
 
 
-class DeadLetters(AppendJob):
+class DeadLetters(BatchwiseAppendJob):
     """Keeps a topic's undecodable messages as they came, each with a diagnosis."""
 
     SCHEMA = f"{schemas.MESSAGE_SCHEMA}, reason STRING, field_no INT"
@@ -49,7 +60,8 @@ class TopicArchive(AppendJob):
     PARTITION_BY = ("msg_date",)
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("msg_date", F.col("msg_time").cast("date"))
+        # Without the rebalance, late messages would give every task a tiny file for each of many dates.
+        return rows.withColumn("msg_date", F.col("msg_time").cast("date")).hint("rebalance", "msg_date")
 
     def manifest(self) -> DataFrame:
         """What the archive holds, per date and partition."""
@@ -106,7 +118,7 @@ class Deduplicator(StreamJob):
     """Forwards each distinct message (key, time and value) once, however far apart its resends arrive.
 
     Copies within a micro-batch collapse before the shuffle. Earlier messages are looked up in a ledger, and
-    since a resend keeps its time, only in the hours that the batch touches.
+    since a resend keeps its time, only in the minutes that the batch touches.
     """
 
     destination: FolderTopic | KafkaTopic
@@ -118,6 +130,6 @@ class Deduplicator(StreamJob):
         return run.for_each_batch(stream, self._forward)
 
     def _forward(self, batch: DataFrame, name: str) -> None:
-        seen = Ledger(self.spark, f"{self.folder}/seen", schemas.MESSAGE_SCHEMA, "msg_time")
+        seen = Ledger(self.spark, f"{self.folder}/seen", schemas.MESSAGE_SCHEMA, by_time("msg_time"))
         fresh = seen.record_unseen(batch, ["msg_key", "msg_time", "msg_value"], name)
         self.destination.publish(forwarded(fresh), name)

@@ -1,5 +1,6 @@
 """Changing what a running stream looks for, without stopping it."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,8 +9,9 @@ from pyspark.sql.types import StructType
 
 from fleetsift.operators.events import decode_events
 from fleetsift.operators.rules import RuleIndex
+from fleetsift.plans.scratch import ScratchSpace
 from fleetsift.schemas import ENVELOPE_SCHEMA, EVENT_SCHEMA, RULE_SCHEMA
-from fleetsift.sources.tables import AppendTable
+from fleetsift.sources.tables import AppendTable, Commit
 from fleetsift.streaming.runner import BatchwiseAppendJob
 
 
@@ -22,6 +24,8 @@ class Watchlist:
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._versions = AppendTable(spark, path, f"{RULE_SCHEMA}, condition STRING")
+        self._space = ScratchSpace()
+        self._prepared: tuple[Commit, Callable[[DataFrame], DataFrame]] | None = None
 
     def publish_rules(self, rules: DataFrame) -> int:
         """Put these rules in force, and return their version."""
@@ -34,17 +38,24 @@ class Watchlist:
         return self._versions.append(self._spark.range(1).select(F.lit(condition).alias("condition"))).number
 
     def match(self, events: DataFrame) -> DataFrame:
-        """The matches of the newest version among these events, with its number as `version`."""
-        commits = self._versions.commits()
-        if not commits:
+        """The matches of the newest version among these events, with its number as `version`.
+
+        A version is prepared once and then reused, so the result must be used before the next one is asked for.
+        """
+        if not (newest := self._versions.last_commit()):
             raise ValueError("The watchlist has no version yet")
-        newest = self._versions.read(commits[-1:])
-        condition = newest.select("condition").dropna().first()
-        if condition:
-            matches = events.where(condition[0]).withColumn("matched_on", F.lit("condition"))
-        else:
-            matches = RuleIndex(newest.drop("condition")).match(events, time="msg_time")
-        return matches.withColumn("version", F.lit(commits[-1].number))
+        if not self._prepared or self._prepared[0] != newest:
+            self._space.clear()
+            with self._space.in_use():
+                self._prepared = newest, self._prepare(self._versions.read([newest]))
+        return self._prepared[1](events).withColumn("version", F.lit(newest.number))
+
+    @staticmethod
+    def _prepare(version: DataFrame) -> Callable[[DataFrame], DataFrame]:
+        if condition := version.select("condition").dropna().first():
+            return lambda events: events.where(condition[0]).withColumn("matched_on", F.lit("condition"))
+        index = RuleIndex(version.drop("condition"))
+        return lambda events: index.match(events, time="msg_time")
 
 
 @dataclass(frozen=True)

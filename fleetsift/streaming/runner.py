@@ -126,5 +126,9 @@ class BatchwiseAppendJob(AppendJob):
     def read(self) -> DataFrame:
         return self.table.read()
 
+    def take(self, batch: DataFrame, name: str) -> None:
+        """Handle one named micro-batch. Another job may call this to share its own reading of the input."""
+        self.table.append(self.transform(batch), name)
+
     def _start(self, stream: DataFrame, run: StreamRun) -> StreamingQuery:
-        return run.for_each_batch(stream, lambda batch, name: self.table.append(self.transform(batch), name))
+        return run.for_each_batch(stream, self.take)

@@ -11,6 +11,7 @@ from fleetsift.functions.text import all_filled
 from fleetsift.operators.events import decode_events
 from fleetsift.operators.sketches import merge_group
 from fleetsift.schemas import MD5
+from fleetsift.sources.layouts import Layout, in_one_bucket
 from fleetsift.streaming.incremental import KeyedJob
 from fleetsift.streaming.runner import StreamRun
 
@@ -24,6 +25,10 @@ class DailyDistinct(KeyedJob):
     SCHEMA = "day DATE, events BIGINT, hashes BINARY, hosts BINARY"
     KEY = ("day",)
 
+    @property
+    def layout(self) -> Layout:
+        return in_one_bucket()
+
     def read(self) -> DataFrame:
         """The estimates for each day and, from the days' sketches alone, for the period 'all'."""
         days = self.table.read()

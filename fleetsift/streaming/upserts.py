@@ -10,9 +10,10 @@ from pyspark.sql.types import StructType
 from fleetsift.functions.text import all_filled
 from fleetsift.operators.enrich import enriched_row, lookup_join
 from fleetsift.operators.records import parse_records
+from fleetsift.plans.scratch import materialize
 from fleetsift.plans.skew import join_dimension
 from fleetsift.schemas import LINE_ID, MD5, REGISTRY_TYPES, REGISTRY_WRITTEN
-from fleetsift.sources.tables import AppendTable
+from fleetsift.sources.layouts import by_hash, by_time
 from fleetsift.streaming.incremental import KeyedJob, Ledger, RecomputingJob
 from fleetsift.streaming.runner import StreamRun
 
@@ -20,27 +21,36 @@ from fleetsift.streaming.runner import StreamRun
 class RegistryState(KeyedJob):
     """Each host's current registry contents. Per key the latest event decides, then the greater id.
 
-    The state store remembers deletions too, so an older write that arrives late doesn't bring a key back.
+    The table keeps deletions as hidden rows, so an older write that arrives late doesn't bring a key back.
     """
 
     SCHEMA = (
         "host_name STRING, action_register_key_name STRING, action_register_data STRING, "
-        "written_at TIMESTAMP_NTZ, event_id BIGINT"
+        "written_at TIMESTAMP_NTZ, event_id BIGINT, event_type STRING"
     )
     KEY = ("host_name", "action_register_key_name")
 
+    def read(self) -> DataFrame:
+        return self.table.read().where(F.col("event_type") == REGISTRY_WRITTEN).drop("event_type")
+
     def _start(self, stream: DataFrame, run: StreamRun) -> StreamingQuery:
-        event = F.struct(F.col("event_time").alias("written_at"), "event_id", "event_type", "action_register_data")
-        deciding = (
+        events = (
             stream.where(F.col("event_type").isin(*REGISTRY_TYPES) & all_filled("action_register_key_name"))
             .dropna(subset=["host_name", "event_time"])
-            .groupBy(*self.KEY)
-            .agg(F.max(event).alias("event"))
+            .withColumnRenamed("event_time", "written_at")
         )
-        return run.for_each_batch(deciding.select(*self.KEY, "event.*"), self._merge, "update")
+        return run.for_each_batch(events.to(StructType.fromDDL(self.SCHEMA)), self._merge)
 
     def _merge(self, batch: DataFrame, name: str) -> None:
-        self.table.upsert(batch, name, delete_where=F.col("event_type") != REGISTRY_WRITTEN)
+        deciding = self._deciding(batch)
+        if self.table.exists():
+            fresh = materialize(deciding).frame
+            deciding = self._deciding(fresh.unionByName(self.stored_under(fresh)))
+        self.table.upsert(deciding, name)
+
+    def _deciding(self, events: DataFrame) -> DataFrame:
+        event = F.struct("written_at", "event_id", "event_type", "action_register_data")
+        return events.groupBy(*self.KEY).agg(F.max(event).alias("event")).select(*self.KEY, "event.*")
 
 
 class FileCatalog(KeyedJob):
@@ -70,10 +80,10 @@ class FileCatalog(KeyedJob):
 
     def _merge(self, batch: DataFrame, name: str) -> None:
         table = self.table
-        events = Ledger(self.spark, f"{self.folder}/events", self._SIGHTING_SCHEMA, "received_at")
-        hosts = Ledger(self.spark, f"{self.folder}/hosts", f"{MD5} STRING, host_name STRING")
-        fresh = events.record_unseen(batch, ["event_id"], name)
+        events = Ledger(self.spark, f"{self.folder}/events", self._SIGHTING_SCHEMA, by_time("received_at"))
         pair = [MD5, "host_name"]
+        hosts = Ledger(self.spark, f"{self.folder}/hosts", f"{MD5} STRING, host_name STRING", by_hash(*pair))
+        fresh = events.record_unseen(batch, ["event_id"], name)
         new_hosts = hosts.record_unseen(fresh.select(*pair).dropna(), pair, name)
         parts = fresh.select(
             MD5,
@@ -85,8 +95,7 @@ class FileCatalog(KeyedJob):
             F.col("event_id").alias("first_event_id"),
         ).unionByName(new_hosts.select(MD5, F.lit(1).alias("hosts")), allowMissingColumns=True)
         if table.exists():
-            touched = fresh.select(MD5).distinct()
-            parts = parts.unionByName(table.read(lambda stored: join_dimension(stored, touched, self.KEY)))
+            parts = parts.unionByName(self.stored_under(fresh))
         table.upsert(self._add_up(parts), name)
 
     @staticmethod
@@ -119,7 +128,8 @@ class IncrementalEnrichment(RecomputingJob):
         return parse_records(batch)
 
     def derive(self, placed: DataFrame) -> DataFrame:
-        touched = join_dimension(self._lookup(), placed.select(*self.KEY).distinct(), self.KEY, "left_semi")
+        keys = materialize(placed.select(*self.KEY).distinct())
+        touched = join_dimension(self._lookup().around(keys.frame), keys, self.KEY, "left_semi")
         return lookup_join(placed, touched).select("*", enriched_row())
 
     def read(self) -> DataFrame:
@@ -129,10 +139,10 @@ class IncrementalEnrichment(RecomputingJob):
         if not self.table.exists():
             # Before the first facts, every lookup record has its row already, with an empty list.
             no_main = {"main_count": F.lit(0), "main_payloads": F.lit(""), "lookup_payload": F.col("payload")}
-            self.table.insert(self._lookup().withColumns(no_main).select("*", enriched_row()), name="0")
+            lookup = self._lookup().record(parse_records(self.lookup_lines), "first")
+            self.table.insert(lookup.withColumns(no_main).select("*", enriched_row()), name="0")
         super()._refresh()
 
-    def _lookup(self) -> DataFrame:
+    def _lookup(self) -> Ledger:
         schema = "source_file STRING, line_no BIGINT, line_key STRING, payload STRING"
-        stored = AppendTable(self.spark, f"{self.folder}/lookup", schema)
-        return stored.read(stored.commits() or [stored.append(parse_records(self.lookup_lines))])
+        return Ledger(self.spark, f"{self.folder}/lookup", schema, self.layout)

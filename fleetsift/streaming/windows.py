@@ -25,8 +25,8 @@ class WindowCounts(RecomputingJob):
 
     SCHEMA = "window_start TIMESTAMP_NTZ, event_type STRING, events BIGINT, alerts BIGINT, hosts BIGINT"
     KEY = ("window_start",)
+    TIME = "window_start"
     FACT_SCHEMA = "window_start TIMESTAMP_NTZ, event_type STRING, msg_key STRING, events BIGINT, alerts BIGINT"
-    FACT_TIME = "window_start"
 
     def summarize(self, batch: DataFrame) -> DataFrame:
         return (
@@ -52,8 +52,8 @@ class TopPrograms(RecomputingJob):
 
     SCHEMA = "window_start TIMESTAMP_NTZ, place INT, action_file_name STRING, starts BIGINT"
     KEY = ("window_start",)
+    TIME = "window_start"
     FACT_SCHEMA = "window_start TIMESTAMP_NTZ, action_file_name STRING, starts BIGINT"
-    FACT_TIME = "window_start"
 
     def summarize(self, batch: DataFrame) -> DataFrame:
         return (
@@ -81,6 +81,7 @@ class AlertBursts(RecomputingJob):
 
     SCHEMA = "msg_key STRING, window_start TIMESTAMP_NTZ, alerts BIGINT, hashes BIGINT"
     KEY = ("msg_key", "window_start")
+    TIME = "window_start"
     FACT_SCHEMA = "msg_key STRING, step_start TIMESTAMP_NTZ, action_file_md5 STRING, alerts BIGINT"
     FACT_TIME = "step_start"
 

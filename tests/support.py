@@ -81,12 +81,12 @@ def numbered_lines(spark: SparkSession, files: Mapping[str, Iterable[str]]) -> D
     return frame_of(spark, lines, LINE_SCHEMA)
 
 
-def deliver(folder: Path, table: pa.Table) -> None:
+def deliver(folder: Path, table: pa.Table) -> Path:
     """Add one more Parquet file to a folder that a stream may be watching."""
     folder.mkdir(exist_ok=True)
     hidden = folder / ".incoming"
     pq.write_table(table, hidden)
-    hidden.rename(folder / f"part-{len(list(folder.iterdir()))}.parquet")
+    return hidden.rename(folder / f"part-{len(list(folder.iterdir()))}.parquet")
 
 
 def varint(number: int) -> bytes:

@@ -4,6 +4,7 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from fleetsift.jobs.enrichment import read_rows, run_enrichment, save_unmatched
 from fleetsift.operators.enrich import (
@@ -16,8 +17,10 @@ from fleetsift.operators.enrich import (
     unpack_rows,
 )
 from fleetsift.operators.records import LineCounts, parse_records
+from fleetsift.plans import limits
 from fleetsift.queries.dataset import Dataset
-from tests.support import largest_task, numbered_lines, plan_of, rows_of, values_of
+from fleetsift.sources.text import HiddenInput, read_lines
+from tests.support import largest_task, numbered_lines, plan_of, rows_of, settings, values_of
 
 MAIN = """key,v1,v2,v3,v4
 1,a,b,c,d
@@ -120,19 +123,68 @@ def test_the_output_path_must_be_given_and_new(spark, tmp_path):
         run_enrichment(spark, "main", "lookup", str(tmp_path))
 
 
-def test_a_list_too_long_for_one_row_is_refused_or_kept_whole_in_chunks(spark, enrich, tmp_path):
-    payloads = [f"{number % 700},b,c,d" for number in range(2500)]
+def test_a_list_too_long_for_one_row_is_refused_or_kept_whole_in_chunks(enrich, tmp_path, tight_limits, monkeypatch):
+    payloads = sorted(f"{number % 700},b,c,d" for number in range(2500))
     main = "".join(f"{key},{payload}\n" for payload in payloads for key in ("big", "unmatched")) + "small,a,b,c,d"
     lookup = "big,w,x,y,z\nsmall,w,x,y,z"
+    monkeypatch.setattr("fleetsift.operators.enrich.MAX_LIST_BYTES", len(", ".join(payloads)) - 1)
     with pytest.raises(ListTooLong, match="big"):
-        enrich(main, lookup, max_list_bytes=100)
+        enrich(main, lookup)
+    assert not (tmp_path / "out").exists()
 
-    report, rows = enrich(main, lookup, max_list_bytes=100, overflow_path=f"{tmp_path}/overflow")
-    assert rows == Counter(["small, [a,b,c,d],w,x,y,z"])
-    assert (report.overflow_records, report.lookup.records) == (1, 2)
-    chunks = spark.read.parquet(f"{tmp_path}/overflow").orderBy("chunk_no").collect()
-    assert len(chunks) == 3
-    assert ", ".join(chunk.main_payloads for chunk in chunks) == ", ".join(sorted(payloads))
+    _, rows = enrich(main, lookup, chunk_size=1000)
+    chunks = [f"big, [{', '.join(payloads[start : start + 1000])}],w,x,y,z" for start in (0, 1000, 2000)]
+    assert rows == Counter([*chunks, "small, [a,b,c,d],w,x,y,z"])
+
+
+@pytest.mark.parametrize("broadcast_bytes", [-1, 10**6])
+def test_a_thousand_long_lists_outside_the_lookup_change_nothing(spark, enrich, monkeypatch, broadcast_bytes):
+    main = "".join(f"h{key},a,b,c,{copy}\n" for key in range(1002) for copy in range(20)) + "wanted,a,b,c,d\n" * 15
+    listed = ", ".join(["a,b,c,d"] * 15)
+    monkeypatch.setattr("fleetsift.operators.enrich.MAX_LIST_BYTES", len(listed))
+    with settings(spark, {limits.GROUP_BYTES.setting: 100, limits.BROADCAST_BYTES.setting: broadcast_bytes}):
+        assert enrich(main, "wanted,w,x,y,z")[1] == Counter([f"wanted, [{listed}],w,x,y,z"])
+
+
+def test_files_that_spark_would_skip_are_named(spark, tmp_path, caplog):
+    for name in ("a.txt", "_b.txt", "_SUCCESS", ".other.crc"):
+        (tmp_path / name).write_text("line")
+    for path in (str(tmp_path), f"{tmp_path}/*.txt", f"{tmp_path}/_b.txt"):
+        with pytest.raises(HiddenInput, match="/_b.txt$"):
+            read_lines(spark, path)
+    assert read_lines(spark, str(tmp_path), skip_hidden=True).count() == 1 and "_b.txt" in caplog.text
+    assert read_lines(spark, f"{tmp_path}/a*").count() == 1
+
+
+def hot_records(spark, count, payload="concat(id, ',b,c,d')"):
+    return spark.range(count, numPartitions=1).selectExpr("'hot' AS line_key", f"{payload} AS payload")
+
+
+@pytest.mark.parametrize("join, rows_each", [(lookup_join, 1), (chunked_join, 4)])
+def test_a_key_with_few_rows_but_much_output_is_spread_out(spark, join, rows_each):
+    with settings(spark, {limits.GROUP_BYTES.setting: 50_000}):
+        joined = join(hot_records(spark, 200), hot_records(spark, 2000, "'w,x,y,z'"))
+    assert joined.count() == 2000 * rows_each and largest_task(joined) < 2000 * rows_each / 4
+
+
+def test_a_key_that_is_heavy_in_the_lookup_is_paired_by_many_tasks(spark, tight_limits):
+    pairs = pair_join(hot_records(spark, 1), hot_records(spark, 20_000))
+    assert pairs.distinct().count() == pairs.count() == 20_000 and largest_task(pairs) < 20_000 / 4
+
+
+def test_main_is_read_twice_at_most_even_with_long_lists(spark, tight_limits):
+    rows_read = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda key: rows_read.add(1) or key).asNondeterministic()
+    main = hot_records(spark, 500).withColumn("line_key", counted("line_key"))
+    assert lookup_join(main, hot_records(spark, 3)).collect()[0].main_count == 500
+    assert rows_read.value == 2 * 500
+
+
+def test_a_long_row_is_unpacked_by_many_tasks(spark, tight_limits):
+    payloads = sorted(f"{number},b,c,d" for number in range(8500))
+    items = unpack_rows(lookup_join(hot_records(spark, 8500), hot_records(spark, 1)).select(enriched_row()))
+    assert rows_of(items.select("item_no", "main_payload")) == Counter(enumerate(payloads, 1))
+    assert largest_task(items) <= 2000
 
 
 def test_an_oversized_list_matters_only_where_it_is_needed(spark, tight_limits, monkeypatch):
@@ -177,3 +229,8 @@ def test_without_heavy_keys_each_input_is_shuffled_once_at_most(spark, odd_dir):
     main, lookup = Dataset(spark, odd_dir).main_and_lookup()
     for joined in (lookup_join(main, lookup), pair_join(main, lookup)):
         assert plan_of(joined).count(" Exchange ") <= 2
+
+
+def test_main_records_without_a_lookup_record_are_dropped_before_the_shuffle(spark, odd_dir):
+    plan = plan_of(lookup_join(*Dataset(spark, odd_dir).main_and_lookup()))
+    assert "LeftSemi" in plan[plan.index("partial_collect_list") :]

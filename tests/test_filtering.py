@@ -2,22 +2,33 @@
 
 import time
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
+from fleetsift.functions.indicators import STANDING_STATEMENT
 from fleetsift.jobs.publishing import publish_events
 from fleetsift.operators.events import decode_events
 from fleetsift.queries import with_shared_sql
 from fleetsift.queries.messaging import stream_filter_job, stream_progress_metrics
 from fleetsift.schemas import EVENT_SCHEMA, MESSAGE_SCHEMA
-from fleetsift.sources.topics import CapturedTopic, FolderTopic
-from fleetsift.streaming.filtering import MeteredFilter, filter_messages, run_filter
+from fleetsift.sources.topics import CapturedTopic, FolderTopic, OffsetsExpired
+from fleetsift.streaming.filtering import run_filter
+from fleetsift.streaming.journal import Journal
 from fleetsift.streaming.landing import DeadLetters
 from fleetsift.streaming.runner import StreamRun
-from tests.support import arrow_table, connect, deliver, encode, frame_of, message_rows, plan_of, rows_of, values_of
+from fleetsift.streaming.statements import Statement
+from tests.support import arrow_table, at, connect, deliver, encode, frame_of, message_rows, plan_of, rows_of, values_of
 
 HARMLESS = encode("3", "ok.exe")
 
+COUNT_BY_WINDOW = """
+    SELECT '6' AS event_type, '' AS action_file_name, '' AS action_file_md5,
+           coalesce(string(second(window.start)), '') AS action_register_key_name, string(count(*)) AS action_register_data
+    FROM events GROUP BY window.start"""
+
 
 def alert(label):
     return encode("3", "bad.exe", "", "", label)
@@ -30,12 +41,19 @@ class Bench:
         self.folder = folder
         self.source = CapturedTopic(spark, f"{folder}/in")
         self.output = FolderTopic(spark, f"{folder}/out")
+        self.journal = Journal(spark, f"{folder}/journal")
         self.next_offset = 0
 
     def send(self, *values, partition=0):
         deliver(self.folder / "in", arrow_table(message_rows(values, self.next_offset, partition), MESSAGE_SCHEMA))
         self.next_offset += len(values)
 
+    def send_at(self, *seconds):
+        """Send one heartbeat for each time, which may be None."""
+        times = enumerate((None if own is None else at(own) for own in seconds), self.next_offset)
+        deliver(self.folder / "in", arrow_table([(0, *timed, "ws-1", encode("6")) for timed in times], MESSAGE_SCHEMA))
+        self.next_offset += len(seconds)
+
     def forget_last_batch(self):
         """Leave the checkpoint as a crash would that came just after the last batch was published."""
         commits = self.folder / "checkpoint/filter/commits"
@@ -77,7 +95,7 @@ def test_a_strict_filter_fails_and_takes_its_companion_down(spark, bench, tmp_pa
     bench.send(alert("a"), b"\x01")
     run, dead_letters = StreamRun(f"{tmp_path}/checkpoint", "1 second"), DeadLetters(spark, f"{tmp_path}/dead")
     with pytest.raises(Exception, match="Undecodable message at partition 0, offset 1"):
-        run_filter(bench.source, bench.output, run, strict=True, dead_letters=dead_letters)
+        run_filter(bench.source, bench.output, run, strict=True, dead_letters=dead_letters, journal=bench.journal)
     assert bench.output.read().count() == 0 and not spark.streams.active
 
 
@@ -107,11 +125,73 @@ def test_a_statement_may_count_per_window_even_across_a_replay(bench):
                string(count(*)) AS action_register_data
         FROM events GROUP BY window, event_type"""
     bench.send(encode("1"), encode("1"), encode("2"))
-    bench.filter(statement=statement, window="10 milliseconds")
+    bench.filter(statement=statement, window="1000 days")
     bench.forget_last_batch()
     bench.send(encode("6"))
-    counts = bench.filter(statement=statement, window="10 milliseconds")
-    assert counts == Counter([encode("1", "", "", "", "2"), encode("2", "", "", "", "1")])
+    counts = bench.filter(statement=statement, window="1000 days")
+    assert counts == Counter([encode("1", "", "", "", "2"), encode("2", "", "", "", "1"), encode("6", "", "", "", "1")])
+
+
+def counted(second, count):
+    return encode("6", "", "", second, str(count))
+
+
+def test_every_window_of_a_time_column_is_published_and_a_late_event_corrects_its_own(bench):
+    bench.source = replace(bench.source, options={"maxFilesPerTrigger": "1"})
+    for seconds in ([0, 4.999, 5], [None, 1], [20]):
+        bench.send_at(*seconds)
+    first = bench.filter(statement=COUNT_BY_WINDOW, time_column="msg_time")
+    assert first == Counter([counted("0", 3), counted("5", 1), counted("20", 1), counted("", 1)])
+    bench.forget_last_batch()
+    bench.send_at(6, None)
+    assert bench.filter(statement=COUNT_BY_WINDOW, time_column="msg_time") - first == Counter([counted("5", 2), counted("", 2)])
+
+
+def test_an_endless_run_publishes_a_window_without_waiting_for_later_events(spark, bench):
+    bench.send_at(0, 1)
+    run = StreamRun(f"{bench.folder}/checkpoint", "100 milliseconds")
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(run_filter, bench.source, bench.output, run, statement=COUNT_BY_WINDOW, time_column="msg_time")
+        deadline = time.monotonic() + 120
+        while not ((bench.folder / "checkpoint/filter/commits/0").exists() or running.done() or time.monotonic() > deadline):
+            time.sleep(0.1)
+        for query in spark.streams.active:
+            query.stop()
+    running.result()
+    assert values_of(bench.output.read(), "msg_value") == Counter([counted("0", 2)])
+
+
+@pytest.mark.parametrize(
+    "statement",
+    [
+        "SELECT * FROM events LIMIT 3",
+        "SELECT DISTINCT * EXCEPT (window) FROM events",
+        "SELECT * FROM (SELECT *, rank() OVER (ORDER BY event_type) AS place FROM events) WHERE place = 1",
+        "SELECT a.* FROM events a JOIN events b USING (event_type)",
+        "SELECT * FROM events WHERE event_type = (SELECT max(event_type) FROM events)",
+        "SELECT * EXCEPT (window, partition_id) FROM events UNION ALL SELECT '', '', '', '', ''",
+        COUNT_BY_WINDOW.replace("GROUP BY window.start", "GROUP BY second(window.start)"),
+    ],
+)
+def test_a_statement_over_the_whole_stream_is_refused_at_once(bench, statement):
+    bench.send(HARMLESS)
+    with pytest.raises(ValueError, match="never be completed"):
+        bench.filter(statement=statement)
+    assert not (bench.folder / "checkpoint").exists()
+
+
+@pytest.mark.parametrize(
+    "statement, grouped",
+    [
+        ("SELECT * FROM events WHERE event_type IN (SELECT string(id) FROM range(3) GROUP BY id)", False),
+        ("SELECT * FROM events UNION ALL SELECT * FROM events WHERE event_type = '3'", False),
+        ("SELECT DISTINCT * FROM (SELECT * FROM events UNION ALL SELECT * FROM events)", True),
+        ("SELECT * FROM (SELECT *, rank() OVER (PARTITION BY window ORDER BY event_type) AS n FROM events) WHERE n = 1", True),
+    ],
+)
+def test_statements_within_a_row_or_a_window_are_told_apart(bench, statement, grouped):
+    bench.send(HARMLESS)
+    assert Statement(statement).needs_whole_windows(bench.source.stream()) == grouped
 
 
 @pytest.mark.parametrize("columns", ["* EXCEPT (action_file_md5)", "* EXCEPT (action_file_md5), 1 AS action_file_md5"])
@@ -123,8 +203,25 @@ def test_a_statement_without_all_five_strings_is_refused_at_once(bench, columns)
 
 def test_the_filter_decodes_once_and_never_shuffles(bench):
     bench.send(HARMLESS)
-    plan = plan_of(filter_messages(bench.source.read()))
+    statement = Statement(STANDING_STATEMENT)
+    plan = plan_of(statement.messages(statement.table_of(decode_events(bench.source.read()))))
     assert plan.count("Generate stack") == 1 and "Exchange" not in plan
+    (encoder,) = (line for line in plan.splitlines() if "AS msg_value" in line)
+    assert encoder.startswith("*(") and plan.count("currentTimeMillis") == 1
+
+
+def test_one_reading_feeds_the_matches_and_by_default_the_dead_letters(spark, bench):
+    rows_read = spark.sparkContext.accumulator(0)
+    count = F.udf(lambda value: rows_read.add(1) or value, "binary").asNondeterministic()
+
+    class CountingTopic(CapturedTopic):
+        def stream(self, *arguments):
+            return super().stream(*arguments).withColumn("msg_value", count("msg_value"))
+
+    bench.send(alert("a"), HARMLESS, None)
+    bench.source = CountingTopic(spark, bench.source.path)
+    assert bench.filter() == Counter([alert("a")]) and rows_read.value == 3
+    assert values_of(DeadLetters(spark, f"{bench.folder}/checkpoint/dead-letters").read(), "reason") == {"null": 1}
 
 
 def test_events_published_while_the_filter_was_stopped_come_through_once(spark, bench, tmp_path):
@@ -137,19 +234,38 @@ def test_events_published_while_the_filter_was_stopped_come_through_once(spark,
     assert values_of(decode_events(bench.output.read()), "action_register_data") == Counter("ab")
 
 
-def test_metrics_show_the_backlog_being_worked_off(spark, bench, tmp_path):
-    job = MeteredFilter(spark, f"{tmp_path}/job", bench.output, period_seconds=1)
-    bench.send(alert("a"), HARMLESS, None, HARMLESS)
-    job.count_arrivals(bench.source.stream()).awaitTermination()
-    job.start(bench.source.stream()).awaitTermination()
-    bench.send(HARMLESS, HARMLESS)
-    job.count_arrivals(bench.source.stream()).awaitTermination()
-
-    periods = job.read().orderBy("period_start").collect()
-    (busy,) = (period for period in periods if period.messages)
-    assert (busy.messages, busy.undecodable, busy.match_rate, busy.messages_per_second) == (4, 1, 0.25, 4)
-    assert (periods[0].peak_backlog, periods[-1].backlog) == (4, 2)
-    assert values_of(bench.output.read(), "msg_value") == Counter([alert("a")])
+def test_a_slow_batch_shows_in_every_period_that_it_spans(spark, bench):
+    class SlowTopic(FolderTopic):
+        def publish(self, messages, delivery=None):
+            time.sleep(4)
+            super().publish(messages, delivery)
+
+    bench.output = SlowTopic(spark, bench.output.path)
+    bench.send(*[alert("a"), HARMLESS, None, HARMLESS] * 500)
+    before = time.monotonic()
+    assert bench.filter(journal=bench.journal) == {alert("a"): 500}
+    elapsed = time.monotonic() - before
+
+    periods = bench.journal.metrics(period_seconds=1).where("busy_seconds > 0").orderBy("period_start").collect()
+    busy = sum(period.busy_seconds for period in periods)
+    assert len(periods) >= 5 and 4 < busy < elapsed
+    assert [period.messages_per_second for period in periods] == pytest.approx([2000 / busy] * len(periods))
+    assert [sum(period[name] for period in periods) for name in ("messages", "undecodable", "matches")] == [2000, 500, 500]
+    assert periods[2].match_rate == pytest.approx(0.25, abs=0.02)
+    assert periods[2].backlog > periods[3].backlog >= periods[-1].backlog == 0
+
+
+def test_expired_offsets_stop_the_filter_unless_it_may_skip_them(bench):
+    bench.send(alert("read"))
+    bench.filter(journal=bench.journal)
+    bench.next_offset = 5
+    bench.send(alert("left"))
+    (bench.folder / "in/part-1.parquet").unlink()
+    with pytest.raises(OffsetsExpired):
+        bench.filter(journal=bench.journal)
+    bench.source = replace(bench.source, skip_expired=True)
+    assert bench.filter(journal=bench.journal) == Counter([alert("read"), alert("left")])
+    assert rows_of(bench.journal.skipped.read()) == Counter([(0, 1, 5)])
 
 
 def test_metrics_account_for_every_message(spark, odd_dir):

@@ -9,12 +9,12 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from fleetsift.plans import limits
+from fleetsift.plans import graphs
 from fleetsift.plans.as_of import as_of_join
-from fleetsift.plans.graphs import connected_components
+from fleetsift.plans.graphs import connected_components, nearest_sources
 from fleetsift.plans.ordered import SLICE, running_min, running_sum, slice_heavy_groups, with_running
 from fleetsift.plans.scratch import materialize, scratch_scope, shared_folder
-from fleetsift.plans.skew import explode_range, find_heavy_keys, join_dimension
+from fleetsift.plans.skew import explode_range, find_heavy_keys, join_dimension, join_many_to_many, look_up
 from fleetsift.queries.audits import offset_gaps
 from fleetsift.queries.messaging import indicator_filter
 from tests.support import frame_of, largest_task, plan_of, rows_of, settings, values_of
@@ -50,10 +50,8 @@ def test_one_long_range_is_exploded_by_many_tasks(spark, tight_limits):
     assert largest_task(numbers) < SIZE / 6
 
 
-@pytest.mark.parametrize("literals", [1000, 0])
-def test_running_aggregates_carry_across_slices(spark, skewed, tight_limits, literals):
-    with settings(spark, {limits.LITERALS.setting: literals}):
-        sliced = slice_heavy_groups(skewed, ["key"], ["id"])
+def test_running_aggregates_carry_across_slices(spark, skewed, tight_limits):
+    sliced = slice_heavy_groups(skewed, ["key"], ["id"])
     assert max(rows_of(sliced.select("key", SLICE)).values()) < SIZE / 6
     forwards = with_running(sliced, ["key"], ["id"], {"before": running_sum(F.lit(1))})
     both = with_running(forwards, ["key"], ["id"], {"next": running_min(F.col("id"))}, backwards=True)
@@ -65,11 +63,41 @@ def test_running_aggregates_carry_across_slices(spark, skewed, tight_limits, lit
     assert rows_of(both.select("id", "before", "next")) == expected
 
 
-def test_beyond_the_listed_heavy_keys_every_row_counts_as_heavy(spark, skewed):
-    with settings(spark, {limits.LITERALS.setting: 5}):
-        heavy = find_heavy_keys(skewed, ["key"], limit=1)
-    assert len(heavy.weights) == 5 and skewed.where(heavy.covering()).count() == SIZE
-    assert values_of(skewed.where(heavy.above(2).covering()), "key") == {0: SIZE / 3}
+def test_any_number_of_heavy_keys_is_told_from_the_light_ones(spark, any_limits):
+    rows = spark.range(9000).selectExpr("nullif(if(id < 6000, id div 3, id), 7) AS key")
+    light, heavy = find_heavy_keys(rows, ["key"], limit=2).split(rows)
+    assert values_of(light, "key") == Counter(range(6000, 9000))
+    assert values_of(heavy, "key") == {None if key == 7 else key: 3 for key in range(2000)}
+
+
+@pytest.mark.parametrize("lefts, rights", [(1, 6000), (6000, 1), (80, 75)])
+def test_the_pairs_of_a_key_are_spread_whichever_side_is_heavy(spark, tight_limits, lefts, rights):
+    def side(rows, name):
+        return spark.range(rows + 5, numPartitions=1).selectExpr(f"greatest(id - {rows - 1}, 0) AS key", f"'same' AS {name}")
+
+    left, right = side(lefts, "left"), side(rights, "right")
+    joined = join_many_to_many(left, right, ["key"])
+    assert rows_of(joined) == rows_of(left.join(right, "key"))
+    assert largest_task(joined) < 6000 / 4
+
+
+def test_a_batch_shuffles_only_its_own_rows_of_a_large_dimension(spark):
+    dimension = materialize(spark.range(50_000).selectExpr("id AS key", "-id AS value"))
+    with settings(spark, {"spark.fleetsift.broadcastBytes": 10_000}):
+        found = look_up(frame_of(spark, [(3,), (3,), (None,), (-1,)], "key BIGINT"), dimension, ["key"], "left")
+    assert rows_of(found) == Counter([(3, -3), (3, -3), (None, None), (-1, None)])
+    assert "hashpartitioning" not in plan_of(found)
+
+
+def test_a_long_chain_is_searched_in_few_steps(spark, monkeypatch):
+    steps = []
+    monkeypatch.setattr(graphs, "materialize", lambda *arguments: steps.append(1) or materialize(*arguments))
+    edges = [edge for node in range(400) for edge in ((node, node + 1), (node + 1, node))] + [(900, 901), (901, 900)]
+    sources = frame_of(spark, [(0,), (400,), (800,)], "node BIGINT")
+    found = nearest_sources(frame_of(spark, edges, "node BIGINT, neighbour BIGINT"), sources)
+    expected = [(node, node, 0) if node <= 200 else (node, 400 - node, 400) for node in range(401)]
+    assert rows_of(found) == Counter([*expected, (800, 0, 800)])
+    assert len(steps) < 30
 
 
 def test_as_of_join_agrees_with_a_search_of_all_versions(spark):

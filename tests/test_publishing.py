@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from fleetsift.jobs.publishing import PublishReport, Redrive, publish_events, publish_missing, replay_alerts
 from fleetsift.schemas import EVENT_SCHEMA, MESSAGE_SCHEMA
+from fleetsift.sources.folders import Folder
 from fleetsift.sources.topics import CapturedTopic, Destination, FolderTopic, KafkaTopic, forwarded
-from tests.support import arrow_table, at, deliver, encode, frame_of, message_rows, rows_of, values_of
+from fleetsift.streaming.landing import DecodedEvents
+from tests.support import arrow_table, at, deliver, encode, frame_of, message_rows, plan_of, rows_of, values_of
 
 ALERT = ("3", "bad.exe", "", "", "")
 HEARTBEAT = ("6", "", "", "", "")
@@ -60,6 +62,22 @@ def test_a_replay_covers_offsets_rather_than_times(spark, topic, tmp_path):
     replay_alerts(CapturedTopic(spark, f"{tmp_path}/capture"), topic, at(10), at(20))
     origins = topic.read().select("origin_partition", "origin_offset")
     assert rows_of(origins) == Counter([(0, 2), (0, 3), (0, 4), (2, 0), (2, 1)])
+    plan = plan_of(CapturedTopic(spark, f"{tmp_path}/capture").read_between(at(10), at(20)), "formatted")
+    assert "GreaterThanOrEqual(msg_offset,2)" in plan and "LessThan(msg_offset,5)" in plan
+
+
+@pytest.mark.parametrize("last_step", ["write_text", "create"])
+def test_a_broken_off_delivery_reaches_no_reader_until_it_is_repeated(spark, topic, tmp_path, monkeypatch, last_step):
+    messages, consumer = frame_of(spark, message_rows([encode(*ALERT)] * 3), MESSAGE_SCHEMA), DecodedEvents(spark, f"{tmp_path}/job")
+    topic.publish(messages, "first")
+    with monkeypatch.context() as outage, pytest.raises(ZeroDivisionError):
+        outage.setattr(Folder, last_step, lambda *arguments: 1 / 0)
+        topic.publish(messages, "second")
+    assert list(tmp_path.glob("topic/commit=second/*/*.parquet"))
+    assert topic.read().count() == consumer.catch_up(topic.stream()).count() == 3
+    for name in ("first", "second"):
+        topic.publish(messages, name)
+    assert topic.read().count() == consumer.catch_up(topic.stream()).count() == 6
 
 
 def test_a_redrive_publishes_each_repair_once_even_after_an_outage(spark, topic, tmp_path):
@@ -93,6 +111,14 @@ def test_kafka_settings_become_connector_options(spark):
     assert (hour["startingTimestamp"], hour["endingTimestamp"]) == ("3600000", "7200000")
 
 
+def test_a_kafka_stream_has_bounded_batches_and_skips_expired_offsets_only_if_told(spark):
+    options = KafkaTopic(spark, "a:9092", "events").stream_options()
+    assert int(options["maxOffsetsPerTrigger"]) > 0 and options["failOnDataLoss"] == "true"
+    assert int(options["minPartitions"]) == spark.sparkContext.defaultParallelism
+    options = KafkaTopic(spark, "a:9092", "events", {"maxOffsetsPerTrigger": "7"}, skip_expired=True).stream_options()
+    assert (options["maxOffsetsPerTrigger"], options["failOnDataLoss"]) == ("7", "false")
+
+
 def test_messages_survive_the_mapping_to_kafka_records_and_back(spark):
     def as_consumed(records):
         headers = F.lit(None).cast("array<struct<key: string, value: binary>>")

@@ -1,5 +1,7 @@
 """Streaming jobs give the same result however their input is batched, stopped and replayed."""
 
+import os
+import time
 from collections import Counter
 
 import pyarrow.parquet as pq
@@ -8,11 +10,13 @@ from pyspark.sql import functions as F
 
 from fleetsift.queries import equivalent_sql, with_shared_sql
 from fleetsift.queries.dataset import TABLE_SCHEMAS, Dataset
-from fleetsift.schemas import MESSAGE_SCHEMA
-from fleetsift.sources.tables import CompactingTable
+from fleetsift.schemas import MESSAGE_SCHEMA, UPLOADED_EVENT_SCHEMA
+from fleetsift.sources.tables import BucketedTable
+from fleetsift.sources.text import stream_lines
 from fleetsift.sources.topics import CapturedTopic, FolderTopic, stream_parquet
 from fleetsift.streaming import detection, hosts, landing, upserts, windows
-from tests.support import arrow_table, assert_same_table, at, connect, deliver, encode, rows_of, run_ahead
+from fleetsift.streaming.incremental import RecomputingJob
+from tests.support import arrow_table, assert_same_table, at, connect, deliver, encode, numbered_lines, rows_of, run_ahead
 
 # Each job and its input table, under the name of the query whose SQL gives its result.
 JOBS = {
@@ -33,7 +37,10 @@ JOBS = {
 
 
 def run_with_interruptions(job, odd_dir, table, tmp_path):
-    """Deliver the shuffled rows in two parts. Then crash the job just before it notes the second as done."""
+    """Deliver the shuffled rows in two parts. The second is dated a month back, like a restored backup.
+
+    Then crash the job just before it notes the second as done.
+    """
     rows = pq.read_table(f"{odd_dir}/{table}.parquet")
     inbox = tmp_path / "inbox"
 
@@ -41,8 +48,8 @@ def run_with_interruptions(job, odd_dir, table, tmp_path):
         return job.catch_up(stream_parquet(job.spark, str(inbox), TABLE_SCHEMAS[table], {}))
 
     cut = len(rows) * 9 // 10
-    for part in (rows[:cut], rows[cut:]):
-        deliver(inbox, part)
+    for age_days, part in ((0, rows[:cut]), (30, rows[cut:])):
+        os.utime(deliver(inbox, part), (time.time() - age_days * 86_400,) * 2)
         run()
     for file in (tmp_path / "job/checkpoint/commits").glob("*1*"):
         file.unlink()
@@ -78,7 +85,7 @@ def test_a_backlog_is_merged_at_once_even_after_a_crash_before_the_merge(spark,
         def derive(self, placed):
             raise ConnectionError
 
-    monkeypatch.setattr(CompactingTable, "COMMITS_PER_SNAPSHOT", 3)
+    monkeypatch.setattr(BucketedTable, "PARTS_PER_FOLD", 2)
     rows = pq.read_table(f"{odd_dir}/topic_messages.parquet")
     topic = CapturedTopic(spark, f"{tmp_path}/inbox", {"maxFilesPerTrigger": "1"})
     job = windows.WindowCounts(spark, f"{tmp_path}/job")
@@ -127,3 +134,52 @@ def test_a_late_alert_revises_what_was_stored(spark, tmp_path, kind, on_time, la
         deliver(tmp_path / "inbox", arrow_table(rows, MESSAGE_SCHEMA))
         job.start(CapturedTopic(spark, f"{tmp_path}/inbox").stream()).awaitTermination()
     assert rows_of(job.read().drop("events")) == Counter(("ws-1", at(a), at(b), alerts) for a, b, alerts in expected)
+
+
+def test_a_text_file_dated_a_month_back_is_enriched_once(spark, tmp_path):
+    job = upserts.IncrementalEnrichment(spark, f"{tmp_path}/job", numbered_lines(spark, {"hosts": ["h,w,x,y,z"]}))
+    (tmp_path / "inbox").mkdir()
+    for name, age_days in (("new", 0), ("restored", 30)):
+        (tmp_path / "inbox" / name).write_text(f"h,{name},b,c,d")
+        os.utime(tmp_path / "inbox" / name, (time.time() - age_days * 86_400,) * 2)
+        job.catch_up(stream_lines(spark, f"{tmp_path}/inbox"))
+    assert job.catch_up(stream_lines(spark, f"{tmp_path}/inbox")).first().row == "h, [new,b,c,d, restored,b,c,d],w,x,y,z"
+
+
+SMALL_DELIVERY_JOBS = [name for name, (kind, _) in JOBS.items() if kind.__module__ != landing.__name__]
+
+
+@pytest.fixture(scope="module")
+def small_delivery_checks(request, spark, tmp_path_factory):
+    """Forty hosts, each with a day and a hash of its own, and then one more event of the last."""
+    opened, read_parts = [], BucketedTable.read_parts
+
+    def rows_for(table, numbers, first_id):
+        events = [(first_id + n, at(86_400 * n), f"ws-{n}", f"hash-{n}") for n in numbers]
+        if table == "topic_messages":
+            return arrow_table([(0, id, time, host, encode("3", "bad.exe", md5)) for id, time, host, md5 in events], MESSAGE_SCHEMA)
+        return arrow_table([(id, host, time, time, "4", "a", md5, "k", "v") for id, time, host, md5 in events], UPLOADED_EVENT_SCHEMA)
+
+    def check(name):
+        kind, table = JOBS[name]
+        folder = tmp_path_factory.mktemp(name)
+        for first_id, numbers in ((0, range(40)), (100, [39])):
+            deliver(folder / "inbox", rows_for(table, numbers, first_id))
+            earlier, stream = len(opened), stream_parquet(spark, f"{folder}/inbox", TABLE_SCHEMAS[table], {})
+            kind(spark, f"{folder}/job").start(stream).awaitTermination()
+        reads = [parts for path, parts in opened[earlier:] if path.startswith(f"{folder}/")]
+        assert {len({part.bucket for part in parts}) for parts in reads} == {1}
+
+    def noting(table, parts, ranges=None):
+        opened.append((table.path, parts))
+        return read_parts(table, parts, ranges)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(BucketedTable, "read_parts", noting)
+        with run_ahead(request, check) as checks:
+            yield checks
+
+
+@pytest.mark.parametrize("name", SMALL_DELIVERY_JOBS)
+def test_a_small_delivery_reads_only_its_own_bucket(small_delivery_checks, name):
+    small_delivery_checks[name].result()

@@ -10,9 +10,11 @@ from fleetsift.jobs.ingest import Quarantine, ScanTable
 from fleetsift.jobs.patching import EnrichedTable, LookupTable
 from fleetsift.operators.enrich import enriched_row, lookup_join
 from fleetsift.operators.records import LineCounts, parse_records
-from fleetsift.sources.tables import AppendTable, CompactingTable, KeyedTable
+from fleetsift.sources.folders import Folder
+from fleetsift.sources.layouts import Ranges, by_hash, by_time, in_one_bucket
+from fleetsift.sources.tables import AppendTable, BucketedTable, KeyedTable
 from fleetsift.streaming.incremental import Ledger
-from tests.support import at, frame_of, numbered_lines, rows_of, values_of
+from tests.support import at, frame_of, numbered_lines, plan_of, rows_of, values_of
 
 SCHEMA = "name STRING, value BIGINT"
 
@@ -35,13 +37,52 @@ def test_a_commit_is_stored_whole_and_once(spark, tmp_path):
         table.append(failing.toDF("name"), "first")
     table.append(rows, "first")
     table.append(rows, "first")
-    assert rows_of(table.read()) == rows_of(rows) == rows_of(spark.read.parquet(str(tmp_path)).drop("commit"))
+    assert rows_of(table.read()) == rows_of(rows)
+    assert rows_of(spark.read.parquet(str(tmp_path)).select("name", "value")) == rows_of(rows)
 
 
-@pytest.mark.parametrize("commits_per_snapshot", [100, 2])
-def test_a_keyed_table_shows_the_outcome_of_its_changes(spark, tmp_path, monkeypatch, commits_per_snapshot):
-    monkeypatch.setattr(CompactingTable, "COMMITS_PER_SNAPSHOT", commits_per_snapshot)
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["name"])
+def test_rows_without_a_marker_stay_unseen_and_are_written_again(spark, tmp_path, monkeypatch):
+    table, rows = AppendTable(spark, str(tmp_path), SCHEMA), frame_of(spark, [("a", 1)], SCHEMA)
+    table.append(rows, "first")
+    with monkeypatch.context() as outage, pytest.raises(ZeroDivisionError):
+        outage.setattr(Folder, "write_text", lambda folder, text: 1 / 0)
+        table.append(rows, "second")
+    assert len(list(tmp_path.glob("commit=second/*/*.parquet"))) == 1 and table.read().count() == 1
+
+    (tmp_path / "_log/latest").write_text("cut o")
+    assert table.append(rows, "second").number == 2 and table.read().count() == 2
+    assert ["commit=second" in path for path in table.superseded_paths()] == [True]
+
+
+def test_an_append_after_many_commits_costs_what_the_second_does(spark, tmp_path, monkeypatch):
+    table, rows = AppendTable(spark, str(tmp_path), SCHEMA), frame_of(spark, [("a", 1)], SCHEMA)
+    table.append(rows, "batch-1")
+    calls = Counter()
+
+    def counting(method):
+        def counted(*arguments):
+            result = method(*arguments)
+            calls[method.__name__] += 1 + (len(result) if method.__name__ == "find" else 0)
+            return result
+
+        return counted
+
+    for name in ("exists", "find", "read_text", "write_text"):
+        monkeypatch.setattr(Folder, name, counting(getattr(Folder, name)))
+    table.append(rows, "batch-2")
+    early = calls.copy()
+    for number in range(3, 3001):
+        (tmp_path / f"_log/{number}").mkdir()
+        (tmp_path / f"_log/{number}/0-batch-{number}").touch()
+    Folder(spark, f"{tmp_path}/_log/latest").write_text("3000")
+    calls.clear()
+    assert table.append(rows, "batch-3001").number == 3001 and calls == early
+
+
+@pytest.mark.parametrize("parts_per_fold, layout", [(100, by_hash), (2, by_hash), (2, lambda key: in_one_bucket())])
+def test_a_keyed_table_shows_the_outcome_of_its_changes(spark, tmp_path, monkeypatch, parts_per_fold, layout):
+    monkeypatch.setattr(BucketedTable, "PARTS_PER_FOLD", parts_per_fold)
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["name"], layout("name"))
     table.insert(frame_of(spark, [("a", 1), ("a", 2), ("b", 1), ("c", 1), ("d", 1)], SCHEMA))
     at_first = table.read()
     table.replace(frame_of(spark, [("a",), ("b",)], "name STRING"), frame_of(spark, [("a", 3), ("a", 3)], SCHEMA))
@@ -50,7 +91,10 @@ def test_a_keyed_table_shows_the_outcome_of_its_changes(spark, tmp_path, monkeyp
     table.upsert(frame_of(spark, [("e", 6)], SCHEMA), "last")
 
     superseded = table.changes.superseded_paths()
-    assert len(superseded) == (5 if commits_per_snapshot == 2 else 0)
+    if layout is not by_hash:
+        assert (len(superseded), len(table.changes.parts())) == (7, 1)
+    elif parts_per_fold == 100:
+        assert not superseded
     assert at_first.count() == 5
     for path in superseded:
         shutil.rmtree(path)
@@ -58,17 +102,28 @@ def test_a_keyed_table_shows_the_outcome_of_its_changes(spark, tmp_path, monkeyp
     assert rows_of(table.read()) == Counter([("a", 3), ("a", 3), ("b", 5), ("d", 1), ("e", 6)])
 
 
-def test_a_ledger_recalls_the_right_hours_across_snapshots(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(CompactingTable, "COMMITS_PER_SNAPSHOT", 2)
+def test_a_ledger_recalls_the_right_minutes_and_folds_only_touched_days(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(BucketedTable, "PARTS_PER_FOLD", 2)
     schema = "name STRING, time TIMESTAMP_NTZ"
-    ledger = Ledger(spark, str(tmp_path), schema, "time")
-    rows = [("before", at(-1)), ("now", at(0)), ("later", at(9000)), ("never", None), ("soon", at(3599))]
-    for number, row in enumerate(rows):
+    ledger = Ledger(spark, str(tmp_path), schema, by_time("time"))
+    rows = [("yesterday", at(-86_400)), ("before", at(-1)), ("now", at(0)), ("later", at(9000)), ("never", None)]
+    for number, row in enumerate([*rows, ("soon", at(59))]):
         ledger.record(frame_of(spark, [row], schema), f"batch-{number}")
-    assert len(ledger.table.live_commits()) == 3
+    assert sorted(part.number for part in ledger.table.parts()) == [1, 5, 6]
     probe = frame_of(spark, [("x", at(1)), ("y", None)], schema)
     assert values_of(ledger.around(probe), "name") == Counter(["now", "soon", "never"])
     assert values_of(ledger.around(probe, 60), "name") == Counter(["before", "now", "soon", "never"])
+    assert not any("batch-0" in file for file in ledger.around(probe).inputFiles())
+    assert values_of(ledger.read(after_commit=3), "name") == Counter(["later", "never", "soon"])
+
+
+def test_thousands_of_scattered_positions_still_prune(spark, tmp_path):
+    ranges = Ranges.covering([*range(0, 6000, 3), 90_000])
+    spark.range(100_000).write.parquet(f"{tmp_path}/positions")
+    kept = spark.read.parquet(f"{tmp_path}/positions").where(ranges.overlap(F.col("id"), F.col("id")))
+    assert {*range(0, 6000, 3), 90_000} <= values_of(kept, "id").keys() <= {*range(6000), 90_000}
+    assert "GreaterThanOrEqual(id,0)" in plan_of(kept, "formatted")
+    assert ranges.meets(89_990, 11) and not ranges.meets(6000, 84_000) and not ranges.meets(1, 2)
 
 
 def test_loading_a_file_again_adds_only_its_new_lines(spark, tmp_path):
@@ -79,7 +134,7 @@ def test_loading_a_file_again_adds_only_its_new_lines(spark, tmp_path):
     table.load(numbered_lines(spark, {"a": lines, "b": lines[:2]}))
     assert table.load(numbered_lines(spark, {"a": lines})) == LineCounts(5, 1, 3)
     assert rows_of(table.read().select("source_file", "line_no")) == Counter([("a", 2), ("a", 4), ("a", 5), ("b", 2)])
-    days = {folder.name for folder in tmp_path.glob("commit=*/seen_date=*")}
+    days = {folder.name for folder in tmp_path.glob("commit=*/attempt=*/seen_date=*")}
     assert days == {"seen_date=2025-03-04", "seen_date=__HIVE_DEFAULT_PARTITION__"}
 
 

@@ -68,6 +68,7 @@ STREAM_JOBS = {
     "place-alerts": JobKind(detection.EnrichedAlerts, using=lambda spark, path: parse_records(read_lines(spark, path))),
     "screen": JobKind(detection.ScreenedMessages, using=HashScreen),
     "score-names": JobKind(detection.ScoredNames, using=NameModel.load),
+    "land-uploads": JobKind(landing.LandedUploads, _stream_uploads),
     "tag-windows": JobKind(landing.WindowedEvents, _stream_uploads),
     "file-catalog": JobKind(upserts.FileCatalog, _stream_uploads),
     "registry-state": JobKind(upserts.RegistryState, _stream_uploads),

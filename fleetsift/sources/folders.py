@@ -46,8 +46,8 @@ class Folder:
         entries = self._system.globStatus(self._hadoop("fs.Path")(f"{escape_pattern(self.path)}/{pattern}"))
         if not entries:
             return []
-        listing = self._jvm.scala.Predef.genericWrapArray(self._hadoop("fs.FileUtil").stat2Paths(entries)).mkString(_SEPARATOR)
-        depth = pattern.count("/") + 1
+        paths = self._hadoop("fs.FileUtil").stat2Paths(entries)
+        listing, depth = self._jvm.scala.Predef.genericWrapArray(paths).mkString(_SEPARATOR), pattern.count("/") + 1
         return sorted("/".join(path.split("/")[-depth:]) for path in listing.split(_SEPARATOR))
 
     def filled_files(self, name_pattern: str) -> list[str]:

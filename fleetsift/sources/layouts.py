@@ -97,6 +97,6 @@ def _minutes_per_bucket(spark: SparkSession) -> int:
 
 
 def _hashes_per_bucket(spark: SparkSession) -> int:
-    """By default a table has as many buckets as a shuffle has tasks, which follows the size of the cluster."""
-    buckets = spark.conf.get(HASH_BUCKETS, spark.conf.get("spark.sql.shuffle.partitions"))
+    """By default a table has one bucket per core, up to 64, as a commit may write a folder for each."""
+    buckets = spark.conf.get(HASH_BUCKETS, str(min(spark.sparkContext.defaultParallelism, 64)))
     return math.ceil(_HASH_POSITIONS / int(buckets))

@@ -1,13 +1,13 @@
 """Parquet tables that jobs can add to, or merge into, exactly once.
 
-Each write is a *commit*: Parquet files written straight to a folder of their own, and then an empty marker file
-that makes them count. Nothing relies on a rename, so this holds on object stores too. Commits have names, and a name
-that is there already is skipped, which makes a replayed micro-batch harmless. Files are never changed or removed,
-so a frame that was read earlier stays valid.
-
-    commit=NAME/attempt=NUMBER-ID/   the rows of one try
-    _log/NUMBER/ID-NAME              the marker of the try that succeeded
-    _log/latest                      where to start looking for the highest number
+Each write is a *commit*: Parquet files written straight to a folder of their own, and then an empty marker that
+makes them count. Nothing relies on a rename, so this holds on object stores too. Commits have names, and a name that
+is there already is skipped, which makes a replayed micro-batch harmless. Data files are never changed or removed, so
+a frame that was read earlier stays valid.
+
+    commit=NAME/attempt=NUMBER-ID/              the rows of one try
+    commit=NAME/attempt=NUMBER-ID/_committed/   the marker of the try that succeeded
+    _latest                                     the newest try and the commit before it
 """
 
 import json
@@ -15,7 +15,7 @@ import math
 import uuid
 from collections import defaultdict
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
@@ -24,13 +24,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetsift.plans.scratch import WIDE_ROW_OPTIONS
-from fleetsift.sources.folders import Folder
+from fleetsift.sources.folders import Folder, escape_pattern
 from fleetsift.sources.layouts import Layout, Ranges, by_hash
 
 # If a table has this column, it holds the number of the commit that brought the row.
 COMMIT_NUMBER = "_number"
 POSITION = "_position"
 _BUCKET = "_bucket"
+_MARKER = "_committed"
 
 # Kinds of change. An insert adds a row, a delete displaces its key's earlier rows, and an upsert does both.
 _INSERT, _DELETE, _UPSERT = "insert", "delete", "upsert"
@@ -46,10 +47,6 @@ class Commit:
     def folder(self) -> str:
         return f"commit={self.name}/attempt={self.number}-{self.attempt}"
 
-    @property
-    def marker(self) -> str:
-        return f"_log/{self.number}/{self.attempt}-{self.name}"
-
 
 class AppendTable:
     """A table that only grows. Appending costs the same few file operations however many commits there are.
@@ -65,38 +62,42 @@ class AppendTable:
 
     def commits(self) -> list[Commit]:
         """All commits, oldest first."""
-        return self._numbered("[0-9]*")
+        return self._marked("commit=*")
 
     def last_commit(self) -> Commit | None:
-        hint = self._at("_log/latest")
         try:
-            number = int(hint.read_text()) if hint.exists() else 1
+            candidates = [Commit(*own) for own in json.loads(self._at("_latest").read_text())]
         except (Py4JJavaError, ValueError):
-            # A writer is replacing the hint, or died doing so.
+            # The table is new, or a writer is replacing the pointer or died doing so.
             return max(self.commits(), default=None)
-        last = None
-        while found := self._numbered(number):
-            last, number = found[-1], number + 1
-        return last
+        return next((commit for commit in candidates if self._at(f"{commit.folder}/{_MARKER}").exists()), None)
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
-        return bool(self._numbered(1))
+        return self.last_commit() is not None
+
+    @property
+    def committed_pattern(self) -> str:
+        """A path pattern for any Spark reader, streams included, that matches just the folders of the commits.
+
+        It steps into each marker and out again. The backslash keeps the two dots from being simplified away.
+        """
+        return f"{escape_pattern(self.path)}/commit=*/attempt=*/{_MARKER}*/.\\."
 
     def append(self, rows: DataFrame, name: str | None = None) -> Commit:
         """Commit the rows, all or none, unless a commit of that name exists. Return the commit.
 
         Columns are matched to the schema by name; missing ones are stored as null.
         """
-        if name and (commit := self._named(name)):
+        if name and (earlier := self._marked(escape_pattern(f"commit={name}"))):
             # A stateful stream saves its state only as its micro-batch is computed, in a replay too.
             rows.write.save(format="noop", mode="append")
-            return commit
+            return earlier[0]
         last = self.last_commit()
         commit = Commit(last.number + 1 if last else 1, uuid.uuid4().hex[:16], name or uuid.uuid4().hex)
         self._write(rows.withColumn(COMMIT_NUMBER, F.lit(commit.number)), commit)
-        self._at(commit.marker).write_text("")
-        self._at("_log/latest").write_text(str(commit.number))
+        self._at("_latest").write_text(json.dumps([astuple(own) for own in (commit, last) if own]))
+        self._at(f"{commit.folder}/{_MARKER}").create()
         return commit
 
     def read(self, commits: Sequence[Commit] | None = None) -> DataFrame:
@@ -111,14 +112,13 @@ class AppendTable:
     def _at(self, relative_path: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{relative_path}")
 
-    def _numbered(self, pattern: int | str) -> list[Commit]:
-        markers = (marker.split("/") for marker in self._at("_log").find(f"{pattern}/[!.]*"))
-        return sorted(Commit(int(number), *rest.split("-", 1)) for number, rest in markers)
-
-    def _named(self, name: str) -> Commit | None:
-        tries = (own.removeprefix("attempt=").split("-") for own in self._at(f"commit={name}").find("attempt=*"))
-        commits = (Commit(int(number), attempt, name) for number, attempt in tries)
-        return next((commit for commit in commits if self._at(commit.marker).exists()), None)
+    def _marked(self, pattern: str) -> list[Commit]:
+        commits = []
+        for marker in self._at("").find(f"{pattern}/attempt=*/{_MARKER}"):
+            name, attempt = (step.partition("=")[2] for step in marker.split("/")[:2])
+            number, attempt = attempt.split("-")
+            commits.append(Commit(int(number), attempt, name))
+        return sorted(commits)
 
     def _read_folders(self, folders: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(self.schema)
@@ -135,7 +135,7 @@ class AppendTable:
 
 
 class Part(NamedTuple):
-    """A folder with rows of one bucket, none from a later commit than `number`. Parts of a `tier` are alike in size."""
+    """A folder with rows of one bucket, none from a later commit than `number`. A `tier` is a class of sizes."""
 
     bucket: int
     tier: int
@@ -191,8 +191,8 @@ class BucketedTable(AppendTable):
             if part.bucket in touched:
                 alike[part.bucket, part.tier].append(part)
         # Buckets wait for different numbers of parts, so that they don't all fall due in the same commit.
-        due = {own for (bucket, _), group in alike.items() if len(group) >= self.PARTS_PER_FOLD + bucket % 4 for own in group}
-        if due:
+        full = (group for (bucket, _), group in alike.items() if len(group) >= self.PARTS_PER_FOLD + bucket % 4)
+        if due := {part for group in full for part in group}:
             folded = self._write_parts(self._fold(sorted(due)), commit.number, f"{commit.folder}/_folded", span)
             parts = [part for part in parts if part not in due] + folded
         self._at(f"{commit.folder}/_parts.json").write_text(json.dumps({"span": span, "parts": parts}))

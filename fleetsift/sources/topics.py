@@ -22,7 +22,7 @@ from fleetsift.functions.times import as_utc, drop_zone, time_literal
 from fleetsift.plans.scratch import materialize
 from fleetsift.plans.skew import join_dimension
 from fleetsift.schemas import MESSAGE_COLUMNS, MESSAGE_SCHEMA
-from fleetsift.sources.folders import Folder, escape_pattern
+from fleetsift.sources.folders import Folder
 from fleetsift.sources.tables import AppendTable
 
 EARLIEST = "earliest"
@@ -199,16 +199,10 @@ class CapturedTopic(Source):
         return stored.select(*MESSAGE_COLUMNS)
 
     def read_between(self, start: datetime, end: datetime) -> DataFrame:
-        messages = self.read()
-        offset = F.col("msg_offset")
-
-        def first_offset_from(moment: datetime) -> Column:
-            return F.min(F.when(F.col("msg_time") >= time_literal(moment), offset))
-
-        from_start = messages.where(F.col("msg_time") >= time_literal(start)).groupBy("partition_id")
-        bounds = materialize(
-            from_start.agg(F.min(offset).alias("first"), F.coalesce(first_offset_from(end), F.lit(2**63 - 1)).alias("stop"))
-        )
+        messages, offset, time = self.read(), F.col("msg_offset"), F.col("msg_time")
+        first_after_end = F.min(F.when(time >= time_literal(end), offset).otherwise(2**63 - 1))
+        from_start = messages.where(time >= time_literal(start)).groupBy("partition_id")
+        bounds = materialize(from_start.agg(F.min(offset).alias("first"), first_after_end.alias("stop")))
         # As literals, the bounds let the reader skip the row groups of other offsets without fetching their values.
         hulls = bounds.frame.groupBy(F.pmod("partition_id", F.lit(_PUSHED_RANGES))).agg(
             F.min("partition_id"), F.max("partition_id"), F.min("first"), F.max("stop")
@@ -224,7 +218,7 @@ class CapturedTopic(Source):
         earliest = self.read().groupBy("partition_id").agg(F.min("msg_offset").alias("earliest_offset"))
         expired = materialize(saved.join(earliest, "partition_id").where("saved_offset < earliest_offset"))
         if expired.rows and not self.skip_expired:
-            raise OffsetsExpired(f"The saved offsets of {expired.rows} partitions have expired: {expired.frame.first()}")
+            raise OffsetsExpired(f"Saved offsets have expired in {expired.rows} partitions: {expired.frame.first()}")
         return expired.frame
 
     def stream(self, starting_offsets: StartingOffsets = EARLIEST, checkpoint: str | None = None) -> DataFrame:
@@ -237,7 +231,9 @@ class CapturedTopic(Source):
         return join_dimension(messages, starts, ["partition_id"], "left").where(begun).drop("first")
 
     def _stream_all(self) -> DataFrame:
-        return stream_parquet(self.spark, self.path, MESSAGE_SCHEMA, self.options).select(*MESSAGE_COLUMNS)
+        table = AppendTable(self.spark, self.path, MESSAGE_SCHEMA)
+        path = table.committed_pattern if table.exists() else self.path
+        return stream_parquet(self.spark, path, MESSAGE_SCHEMA, self.options).select(*MESSAGE_COLUMNS)
 
     def _first_offsets(self, starting_offsets: StartingOffsets, checkpoint: str | None) -> DataFrame:
         schema = "partition_id BIGINT, first BIGINT"
@@ -262,27 +258,22 @@ class FolderTopic(CapturedTopic, Destination):
         "key BINARY, value BINARY, msg_time TIMESTAMP_NTZ, origin_partition BIGINT, origin_offset BIGINT"
     )
 
-    _DELIVERED = "_delivered"
-
     def read(self) -> DataFrame:
-        marks = Folder(self.spark, self.path).find(f"commit=*/attempt=*/{self._DELIVERED}")
-        folders = (f"{self.path}/{mark.removesuffix(self._DELIVERED)}" for mark in marks)
-        return self._to_messages(self.spark.read.schema(self.RECORD_SCHEMA).parquet(*folders))
+        return self._to_messages(self._records().read())
 
     def publish(self, messages: DataFrame, delivery: str | None = None) -> None:
         if _is_forwarded(messages):
             brought = ["msg_time", *ORIGIN_COLUMNS.values()]
         else:
             brought = [drop_zone(F.current_timestamp()).alias("msg_time")]
-        records = AppendTable(self.spark, self.path, self.RECORD_SCHEMA)
-        commit = records.append(messages.select(*_key_and_value(), *brought), delivery)
-        Folder(self.spark, f"{self.path}/{commit.folder}/{self._DELIVERED}").create()
+        self._records().append(messages.select(*_key_and_value(), *brought), delivery)
+
+    def _records(self) -> AppendTable:
+        return AppendTable(self.spark, self.path, self.RECORD_SCHEMA)
 
     def _stream_all(self) -> DataFrame:
-        # The pattern steps into each delivery's mark and out again, so it matches only deliveries that have one.
-        # The backslash keeps the two dots from being simplified away before the match.
-        delivered = f"{escape_pattern(self.path)}/commit=*/attempt=*/{self._DELIVERED}*/.\\."
-        return self._to_messages(file_stream(self.spark, self.options).schema(self.RECORD_SCHEMA).parquet(delivered))
+        reader = file_stream(self.spark, self.options).schema(self.RECORD_SCHEMA)
+        return self._to_messages(reader.parquet(self._records().committed_pattern))
 
     @staticmethod
     def _to_messages(records: DataFrame) -> DataFrame:

@@ -41,7 +41,8 @@ def run_filter(
     """
     messages = source.stream(starting_offsets, run.checkpoint)
     spark, query = messages.sparkSession, Statement(statement, window, time_column)
-    feed = WindowFeed(spark, f"{run.checkpoint}/windows", query, destination) if query.needs_whole_windows(messages) else None
+    is_grouped = query.needs_whole_windows(messages)
+    feed = WindowFeed(spark, f"{run.checkpoint}/windows", query, destination) if is_grouped else None
     dead_letters = dead_letters or DeadLetters(spark, f"{run.checkpoint}/dead-letters")
 
     def handle(batch: DataFrame, name: str) -> None:

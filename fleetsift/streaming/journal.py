@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetsift.functions.times import MICROS_PER_SECOND, micros_between, seconds, time_literal
 from fleetsift.operators.events import decode_events, is_decodable, run_statement
+from fleetsift.plans.skew import join_dimension
 from fleetsift.sources.tables import AppendTable
 from fleetsift.sources.topics import Source
 from fleetsift.streaming.runner import StreamRun
@@ -51,6 +52,22 @@ class Journal:
         if self.batches.exists() and (expired := source.expired_ranges(self.saved_offsets())) is not None:
             self.skipped.append(expired.subtract(self.skipped.read()))
 
+    def resumption(self, saved: DataFrame) -> DataFrame:
+        """How each partition went on after an outage, given the `saved_offsets` from before it.
+
+        It has the `saved_offset`, the offset that it `resumed_at`, whether the saved one had `expired`, and the
+        `messages` and `matches` of all runs.
+        """
+        first = F.col("first_offset")
+        batches = join_dimension(self.batches.read(), saved, ["partition_id"], "left")
+        totals = batches.groupBy("partition_id", "saved_offset").agg(
+            F.min(F.when(first >= F.coalesce("saved_offset", first), first)).alias("resumed_at"),
+            *(F.sum(name).alias(name) for name in ("messages", "matches")),
+        )
+        gaps = self.skipped.read().select("partition_id", "saved_offset", F.lit(True).alias("expired")).distinct()
+        report = totals.join(gaps, ["partition_id", "saved_offset"], "left").fillna({"expired": False})
+        return report.select("partition_id", "saved_offset", "resumed_at", "expired", "messages", "matches")
+
     def count_arrivals(self, messages: DataFrame, run: StreamRun) -> StreamingQuery:
         """Start a light query beside the filter that only counts, and so keeps ahead of it."""
 
@@ -112,10 +129,13 @@ class Journal:
             return F.least(F.greatest(micros_between(started, moment) / duration, F.lit(0)), F.lit(1))
 
         before, after = done_by(start), done_by(start + period)
-        # Rounding the running totals keeps the sum of the shares exact.
-        shares = [(F.round(F.col(name) * after) - F.round(F.col(name) * before)).cast("bigint").alias(name) for name in _COUNTS]
+
+        def share(name: str) -> Column:
+            """Rounding the running totals keeps the sum of the shares exact."""
+            return (F.round(F.col(name) * after) - F.round(F.col(name) * before)).cast("bigint").alias(name)
+
         return spread.select(
-            *("partition_id", start.alias("period_start"), *shares),
+            *("partition_id", start.alias("period_start"), *map(share, _COUNTS)),
             ((after - before) * duration / MICROS_PER_SECOND).alias("busy_seconds"),
             ((after - before) * F.col("messages")).alias("exact_messages"),
         )

@@ -53,6 +53,25 @@ class DeadLetters(BatchwiseAppendJob):
         return undecodable_messages(rows)
 
 
+class LandedUploads(BatchwiseAppendJob):
+    """Stores uploaded events unchanged. Readers see each delivery whole or not at all, on object stores too."""
+
+    SCHEMA = schemas.UPLOADED_EVENT_SCHEMA
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def manifest(self) -> DataFrame:
+        """What the table holds now, per date of receipt: rows, distinct events, and the bytes of their fields."""
+        field_bytes = sum(F.zeroifnull(F.octet_length(name)).cast("bigint") for name in schemas.EVENT_FIELDS)
+        by_date = self.read().groupBy(F.col("received_at").cast("date").alias("received_date"))
+        return by_date.agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct("event_id").alias("events"),
+            F.sum(field_bytes).alias("field_bytes"),
+        )
+
+
 class TopicArchive(AppendJob):
     """Stores every message unchanged, in one folder per date of its own time and one for null times."""
 

@@ -45,11 +45,12 @@ def test_rows_without_a_marker_stay_unseen_and_are_written_again(spark, tmp_path
     table, rows = AppendTable(spark, str(tmp_path), SCHEMA), frame_of(spark, [("a", 1)], SCHEMA)
     table.append(rows, "first")
     with monkeypatch.context() as outage, pytest.raises(ZeroDivisionError):
-        outage.setattr(Folder, "write_text", lambda folder, text: 1 / 0)
+        outage.setattr(Folder, "create", lambda folder: 1 / 0)
         table.append(rows, "second")
     assert len(list(tmp_path.glob("commit=second/*/*.parquet"))) == 1 and table.read().count() == 1
+    assert table.last_commit().name == "first" and spark.read.parquet(table.committed_pattern).count() == 1
 
-    (tmp_path / "_log/latest").write_text("cut o")
+    (tmp_path / "_latest").write_text("cut o")
     assert table.append(rows, "second").number == 2 and table.read().count() == 2
     assert ["commit=second" in path for path in table.superseded_paths()] == [True]
 
@@ -67,14 +68,13 @@ def test_an_append_after_many_commits_costs_what_the_second_does(spark, tmp_path
 
         return counted
 
-    for name in ("exists", "find", "read_text", "write_text"):
+    for name in ("exists", "create", "find", "read_text", "write_text"):
         monkeypatch.setattr(Folder, name, counting(getattr(Folder, name)))
     table.append(rows, "batch-2")
     early = calls.copy()
     for number in range(3, 3001):
-        (tmp_path / f"_log/{number}").mkdir()
-        (tmp_path / f"_log/{number}/0-batch-{number}").touch()
-    Folder(spark, f"{tmp_path}/_log/latest").write_text("3000")
+        (tmp_path / f"commit=batch-{number}/attempt={number}-0/_committed").mkdir(parents=True)
+    Folder(spark, f"{tmp_path}/_latest").write_text('[[3000, "0", "batch-3000"]]')
     calls.clear()
     assert table.append(rows, "batch-3001").number == 3001 and calls == early
 

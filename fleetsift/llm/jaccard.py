@@ -101,24 +101,28 @@ def _count_own_shingles(texts: DataFrame, shingle_words: int, threshold: Fractio
     """
     share = min(1.0, _PROOF_MARGIN * float(1 - threshold) + 0.01)
     greatest_counted = min(int(share * 2**64), 2**64 - 1) - 2**63
-    (text_bytes,) = texts.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()
-    tally = Tally(1, 2, shard_count(texts, share * text_bytes / _BYTES_PER_WORD), ordered_by=2)
+    rows, text_bytes = texts.agg(F.count("*"), F.zeroifnull(F.sum(F.octet_length("text")))).first()
+    records = share * text_bytes / _BYTES_PER_WORD
+    by_shingle = Tally(1, 2, shard_count(texts, records), ordered_by=2)
+    by_owner = Tally(1, 1, shard_count(texts, min(records, rows * by_shingle.shards)))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_text_bytes(batches, _BATCH_BYTES):
             counted = [own[own <= greatest_counted] for own in shingle_sets(batch["text"], shingle_words)]
             shingles = np.concatenate(counted).view(np.uint64)
             owners = np.repeat(batch["owner"].to_numpy().view(np.uint64), [len(own) for own in counted])
-            yield tally.deal([shingles, np.ones_like(shingles), owners])
+            yield by_shingle.deal([shingles, np.ones_like(shingles), owners])
 
     def sole_owners(shard: int, hashes: np.ndarray, columns: Columns) -> pa.RecordBatch:
         # Where a shingle has a single holder, the sum of its owners is that owner.
         _, holders, owners = columns
-        owners, own = np.unique(owners[holders == 1].view(np.int64), return_counts=True)
-        return pa.record_batch({"owner": owners, "own": own})
+        return by_owner.deal([owners[holders == 1], holders[holders == 1]])
 
-    counts = tally.finish(texts.select("owner", "text").mapInArrow(deal, BLOCK_SCHEMA), sole_owners, "owner long, own long")
-    return counts.groupBy("owner").agg(F.sum("own").alias("own"))
+    def totals(shard: int, hashes: np.ndarray, columns: Columns) -> pa.RecordBatch:
+        return pa.record_batch([column.view(np.int64) for column in columns], ["owner", "own"])
+
+    blocks = by_shingle.finish(texts.select("owner", "text").mapInArrow(deal, BLOCK_SCHEMA), sole_owners, BLOCK_SCHEMA)
+    return by_owner.finish(blocks, totals, "owner long, own long")
 
 
 def _profile(texts: DataFrame, shingle_words: int, threshold: Fraction) -> DataFrame:

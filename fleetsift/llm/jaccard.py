@@ -28,6 +28,8 @@ _BATCH_BYTES = 8 * 2**20
 _BYTES_PER_WORD = 6
 # How many times more of the shingles are counted than it takes to prove a wholly original text isolated.
 _PROOF_MARGIN = 1.6
+# Keeps rounding from ruling out a set that lies exactly on a bound.
+_SLACK = 1e-9
 
 
 def similar_groups(documents: DataFrame, shingle_words: int = 5, threshold: float = 0.75) -> DataFrame:
@@ -47,11 +49,12 @@ def similar_groups(documents: DataFrame, shingle_words: int = 5, threshold: floa
     )
     profiles = materialize(_profile(texts, shingle_words, exact_threshold)).frame
     points = materialize(_distinct_sets(profiles)).frame
-    regions = _starting_regions(points, exact_threshold)
-    placed = materialize(join_dimension(points.select("node", "weight", "elements"), regions, ["node"])).frame
-    findings = materialize(join_regions(placed, exact_threshold)).frame
+    placed = materialize(_starting_regions(points, exact_threshold)).frame
+    findings = materialize(join_regions(_assign_roles(placed), exact_threshold)).frame
 
-    linked = findings.groupBy("node").agg(F.sum("linked").alias("linked"))
+    # A set that isn't offered to itself still links to its own copies.
+    own_copies = placed.where("NOT may_be_smaller").select("node", "weight")
+    linked = findings.select("node", "linked").union(own_copies).groupBy("node").agg(F.sum("linked").alias("linked"))
     nodes = points.drop("elements").join(linked, "node", "left").join(connected_components(findings), "node", "left")
     nodes = materialize(
         nodes.select(
@@ -61,7 +64,8 @@ def similar_groups(documents: DataFrame, shingle_words: int = 5, threshold: floa
         )
     ).frame
     groups = nodes.groupBy("group").agg(F.min("least_id").alias("component_id"))
-    return join_dimension(profiles.drop("elements"), join_dimension(nodes, groups, ["group"]), ["digest"], "left").select(
+    verdicts = join_dimension(nodes, groups, ["group"])
+    return join_dimension(profiles.drop("elements"), verdicts, ["digest"], "left").select(
         *("doc_id", "n_shingles"),
         F.coalesce("component_id", "doc_id").alias("component_id"),
         F.zeroifnull("n_links").alias("n_links"),
@@ -148,18 +152,21 @@ def _profile(texts: DataFrame, shingle_words: int, threshold: Fraction) -> DataF
             )
 
     counted = join_dimension(texts, _count_own_shingles(texts, shingle_words, threshold), ["owner"], "left")
-    return counted.mapInArrow(describe, "doc_id long, row_key string, n_shingles long, digest binary, elements array<long>")
+    schema = "doc_id long, row_key string, n_shingles long, digest binary, elements array<long>"
+    return counted.mapInArrow(describe, schema)
 
 
 def _distinct_sets(profiles: DataFrame) -> DataFrame:
     """Rows with equal sets become one `node`, whose `weight` is their number."""
     by_digest = profiles.where(F.size("elements") > 0).groupBy("digest")
-    sets = by_digest.agg(F.count("*").alias("weight"), F.min("doc_id").alias("least_id"), F.first("elements").alias("elements"))
+    sets = by_digest.agg(
+        F.count("*").alias("weight"), F.min("doc_id").alias("least_id"), F.first("elements").alias("elements")
+    )
     return sets.withColumn("node", F.monotonically_increasing_id())
 
 
 def _starting_regions(points: DataFrame, threshold: Fraction) -> DataFrame:
-    """A `region` for each `node` that could link to another, the same for any two that do.
+    """The points that could link to another, with a `region` that is the same for any two that do.
 
     With shingles ordered from rare to common, two similar sets share one of their first few: the rarest that they
     have in common. Each node is tied to the first holder of each of those shingles, and a region is what hangs
@@ -172,5 +179,22 @@ def _starting_regions(points: DataFrame, threshold: Fraction) -> DataFrame:
     # Shingles with the same count and first holder are adjacent in the order, and so can be taken together.
     runs = shared.groupBy("node", "size", "holders", "neighbour").agg(F.count("*").alias("length"))
     from_here_on = F.expr("sum(length) OVER (PARTITION BY node ORDER BY holders DESC, neighbour DESC)")
-    ties = runs.withColumn("enough", from_here_on * threshold.denominator >= F.col("size").cast("long") * threshold.numerator)
-    return connected_components(ties.where("enough")).withColumnRenamed("component", "region")
+    share = F.col("from_here_on") / F.col("size") + _SLACK
+    ties = materialize(runs.withColumn("from_here_on", from_here_on).where(share >= float(threshold))).frame
+    signed = ties.groupBy("node").agg(
+        F.expr("transform(sort_array(collect_list(struct(holders, neighbour))), run -> xxhash64(run)) AS signatures"),
+        (F.max(share) >= float(2 * threshold / (1 + threshold))).alias("may_be_smaller"),
+    )
+    regions = signed.join(connected_components(ties).withColumnRenamed("component", "region"), "node")
+    return join_dimension(points.select("node", "weight", "elements"), regions, ["node"])
+
+
+def _assign_roles(placed: DataFrame) -> DataFrame:
+    """The smaller of two linked sets shares 2t / (1 + t) of itself, at threshold t. Two that can't aren't compared.
+
+    That spares the pairs among pages that differ in a little more than a link allows.
+    """
+    may_be_smaller, side = F.col("may_be_smaller"), F.col("side")
+    roles = {"home": may_be_smaller == side, "offered": may_be_smaller | side}
+    sides = placed.withColumn("side", F.explode(F.lit([True, False]))).withColumns(roles)
+    return sides.withColumn("region", F.concat_ws("/", "region", side.cast("int")))

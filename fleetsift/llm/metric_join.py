@@ -1,9 +1,8 @@
 """An exact similarity self-join of sets in the metric space of the Jaccard distance.
 
-A *region* is a sub-problem: find the links from its *home* sets to its *offered* sets. At first every set plays
-both parts. A region is split by choosing pivots. Each home set moves to the Voronoi cell of its nearest pivot, and
-each offered set is copied to all cells that it could have a link into. With `radius` the greatest distance of a
-link, the triangle inequality gives three rules:
+A *region* is a sub-problem: find the links from its *home* sets to its *offered* sets. It is split by choosing
+pivots. Each home set moves to the Voronoi cell of its nearest pivot, and each offered set is copied to all cells that
+it could have a link into. With `radius` the greatest distance of a link, the triangle inequality gives three rules:
 
 * A set can link into a cell only if that cell's pivot is at most 2 * radius further away than its nearest one.
 * Sets within radius / 2 of a pivot, its *core*, all link to each other. They are counted, never paired, so a huge
@@ -13,6 +12,9 @@ link, the triangle inequality gives three rules:
 A cell's core and its remaining *rim* are regions again. Large ones are split in turn for as long as that pays;
 the rest are compared exactly, in tiles of bounded size. A set is at home in one region at a time, so each of its
 links is counted once.
+
+Distances end at 1, so for a *stray* far from all pivots the first rule rules out nothing. Strays form a region of
+their own. If that is large, it is first broken up by what its sets have in common, and pivots are tried on the parts.
 """
 
 from fractions import Fraction
@@ -26,41 +28,46 @@ from pyspark.sql import functions as F
 from fleetsift.llm.arrays import list_array, list_views, offsets_of, run_starts
 from fleetsift.plans.limits import Limit
 from fleetsift.plans.scratch import materialize
-from fleetsift.plans.skew import join_dimension, task_count
+from fleetsift.plans.skew import join_dimension, join_many_to_many, task_count
 
 # About how many elements one side of a tile holds. A set counts as `_SET_LOAD` more, which bounds the pairs too.
 TILE_LOAD = Limit("spark.fleetsift.llm.tileLoad", 500_000)
 _SET_LOAD = 500
 
 _PIVOT_SAMPLE = 12
+_STRAYS = "strays"
+_POINT = ("node", "weight", "elements", "signatures")
 _COLUMNS_AT_ONCE = 4096
 # Rounding may widen a window or shrink a core by this much. Either only sends more pairs to the exact comparison.
 _SLACK = 1e-9
 
 
 def join_regions(points: DataFrame, threshold: Fraction) -> DataFrame:
-    """Link the sets of each `region` whose Jaccard similarity is at least `threshold`.
+    """Link each region's home sets to its offered sets whose Jaccard similarity is at least `threshold`.
 
-    `points` has `region`, a unique `node`, its `weight` and its `elements`: sorted, distinct and at least one.
-    The result has rows of `node`, `neighbour` and `linked`. As edges they connect exactly the nodes that links
-    connect, and a node's `linked` values sum to the weight of all nodes that it links to, its own included.
+    `points` has `region`, the roles `home` and `offered`, a `node` that is at home once, its `weight`, its
+    `elements` (distinct, at least one) and its `signatures`: numbers of which any two linked sets share one, ordered
+    from rare to common. The result has rows of `node`, `neighbour` and `linked`. As edges they connect exactly the
+    nodes that links connect, and a node's `linked` values sum to the weight of all offered nodes that it links to.
     """
     radius, tile_load = float(1 - threshold), TILE_LOAD.of(points)
-    rows = points.select(F.col("region").cast("string"), "node", "weight", "elements").withColumns(
-        {"home": F.lit(True), "offered": F.lit(True), "in_core": F.lit(False), "parent_pairs": F.lit(float("inf"))}
-    )
-    regions = materialize(_summarize(rows)).frame
+    rows = points.select(F.col("region").cast("string"), *_POINT, "home", "offered")
+    rows = rows.withColumns({"in_core": F.lit(False), "parent_pairs": F.lit(float("inf"))})
+    children = _split(rows, _choose_pivots(rows, _summarize(rows), radius), radius)
     findings = []
     while True:
-        rows = materialize(_split(rows, _choose_pivots(rows, regions, radius), radius)).frame
+        rows = materialize(children).frame
         regions = materialize(_summarize(rows)).frame
-        large = F.greatest("home_load", "offered_load") > tile_load
-        worth_splitting = large & (F.col("pairs") > 0) & (2 * F.col("pairs") <= F.col("parent_pairs"))
+        # Tiles cost as much as the larger side if the other fits into one. Otherwise, split while that halves the work.
+        of_strays, shrank = F.col("region").endswith(_STRAYS), 2 * F.col("pairs") <= F.col("parent_pairs")
+        worth_splitting = (F.least("home_load", "offered_load") > tile_load) & (shrank | of_strays)
         findings.append(_count_cores(rows, regions))
         findings.append(_compare_in_tiles(rows, regions.where((F.col("pairs") > 0) & ~worth_splitting), threshold))
         regions = regions.where(worth_splitting)
         if regions.isEmpty():
             return reduce(DataFrame.unionByName, findings)
+        children = _split(rows, _choose_pivots(rows, regions.where(~of_strays), radius), radius)
+        children = children.unionByName(_gather_strays(rows, regions.where(of_strays)))
 
 
 def _summarize(rows: DataFrame) -> DataFrame:
@@ -112,7 +119,9 @@ def _centres(sample: list[np.ndarray], reach: float) -> list[np.ndarray]:
 
 
 def _split(rows: DataFrame, pivots: DataFrame, radius: float) -> DataFrame:
-    """Deal the rows of the regions that have pivots to the cores and rims of their cells."""
+    """Deal the rows of the regions that have pivots to the cores and rims of their cells, and to the strays."""
+    home, offered, nearest = F.col("home"), F.col("offered"), F.col("nearest.distance")
+    reach = max(1 - 2 * radius, radius)
 
     def distance_to(pivot: Column) -> Column:
         return 2 - (F.size("elements") + F.size(pivot)) / F.size(F.array_union("elements", pivot))
@@ -120,29 +129,49 @@ def _split(rows: DataFrame, pivots: DataFrame, radius: float) -> DataFrame:
     def rank(distance: Column, cell: Column) -> Column:
         return F.struct(distance.alias("distance"), F.xxhash64("region", "node", cell), cell.alias("cell"))
 
-    measured = join_dimension(rows, pivots, ["region"]).withColumn("distances", F.transform("pivots", distance_to))
-    placed = (
-        measured.withColumn("nearest", F.array_min(F.transform("distances", rank)))
-        .select("*", F.posexplode("distances").alias("cell", "distance"))
-        .where(F.col("distance") <= F.col("nearest.distance") + 2 * radius + _SLACK)
-        .withColumn("core", F.explode(F.lit([True, False])))
+    def place(name: Column, home: Column, offered: Column, in_core: Column) -> Column:
+        region = F.concat_ws("/", "region", name).alias("region")
+        return F.struct(region, home.alias("home"), offered.alias("offered"), in_core.alias("in_core"))
+
+    def core_and_rim(distance: Column, cell: Column) -> Column:
+        at_home = home & (cell == F.col("nearest.cell")) & (nearest <= reach)
+        central, near_core = distance <= radius / 2 - _SLACK, distance <= 1.5 * radius + _SLACK
+        in_window = distance <= F.least(nearest + 2 * radius, F.lit(reach + radius)) + _SLACK
+        return F.array(
+            place(F.concat(cell, F.lit("c")), at_home & central, offered & near_core & ~central, offered & central),
+            place(cell, at_home & ~central, offered & in_window, F.lit(False)),
+        )
+
+    near_strays = nearest > reach - radius - _SLACK
+    strays = place(F.lit(_STRAYS), home & (nearest > reach), offered & near_strays, F.lit(False))
+    places = F.concat(F.flatten(F.transform("distances", core_and_rim)), F.array(strays))
+    return (
+        join_dimension(rows, pivots, ["region"])
+        .withColumn("distances", F.transform("pivots", distance_to))
+        .withColumn("nearest", F.array_min(F.transform("distances", rank)))
+        .select(*_POINT, F.col("pairs").alias("parent_pairs"), F.inline_outer(places))
+        .where("home OR offered OR in_core")
     )
-    core, offered, central = F.col("core"), F.col("offered"), F.col("distance") <= radius / 2 - _SLACK
-    return placed.select(
-        F.concat_ws("/", "region", 2 * F.col("cell") + core.cast("int")).alias("region"),
-        *("node", "weight", "elements"),
-        (F.col("home") & (F.col("cell") == F.col("nearest.cell")) & (central == core)).alias("home"),
-        (offered & (~core | ~central & (F.col("distance") <= 1.5 * radius + _SLACK))).alias("offered"),
-        (offered & core & central).alias("in_core"),
-        F.col("pairs").alias("parent_pairs"),
-    ).where("home OR offered OR in_core")
+
+
+def _gather_strays(rows: DataFrame, regions: DataFrame) -> DataFrame:
+    """Group home sets by their commonest signature. An offered set goes to the groups that it shares any with."""
+    strays = join_dimension(rows, regions.select("region", "pairs"), ["region"])
+    homes, offered = strays.where("home").withColumn("cell", F.element_at("signatures", -1)), strays.where("offered")
+    signature = F.explode("signatures").alias("signature")
+    wanted = homes.select("region", "cell", signature).distinct()
+    visits = join_many_to_many(offered.select("region", "node", signature), wanted, ["region", "signature"])
+    visitors = offered.join(visits.select("region", "node", "cell").distinct().hint("merge"), ["region", "node"])
+    both = homes.withColumn("offered", F.lit(False)).unionByName(visitors.withColumn("home", F.lit(False)))
+    region = F.concat_ws("/", "region", "cell").alias("region")
+    return both.select(*_POINT, F.col("pairs").alias("parent_pairs"), region, "home", "offered", "in_core")
 
 
 def _count_cores(rows: DataFrame, regions: DataFrame) -> DataFrame:
     cores = regions.where("core_weight > 0").select("region", "first_home", "core_weight")
-    return join_dimension(rows.where("home OR in_core").drop("elements"), cores, ["region"]).select(
-        "node", F.col("first_home").alias("neighbour"), (F.col("home").cast("int") * F.col("core_weight")).alias("linked")
-    )
+    members = join_dimension(rows.where("home OR in_core").select("region", "node", "home"), cores, ["region"])
+    linked = F.col("home").cast("int") * F.col("core_weight")
+    return members.select("node", F.col("first_home").alias("neighbour"), linked.alias("linked"))
 
 
 def _compare_in_tiles(rows: DataFrame, regions: DataFrame, threshold: Fraction) -> DataFrame:
@@ -155,10 +184,8 @@ def _compare_in_tiles(rows: DataFrame, regions: DataFrame, threshold: Fraction)
         offsets = pa.array(offsets_of(np.array([own.shape[1] for own in found])), pa.int32())
         return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(np.hstack(found), fields=list(finding)))
 
-    tile_load = TILE_LOAD.of(rows)
-    grids = regions.select(
-        "region", F.ceil(F.col("home_load") / tile_load).alias("high"), F.ceil(F.col("offered_load") / tile_load).alias("wide")
-    )
+    sides = (F.ceil(F.col(load) / TILE_LOAD.of(rows)) for load in ("home_load", "offered_load"))
+    grids = regions.select("region", *sides).toDF("region", "high", "wide")
     high, wide, tile = F.col("high"), F.col("wide"), F.col("tile")
     row, column = F.pmod(F.xxhash64("node"), high), F.pmod(F.xxhash64("node"), wide)
     across = F.when(F.col("home"), F.sequence(row * wide, row * wide + wide - 1)).otherwise(F.array())

@@ -9,7 +9,16 @@ from fleetsift.llm.jaccard import drop_near_copies, similar_groups
 from fleetsift.llm.metric_join import TILE_LOAD, join_regions
 from fleetsift.llm.tally import SHARD_RECORDS
 from fleetsift.plans.graphs import connected_components
-from tests.llm.corpus import LONG_TEXT, ODD_DOCUMENTS, assert_equals_its_sql, documents_of, own_rows, prose, table, write_tables
+from tests.llm.corpus import (
+    LONG_TEXT,
+    ODD_DOCUMENTS,
+    assert_equals_its_sql,
+    documents_of,
+    own_rows,
+    prose,
+    table,
+    write_tables,
+)
 from tests.support import frame_of, rows_of, settings
 
 
@@ -43,7 +52,9 @@ def test_sample_tables(spark, data_root):
 
 def test_odd_rows(spark, tmp_path):
     with settings(spark, {SHARD_RECORDS.setting: 50_000, TILE_LOAD.setting: 12_000}):
-        assert_equals_its_sql(spark, "near_copies", write_tables(spark, tmp_path, documents=ODD_DOCUMENTS + documents_of(TEXTS)))
+        assert_equals_its_sql(
+            spark, "near_copies", write_tables(spark, tmp_path, documents=ODD_DOCUMENTS + documents_of(TEXTS))
+        )
 
 
 def test_no_rows(spark):
@@ -51,14 +62,31 @@ def test_no_rows(spark):
 
 
 def test_one_whole_row_of_each_group_stays(spark):
-    kept = [(1, run_of(0, 50), "en", "web"), (2, run_of(100, 50), None, None), (3, "", "en", "web"), (4, None, "en", "web")]
+    kept = [
+        (1, run_of(0, 50), "en", "web"), (2, run_of(100, 50), None, None), (3, "", "en", "web"), (4, None, "en", "web")
+    ]
     dropped = [(None, run_of(0, 51), "en", "web"), (7, run_of(1, 50), "en", "web"), kept[1]]
     assert own_rows(drop_near_copies(table(spark, kept + dropped))) == Counter(kept)
 
 
 def points_of(spark, sets):
-    rows = [(0, node, 1 + node % 3, sorted(own)) for node, own in enumerate(sets)]
-    return frame_of(spark, rows, "region BIGINT, node BIGINT, weight BIGINT, elements ARRAY<BIGINT>")
+    """All in one region. A set's least quarter and one more element serve as its signatures."""
+    rows = [(0, node, 1 + node % 3, own, own[: len(own) // 4 + 1]) for node, own in enumerate(map(sorted, sets))]
+    schema = "region BIGINT, node BIGINT, weight BIGINT, elements ARRAY<BIGINT>, signatures ARRAY<BIGINT>"
+    return frame_of(spark, rows, schema).selectExpr("*", "true AS home", "true AS offered")
+
+
+@pytest.fixture
+def pairs_compared(monkeypatch):
+    """For each region that ends in tiles, its number of pairs."""
+    compared, compare = [], metric_join._compare_in_tiles
+
+    def noting(rows, regions, threshold):
+        compared.extend(row.pairs for row in regions.collect())
+        return compare(rows, regions, threshold)
+
+    monkeypatch.setattr(metric_join, "_compare_in_tiles", noting)
+    return compared
 
 
 @pytest.mark.parametrize("threshold", [Fraction(3, 4), Fraction(9, 10)])
@@ -72,7 +100,9 @@ def test_recursive_splits_lose_no_link_and_count_none_twice(spark, monkeypatch,
     assert len(splits) > 1
 
     links = [[b for b, other in enumerate(sets) if len(own & other) >= threshold * len(own | other)] for own in sets]
-    assert dict(findings.groupBy("node").sum("linked").collect()) == {a: sum(1 + b % 3 for b in own) for a, own in enumerate(links)}
+    assert dict(findings.groupBy("node").sum("linked").collect()) == {
+        a: sum(1 + b % 3 for b in own) for a, own in enumerate(links)
+    }
     labels = list(range(len(sets)))
     while labels != (labels := [min(labels[b] for b in own) for own in links]):
         continue
@@ -81,14 +111,21 @@ def test_recursive_splits_lose_no_link_and_count_none_twice(spark, monkeypatch,
     assert len(pairs) == len(set(labels)) == len({component for _, component in pairs})
 
 
-def test_a_large_group_of_close_variants_is_counted_without_forming_pairs(spark, monkeypatch):
-    compared, compare = [], metric_join._compare_in_tiles
+def test_a_large_group_of_close_variants_is_counted_without_forming_pairs(spark, pairs_compared):
+    sets = [set(range(100)) - {node % 100} | {1000 + node} for node in range(3000)]
+    findings = join_regions(points_of(spark, sets), Fraction(3, 4))
+    assert rows_of(findings.select("neighbour", "linked")) == {(0, 6000): 3000} and not pairs_compared
 
-    def noting(rows, regions, threshold):
-        compared.extend(row.pairs for row in regions.collect())
-        return compare(rows, regions, threshold)
 
-    monkeypatch.setattr(metric_join, "_compare_in_tiles", noting)
-    sets = [set(range(100)) - {node % 100} | {1000 + node} for node in range(3000)]
+def test_a_large_region_of_unrelated_sets_is_not_compared_pair_by_pair(spark, pairs_compared):
+    sets = [set(range(node // 2 * 100 + node % 2, node // 2 * 100 + 30)) for node in range(3000)]
     findings = join_regions(points_of(spark, sets), Fraction(3, 4))
-    assert rows_of(findings.select("neighbour", "linked")) == {(0, 6000): 3000} and not compared
+    linked = dict(findings.groupBy("node").sum("linked").collect())
+    assert linked == {node: 2 + node % 3 + (node ^ 1) % 3 for node in range(3000)} and sum(pairs_compared) < 10_000
+
+
+def test_pages_that_differ_just_too_much_are_not_compared_with_each_other(spark, pairs_compared):
+    texts = [run_of(0, 84), *(f"{run_of(0, 84)} {run_of(100 * number, 20)}" for number in range(1, 2001))]
+    groups = similar_groups(table(spark, documents_of(texts)))
+    assert rows_of(groups.select("component_id", "n_links")) == {(0, 2000): 1, (0, 1): 2000}
+    assert sum(pairs_compared) < 10_000

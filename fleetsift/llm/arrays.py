@@ -1,6 +1,6 @@
 """Small NumPy and Arrow helpers for code that runs inside tasks."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -64,6 +64,10 @@ def portions(sizes: np.ndarray, budget: int) -> Iterator[slice]:
     return map(slice, starts, [*starts[1:], len(sizes)])
 
 
+def in_parts(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    return (batch[start : start + rows] for batch in batches for start in range(0, len(batch), rows))
+
+
 def sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * values)
 

@@ -130,7 +130,7 @@ def drop_exact_copies(documents: DataFrame) -> DataFrame:
 
 
 def _locator() -> Column:
-    return F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")).alias("locator")
+    return F.struct("_metadata.file_path", "_metadata.row_index").cast(_LOCATOR).alias("locator")
 
 
 def _group_summary() -> tuple[Column, Column]:

@@ -19,6 +19,11 @@ def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
+def readable_text() -> Column:
+    """The whole text for code that decodes it. Bytes that aren't UTF-8 read as U+FFFD."""
+    return F.make_valid_utf8(whole_text())
+
+
 def row_key(*others: str) -> Column:
     """A short name for a document, never null. Rows share it if they agree in `doc_id`, `text` and `others`."""
     return F.concat_ws(":", F.col("doc_id").cast("string"), F.hex(F.xxhash64(whole_text(), *others)))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetsift.llm.arrays import sigmoid
-from fleetsift.llm.frames import ship, training_sample, whole_text
+from fleetsift.llm.frames import readable_text, ship, training_sample
 
 UNDETERMINED = "und"
 
@@ -107,8 +107,8 @@ class LanguageIdentifier:
     families: OneVersusOne
     languages: dict[str, OneVersusOne]
 
-    def identify(self, text: str | None) -> dict:
-        if text is None or not self.languages:
+    def identify(self, text: str) -> dict:
+        if not (self.languages and any(map(str.isalpha, text))):
             return {"lang_pred": UNDETERMINED, "score": 0.0, "family": UNDETERMINED}
         features = gram_features(text)
         family, family_confidence = self.families.choose(features)
@@ -116,10 +116,6 @@ class LanguageIdentifier:
         return {"lang_pred": language, "score": family_confidence * confidence, "family": family}
 
 
-def _has_letter() -> Column:
-    return whole_text().rlike(r"\p{L}")
-
-
 def train_identifier(
     labelled: DataFrame,
     families: Mapping[str, Sequence[str]] = FAMILIES,
@@ -131,11 +127,11 @@ def train_identifier(
     Rows with a null `lang` or without a letter teach nothing, and repeated ones count once. Each text also
     gives two short excerpts, so that the margins hold for texts of a few words.
     """
-    usable = labelled.where(F.col("lang").isNotNull() & _has_letter())
-    sample = training_sample(usable.select(F.col("lang").alias("label"), "text"), sample_rows, sample_bytes)
+    examples = labelled.select(F.col("lang").cast("string").alias("label"), readable_text().alias("text"))
+    sample = training_sample(examples.dropna().where(F.col("text").rlike(r"\p{L}")), sample_rows, sample_bytes)
     family_of = {language: family for family, languages in families.items() for language in languages}
     by_family: dict[str, list[tuple[str, Features]]] = {}
-    for language, text in zip(sample["label"].to_pylist(), _decoded(sample["text"])):
+    for language, text in zip(sample["label"].to_pylist(), map(str, sample["text"])):
         words = text.split()
         excerpts = [" ".join(words[len(words) // size :][:size]) for size in _EXCERPT_WORDS]
         examples = by_family.setdefault(family_of.get(language, language), [])
@@ -146,11 +142,7 @@ def train_identifier(
     )
 
 
-def _decoded(texts: pa.Array | pa.ChunkedArray) -> Iterator[str | None]:
-    return (text.as_py().decode(errors="replace") if text.is_valid else None for text in texts.cast(pa.large_binary()))
-
-
-def language_of_text(spark: SparkSession, identifier: LanguageIdentifier) -> Column:
+def _language_of_text(spark: SparkSession, identifier: LanguageIdentifier) -> Column:
     """A struct of `lang_pred`, `score` and `family` for the column `text`."""
     load = ship(spark, identifier)
     verdict = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "family": pa.string()})
@@ -159,10 +151,10 @@ def language_of_text(spark: SparkSession, identifier: LanguageIdentifier) -> Col
     def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = load()
         for texts in batches:
-            yield pa.array([model.identify(text) for text in _decoded(texts)], verdict)
+            yield pa.array([model.identify(text.as_py()) for text in texts], verdict)
 
     # Marked so that a filter on the result doesn't make Spark evaluate it twice.
-    return identify.asNondeterministic()(F.when(_has_letter(), whole_text()))
+    return identify.asNondeterministic()(readable_text())
 
 
 def identify_languages(documents: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
@@ -171,13 +163,13 @@ def identify_languages(documents: DataFrame, identifier: LanguageIdentifier) ->
     Only the text is judged, whole at any length. A text that is null or has no letter is `und` with score 0, as
     is every text if the identifier had nothing to learn from. An exact tie goes to the first language by code.
     """
-    verdict = language_of_text(documents.sparkSession, identifier)
+    verdict = _language_of_text(documents.sparkSession, identifier)
     return documents.select("doc_id", verdict.alias("verdict")).select("doc_id", "verdict.*")
 
 
 def keep_identified(documents: DataFrame, identifier: LanguageIdentifier, min_score: float = 0.5) -> DataFrame:
     """The documents, all columns unchanged, whose language is determined with at least `min_score`."""
-    verdict = language_of_text(documents.sparkSession, identifier)
+    verdict = _language_of_text(documents.sparkSession, identifier)
     judged = documents.select(F.struct("*").alias("row"), verdict.alias("verdict"))
     accepted = (F.col("verdict.lang_pred") != UNDETERMINED) & (F.col("verdict.score") >= min_score)
     return judged.where(accepted).select("row.*")

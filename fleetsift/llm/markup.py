@@ -17,7 +17,9 @@ _CLOSED_BY_SIBLING = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td"
 _CLOSED_BY_SIBLING["tr"] = {"td", "th", "tr"}
 
 # Elements, and words in a class, id or role, that mark the furniture of a page rather than its content.
-_FURNITURE_TAGS = frozenset("aside audio button canvas dialog footer form header menu nav object select svg video".split())
+_FURNITURE_TAGS = frozenset(
+    "aside audio button canvas dialog footer form header menu nav object select svg video".split()
+)
 _FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies dialog footer header masthead menu modal nav navbar navigation newsletter notice "

@@ -92,9 +92,10 @@ def _measure(documents: DataFrame, quality: Column | None) -> DataFrame:
     given = (F.lit(None) if quality is None else quality).cast("double").alias("given")
     rows = documents.select("doc_id", F.col("source").cast("string"), row_key("source").alias("row_key"), given, "text")
     counted = rows.mapInArrow(count_words, f"{rows.drop('text').schema.toDDL()}, size long, variety double")
+    weight = F.nanvl("variety" if quality is None else "given", F.lit(0))
     return counted.select(
         *("doc_id", "source", "row_key", "size"),
-        F.greatest(F.nanvl("variety" if quality is None else "given", F.lit(0)), F.lit(_LEAST_QUALITY)).alias("quality"),
+        F.greatest(weight, F.lit(_LEAST_QUALITY)).alias("quality"),
         # Never null, and sorts like the source with null last.
         F.coalesce(F.concat(F.lit("0"), "source"), F.lit("1")).alias("group"),
         # Lets a range boundary fall between equal rows, which are interchangeable.

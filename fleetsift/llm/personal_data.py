@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from fleetsift.llm.frames import ship, training_sample, whole_text
+from fleetsift.llm.frames import readable_text, ship, training_sample, whole_text
 from fleetsift.llm.tagger import PADDING, Tagger, symbols_of
 from fleetsift.llm.words import by_text_bytes
 
@@ -81,7 +81,11 @@ def is_valid(kind: str, text: str) -> bool:
 
 
 def train_tagger(
-    documents: DataFrame, spans: Column | None = None, sample_rows: int = 4000, sample_bytes: int = 16 * 2**20, steps: int = 300
+    documents: DataFrame,
+    spans: Column | None = None,
+    sample_rows: int = 4000,
+    sample_bytes: int = 16 * 2**20,
+    steps: int = 300,
 ) -> Tagger | None:
     """Learn from at most `sample_rows` whole texts of `sample_bytes` in all. Without any labelled span, give None.
 
@@ -90,12 +94,12 @@ def train_tagger(
     """
     promising = whole_text().rlike("[0-9@]") if spans is None else F.coalesce(F.size(spans) > 0, F.lit(False))
     given = F.lit(None).cast("string") if spans is None else spans
-    examples = documents.select(promising.alias("label"), F.make_valid_utf8(whole_text()).alias("text"), given.alias("spans"))
+    examples = documents.select(promising.alias("label"), readable_text().alias("text"), given.alias("spans"))
     sample = training_sample(examples, sample_rows, sample_bytes).to_pylist()
-    labelled = [
-        (row["text"], list(shaped_spans(row["text"])) if spans is None else [tuple(span.values()) for span in row["spans"] or ()])
-        for row in sample
-    ]
+    if spans is None:
+        labelled = [(row["text"], list(shaped_spans(row["text"]))) for row in sample]
+    else:
+        labelled = [(row["text"], [tuple(span.values()) for span in row["spans"] or ()]) for row in sample]
     if not any(own for _, own in labelled):
         return None
     return Tagger.fit(_TrainingWindows(labelled).draw, len(KINDS) + 1, steps)
@@ -115,7 +119,8 @@ class _TrainingWindows:
                 by_kind.setdefault(kind, []).append((kind, origin + start, origin + end))
             origin += len(text) + _WINDOW
         self._by_kind = list(by_kind.values())
-        self._other_digits = np.flatnonzero((self._symbols >= ord("0")) & (self._symbols <= ord("9")) & (self._tags == 0))
+        is_digit = (self._symbols >= ord("0")) & (self._symbols <= ord("9"))
+        self._other_digits = np.flatnonzero(is_digit & (self._tags == 0))
 
     def draw(self, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
         symbols, tags = np.stack([self._window(random) for _ in range(_BATCH_WINDOWS)], axis=2)
@@ -158,7 +163,7 @@ def find_personal_data(documents: DataFrame, tagger: Tagger | None) -> DataFrame
             tagged = model.tag(texts) if model else [[] for _ in texts]
             yield pa.record_batch([batch["doc_id"], list(map(_reconcile, texts, tagged))], schema=_RESULT_FIELDS)
 
-    rows = documents.select(F.col("doc_id").cast("long"), F.make_valid_utf8(whole_text()).alias("text"))
+    rows = documents.select(F.col("doc_id").cast("long"), readable_text().alias("text"))
     return rows.mapInArrow(find, from_arrow_schema(_RESULT_FIELDS))
 
 

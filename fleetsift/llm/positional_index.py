@@ -105,7 +105,9 @@ class PositionalIndex:
         index = self.spark.read.schema(from_arrow_schema(_INDEX_FIELDS)).parquet(self.path)
         needed = index.join(F.broadcast(self.spark.createDataFrame(terms)), "term", "left_semi")
         by_segment = needed.repartition(task_count(needed), "segment").groupBy("segment")
-        return by_segment.applyInArrow(lambda rows: _search_segment(rows, load(), slop), from_arrow_schema(_RESULT_FIELDS))
+        return by_segment.applyInArrow(
+            lambda rows: _search_segment(rows, load(), slop), from_arrow_schema(_RESULT_FIELDS)
+        )
 
 
 def _invert_segment(segment: int, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:

@@ -10,7 +10,8 @@ runs AS (
     SELECT row_no, place, n_words,
            concat_ws(' ', word, lead(word, 1) OVER own, lead(word, 2) OVER own, lead(word, 3) OVER own,
                      lead(word, 4) OVER own) AS shingle
-    FROM (SELECT row_no, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts)
+    FROM (SELECT row_no, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place
+          FROM texts)
     WINDOW own AS (PARTITION BY row_no ORDER BY place)
 ),
 shingles AS MATERIALIZED (SELECT DISTINCT row_no, shingle FROM runs WHERE place <= greatest(n_words - 4, 1)),

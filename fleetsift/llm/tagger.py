@@ -134,7 +134,7 @@ class Tagger:
         return np.block(list(map(list, zip(*parts))))
 
     def _steps(self, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """Inputs, gate values, cell, squashed cell and state of both directions at each step. Padding clears the cell."""
+        """Each step's inputs, gates, mask, cell, squashed cell and state, both ways. Padding clears the cell."""
         table = np.ascontiguousarray((self.characters + self.types[_TYPE]).T)
         both = np.stack([symbols, symbols[::-1]], axis=1)
         real = (both != PADDING).astype(np.float32)[:, :, None]
@@ -189,7 +189,9 @@ class Tagger:
         return loss, [d_characters, d_types, d_weights, d_readout, d_scores.sum(axis=(0, 2))[:, None], d_transitions]
 
 
-def _tagging_loss(scores: np.ndarray, tags: np.ndarray, transitions: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+def _tagging_loss(
+    scores: np.ndarray, tags: np.ndarray, transitions: np.ndarray
+) -> tuple[float, np.ndarray, np.ndarray]:
     """The CRF's negative log likelihood by the forward-backward algorithm, plus each character's own cross entropy.
 
     The second term makes the network sure of ordinary text by itself, which leaves little for Viterbi to decide.

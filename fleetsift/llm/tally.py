@@ -56,10 +56,11 @@ class Tally:
         """Call `use` once for every shard, empty or not, with its number, ascending key hashes and summed records."""
         spans = self._spans()
         for span, narrower in zip(spans, spans[1:]):
-            task = F.col("shard") + F.pmod(F.hash(F.spark_partition_id()), F.least(F.lit(span), self.shards - F.col("shard")))
-            onward = self._forward(narrower)
-            blocks = self._each_shard(blocks.withColumn("shard", task), onward, BLOCK_SCHEMA)
-        every_shard = blocks.sparkSession.range(self.shards, numPartitions=1).select(F.col("id").cast("int").alias("shard"))
+            # A block for a run of shards may go to any task of that run; the sender's number picks one.
+            run = F.least(F.lit(span), self.shards - F.col("shard"))
+            relay = F.col("shard") + F.pmod(F.hash(F.spark_partition_id()), run)
+            blocks = self._each_shard(blocks.withColumn("shard", relay), self._forward(narrower), BLOCK_SCHEMA)
+        every_shard = blocks.sparkSession.range(self.shards, numPartitions=1).selectExpr("int(id) AS shard")
         return self._each_shard(blocks.unionByName(every_shard, allowMissingColumns=True), use, schema)
 
     def _spans(self) -> list[int]:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from fleetsift.llm.arrays import in_parts
 from fleetsift.llm.frames import whole_text
 from fleetsift.llm.markup import CONTAINERS, Block, Element, Page, parse
 from fleetsift.plans.scratch import materialize
@@ -32,6 +33,8 @@ _MAIN_SHARE = 2 / 3
 _MARKED_SHARE = 0.1
 _MENU_LINK_SHARE = 0.6
 
+_LAYOUT = "class_id long, tokens array<long>, parent long, gap int"
+
 
 def deduce_templates(pages: DataFrame, min_pages: int = 3, min_share: float = 0.1) -> DataFrame:
     """One row per valid class: `host`, `class_id`, its `tokens` in order (an element's twice), the `parent` class
@@ -44,15 +47,15 @@ def deduce_templates(pages: DataFrame, min_pages: int = 3, min_share: float = 0.
     hosted = _hosted(pages).select("host", "html", F.xxhash64("html").alias("page"))
     classes = materialize(_frequent_classes(hosted, min_pages, min_share)).frame
     by_host = classes.groupBy("host").agg(F.collect_list(F.struct("class_id", "tokens")).alias("template"))
-    layout = "class_id long, tokens array<long>, parent long, gap int"
-    observed = _map_pages(
-        join_dimension(hosted, by_host, ["host"]), ["host", "page"], f"layouts array<struct<{layout}>>, vote long", _observe
-    )
+    candidates = join_dimension(hosted, by_host, ["host"])
+    observed = _map_pages(candidates, ["host", "page"], f"layouts array<struct<{_LAYOUT}>>, vote long", _observe)
     observed = materialize(observed.dropDuplicates(["host", "page"])).frame
 
-    layouts = observed.select("host", F.inline("layouts")).groupBy("host", *StructType.fromDDL(layout).names).count()
-    valid = layouts.join(classes.drop("tokens"), ["host", "class_id"]).where(F.col("count") >= _AGREEMENT * F.col("pages"))
-    votes = observed.groupBy("host", "vote").count().join(classes.withColumn("vote", F.explode("tokens")), ["host", "vote"])
+    layouts = observed.select("host", F.inline("layouts"))
+    layouts = layouts.groupBy(*layouts.columns).count().join(classes.drop("tokens"), ["host", "class_id"])
+    valid = layouts.where(F.col("count") >= _AGREEMENT * F.col("pages"))
+    eligible = classes.select("host", "class_id", "pages", F.explode("tokens").alias("vote"))
+    votes = observed.groupBy("host", "vote").count().join(eligible, ["host", "vote"])
     elected = votes.where(2 * F.col("count") > F.col("pages")).groupBy("host", "class_id")
     elected = elected.agg(F.sort_array(F.collect_list("vote")).alias("article_tokens"))
     return materialize(valid.drop("count").join(elected, ["host", "class_id"], "left")).frame
@@ -71,8 +74,9 @@ def extract_main_text(pages: DataFrame, templates: DataFrame) -> DataFrame:
 def extract_slots(pages: DataFrame, templates: DataFrame) -> DataFrame:
     """Every block that isn't template: `page_id`, `url`, `position`, `text`, and as `slot` the template token before
     it (null without one). The same slot holds the same kind of data on all pages of a host."""
-    rows = _map_pages(_with_templates(pages, templates), ["page_id", "url"], "slots array<struct<slot long, text string>>", _slots)
-    return rows.select("page_id", "url", F.posexplode("slots").alias("position", "slot")).select("page_id", "url", "position", "slot.*")
+    page = ["page_id", "url"]
+    rows = _map_pages(_with_templates(pages, templates), page, "slots array<struct<slot long, text string>>", _slots)
+    return rows.select(*page, F.posexplode("slots").alias("position", "slot")).select(*page, "position", "slot.*")
 
 
 @dataclass(frozen=True)
@@ -96,19 +100,22 @@ def _with_templates(pages: DataFrame, templates: DataFrame) -> DataFrame:
     return join_dimension(_hosted(pages), templates.groupBy("host").agg(classes.alias("template")), ["host"], "left")
 
 
-def _map_pages(pages: DataFrame, kept: list[str], added: str, describe: Callable[[Page, _Template], tuple]) -> DataFrame:
+def _map_pages(
+    pages: DataFrame, kept: list[str], added: str, describe: Callable[[Page, _Template], tuple]
+) -> DataFrame:
     """The `kept` columns, and the `added` ones that `describe` makes of each page and its host's `template`."""
     schema = StructType([*pages.select(*kept).schema, *StructType.fromDDL(added)])
     fields = to_arrow_schema(schema)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (whole[start : start + 1000] for whole in batches for start in range(0, len(whole), 1000)):
+        for batch in in_parts(batches, rows=1000):
             templates, results = {}, []
             for row, host in enumerate(batch["host"].to_pylist()):
                 if host not in templates:
                     classes = batch["template"][row].as_py() if "template" in batch.schema.names else None
                     templates[host] = _Template.of(classes or [])
-                results.append(describe(parse(batch["html"][row].as_py().decode("utf-8-sig", "replace")), templates[host]))
+                page = parse(batch["html"][row].as_py().decode("utf-8-sig", "replace"))
+                results.append(describe(page, templates[host]))
             yield pa.record_batch([*(batch[name] for name in kept), *zip(*results)], schema=fields)
 
     return pages.mapInArrow(apply, schema)
@@ -130,7 +137,8 @@ def _frequent_classes(hosted: DataFrame, min_pages: int, min_share: float) -> Da
     # Every page has a root element, so the most widespread token counts the host's pages.
     sized = join_dimension(repeated, repeated.groupBy("host").agg(F.max("pages").alias("host_pages")), ["host"])
     classes = sized.where(F.col("pages") >= min_share * F.col("host_pages")).groupBy("host", "class_id", "pages")
-    return classes.agg(F.collect_list("token").alias("tokens"), F.bool_or("is_markup").alias("markup")).where("markup").drop("markup")
+    classes = classes.agg(F.collect_list("token").alias("tokens"), F.bool_or("is_markup").alias("has_markup"))
+    return classes.where("has_markup").drop("has_markup")
 
 
 def _observe(page: Page, candidates: _Template) -> tuple:
@@ -155,7 +163,8 @@ def _observe(page: Page, candidates: _Template) -> tuple:
         unfinished[name] = unfinished.get(name, 0) + 1
         if unfinished[name] == len(order[name]):
             del unfinished[name]
-    layouts = [(name, order[name], *own.pop()) for name, own in places.items() if len(own) == 1 and name not in crossing]
+    nested = (name for name, own in places.items() if len(own) == 1 and name not in crossing)
+    layouts = [(name, order[name], *places[name].pop()) for name in nested]
     return layouts, _likeliest_article(page, _content_blocks(page), candidates).token
 
 
@@ -194,8 +203,8 @@ def _likeliest_article(page: Page, blocks: list[Block], template: _Template) ->
         marked = max((element for element in page.elements if element.tag == tag), key=weight.get, default=None)
         if marked and weight[marked] >= _MARKED_SHARE * weight[root]:
             return marked
-    holders = (own for own in reversed(page.elements) if own.tag in CONTAINERS and weight[own] > _MAIN_SHARE * weight[root])
-    return next(holders, root)
+    containers = (own for own in reversed(page.elements) if own.tag in CONTAINERS)
+    return next((own for own in containers if weight[own] > _MAIN_SHARE * weight[root]), root)
 
 
 def _main_text(page: Page, template: _Template) -> tuple:

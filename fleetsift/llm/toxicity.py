@@ -16,9 +16,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetsift.llm.arrays import distinct, portions, sigmoid
-from fleetsift.llm.frames import ship, training_sample, whole_text
-from fleetsift.llm.language import LanguageIdentifier, language_of_text
+from fleetsift.llm.arrays import portions, sigmoid
+from fleetsift.llm.frames import readable_text, ship, training_sample
+from fleetsift.llm.language import LanguageIdentifier
 from fleetsift.llm.words import NOT_ALPHANUMERIC, Words
 from fleetsift.plans.scratch import materialize
 from fleetsift.plans.skew import join_dimension
@@ -32,6 +32,9 @@ _WORD_SIZE = len(_STEM_BYTES) * _DIMENSIONS
 # Which of a window's inputs each filter sees.
 _REACH = np.arange(max(_WIDTHS) * _WORD_SIZE) < np.repeat(_WIDTHS, _FILTERS_PER_WIDTH)[:, None] * _WORD_SIZE
 
+# For the starting evidence: the most that one text counts, and the standard deviations of doubt.
+_MOST_USES, _CERTAINTY = 3, 3.0
+
 _WORDS_AT_ONCE = 2**16
 _BATCH_BYTES = 2**21
 # Thresholds are tried in steps of a tenth, between minus and plus this log-odds.
@@ -78,7 +81,7 @@ class ToxicityNetwork:
         filters[::_FILTERS_PER_WIDTH, ::_DIMENSIONS] = 0.7
         output = 0.1 * random.standard_normal(len(filters), np.float32)
         output[::_FILTERS_PER_WIDTH] = 0.5
-        network = cls(buckets, embeddings, filters * _REACH, np.zeros(len(filters), np.float32), output, np.float32([-3]))
+        network = cls(buckets, embeddings, filters * _REACH, np.zeros_like(output), output, np.float32([-3]))
         rows = [network._rows(text) for text in texts]
         for step, example in enumerate(random.integers(len(rows), size=steps).tolist() if rows else ()):
             network._learn(rows[example], labels[example], rate=0.02 * (1 - step / steps))
@@ -130,29 +133,44 @@ class ToxicityNetwork:
         self.output_bias[:] -= step
 
 
-def _evidence(texts: Sequence[np.ndarray], labels: np.ndarray, certainty: float = 3.0) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets of two or more texts, and from 0 to 1 how far the toxic share of their texts surely lies above the
-    usual one, going by the lower end of its Wilson interval."""
-    used = [distinct(text.ravel()) for text in texts]
-    buckets, holders = np.unique(np.concatenate([np.empty(0, np.int32), *used]), return_counts=True)
-    buckets, holders = buckets[holders > 1], holders[holders > 1]
-    in_toxic = np.sort(np.concatenate([np.empty(0, np.int32), *(own for own, label in zip(used, labels) if label)]))
-    toxic = np.searchsorted(in_toxic, buckets, "right") - np.searchsorted(in_toxic, buckets)
-    spread = certainty * np.sqrt(toxic * (holders - toxic) / holders + certainty**2 / 4)
-    least_share = (toxic + certainty**2 / 2 - spread) / (holders + certainty**2)
-    usual = toxic.sum() / (holders.sum() + 1)
+def _evidence(texts: Sequence[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets of two or more texts, and from 0 to 1 how far the toxic share of their uses surely lies above the
+    usual one, going by the lower end of its Wilson interval.
+
+    A text uses a bucket once for each of its distinct words that has it, up to a few, so repetition proves nothing.
+    """
+    if not texts:
+        return np.empty(0, np.int32), np.empty(0)
+    per_text = [np.unique(text[np.unique(text[:, 0], return_index=True)[1]], return_counts=True) for text in texts]
+    used, times = map(np.concatenate, zip(*((own, np.minimum(n, _MOST_USES).astype(np.uint8)) for own, n in per_text)))
+    in_toxic = np.repeat(labels, [len(own) for own, _ in per_text])
+    buckets, holders = np.unique(used, return_counts=True)
+    buckets = buckets[holders > 1]
+
+    def count(repeats: np.ndarray) -> np.ndarray:
+        ordered = np.sort(np.repeat(used, repeats))
+        return np.searchsorted(ordered, buckets, "right") - np.searchsorted(ordered, buckets)
+
+    uses, toxic = count(times), count(times * in_toxic)
+    spread = _CERTAINTY * np.sqrt(toxic * (uses - toxic) / uses + _CERTAINTY**2 / 4)
+    least_share = (toxic + _CERTAINTY**2 / 2 - spread) / (uses + _CERTAINTY**2)
+    usual = toxic.sum() / (uses.sum() + 1)
     return buckets, np.maximum(least_share - usual, 0) / (1 - usual)
 
 
 def train_network(
-    documents: DataFrame, labels: DataFrame, sample_rows: int = 8000, sample_bytes: int = 32 * 2**20, steps: int = 12_000
+    documents: DataFrame,
+    labels: DataFrame,
+    sample_rows: int = 8000,
+    sample_bytes: int = 32 * 2**20,
+    steps: int = 12_000,
 ) -> ToxicityNetwork:
     """Learn from at most `sample_rows` labelled whole texts of `sample_bytes` in all, half of either class.
 
     `labels` has `doc_id` and `toxic`. Rows with a null in either are ignored, and a document with conflicting labels
     is toxic. Without any labelled text, every text gets the same low score.
     """
-    texts = documents.select("doc_id", F.make_valid_utf8(whole_text()).alias("text"))
+    texts = documents.select("doc_id", readable_text().alias("text"))
     labelled = join_dimension(texts, _one_label_each(labels), ["doc_id"]).select("label", "text")
     sample = training_sample(labelled, sample_rows, sample_bytes)
     buckets = list(_each_text_buckets(sample["text"].combine_chunks()))
@@ -164,17 +182,17 @@ def read_toxicity(documents: DataFrame, network: ToxicityNetwork, identifier: La
 
     Both come from the whole text alone. A null text counts as empty, and has the language `und`.
     """
-    load = ship(documents.sparkSession, network)
+    load = ship(documents.sparkSession, (network, identifier))
 
-    @F.arrow_udf("double")
-    def logit(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        model = load()
-        for texts in batches:
-            yield pa.array(map(model.logit, _each_text_buckets(texts)), pa.float64())
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own_network, own_identifier = load()
+        for batch in batches:
+            logits = list(map(own_network.logit, _each_text_buckets(batch["text"])))
+            languages = [own_identifier.identify(text.as_py())["lang_pred"] for text in batch["text"]]
+            yield pa.record_batch({"doc_id": batch["doc_id"], "logit": logits, "lang_pred": languages})
 
-    language = language_of_text(documents.sparkSession, identifier)["lang_pred"]
-    rows = documents.select("doc_id", logit(F.make_valid_utf8(whole_text())).alias("logit"), language.alias("lang_pred"))
-    return materialize(rows).frame
+    texts = documents.select(F.col("doc_id").cast("long"), readable_text().alias("text"))
+    return materialize(texts.mapInArrow(read, "doc_id long, logit double, lang_pred string")).frame
 
 
 def calibrate(readings: DataFrame, labels: DataFrame, cutoff: float) -> DataFrame:
@@ -188,7 +206,8 @@ def calibrate(readings: DataFrame, labels: DataFrame, cutoff: float) -> DataFram
     labelled = join_dimension(readings, _one_label_each(labels), ["doc_id"]).groupBy("lang_pred", step.alias("step"))
     # Raising the threshold above a step's documents turns its toxic ones into misses and spares its clean ones.
     counted = materialize(labelled.agg((F.count_if("label") - cutoff * F.count("*")).alias("change"))).frame
-    steps = counted.select("lang_pred").distinct().withColumn("step", F.explode(F.sequence(F.lit(-limit), F.lit(limit))))
+    languages = counted.select("lang_pred").distinct()
+    steps = languages.withColumn("step", F.explode(F.sequence(F.lit(-limit), F.lit(limit))))
     below = Window.partitionBy("lang_pred").orderBy("step").rangeBetween(Window.unboundedPreceding, -1)
     threshold = F.col("step") / _STEPS_PER_UNIT
     cost = F.zeroifnull(F.sum("change").over(below)) + F.abs(threshold - _log_odds(cutoff))
@@ -204,7 +223,8 @@ def score_toxicity(readings: DataFrame, thresholds: DataFrame, cutoff: float) ->
     """
     rows = join_dimension(readings, thresholds, ["lang_pred"], "left").fillna({"threshold": _log_odds(cutoff)})
     score = 1 / (1 + F.exp(F.col("threshold") - F.col("logit") - _log_odds(cutoff)))
-    return rows.select("doc_id", score.alias("score"), (score >= cutoff).cast("int").alias("predicted"), "lang_pred", "threshold")
+    predicted = (score >= cutoff).cast("int").alias("predicted")
+    return rows.select("doc_id", score.alias("score"), predicted, "lang_pred", "threshold")
 
 
 def _one_label_each(labels: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import datetime, timezone
-from itertools import chain, count
+from itertools import chain
 from typing import BinaryIO
 from urllib.parse import quote, unquote
 
@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from fleetsift.llm.arrays import in_parts
 from fleetsift.llm.files import new_file, open_file
 from fleetsift.llm.frames import whole_text
 from fleetsift.plans.scratch import materialize
@@ -58,33 +59,26 @@ class DamagedArchive(ValueError):
 
 
 def write_archives(
-    pages: DataFrame,
-    folder: str,
-    revisit_bytes: int = 1000,
-    archive_bytes: int = 2**30,
-    captured_at: datetime | None = None,
+    pages: DataFrame, folder: str, revisit_bytes: int = 1000, captured_at: datetime | None = None
 ) -> None:
     """Write one record per row of `pages` (`page_id`, `url`, `html`) into archives in the new `folder`.
 
     The payload is the whole html in UTF-8; null counts as empty. Of equal payloads of `revisit_bytes` or more, the
     row with the largest `page_id`, then `url`, is a response and the others are revisits of it. Null sorts first,
     and repeats of that very row are responses too. A null id is left out, and a null url is `about:blank`.
-    An archive is closed once it has `archive_bytes`. No rows give no archives.
+    Each partition that has rows becomes one archive, so Spark's partition sizes bound them.
     """
     folder = Folder(pages.sparkSession, folder).create_new()
     date = (captured_at or datetime.now(timezone.utc)).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for start in range(0, len(batch), 256) for row in batch[start : start + 256].to_pylist())
-        members = (_member(_record(date=date, **row)) for row in rows)
-        # Names follow from the partition, so a retried task replaces the archives of the lost one.
-        for number, first in zip(count(), members):
-            name = f"pages-{TaskContext.get().partitionId():06d}-{number:04d}.warc.gz"
+        parts = in_parts(batches, rows=256)
+        members = (_member(_record(date=date, **row)) for part in parts for row in part.to_pylist())
+        if first := next(members, None):
+            # The name follows from the partition, so a retried task replaces the archive of the lost one.
+            name = f"pages-{TaskContext.get().partitionId():06d}.warc.gz"
             with new_file(folder, name) as archive:
-                for member in chain([first], members):
-                    archive.write(member)
-                    if archive.tell() >= archive_bytes:
-                        break
+                archive.writelines(chain([first], members))
             yield pa.record_batch({"archive": [name]})
 
     rows = pages.select(
@@ -94,8 +88,8 @@ def write_archives(
     # SHA-256 decides what is equal: the archive's customary SHA-1 can be made to collide.
     rows = rows.withColumn("content", F.unhex(F.sha2("payload", 256)))
     by_content = rows.where(F.length("payload") >= revisit_bytes).groupBy("content")
-    originals = by_content.agg(F.max("page").alias("original"), F.count("*").alias("rows")).where("rows > 1").drop("rows")
-    planned = join_dimension(rows, originals, ["content"], "left")
+    repeated = by_content.agg(F.max("page").alias("original"), F.count("*").alias("rows")).where("rows > 1")
+    planned = join_dimension(rows, repeated.drop("rows"), ["content"], "left")
     planned.mapInArrow(write, "archive string").write.save(format="noop", mode="append")
 
 
@@ -107,7 +101,12 @@ def _record(page: dict, original: dict | None, content: bytes, payload: bytes, d
         return quote(of["url"] or b"about:blank", safe="!#$%&'()*+,/:;=?@[]")
 
     block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
-    headers = {"WARC-Type": "response", "WARC-Record-ID": record_id(page), "WARC-Date": date, "WARC-Target-URI": address(page)}
+    headers = {
+        "WARC-Type": "response",
+        "WARC-Record-ID": record_id(page),
+        "WARC-Date": date,
+        "WARC-Target-URI": address(page),
+    }
     if original in (None, page):
         block += payload
     else:
@@ -153,8 +152,9 @@ class Record:
             return None
         algorithm, _, value = self.headers[header].partition(":")
         try:
-            is_hex = len(value) == 2 * hashlib.new(algorithm).digest_size and "=" not in value
-            return algorithm, bytes.fromhex(value) if is_hex else base64.b32decode(value + "=" * (-len(value) % 8), True)
+            if len(value) == 2 * hashlib.new(algorithm).digest_size and "=" not in value:
+                return algorithm, bytes.fromhex(value)
+            return algorithm, base64.b32decode(value + "=" * (-len(value) % 8), casefold=True)
         except ValueError as error:
             raise DamagedArchive(f"unreadable {header}") from error
 

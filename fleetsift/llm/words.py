@@ -65,7 +65,7 @@ class Words:
 def by_text_bytes(batches: Iterable[pa.RecordBatch], budget: int) -> Iterator[pa.RecordBatch]:
     """Cut batches into even parts with about `budget` bytes of `text` at most. No text is cut."""
     for batch in batches:
-        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy() + 1
+        sizes = pc.binary_length(batch["text"].cast(pa.large_binary())).fill_null(0).to_numpy() + 1
         total = int(sizes.sum())
         for part in portions(sizes, total // (total // budget + 1) + 1):
             yield batch[part]

@@ -5,11 +5,21 @@ import pytest
 
 from fleetsift.llm.decontamination import drop_contaminated, find_contamination
 from fleetsift.llm.positional_index import SEARCH_BYTES, SEGMENT_BYTES, PositionalIndex
-from tests.llm.corpus import LONG_TEXT, ODD_DOCUMENTS, assert_equals_its_sql, documents_of, own_rows, table, write_tables
+from tests.llm.corpus import (
+    LONG_TEXT,
+    ODD_DOCUMENTS,
+    assert_equals_its_sql,
+    documents_of,
+    own_rows,
+    table,
+    write_tables,
+)
 from tests.support import settings
 
 QUESTION = [f"q{number}" for number in range(25)]
-ITEMS = [(10, " ".join(QUESTION)), (9, " ".join(QUESTION[5:17])), *[(2, "Short, item!")] * 2, (3, None), (4, "?!"), (None, "çà")]
+ITEMS = [(10, " ".join(QUESTION)), (
+    9, " ".join(QUESTION[5:17])
+), *[(2, "Short, item!")] * 2, (3, None), (4, "?!"), (None, "çà")]
 LEAKS = documents_of(
     [
         f"{LONG_TEXT} {'-'.join(QUESTION[3:18]).upper()}",
@@ -25,10 +35,14 @@ def test_sample_tables(spark, data_root):
     assert_equals_its_sql(spark, "benchmark_overlap", data_root / "sf0.01")
 
 
-@pytest.mark.parametrize("limits", [{}, {SEGMENT_BYTES.setting: 300, SEARCH_BYTES.setting: 200}], ids=["usual", "in blocks"])
+@pytest.mark.parametrize(
+    "limits", [{}, {SEGMENT_BYTES.setting: 300, SEARCH_BYTES.setting: 200}], ids=["usual", "in blocks"]
+)
 def test_odd_rows(spark, tmp_path, limits):
     with settings(spark, limits):
-        assert_equals_its_sql(spark, "benchmark_overlap", write_tables(spark, tmp_path, documents=LEAKS * 2 + CLEAN, benchmark=ITEMS))
+        assert_equals_its_sql(
+            spark, "benchmark_overlap", write_tables(spark, tmp_path, documents=LEAKS * 2 + CLEAN, benchmark=ITEMS)
+        )
 
 
 def test_only_the_rows_with_a_leak_go(spark):
@@ -63,7 +77,9 @@ def test_one_index_serves_phrase_and_proximity_searches(spark, tmp_path):
     index = PositionalIndex.build(table(spark, documents_of(map(" ".join, texts))), f"{tmp_path}/index")
     for slop in (0, 1, 3):
         found = index.search(table(spark, enumerate(map(" ".join, items)), "benchmark"), window=4, slop=slop).collect()
-        covered = Counter((row.doc_id, int(m.item_id), place) for row in found for m in row.matches for place in range(m.start, m.end))
+        covered = Counter(
+            (row.doc_id, int(m.item_id), place) for row in found for m in row.matches for place in range(m.start, m.end)
+        )
         assert covered and covered == Counter(
             (doc_id, item_id, place)
             for doc_id, words in enumerate(texts)

@@ -4,7 +4,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetsift.llm.exact_dedup import StreamingDeduplicator, drop_exact_copies, sha256
-from tests.llm.corpus import LONG_TEXT, ODD_DOCUMENTS, assert_equals_its_sql, documents_of, own_rows, table, write_tables
+from tests.llm.corpus import (
+    LONG_TEXT,
+    ODD_DOCUMENTS,
+    assert_equals_its_sql,
+    documents_of,
+    own_rows,
+    table,
+    write_tables,
+)
 from tests.support import arrow_table, deliver, plan_of, rows_of
 
 ROWS = ODD_DOCUMENTS + documents_of([LONG_TEXT, LONG_TEXT + "x", "a", "A", "a ", "é", "é", *["hot"] * 60])

@@ -48,7 +48,9 @@ class PlainModel:
     def scores(self, text):
         counts, mass = [self.words[token] for token in tokens_of(text)], self.words.total() + (len(self.words) + 1) / 2
         plain = sum(math.log10((count + 0.5) / mass) for count in counts)
-        return len(counts), sum(map(bool, counts)), plain, sum(math.log10(self.probability(gram)) for gram in self.grams(text))
+        return len(counts), sum(map(bool, counts)), plain, sum(
+            math.log10(self.probability(gram)) for gram in self.grams(text)
+        )
 
 
 @pytest.mark.parametrize("order", [1, 2, 5])
@@ -70,7 +72,9 @@ def test_odd_rows(spark, tmp_path):
     plain = PlainModel([row[1] for row, held in zip(rows, held_out) if not held], 3)
     result = queries.perplexity(spark, write_tables(spark, tmp_path, documents=rows)).collect()
     assert {row.train_tokens for row in result} == {plain.words.total()}
-    got = sorted((row.doc_id or 0, row.held_out, row.n_tokens, row.n_known, row.base_score, row.score) for row in result)
+    got = sorted(
+        (row.doc_id or 0, row.held_out, row.n_tokens, row.n_known, row.base_score, row.score) for row in result
+    )
     expected = sorted((row[0] or 0, held, *plain.scores(row[1])) for row, held in zip(rows, held_out))
     assert np.array(got) == pytest.approx(np.array(expected), rel=1e-9)
 

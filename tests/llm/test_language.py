@@ -25,7 +25,9 @@ def test_held_out_accuracy(spark, data_root):
 
 def test_relatives_are_told_apart_within_their_family(identifier):
     assert identifier.families.labels == ["germanic", "romance"]
-    assert {family: own.labels for family, own in identifier.languages.items()} == {"germanic": ["de", "en"], "romance": ["es", "fr"]}
+    assert {
+        family: own.labels for family, own in identifier.languages.items()
+    } == {"germanic": ["de", "en"], "romance": ["es", "fr"]}
     assert [identifier.identify(prose("new", 5, lang))["lang_pred"] for lang in SYLLABLES] == list(SYLLABLES)
 
 
@@ -55,7 +57,9 @@ def test_held_out_labels_are_not_learned_from(spark, tmp_path):
     honest = queries.language_id(spark, write_tables(spark, tmp_path / "honest", documents=LABELLED))
     held_out = {row.doc_id for row in honest.where("held_out").collect()}
     forged = [(n, text, "xx" if n in held_out else lang, lang) for n, text, lang, _ in LABELLED]
-    assert held_out and rows_of(honest) == rows_of(queries.language_id(spark, write_tables(spark, tmp_path, documents=forged)))
+    assert held_out and rows_of(honest) == rows_of(
+        queries.language_id(spark, write_tables(spark, tmp_path, documents=forged))
+    )
 
 
 def test_with_nothing_to_learn_from_everything_is_undetermined(spark):

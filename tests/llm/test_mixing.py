@@ -18,7 +18,7 @@ def plain_targets(sizes, weights, total):
     while True:
         rest = total - sum(2 * sizes[source] for source in capped)
         open_weight = sum(weight for source, weight in weights.items() if source not in capped)
-        targets = {source: 2 * size if source in capped else rest * weights[source] / open_weight for source, size in sizes.items()}
+        targets = {own: 2 * sizes[own] if own in capped else rest * weights[own] / open_weight for own in sizes}
         if not (above := {source for source in sizes if targets[source] > 2 * sizes[source]}):
             return targets
         capped |= above
@@ -52,7 +52,9 @@ def test_reruns_agree_and_the_mix_holds_what_the_plan_takes(spark):
 
 
 def test_a_partial_epoch_favours_quality_by_the_sampling_law(spark):
-    documents = spark.range(8000).selectExpr("id AS doc_id", "'word' AS text", "if(id < 6000, 'kept', 'other') AS source")
+    documents = spark.range(8000).selectExpr(
+        "id AS doc_id", "'word' AS text", "if(id < 6000, 'kept', 'other') AS source"
+    )
     quality = F.when(F.col("doc_id") % 2 == 0, 3).otherwise(1)
     taken = plan_mix(documents, Recipe({"kept": 1}, volume=0.3), quality).where("copies > 0")
     counts = rows_of(taken.select("source", "quality"))

@@ -26,7 +26,9 @@ def plain_spans(text):
         return [int(character) for character in found if character.isdigit()]
 
     def luhn(found):
-        return sum(d if place % 2 == 0 else 2 * d - 9 * (d > 4) for place, d in enumerate(digits(found)[::-1])) % 10 == 0
+        return sum(
+            d if place % 2 == 0 else 2 * d - 9 * (d > 4) for place, d in enumerate(digits(found)[::-1])
+        ) % 10 == 0
 
     rules = {
         "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
@@ -34,7 +36,9 @@ def plain_spans(text):
         "card": (r"[0-9]([ -]?[0-9])+", lambda found: 16 <= len(digits(found)) <= 19 and luhn(found)),
         "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda found: 8 <= len(digits(found)) <= 15),
     }
-    return [(kind, *m.span()) for kind, (shape, check) in rules.items() for m in re.finditer(shape, text) if check(m[0])]
+    return [
+        (kind, *m.span()) for kind, (shape, check) in rules.items() for m in re.finditer(shape, text) if check(m[0])
+    ]
 
 
 def item(kind, rng):
@@ -59,7 +63,9 @@ def tagger(spark):
 
 
 @settings(database=None, deadline=None, max_examples=500)
-@given(st.lists(st.sampled_from([*"a_@.- +(é", "0", "1.2", "256", "4111", "1111", "b@c.d", "4111111111111111"]), max_size=25))
+@given(st.lists(
+    st.sampled_from([*"a_@.- +(é", "0", "1.2", "256", "4111", "1111", "b@c.d", "4111111111111111"]), max_size=25
+))
 def test_the_linear_patterns_find_what_the_plain_ones_do(pieces):
     text = "".join(pieces)
     assert [span for span in shaped_spans(text) if is_valid(span[0], text[span[1] : span[2]])] == plain_spans(text)
@@ -73,14 +79,18 @@ def test_long_runs_take_linear_time():
 def test_held_out_spans_are_found_wherever_the_windows_are_cut(tagger):
     texts, spans = zip(*(planted(1000 + number, 55 + number % 23) for number in range(200)))
     assert sum(start < 448 < end for _, start, end in spans) > 10
-    exact = [found == [(KINDS.index(kind) + 1, start, end)] for found, (kind, start, end) in zip(tagger.tag(texts), spans)]
+    exact = [
+        found == [(KINDS.index(kind) + 1, start, end)] for found, (kind, start, end) in zip(tagger.tag(texts), spans)
+    ]
     assert np.mean(exact) > 0.95
     assert tagger.tag(texts[:20]) == [tagger.tag([text])[0] for text in texts[:20]]
 
 
 def test_the_tagger_adds_to_the_patterns_and_leaves_clean_texts_alone(spark, tagger):
     secrets = ["4111111111111111", "4111111111111112", "(212) 555-0187", "thing.4 [at] mail2.example.com"]
-    clean = ["and in 1999 the 2024-05-17 at 12:30 was 3.14 or 1,2500 ly", *(prose(seed, 200, "fr") for seed in range(30))]
+    clean = [
+        "and in 1999 the 2024-05-17 at 12:30 was 3.14 or 1,2500 ly", *(prose(seed, 200, "fr") for seed in range(30))
+    ]
     texts = [f"the ing {secret} ander ly" for secret in secrets] + clean
     found = {row.doc_id: row.spans for row in find_personal_data(table(spark, documents_of(texts)), tagger).collect()}
     kinds = [("card", True), ("card", False), ("phone", False), ("email", False)]
@@ -89,7 +99,9 @@ def test_the_tagger_adds_to_the_patterns_and_leaves_clean_texts_alone(spark, tag
 
 
 def test_odd_rows(spark, tmp_path):
-    rows = ODD_DOCUMENTS + documents_of([f"{LONG_TEXT} \U0001f600 a@b.example", "+1 212 555 0187, 10.0.0.1@a.example 1.2.3.400"])
+    rows = ODD_DOCUMENTS + documents_of(
+        [f"{LONG_TEXT} \U0001f600 a@b.example", "+1 212 555 0187, 10.0.0.1@a.example 1.2.3.400"]
+    )
     result = queries.personal_data_spans(spark, write_tables(spark, tmp_path, documents=rows)).collect()
 
     def summary(doc_id, text):

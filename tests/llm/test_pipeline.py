@@ -17,7 +17,9 @@ def test_each_stage_drops_just_what_it_should(spark, tmp_path):
     without_letters = [row for row in ODD_DOCUMENTS if not any(map(str.isalpha, row[1] or ""))]
     (repeated, _) = (row for row in ODD_DOCUMENTS if row[0] == 9006)
     left = Counter(rows)
-    for (name, _), dropped in zip(corpus_pipeline.STAGES, [without_letters, [EXACT_COPY, repeated], [NEAR_COPY], [LEAK]]):
+    for (name, _), dropped in zip(
+        corpus_pipeline.STAGES, [without_letters, [EXACT_COPY, repeated], [NEAR_COPY], [LEAK]]
+    ):
         left -= Counter(dropped)
         assert own_rows(spark.read.parquet(f"{tmp_path}/stages/{name}")) == left, name
     mixed = own_rows(mix.drop("epoch"))

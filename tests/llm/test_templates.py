@@ -24,7 +24,8 @@ def unmarked_page(number):
 
 MARKED = {
     """<!DOCTYPE html><html><head><title>Site</title><script>if (a < b) x = "</p>";</script></head><body>
-    <header><h1>Site</h1></header><nav><ul><li>One<li>Two</ul></nav><!-- <p>old</p> --><div class="cookie-notice">Agree?</div>
+    <header><h1>Site</h1></header><nav><ul><li>One<li>Two</ul></nav><!-- <p>old</p> -->
+    <div class="cookie-notice">Agree?</div>
     <div class="page has-sidebar"><article><header><h1>Fish &amp; chips</h1><p>By someone</p></header>
     <p><b>Bo</b>ld<br>and \n\t caf&eacute;&#33; <a title="a > b" href=x>Link</a><p>1 &lt; 2 < 3 &amp;lt;
     <div class="adBox">Buy</div><table><tr><td>a<td>b</table><form><p>Sign up</form><span hidden>no</span>
@@ -70,11 +71,15 @@ def test_tokens_that_change_their_order_form_no_valid_class(spark):
     parts = ["<h2>Left</h2>", "<h3>Right</h3>"]
     orders = [parts, parts[::-1], []] * 4
     rows = [(n, "//a.example", f"<article>{''.join(own)}<p>{prose(n, 9)}</article>") for n, own in enumerate(orders)]
-    assert texts_of(spark, rows) == Counter((n, ["Left Right ", "Right Left ", ""][n % 3] + prose(n, 9)) for n in range(12))
+    assert texts_of(spark, rows) == Counter(
+        (n, ["Left Right ", "Right Left ", ""][n % 3] + prose(n, 9)) for n in range(12)
+    )
 
 
 def test_versions_of_one_article_are_not_mistaken_for_a_template(spark):
-    rows = [(n, "a.example/x", f"<div class=ad>{n}</div><article><h1>Same</h1><p>Same story</article>") for n in range(5)]
+    rows = [
+        (n, "a.example/x", f"<div class=ad>{n}</div><article><h1>Same</h1><p>Same story</article>") for n in range(5)
+    ]
     assert texts_of(spark, rows) == Counter((n, "Same Same story") for n in range(5))
 
 

@@ -16,7 +16,9 @@ INSULTS = {"en": ["zork", "blurp"], "de": ["quaxx", "mompf"]}
 def example(number):
     lang, is_toxic = [*INSULTS][number % 2], number % 5 == 0
     insult = random.Random(number).choice(INSULTS[lang]) * is_toxic
-    return (number, f"{prose(number, 25, lang)} {insult} {prose(-number, 25, lang)}", lang, "web"), (number, int(is_toxic))
+    return (
+        number, f"{prose(number, 25, lang)} {insult} {prose(-number, 25, lang)}", lang, "web"
+    ), (number, int(is_toxic))
 
 
 DOCUMENTS, LABELS = map(list, zip(*map(example, range(400))))
@@ -32,7 +34,9 @@ def test_held_out_accuracy(spark, data_root):
 def test_odd_rows_and_one_insult_at_the_end_of_a_book(spark, tmp_path):
     documents = DOCUMENTS + ODD_DOCUMENTS + documents_of([f"{LONG_TEXT} ZORK!"], 500)
     labels = LABELS + [(None, 1), (9001, None), (0, 0), (0, 1), (777, 1)]
-    scored = queries.toxicity_scores(spark, write_tables(spark, tmp_path / "honest", documents=documents, labels=labels))
+    scored = queries.toxicity_scores(
+        spark, write_tables(spark, tmp_path / "honest", documents=documents, labels=labels)
+    )
     rows = scored.collect()
     assert Counter(row.doc_id for row in rows) == Counter(row[0] for row in documents)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in rows)
@@ -47,7 +51,9 @@ def test_odd_rows_and_one_insult_at_the_end_of_a_book(spark, tmp_path):
 
 def test_each_language_gets_the_threshold_that_separates_its_labels(spark):
     typical = {"harsh": (1.0, 4.0), "mild": (-6.0, -3.0)}
-    rows = [(n, typical[lang][n % 4 // 2], lang) for n, lang in enumerate([*typical] * 100)] + [(999, 0.0, "unlabelled")]
+    rows = [
+        (n, typical[lang][n % 4 // 2], lang) for n, lang in enumerate([*typical] * 100)
+    ] + [(999, 0.0, "unlabelled")]
     readings = frame_of(spark, rows, "doc_id BIGINT, logit DOUBLE, lang_pred STRING")
     labels = [(n, n % 4 // 2) for n in range(200)]
     scored = toxicity.score_toxicity(readings, toxicity.calibrate(readings, table(spark, labels, "labels"), 0.3), 0.3)

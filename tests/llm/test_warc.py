@@ -20,7 +20,8 @@ PAGES += [PAGES[-1], (None, None, "é" * 500), (77, "http://a.example/é x\r\nWA
 def record(block, length=None, digest=None):
     """A record as another writer might make it."""
     digest = digest or hashlib.sha256(block).hexdigest()
-    head = f"WARC/1.0\r\nwarc-type:\r\n resource\r\nWARC-Block-Digest: sha256:{digest}\r\nContent-Length: {length or len(block)}"
+    head = f"WARC/1.0\r\nwarc-type:\r\n resource\r\nWARC-Block-Digest: sha256:{digest}\r\n"
+    head += f"Content-Length: {length or len(block)}"
     return gzip.compress(head.encode() + b"\r\n\r\n" + block + b"\r\n\r\n")
 
 
@@ -35,12 +36,16 @@ def test_odd_rows(spark, tmp_path, tight_limits, pages):
 
 def test_every_payload_comes_back_byte_for_byte(spark, tmp_path):
     folder = tmp_path / "with space"
-    write_archives(table(spark, PAGES, "pages"), str(folder), archive_bytes=3000)
+    write_archives(table(spark, PAGES, "pages"), str(folder))
     records = resolve_revisits(read_archives(spark, str(folder)))
-    assert rows_of(records.select("page_id", "payload")) == Counter((page_id, (html or "").encode()) for page_id, _, html in PAGES)
+    assert rows_of(records.select("page_id", "payload")) == Counter(
+        (page_id, (html or "").encode()) for page_id, _, html in PAGES
+    )
     archives = list(folder.iterdir())
-    assert len(archives) > 3
-    assert sum(gzip.decompress(archive.read_bytes()).count(b"\r\nWARC-Record-ID: ") for archive in archives) == len(PAGES)
+    assert len(archives) == 3
+    assert sum(
+        gzip.decompress(archive.read_bytes()).count(b"\r\nWARC-Record-ID: ") for archive in archives
+    ) == len(PAGES)
 
 
 def test_records_are_framed_rightly_however_the_bytes_trickle_in():
@@ -58,7 +63,12 @@ def test_records_are_framed_rightly_however_the_bytes_trickle_in():
 
 @pytest.mark.parametrize(
     "damaged",
-    [record(b"block")[:-3], record(b"block", 4), record(b"block", 6), record(b"block", "x"), b"no gzip", gzip.compress(b"a\r\n\r\n")],
+    [
+        record(b"block")[:-3],
+        *(record(b"block", length) for length in (4, 6, "x")),
+        b"no gzip",
+        gzip.compress(b"a\r\n\r\n"),
+    ],
     ids=["cut", "too long", "too short", "no length", "no gzip", "no record"],
 )
 def test_broken_framing_is_noticed(damaged):

@@ -54,7 +54,8 @@ def expand_indicator(
         .agg(F.collect_list(HOST).alias("neighbours"))
         .where(F.size("neighbours").between(2, rare_hosts))
     )
-    links = circles.withColumn("node", F.explode("neighbours")).select("node", F.explode("neighbours").alias("neighbour"))
+    members = circles.withColumn("node", F.explode("neighbours"))
+    links = members.select("node", F.explode("neighbours").alias("neighbour"))
     alerting = keep_alerts(events, indicator).select(F.col(HOST).alias("node"))
     return nearest_sources(links, alerting).withColumnRenamed("node", HOST)
 

@@ -31,7 +31,7 @@ REDACTED_AUTOSTART_FEED = """
 # One event per window, type and hash. The registry fields carry the window's start in epoch milliseconds and the count.
 CONDENSED_FEED = """
     SELECT event_type, min(action_file_name) AS action_file_name, action_file_md5,
-           coalesce(string(timestampdiff(MILLISECOND, TIMESTAMP_NTZ '1970-01-01', window.start)), '')
+           coalesce(string(bigint(1000 * CAST(window.start - TIMESTAMP_NTZ '1970-01-01' AS DECIMAL(19, 6)))), '')
                AS action_register_key_name,
            string(count(*)) AS action_register_data
     FROM events

@@ -26,7 +26,8 @@ HARMLESS = encode("3", "ok.exe")
 
 COUNT_BY_WINDOW = """
     SELECT '6' AS event_type, '' AS action_file_name, '' AS action_file_md5,
-           coalesce(string(second(window.start)), '') AS action_register_key_name, string(count(*)) AS action_register_data
+           coalesce(string(second(window.start)), '') AS action_register_key_name,
+           string(count(*)) AS action_register_data
     FROM events GROUP BY window.start"""
 
 
@@ -144,16 +145,22 @@ def test_every_window_of_a_time_column_is_published_and_a_late_event_corrects_it
     assert first == Counter([counted("0", 3), counted("5", 1), counted("20", 1), counted("", 1)])
     bench.forget_last_batch()
     bench.send_at(6, None)
-    assert bench.filter(statement=COUNT_BY_WINDOW, time_column="msg_time") - first == Counter([counted("5", 2), counted("", 2)])
+    assert bench.filter(
+        statement=COUNT_BY_WINDOW, time_column="msg_time"
+    ) - first == Counter([counted("5", 2), counted("", 2)])
 
 
 def test_an_endless_run_publishes_a_window_without_waiting_for_later_events(spark, bench):
     bench.send_at(0, 1)
     run = StreamRun(f"{bench.folder}/checkpoint", "100 milliseconds")
     with ThreadPoolExecutor() as pool:
-        running = pool.submit(run_filter, bench.source, bench.output, run, statement=COUNT_BY_WINDOW, time_column="msg_time")
+        running = pool.submit(
+            run_filter, bench.source, bench.output, run, statement=COUNT_BY_WINDOW, time_column="msg_time"
+        )
         deadline = time.monotonic() + 120
-        while not ((bench.folder / "checkpoint/filter/commits/0").exists() or running.done() or time.monotonic() > deadline):
+        while not (
+            (bench.folder / "checkpoint/filter/commits/0").exists() or running.done() or time.monotonic() > deadline
+        ):
             time.sleep(0.1)
         for query in spark.streams.active:
             query.stop()
@@ -186,7 +193,7 @@ def test_a_statement_over_the_whole_stream_is_refused_at_once(bench, statement):
         ("SELECT * FROM events WHERE event_type IN (SELECT string(id) FROM range(3) GROUP BY id)", False),
         ("SELECT * FROM events UNION ALL SELECT * FROM events WHERE event_type = '3'", False),
         ("SELECT DISTINCT * FROM (SELECT * FROM events UNION ALL SELECT * FROM events)", True),
-        ("SELECT * FROM (SELECT *, rank() OVER (PARTITION BY window ORDER BY event_type) AS n FROM events) WHERE n = 1", True),
+        ("FROM (SELECT *, rank() OVER (PARTITION BY window ORDER BY event_type) n FROM events) |> WHERE n = 1", True),
     ],
 )
 def test_statements_within_a_row_or_a_window_are_told_apart(bench, statement, grouped):
@@ -250,7 +257,9 @@ def test_a_slow_batch_shows_in_every_period_that_it_spans(spark, bench):
     busy = sum(period.busy_seconds for period in periods)
     assert len(periods) >= 5 and 4 < busy < elapsed
     assert [period.messages_per_second for period in periods] == pytest.approx([2000 / busy] * len(periods))
-    assert [sum(period[name] for period in periods) for name in ("messages", "undecodable", "matches")] == [2000, 500, 500]
+    assert [
+        sum(period[name] for period in periods) for name in ("messages", "undecodable", "matches")
+    ] == [2000, 500, 500]
     assert periods[2].match_rate == pytest.approx(0.25, abs=0.02)
     assert periods[2].backlog > periods[3].backlog >= periods[-1].backlog == 0
 

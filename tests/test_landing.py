@@ -29,11 +29,14 @@ def test_the_archive_has_a_folder_and_one_file_per_date_however_many_tasks_read(
     assert len(dates) == len(list(tmp_path.glob("table/msg_date=*"))) > 2
     for date, count in dates.items():
         (file,) = tmp_path.glob(f"table/msg_date={date or '__HIVE_DEFAULT_PARTITION__'}/*.parquet")
-        assert values_of(spark.read.parquet(str(file)).select(F.to_date("msg_time").alias("date")), "date") == {date: count}
+        assert values_of(
+            spark.read.parquet(str(file)).select(F.to_date("msg_time").alias("date")), "date"
+        ) == {date: count}
 
 
 def test_windows_may_have_any_length(spark, odd_dir):
-    times = {row.event_id: row.event_time or row.received_at for row in Dataset(spark, odd_dir).read("endpoint_events").collect()}
+    events = Dataset(spark, odd_dir).read("endpoint_events").collect()
+    times = {row.event_id: row.event_time or row.received_at for row in events}
     for event_id, _, start, end in tumbling_window(spark, odd_dir, "10 minutes").collect():
         assert start <= times[event_id] < end == start + timedelta(minutes=10)
         assert (start.minute % 10, start.second, start.microsecond) == (0, 0, 0)

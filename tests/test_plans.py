@@ -73,7 +73,9 @@ def test_any_number_of_heavy_keys_is_told_from_the_light_ones(spark, any_limits)
 @pytest.mark.parametrize("lefts, rights", [(1, 6000), (6000, 1), (80, 75)])
 def test_the_pairs_of_a_key_are_spread_whichever_side_is_heavy(spark, tight_limits, lefts, rights):
     def side(rows, name):
-        return spark.range(rows + 5, numPartitions=1).selectExpr(f"greatest(id - {rows - 1}, 0) AS key", f"'same' AS {name}")
+        return spark.range(rows + 5, numPartitions=1).selectExpr(
+            f"greatest(id - {rows - 1}, 0) AS key", f"'same' AS {name}"
+        )
 
     left, right = side(lefts, "left"), side(rights, "right")
     joined = join_many_to_many(left, right, ["key"])

@@ -68,7 +68,9 @@ def test_a_replay_covers_offsets_rather_than_times(spark, topic, tmp_path):
 
 @pytest.mark.parametrize("last_step", ["write_text", "create"])
 def test_a_broken_off_delivery_reaches_no_reader_until_it_is_repeated(spark, topic, tmp_path, monkeypatch, last_step):
-    messages, consumer = frame_of(spark, message_rows([encode(*ALERT)] * 3), MESSAGE_SCHEMA), DecodedEvents(spark, f"{tmp_path}/job")
+    messages, consumer = frame_of(
+        spark, message_rows([encode(*ALERT)] * 3), MESSAGE_SCHEMA
+    ), DecodedEvents(spark, f"{tmp_path}/job")
     topic.publish(messages, "first")
     with monkeypatch.context() as outage, pytest.raises(ZeroDivisionError):
         outage.setattr(Folder, last_step, lambda *arguments: 1 / 0)

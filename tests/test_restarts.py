@@ -15,8 +15,17 @@ from fleetsift.sources.tables import BucketedTable
 from fleetsift.sources.text import stream_lines
 from fleetsift.sources.topics import CapturedTopic, FolderTopic, stream_parquet
 from fleetsift.streaming import detection, hosts, landing, upserts, windows
-from fleetsift.streaming.incremental import RecomputingJob
-from tests.support import arrow_table, assert_same_table, at, connect, deliver, encode, numbered_lines, rows_of, run_ahead
+from tests.support import (
+    arrow_table,
+    assert_same_table,
+    at,
+    connect,
+    deliver,
+    encode,
+    numbered_lines,
+    rows_of,
+    run_ahead,
+)
 
 # Each job and its input table, under the name of the query whose SQL gives its result.
 JOBS = {
@@ -143,7 +152,9 @@ def test_a_text_file_dated_a_month_back_is_enriched_once(spark, tmp_path):
         (tmp_path / "inbox" / name).write_text(f"h,{name},b,c,d")
         os.utime(tmp_path / "inbox" / name, (time.time() - age_days * 86_400,) * 2)
         job.catch_up(stream_lines(spark, f"{tmp_path}/inbox"))
-    assert job.catch_up(stream_lines(spark, f"{tmp_path}/inbox")).first().row == "h, [new,b,c,d, restored,b,c,d],w,x,y,z"
+    assert job.catch_up(
+        stream_lines(spark, f"{tmp_path}/inbox")
+    ).first().row == "h, [new,b,c,d, restored,b,c,d],w,x,y,z"
 
 
 SMALL_DELIVERY_JOBS = [name for name, (kind, _) in JOBS.items() if kind.__module__ != landing.__name__]
@@ -157,8 +168,12 @@ def small_delivery_checks(request, spark, tmp_path_factory):
     def rows_for(table, numbers, first_id):
         events = [(first_id + n, at(86_400 * n), f"ws-{n}", f"hash-{n}") for n in numbers]
         if table == "topic_messages":
-            return arrow_table([(0, id, time, host, encode("3", "bad.exe", md5)) for id, time, host, md5 in events], MESSAGE_SCHEMA)
-        return arrow_table([(id, host, time, time, "4", "a", md5, "k", "v") for id, time, host, md5 in events], UPLOADED_EVENT_SCHEMA)
+            return arrow_table(
+                [(0, id, time, host, encode("3", "bad.exe", md5)) for id, time, host, md5 in events], MESSAGE_SCHEMA
+            )
+        return arrow_table(
+            [(id, host, time, time, "4", "a", md5, "k", "v") for id, time, host, md5 in events], UPLOADED_EVENT_SCHEMA
+        )
 
     def check(name):
         kind, table = JOBS[name]

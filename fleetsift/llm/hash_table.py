@@ -1,7 +1,8 @@
-"""Read-only tables of sorted 64-bit hashes, written by tasks and memory-mapped by workers."""
+"""Read-only tables of sorted hashes, written by tasks and memory-mapped by workers."""
 
 import uuid
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -14,33 +15,51 @@ from fleetsift.llm.tally import Columns, shard_of
 
 # Well below the usual limit of the operating system on the mappings of one process.
 _MOST_MAPPED = 8192
+_HASHES_PER_SLOT = 12
+
+
+class _Shard(NamedTuple):
+    """`hashes[directory[s] : directory[s + 1]]` ascend and belong to slot `s`. A hash's values are `rows[:, code]`."""
+
+    directory: np.ndarray
+    hashes: np.ndarray
+    rows: np.ndarray
+    codes: np.ndarray
 
 
 @dataclass(frozen=True)
 class HashTable:
-    """One file per shard of a `Tally`. Few distinct rows of values occur, so each hash has only a short code.
+    """One file per shard of a `Tally`: a header of four sizes, then the rows, hashes, directory and codes.
 
-    A file holds the numbers of hashes and of distinct rows, the ascending hashes, the rows by column, and the codes.
+    The high half of a hash chooses its shard and a slot in it, so a table with `hash_bytes` of 4 stores only the low
+    half. It then mistakes an absent key for a stored one about three times in a billion, at any size. With 8 it is as
+    exact as the hashes are. Few distinct rows of values occur, so each hash needs only a short code.
     """
 
     folder: str
     name: str
     shards: int
     value_columns: int
+    hash_bytes: int
     _mapped: dict = field(default_factory=dict, compare=False, repr=False)
 
     @classmethod
-    def new(cls, folder: str, title: str, shards: int, value_columns: int) -> "HashTable":
-        return cls(folder, f"{title}-{uuid.uuid4().hex}", shards, value_columns)
+    def new(cls, folder: str, title: str, shards: int, value_columns: int, hash_bytes: int) -> "HashTable":
+        return cls(folder, f"{title}-{uuid.uuid4().hex}", shards, value_columns, hash_bytes)
 
     def write_shard(self, shard: int, hashes: np.ndarray, values: Columns) -> None:
         """Store a shard. A retried task writes the same file again."""
         kinds, codes = np.unique(hash_rows(values), return_inverse=True)
         examples = np.empty(len(kinds), np.int64)
         examples[codes] = np.arange(len(codes))
-        header = np.array([len(hashes), len(kinds)], np.uint64)
+        slot_count = len(hashes) // _HASHES_PER_SLOT + 1
+        slots, kept = self._slots(hashes, slot_count), hashes.astype(f"u{self.hash_bytes}")
+        order = np.argsort(hashes if self.hash_bytes == 8 else slots << 32 | kept)
+        directory = np.searchsorted(slots[order], np.arange(slot_count + 1)).astype(np.int32)
+        codes = codes[order].astype(np.min_scalar_type(len(kinds)))
+        header = np.array([len(hashes), len(kinds), slot_count, codes.itemsize], np.uint64)
         with new_file(self.folder, self._file_name(shard)) as file:
-            for part in (header, hashes, *(column[examples] for column in values), codes.astype(_code_type(len(kinds)))):
+            for part in (header, *(column[examples] for column in values), kept[order], directory, codes):
                 file.write(part.tobytes())
 
     def distribute(self, spark: SparkSession) -> None:
@@ -50,44 +69,51 @@ class HashTable:
                 spark.sparkContext.addFile(f"{self.folder}/{self._file_name(shard)}")
 
     def look_up(self, keys: Columns) -> Columns:
-        """The values of each key, zeros for an absent one. Keys are sorted first, so files are read forwards."""
-        wanted = hash_rows(keys)
-        order = np.argsort(wanted)
-        wanted = wanted[order]
+        """The values of each key, zeros for an absent one. Distinct keys are asked in order, so files read forwards."""
+        wanted, asked = np.unique(hash_rows(keys), return_inverse=True)
         shards = shard_of(wanted, self.shards)
         starts = run_starts(shards).tolist()
         values = np.zeros((self.value_columns, len(wanted)), np.uint64)
         for start, end in zip(starts, [*starts[1:], len(wanted)]):
-            hashes, rows, codes = self._map(int(shards[start]))
-            if len(hashes):
-                places = np.searchsorted(hashes[:-1], wanted[start:end])
-                present = hashes[places] == wanted[start:end]
-                targets, found = order[start:end][present], codes[places[present]]
-                for column, stored in zip(values, rows):
-                    column[targets] = stored[found]
-        return list(values)
+            shard = self._map(int(shards[start]))
+            if len(shard.hashes):
+                places, present = self._search(shard, wanted[start:end])
+                values[:, start:end] = shard.rows.take(shard.codes.take(places, mode="clip"), axis=1) * present
+        return [column[asked] for column in values]
 
     def column_of(self, shard: int, column: int) -> np.ndarray:
-        _, rows, codes = self._map(shard)
-        return rows[column][codes]
+        mapped = self._map(shard)
+        return mapped.rows[column][mapped.codes]
+
+    def _slots(self, hashes: np.ndarray, slot_count: int) -> np.ndarray:
+        """Slots divide a shard's range of hashes as shards divide the whole."""
+        return shard_of((hashes >> np.uint64(32)) * np.uint64(self.shards) << np.uint64(32), slot_count)
+
+    def _search(self, shard: _Shard, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A binary search of all the slots at once."""
+        slots, kept = self._slots(wanted, len(shard.directory) - 1), wanted.astype(shard.hashes.dtype)
+        places, ends = shard.directory[slots].astype(np.int64), shard.directory[slots + 1]
+        for bit in reversed(range(int((ends - places).max()).bit_length())):
+            ahead = places + 2**bit
+            places += 2**bit * ((ahead < ends) & (shard.hashes.take(ahead, mode="clip") <= kept))
+        return places, (places < ends) & (shard.hashes.take(places, mode="clip") == kept)
 
     def _file_name(self, shard: int) -> str:
         return f"{self.name}-{shard:07d}.bin"
 
-    def _map(self, shard: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _map(self, shard: int) -> _Shard:
         if shard not in self._mapped:
             if len(self._mapped) >= _MOST_MAPPED:
                 self._mapped.popitem()
             name = self._file_name(shard)
             path = f"{locate(self.folder)[1]}/{name}" if is_mounted(self.folder) else SparkFiles.get(name)
             with pa.memory_map(path) as file:
-                entries, kinds = np.frombuffer(file.read_buffer(16), np.uint64).tolist()
-                hashes = np.frombuffer(file.read_buffer(8 * entries), np.uint64)
-                rows = np.frombuffer(file.read_buffer(8 * kinds * self.value_columns), np.uint64)
-                codes = np.frombuffer(file.read_buffer(), _code_type(kinds))
-            self._mapped[shard] = hashes, rows.reshape(self.value_columns, kinds), codes
-        return self._mapped[shard]
 
+                def numbers(count: int, kind: str) -> np.ndarray:
+                    return np.frombuffer(file.read_buffer(count * np.dtype(kind).itemsize), kind)
 
-def _code_type(kinds: int) -> np.dtype:
-    return np.min_scalar_type(kinds)
+                entries, kinds, slot_count, code_bytes = numbers(4, "u8").tolist()
+                rows = numbers(kinds * self.value_columns, "u8").reshape(self.value_columns, kinds)
+                hashes, directory = numbers(entries, f"u{self.hash_bytes}"), numbers(slot_count + 1, "i4")
+                self._mapped[shard] = _Shard(directory, hashes, rows, numbers(entries, f"u{code_bytes}"))
+        return self._mapped[shard]

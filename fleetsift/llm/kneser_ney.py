@@ -2,7 +2,7 @@
 
 Words are counted first and numbered. The longest n-grams are counted from the texts; every shorter order follows
 from the distinct n-grams of the order above, each of which adds to the continuation count of its suffix and to the
-statistics of its context. Nothing is pruned. Each order is stored as sorted arrays of 64-bit hashes, one file per
+statistics of its context. Nothing is pruned. Each order is stored as sorted arrays of hashes, one file per
 range of hashes, which workers map into memory to score texts without any shuffle.
 """
 
@@ -24,9 +24,10 @@ _BATCH_BYTES = 8 * 2**20
 # Roughly how much text it takes for a task to send one more record of the vocabulary.
 _BYTES_PER_NEW_WORD = 24
 
-# The hash of the token that ends each text, and the numbers of unseen words and of the padding before a text.
+# The hash of the token that ends each text.
 _END_HASH = 0
-_UNKNOWN, _START, _FIRST_WORD = 0, 1, 2
+# Unseen words have the number 0, and the padding before a text has the next.
+_START, _FIRST_WORD = 1, 2
 
 # An n-gram's values: its count, and as a context the sum of its followers' counts and how many have 1, 2 and more.
 _VALUES = 5
@@ -79,7 +80,8 @@ class KneserNeyModel:
             return map(self._score_batch, by_text_bytes(batches, _BATCH_BYTES))
 
         texts = documents.select(F.col("doc_id").cast("long"), "text")
-        scored = texts.mapInArrow(score_batches, "doc_id long, n_tokens long, n_known long, unigram_score double, score double")
+        schema = "doc_id long, n_tokens long, n_known long, unigram_score double, score double"
+        scored = texts.mapInArrow(score_batches, schema)
         return scored.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
 
     def _score_batch(self, batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -146,7 +148,7 @@ def _pad(numbers: np.ndarray, offsets: np.ndarray, order: int) -> tuple[np.ndarr
 def _count_words(texts: DataFrame, folder: str) -> HashTable:
     (text_bytes,) = texts.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()
     tally = Tally(1, 1, shard_count(texts, text_bytes / _BYTES_PER_NEW_WORD))
-    table = HashTable.new(folder, "words", tally.shards, value_columns=2)
+    table = HashTable.new(folder, "words", tally.shards, value_columns=2, hash_bytes=8)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_text_bytes(batches, _BATCH_BYTES):
@@ -170,7 +172,7 @@ def _count_grams(texts: DataFrame, model: KneserNeyModel, folder: str, order: in
     shards = shard_count(texts, model.words.total)
     tallies = [Tally(length, 1 if length == order else _VALUES, shards) for length in range(1, order + 1)]
     tallies[0] = replace(tallies[0], shards=model.vocabulary.shards)
-    tables = [HashTable.new(folder, f"{own.key_columns}-grams", own.shards, own.value_columns) for own in tallies]
+    tables = [HashTable.new(folder, f"{own.key_columns}-grams", own.shards, own.value_columns, 4) for own in tallies]
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_text_bytes(batches, _BATCH_BYTES):

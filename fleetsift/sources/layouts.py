@@ -67,7 +67,7 @@ class Layout:
     def ranges_of(self, rows: DataFrame, reach_seconds: int = 0) -> Ranges:
         """The positions of these rows and, in a layout by time, those within `reach_seconds` of them.
 
-        The driver gets one number per minute that the rows touch, or 65,536 at most in a layout by hash.
+        This fetches one number per minute that the rows touch, or 65,536 at most in a layout by hash.
         """
         positions = rows.select(self.position).distinct().collect()
         return Ranges.covering((position for (position,) in positions), math.ceil(reach_seconds / 60))

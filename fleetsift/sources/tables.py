@@ -65,8 +65,9 @@ class AppendTable:
         return self._marked("commit=*")
 
     def last_commit(self) -> Commit | None:
+        pointer = self._at("_latest")
         try:
-            candidates = [Commit(*own) for own in json.loads(self._at("_latest").read_text())]
+            candidates = [Commit(*own) for own in json.loads(pointer.read_text() if pointer.exists() else "")]
         except (Py4JJavaError, ValueError):
             # The table is new, or a writer is replacing the pointer or died doing so.
             return max(self.commits(), default=None)

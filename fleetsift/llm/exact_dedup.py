@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetsift.llm.frames import one_row_each, row_key, whole_text
-from fleetsift.plans.scratch import materialize, scratch_folder
+from fleetsift.plans.scratch import materialize, scratch_folder, scratch_scope
 from fleetsift.plans.skew import join_dimension
 from fleetsift.session import DISK_STATE, session_settings
 from fleetsift.sources.tables import AppendTable
@@ -56,8 +56,9 @@ class StreamingDeduplicator:
         )
         changes = entries.unionByName(sightings.drop("arrived"), allowMissingColumns=True)
         with session_settings(self._spark, DISK_STATE):
-            query = StreamRun(f"{self._folder}/state").for_each_batch(changes, self._record, "update")
+            query = StreamRun(f"{self._folder}/state").for_each_batch(changes, self._changes.append, "update")
         query.awaitTermination()
+        self._check_new_hits()
         return self._verdicts()
 
     def _sightings(self, documents: DataFrame) -> DataFrame:
@@ -69,14 +70,20 @@ class StreamingDeduplicator:
             F.current_timestamp().alias("arrived"),
         )
 
-    def _record(self, changes: DataFrame, batch: str) -> None:
-        """Store a micro-batch's rows and changed entries, then the hits whose bytes differ. A replay does no harm."""
-        stored = self._changes.read([self._changes.append(changes, batch)])
-        self._collisions.append(self._false_hits(stored), batch)
+    @scratch_scope()
+    def _check_new_hits(self) -> None:
+        """Check the hits of all micro-batches since the last check at once, so that a backlog reads each file once.
+
+        Each check is named after the last batch that it covers, so one that was broken off is made up for.
+        """
+        last_check = self._collisions.last_commit()
+        covered = int(last_check.name) if last_check else 0
+        if pending := [commit for commit in self._changes.commits() if commit.number > covered]:
+            self._collisions.append(self._false_hits(self._changes.read(pending)), str(pending[-1].number))
 
     def _false_hits(self, changes: DataFrame) -> DataFrame:
         """The `digest`, `locator` and `text` of each new row that differs from the first text with its digest."""
-        hit = changes.where("group_size > 1").select("digest", "anchor")
+        hit = changes.where("group_size > 1").select("digest", "anchor").distinct()
         hits = join_dimension(changes.where("locator IS NOT NULL").select("digest", "locator"), hit, ["digest"])
         wanted = hits.where("locator != anchor").select("digest", "locator", F.lit(False).alias("is_anchor"))
         texts = self._fetch(wanted.union(hit.withColumn("is_anchor", F.lit(True))))
@@ -90,7 +97,7 @@ class StreamingDeduplicator:
         stored = materialize(wanted)
         # One number per file, of which the stream's own listing holds more already.
         files = [str(file) for (file,) in stored.frame.select(F.xxhash64("locator.file")).distinct().collect()]
-        rows = wanted.sparkSession.read.schema(self._schema).parquet(self._source)
+        rows = self._spark.read.schema(self._schema).parquet(self._source)
         rows = rows.where(f"xxhash64(_metadata.file_path) IN ({', '.join(files) or 'NULL'})")
         located = rows.select(_locator(), whole_text().cast("binary").alias("text"))
         fetched = materialize(join_dimension(located, stored, ["locator"]))

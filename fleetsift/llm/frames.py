@@ -13,6 +13,8 @@ from fleetsift.plans.skew import join_dimension
 
 Model = TypeVar("Model")
 
+_MOST_MODEL_BYTES = 256 * 2**20
+
 
 def whole_text(column: str = "text") -> Column:
     """The text, with null read as empty."""
@@ -70,6 +72,9 @@ def training_sample(examples: DataFrame, max_rows: int, max_bytes: int) -> pa.Ta
 
 
 def ship(spark: SparkSession, model: Model) -> Callable[[], Model]:
-    """Broadcast a model whose size its settings bound. Tasks call the result to get it."""
-    sent = spark.sparkContext.broadcast(cloudpickle.dumps(model))
+    """Broadcast a model, whose size follows from its settings and not from the corpus. Tasks call the result."""
+    pickled = cloudpickle.dumps(model)
+    if len(pickled) > _MOST_MODEL_BYTES:
+        raise ValueError(f"A model of {len(pickled)} bytes is too large to send to every executor")
+    sent = spark.sparkContext.broadcast(pickled)
     return lambda: cloudpickle.loads(sent.value)

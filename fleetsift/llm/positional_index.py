@@ -131,29 +131,27 @@ def _invert_segment(segment: int, batch: pa.RecordBatch) -> Iterator[pa.RecordBa
 
 @dataclass(frozen=True)
 class _Windows:
-    """The windows of some items. `words` are the items' words end to end, as numbers into `terms`."""
+    """The distinct windows of some items, grouped by length.
+
+    A group has a row per window: the item, as a number into `item_ids`, then the words, as numbers into `terms`.
+    """
 
     item_ids: pa.Array
     terms: pa.Array
-    words: np.ndarray
-    item: np.ndarray
-    first: np.ndarray
-    length: np.ndarray
+    groups: list[np.ndarray]
 
     @classmethod
     def of(cls, items: pa.Table, window: int) -> "_Windows":
         words = Words.split(items["text"].combine_chunks(), NOT_ALPHANUMERIC)
         terms, ids = words.spellings().dictionary_encode(), items["item_id"].combine_chunks().dictionary_encode()
-        length = np.minimum(words.counts, window)
-        per_item = np.where(length > 0, words.counts - length + 1, 0)
-        return cls(
-            item_ids=ids.dictionary,
-            terms=terms.dictionary.cast(pa.binary()),
-            words=terms.indices.to_numpy().astype(np.int64),
-            item=np.repeat(ids.indices.to_numpy().astype(np.int64), per_item),
-            first=ranges(words.offsets[:-1], per_item),
-            length=np.repeat(length, per_item),
-        )
+        lengths, groups = np.minimum(words.counts, window), []
+        for length in distinct(lengths[lengths > 0]):
+            own = np.flatnonzero(lengths == length)
+            per_item = words.counts[own] - length + 1
+            phrases = terms.indices.to_numpy()[ranges(words.offsets[own], per_item)[:, None] + np.arange(length)]
+            owners = np.repeat(ids.indices.to_numpy()[own], per_item)
+            groups.append(np.unique(np.column_stack([owners, phrases]), axis=0))
+        return cls(ids.dictionary, terms.dictionary.cast(pa.binary()), groups)
 
 
 class _Postings:
@@ -209,30 +207,26 @@ def _occurrences(postings: _Postings, phrases: np.ndarray, slop: int) -> Iterato
 def _search_segment(rows: pa.Table, windows: _Windows, slop: int) -> pa.Table:
     documents = rows.filter(pc.field("gaps").is_null()).sort_by("ordinal")
     postings = _Postings(rows.select(["term", "gaps"]).drop_null(), windows.terms)
-    found = [np.empty((3, 0), np.int64)]
-    for length in distinct(windows.length):
-        chosen = np.flatnonzero(windows.length == length)
-        phrases = windows.words[windows.first[chosen, None] + np.arange(length)]
-        for phrase, start, end in _occurrences(postings, phrases, slop):
-            found.append(np.stack([windows.item[chosen[phrase]], start, end]))
-    bounds = offsets_of(documents["n_words"].to_numpy())
-    matches = _merge_by_document(*np.hstack(found), bounds, windows.item_ids)
+    bounds, found = offsets_of(documents["n_words"].to_numpy()), [np.empty((3, 0), np.int64)]
+    for group in (own.astype(np.int64) for own in windows.groups):
+        for phrase, start, end in _occurrences(postings, group[:, 1:], slop):
+            found.append(_merge_by_document(group[phrase, 0], start, end, bounds))
+    item, start, end = _merge_by_document(*np.hstack(found), bounds)
+    document = np.searchsorted(bounds, start, "right") - 1
+    columns = [windows.item_ids.take(item), start - bounds[document], end - bounds[document]]
+    offsets = pa.array(np.searchsorted(document, np.arange(len(bounds))), pa.int32())
+    matches = pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(columns, fields=list(_MATCH)))
     return documents.select(_RESULT_FIELDS.names[:-1]).append_column("matches", matches).cast(_RESULT_FIELDS)
 
 
-def _merge_by_document(
-    item: np.ndarray, start: np.ndarray, end: np.ndarray, bounds: np.ndarray, item_ids: pa.Array
-) -> pa.ListArray:
+def _merge_by_document(item: np.ndarray, start: np.ndarray, end: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Drop occurrences that run from one document into the next, and merge each item's overlapping ones."""
     document = np.searchsorted(bounds, start, "right") - 1
     inside = np.flatnonzero(end <= bounds[document + 1])
     order = inside[np.lexsort((start[inside], item[inside], document[inside]))]
     document, item, start, end = document[order], item[order], start[order], end[order]
     # Lifting each (document, item) above all earlier ones lets one running maximum serve them all.
-    lift = np.cumsum(np.diff(document * len(item_ids) + item, prepend=-1) != 0) << _POSITION_BITS
+    lift = np.cumsum(np.diff((document << _POSITION_BITS) + item, prepend=-1) != 0) << _POSITION_BITS
     reach = np.maximum.accumulate(np.append(0, end + lift))[:-1]
     first = np.flatnonzero(start + lift > reach)
-    origin = bounds[document[first]]
-    columns = [item_ids.take(item[first]), start[first] - origin, np.maximum.reduceat(end, first) - origin]
-    offsets = pa.array(np.searchsorted(document[first], np.arange(len(bounds))), pa.int32())
-    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(columns, fields=list(_MATCH)))
+    return np.stack([item[first], start[first], np.maximum.reduceat(end, first)])

@@ -28,9 +28,9 @@ from fleetsift.plans.skew import join_dimension
 _HOST = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:]*)"
 # The share of its pages on which a valid class must have the same order and place.
 _AGREEMENT = 0.9
-# The share of a page's text that an element needs to be taken for the article, if it isn't marked as one.
-_MAIN_SHARE = 2 / 3
-_MARKED_SHARE = 0.1
+# The share of a page's prose that an element needs to be taken for the article: if it is marked as one, if it holds
+# the title, and if nothing else speaks for it.
+_MARKED_SHARE, _TITLED_SHARE, _MAIN_SHARE = 0.1, 0.2, 2 / 3
 _MENU_LINK_SHARE = 0.6
 
 _LAYOUT = "class_id long, tokens array<long>, parent long, gap int"
@@ -170,7 +170,7 @@ def _observe(page: Page, candidates: _Template) -> tuple:
 
 def _content_blocks(page: Page) -> list[Block]:
     """The blocks outside furniture. What wraps the main element or an article's title is no furniture, whatever its
-    name, and neither is the title in an article's own header."""
+    name."""
     articles = _within(page, lambda element: element.tag in ("article", "main"))
     title = next((element for element in page.elements if element.tag == "h1" and element in articles), None)
     wrappers, element = set(), title or next((element for element in page.elements if element.tag == "main"), None)
@@ -179,7 +179,7 @@ def _content_blocks(page: Page) -> list[Block]:
             wrappers.add(element)
         element = element.parent
     furniture = _within(page, lambda element: element.furniture and element not in wrappers)
-    return [block for block in page.blocks if block.element not in furniture or block.element is title]
+    return [block for block in page.blocks if block.element not in furniture]
 
 
 def _within(page: Page, chosen: Callable[[Element], bool]) -> set[Element]:
@@ -192,7 +192,8 @@ def _within(page: Page, chosen: Callable[[Element], bool]) -> set[Element]:
 
 
 def _likeliest_article(page: Page, blocks: list[Block], template: _Template) -> Element:
-    """The weightiest marked article, else main element, else the innermost container of most of the slots' prose."""
+    """The weightiest marked article or main element. Else the innermost container of the title and a fair share of
+    the slots' prose, or one inside it, or failing that anywhere, that holds most of this prose."""
     weight = dict.fromkeys(page.elements, 0)
     for block in [block for block in blocks if block.token not in template.class_of] or blocks:
         weight[block.element] += max(len(block.text) - block.link_chars, 0)
@@ -203,8 +204,13 @@ def _likeliest_article(page: Page, blocks: list[Block], template: _Template) ->
         marked = max((element for element in page.elements if element.tag == tag), key=weight.get, default=None)
         if marked and weight[marked] >= _MARKED_SHARE * weight[root]:
             return marked
-    containers = (own for own in reversed(page.elements) if own.tag in CONTAINERS)
-    return next((own for own in containers if weight[own] > _MAIN_SHARE * weight[root]), root)
+    title = next((block.element for block in blocks if block.element.tag == "h1"), root)
+    titled = title
+    while titled.parent and weight[titled] - weight[title] < _TITLED_SHARE * weight[root]:
+        titled = titled.parent
+    inside = _within(page, lambda element: element is titled)
+    containers = (own for own in reversed(page.elements) if own.tag in CONTAINERS and own in inside)
+    return next((own for own in containers if weight[own] > _MAIN_SHARE * weight[root]), titled)
 
 
 def _main_text(page: Page, template: _Template) -> tuple:
@@ -212,18 +218,25 @@ def _main_text(page: Page, template: _Template) -> tuple:
     elected = (element for element in page.elements if element.token in template.article_tokens)
     article = next(elected, None) or _likeliest_article(page, blocks, template)
     inside = _within(page, lambda element: element.token == article.token)
+    kept = [block for block in blocks if block.element in inside]
     if article.tag not in ("article", "main"):
-        # Without marks, the title often stands just before the article's container, and menus are known by their links.
-        blocks = [block for block in blocks if block.link_chars < _MENU_LINK_SHARE * len(block.text)]
-        if not any(element.tag == "h1" for element in inside):
-            inside.update([own for own in page.elements[: page.elements.index(article)] if own.tag == "h1"][-1:])
-    blocks = [block for block in blocks if block.element in inside]
-    whole = " ".join(block.text for block in blocks)
-    data = " ".join(block.text for block in blocks if block.token not in template.class_of)
+        # Without marks, menus are known by their links.
+        kept = [block for block in kept if block.link_chars < _MENU_LINK_SHARE * len(block.text)]
+    if kept and not any(block.element.tag == "h1" for block in kept) and kept[0].element.tag != "h2":
+        kept = _title_before(page, kept[0], article, set(blocks)) + kept
+    whole = " ".join(block.text for block in kept)
+    data = " ".join(block.text for block in kept if block.token not in template.class_of)
     # If most of the article is the same on all pages, these are versions of one article, not of a template.
     return (data if 4 * len(data) >= len(whole) else whole,)
 
 
+def _title_before(page: Page, first: Block, article: Element, content: set[Block]) -> list[Block]:
+    """The article's title, if it stands in a header of the article's own or just before its container."""
+    inside, beside = (_within(page, lambda element: element is own) for own in (article, article.parent))
+    headings = (block for block in page.blocks[: page.blocks.index(first)] if block.element.tag in ("h1", "h2"))
+    return [own for own in headings if own.element in inside or (own.element in beside and own in content)][-1:]
+
+
 def _slots(page: Page, template: _Template) -> tuple:
     slots, slot = [], None
     for part in page.sequence:

@@ -52,6 +52,17 @@ def test_state_outlasts_restarts_and_replays_and_only_equal_bytes_are_copies(spa
     assert "RocksDB" in (tmp_path / "job/state/offsets/0").read_text() and "Python" not in plan_of(verdicts)
 
 
+def test_a_backlog_of_many_batches_is_checked_in_one_pass(spark, tmp_path):
+    for number, text in enumerate("abab"):
+        deliver(tmp_path / "inbox", arrow_table([(number, text)], "doc_id BIGINT, text STRING"))
+    job = StreamingDeduplicator(
+        spark, f"{tmp_path}/inbox", f"{tmp_path}/job", lambda text: F.length(text).cast("string")
+    )
+    verdicts = job.catch_up(maxFilesPerTrigger="1")
+    assert rows_of(verdicts.select("doc_id", "keep_id")) == Counter([(0, 2), (1, 3), (2, 2), (3, 3)])
+    assert [len(list(tmp_path.glob(f"job/{name}/commit=*"))) for name in ("changes", "collisions")] == [4, 1]
+
+
 def test_a_hit_whose_first_text_is_gone_is_not_taken_on_trust(spark, tmp_path):
     rows = arrow_table([(1, "text")], "doc_id BIGINT, text STRING")
     first = deliver(tmp_path / "inbox", rows)

@@ -85,6 +85,13 @@ def test_held_out_texts_are_likelier_than_by_word_counts(spark, data_root):
     assert plain < model < 0
 
 
+def test_a_model_in_a_store_that_is_not_mounted_is_copied_to_the_executors(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("fleetsift.llm.hash_table.is_mounted", lambda folder: False)
+    documents = table(spark, documents_of(["a b a c"]))
+    (row,) = train_kneser_ney(documents, f"{tmp_path}/model").score(documents).collect()
+    assert row[1:5] == pytest.approx(PlainModel(["a b a c"], 3).scores("a b a c"))
+
+
 def test_no_rows(spark, tmp_path):
     model = train_kneser_ney(table(spark, []), f"{tmp_path}/model")
     assert model.score(table(spark, [])).count() == 0

@@ -18,7 +18,7 @@ def unmarked_page(number):
     body = "".join(f"<p>{paragraph}</p>" for paragraph in paragraphs)
     html = f"""<html><body><div><a href="/">Home</a> <a href="/a">About</a></div>
         <div><h1>{title}</h1><p>Pass this story on!</p>{body}{extra}</div>
-        <div><h3>What readers say</h3><p>{prose(("reader", number), 25)}</p></div></body></html>"""
+        <div><h3>What readers say</h3><p>{prose(("reader", number), 250)}</p></div></body></html>"""
     return (number, f"https://user@News.example:8080/{number}", html), " ".join([title, *paragraphs])
 
 
@@ -36,6 +36,9 @@ MARKED = {
     "<h1>Title</h1><div><p>Words and words and words and words.</p><p><a href=/>Back</a></p></div>": (
         "Title Words and words and words and words."
     ),
+    "<main><h1>Title</h1><article><p>Story</p></article></main>": "Title Story",
+    "<header><h1>Site</h1></header><article><p>Untitled</p></article>": "Untitled",
+    "<div class=post><div class=post-header><h2>Title</h2><p>Monday</div><p>Story</p></div>": "Title Story",
     "<nav>Only</nav><article></article><footer>furniture</footer>": "",
     "just </div> text <unfinished": "just text",
     "<div>" * 5000 + "deep": "deep",

@@ -216,9 +216,11 @@ class BucketedTable(AppendTable):
 class _ChangeTable(BucketedTable):
     """The changes to a keyed table. A key's position never varies, so all its changes lie in one bucket."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], layout: Layout):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], layout: Layout, version: Sequence[str]
+    ):
         super().__init__(spark, path, f"{schema}, _change STRING", layout)
-        self._key = key
+        self._key, self._order = key, [*version, COMMIT_NUMBER]
 
     def undisplaced(self, rows: DataFrame, parts: Sequence[Part], ranges: Ranges | None = None) -> DataFrame:
         """Those of the parts' `rows` that no later change among the parts has displaced."""
@@ -230,7 +232,8 @@ class _ChangeTable(BucketedTable):
         later = self.read_parts(contested, ranges).where(F.col("_change") != _INSERT)
         # Neither side is an aggregate, so adaptive execution can split a key with many rows.
         same_key = [rows[name] == later[name] for name in self._key]
-        return rows.join(later, [*same_key, later[COMMIT_NUMBER] > rows[COMMIT_NUMBER]], "left_anti")
+        own_turn, other_turn = (F.struct(*(side[name] for name in self._order)) for side in (rows, later))
+        return rows.join(later, [*same_key, other_turn > own_turn], "left_anti")
 
     def _fold(self, parts: Sequence[Part]) -> DataFrame:
         return self.undisplaced(self.read_parts(parts), parts)
@@ -240,13 +243,22 @@ class KeyedTable:
     """A table whose rows are replaced or deleted by key. Several rows may share a key; none has a null one.
 
     A write stores only the changes; reading leaves out the rows that a later change has displaced. The `layout`
-    must depend on key columns only, and is a hash of all of them by default.
+    must depend on key columns only, and is a hash of all of them by default. Changes are ordered by the `version`
+    columns, if any, and then by their commits.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], layout: Layout | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        layout: Layout | None = None,
+        version: Sequence[str] = (),
+    ):
         self.key = list(key)
         self.layout = layout or by_hash(*key)
-        self.changes = _ChangeTable(spark, path, schema, key, self.layout)
+        self.changes = _ChangeTable(spark, path, schema, key, self.layout, version)
         self.columns = StructType.fromDDL(schema).names
 
     def exists(self) -> bool:

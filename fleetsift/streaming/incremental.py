@@ -73,13 +73,16 @@ class KeyedJob(StreamJob):
     # The time column among the key's, if the table is to be laid out by that rather than by a hash of the key.
     TIME: ClassVar[str | None] = None
 
+    # The columns that say which of a key's rows is the later one, if the order of their arrival doesn't.
+    VERSION: ClassVar[Sequence[str]] = ()
+
     @property
     def layout(self) -> Layout:
         return by_time(self.TIME) if self.TIME else by_hash(*self.KEY)
 
     @property
     def table(self) -> KeyedTable:
-        return KeyedTable(self.spark, self.table_path, self.SCHEMA, self.KEY, self.layout)
+        return KeyedTable(self.spark, self.table_path, self.SCHEMA, self.KEY, self.layout, self.VERSION)
 
     def stored_under(self, rows: DataFrame) -> DataFrame:
         """The table's rows with the key of one of `rows`. Only their buckets are read."""

@@ -22,6 +22,7 @@ class RegistryState(KeyedJob):
     """Each host's current registry contents. Per key the latest event decides, then the greater id.
 
     The table keeps deletions as hidden rows, so an older write that arrives late doesn't bring a key back.
+    The table itself ranks a key's events, so a micro-batch reads nothing that is stored.
     """
 
     SCHEMA = (
@@ -29,6 +30,7 @@ class RegistryState(KeyedJob):
         "written_at TIMESTAMP_NTZ, event_id BIGINT, event_type STRING"
     )
     KEY = ("host_name", "action_register_key_name")
+    VERSION = ("written_at", "event_id")
 
     def read(self) -> DataFrame:
         return self.table.read().where(F.col("event_type") == REGISTRY_WRITTEN).drop("event_type")
@@ -42,15 +44,8 @@ class RegistryState(KeyedJob):
         return run.for_each_batch(events.to(StructType.fromDDL(self.SCHEMA)), self._merge)
 
     def _merge(self, batch: DataFrame, name: str) -> None:
-        deciding = self._deciding(batch)
-        if self.table.exists():
-            fresh = materialize(deciding).frame
-            deciding = self._deciding(fresh.unionByName(self.stored_under(fresh)))
-        self.table.upsert(deciding, name)
-
-    def _deciding(self, events: DataFrame) -> DataFrame:
-        event = F.struct("written_at", "event_id", "event_type", "action_register_data")
-        return events.groupBy(*self.KEY).agg(F.max(event).alias("event")).select(*self.KEY, "event.*")
+        event = F.struct(*self.VERSION, "event_type", "action_register_data")
+        self.table.upsert(batch.groupBy(*self.KEY).agg(F.max(event).alias("event")).select(*self.KEY, "event.*"), name)
 
 
 class FileCatalog(KeyedJob):

@@ -1,5 +1,6 @@
 """The streaming filter. Corrupted values here are made up for the tests."""
 
+import os
 import time
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
@@ -92,6 +93,14 @@ def test_a_restart_or_a_replayed_batch_neither_loses_nor_repeats(spark, bench, t
     )
 
 
+def test_a_file_dated_a_month_back_is_filtered_once(bench):
+    bench.send(alert("new"))
+    bench.filter()
+    bench.send(alert("restored"))
+    os.utime(bench.folder / "in/part-2.parquet", (time.time() - 30 * 86_400,) * 2)
+    assert bench.filter() == bench.filter() == Counter([alert("new"), alert("restored")])
+
+
 def test_a_strict_filter_fails_and_takes_its_companion_down(spark, bench, tmp_path):
     bench.send(alert("a"), b"\x01")
     run, dead_letters = StreamRun(f"{tmp_path}/checkpoint", "1 second"), DeadLetters(spark, f"{tmp_path}/dead")

@@ -183,7 +183,8 @@ def small_delivery_checks(request, spark, tmp_path_factory):
             earlier, stream = len(opened), stream_parquet(spark, f"{folder}/inbox", TABLE_SCHEMAS[table], {})
             kind(spark, f"{folder}/job").start(stream).awaitTermination()
         reads = [parts for path, parts in opened[earlier:] if path.startswith(f"{folder}/")]
-        assert {len({part.bucket for part in parts}) for parts in reads} == {1}
+        buckets_read = {len({part.bucket for part in parts}) for parts in reads}
+        assert buckets_read == (set() if kind.VERSION else {1})
 
     def noting(table, parts, ranges=None):
         opened.append((table.path, parts))

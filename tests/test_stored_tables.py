@@ -72,11 +72,11 @@ def test_an_append_after_many_commits_costs_what_the_second_does(spark, tmp_path
         monkeypatch.setattr(Folder, name, counting(getattr(Folder, name)))
     table.append(rows, "batch-2")
     early = calls.copy()
-    for number in range(3, 3001):
+    for number in range(3, 20_001):
         (tmp_path / f"commit=batch-{number}/attempt={number}-0/_committed").mkdir(parents=True)
-    Folder(spark, f"{tmp_path}/_latest").write_text('[[3000, "0", "batch-3000"]]')
+    Folder(spark, f"{tmp_path}/_latest").write_text('[[20000, "0", "batch-20000"]]')
     calls.clear()
-    assert table.append(rows, "batch-3001").number == 3001 and calls == early
+    assert table.append(rows, "batch-20001").number == 20_001 and calls == early
 
 
 @pytest.mark.parametrize("parts_per_fold, layout", [(100, by_hash), (2, by_hash), (2, lambda key: in_one_bucket())])

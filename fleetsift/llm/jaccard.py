@@ -24,7 +24,7 @@ from fleetsift.plans.graphs import connected_components
 from fleetsift.plans.scratch import materialize
 from fleetsift.plans.skew import join_dimension
 
-_BATCH_BYTES = 8 * 2**20
+_BATCH_BYTES, _HASHING_BYTES = 8 * 2**20, 2**19
 _BYTES_PER_WORD = 6
 # How many times more of the shingles are counted than it takes to prove a wholly original text isolated.
 _PROOF_MARGIN = 1.6
@@ -87,7 +87,12 @@ def drop_near_copies(documents: DataFrame, shingle_words: int = 5, threshold: fl
 
 def shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
     """The sorted, distinct shingle hashes of each text."""
-    words = Words.split(texts)
+    # Hashing takes some twenty times a text's size, so only a little is worked on at a time.
+    parts = by_text_bytes([pa.record_batch({"text": texts})], _HASHING_BYTES)
+    return [own for part in parts for own in _hash_shingles(Words.split(part["text"]), shingle_words)]
+
+
+def _hash_shingles(words: Words, shingle_words: int) -> list[np.ndarray]:
     counts = words.counts
     # Zeros after each text fill up the one shingle of a short text.
     offsets = offsets_of(counts + shingle_words)

@@ -37,7 +37,7 @@ _SET_LOAD = 500
 _PIVOT_SAMPLE = 12
 _STRAYS = "strays"
 _POINT = ("node", "weight", "elements", "signatures")
-_COLUMNS_AT_ONCE = 4096
+_COLUMNS_AT_ONCE = 1024
 # Rounding may widen a window or shrink a core by this much. Either only sends more pairs to the exact comparison.
 _SLACK = 1e-9
 
@@ -217,7 +217,7 @@ def _compare_tile(members: pa.StructArray, threshold: Fraction) -> np.ndarray:
         while len(frontier):
             neighbour[frontier], unreached[frontier] = node[first], False
             frontier = np.flatnonzero(adjacent[frontier].any(axis=0) & unreached)
-    return np.stack([node, neighbour, links @ weight])[:, adjacent.any(axis=1)]
+    return np.stack([node, neighbour, np.einsum("ij,j", links, weight)])[:, adjacent.any(axis=1)]
 
 
 def _overlaps(sets: list[np.ndarray], left: np.ndarray | slice, right: np.ndarray | slice) -> tuple[np.ndarray, ...]:

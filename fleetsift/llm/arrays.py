@@ -44,6 +44,30 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changed)
 
 
+def sort_order(values: np.ndarray) -> np.ndarray:
+    """Like `argsort` for unsigned 64-bit numbers, but faster: it sorts their leading bits with the index behind."""
+    index_bits, spare_bits = len(values).bit_length(), 64 - int(values.max(initial=1)).bit_length()
+    index_mask = np.uint64(2**index_bits - 1)
+    packed = values << np.uint64(spare_bits)
+    packed &= ~index_mask
+    packed |= np.arange(len(values), dtype=np.uint64)
+    packed.sort()
+    packed &= index_mask
+    order = packed.view(np.int64)
+    if spare_bits < index_bits and ((ordered := values[order])[1:] < ordered[:-1]).any():
+        return order[np.argsort(ordered, kind="stable")]
+    return order
+
+
+def distinct_and_codes(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ascending distinct ones of unsigned 64-bit numbers, and each number's place among them."""
+    order = sort_order(values)
+    ordered = values[order]
+    starts, codes = run_starts(ordered), np.empty_like(order)
+    codes[order] = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(order)))
+    return ordered[starts], codes
+
+
 def distinct(values: np.ndarray) -> np.ndarray:
     """The distinct values in ascending order."""
     values = np.sort(values)

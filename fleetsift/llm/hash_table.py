@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
-from fleetsift.llm.arrays import hash_rows, run_starts
+from fleetsift.llm.arrays import distinct_and_codes, hash_rows, run_starts, sort_order
 from fleetsift.llm.files import is_mounted, locate, new_file
 from fleetsift.llm.tally import Columns, shard_of
 
@@ -49,12 +49,12 @@ class HashTable:
 
     def write_shard(self, shard: int, hashes: np.ndarray, values: Columns) -> None:
         """Store a shard. A retried task writes the same file again."""
-        kinds, codes = np.unique(hash_rows(values), return_inverse=True)
+        kinds, codes = distinct_and_codes(hash_rows(values))
         examples = np.empty(len(kinds), np.int64)
         examples[codes] = np.arange(len(codes))
         slot_count = len(hashes) // _HASHES_PER_SLOT + 1
         slots, kept = self._slots(hashes, slot_count), hashes.astype(f"u{self.hash_bytes}")
-        order = np.argsort(hashes if self.hash_bytes == 8 else slots << 32 | kept)
+        order = sort_order(hashes if self.hash_bytes == 8 else slots.view(np.uint64) << 32 | kept)
         directory = np.searchsorted(slots[order], np.arange(slot_count + 1)).astype(np.int32)
         codes = codes[order].astype(np.min_scalar_type(len(kinds)))
         header = np.array([len(hashes), len(kinds), slot_count, codes.itemsize], np.uint64)
@@ -70,7 +70,7 @@ class HashTable:
 
     def look_up(self, keys: Columns) -> Columns:
         """The values of each key, zeros for an absent one. Distinct keys are asked in order, so files read forwards."""
-        wanted, asked = np.unique(hash_rows(keys), return_inverse=True)
+        wanted, asked = distinct_and_codes(hash_rows(keys))
         shards = shard_of(wanted, self.shards)
         starts = run_starts(shards).tolist()
         values = np.zeros((self.value_columns, len(wanted)), np.uint64)

@@ -20,7 +20,8 @@ from fleetsift.llm.tally import BLOCK_SCHEMA, Columns, Tally, shard_count
 from fleetsift.llm.words import Words, by_text_bytes
 from fleetsift.sources.folders import Folder
 
-_BATCH_BYTES = 8 * 2**20
+# Counting gains from large batches, which repeat more n-grams; scoring from small ones, which stay in the cache.
+_BATCH_BYTES, _SCORING_BYTES = 8 * 2**20, 4 * 2**20
 # Roughly how much text it takes for a task to send one more record of the vocabulary.
 _BYTES_PER_NEW_WORD = 24
 
@@ -77,7 +78,7 @@ class KneserNeyModel:
         the model) and `perplexity`."""
 
         def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return map(self._score_batch, by_text_bytes(batches, _BATCH_BYTES))
+            return map(self._score_batch, by_text_bytes(batches, _SCORING_BYTES))
 
         texts = documents.select(F.col("doc_id").cast("long"), "text")
         schema = "doc_id long, n_tokens long, n_known long, unigram_score double, score double"

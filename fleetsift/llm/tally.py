@@ -15,7 +15,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetsift.llm.arrays import hash_rows, run_starts
+from fleetsift.llm.arrays import hash_rows, run_starts, sort_order
 from fleetsift.plans.limits import Limit
 
 BLOCK_SCHEMA = "shard int, records int, widths binary, planes binary"
@@ -82,7 +82,7 @@ class Tally:
 
     def _sum(self, columns: Columns) -> tuple[np.ndarray, Columns]:
         hashes = hash_rows(columns[: self.key_columns])
-        order = np.argsort(hashes)
+        order = sort_order(hashes)
         starts = run_starts(hashes[order])
         first = order[starts]
         keys = [column[first] for column in columns[: self.key_columns]]
@@ -93,7 +93,7 @@ class Tally:
         starts = run_starts(destinations).tolist()
         blocks = []
         for start, end in zip(starts, [*starts[1:], len(hashes)]):
-            order = np.argsort(columns[self.ordered_by][start:end])
+            order = sort_order(columns[self.ordered_by][start:end])
             block = _pack([column[start:end][order] for column in columns])
             blocks.append({"shard": destinations[start], **block})
         return pa.RecordBatch.from_pylist(blocks, _BLOCK_FIELDS)

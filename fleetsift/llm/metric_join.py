@@ -53,7 +53,7 @@ def join_regions(points: DataFrame, threshold: Fraction) -> DataFrame:
     radius, tile_load = float(1 - threshold), TILE_LOAD.of(points)
     rows = points.select(F.col("region").cast("string"), *_POINT, "home", "offered")
     rows = rows.withColumns({"in_core": F.lit(False), "parent_pairs": F.lit(float("inf"))})
-    children = _split(rows, _choose_pivots(rows, _summarize(rows), radius), radius)
+    children = _split(_with_pivots(rows, _summarize(rows), radius), radius)
     findings = []
     while True:
         rows = materialize(children).frame
@@ -66,7 +66,7 @@ def join_regions(points: DataFrame, threshold: Fraction) -> DataFrame:
         regions = regions.where(worth_splitting)
         if regions.isEmpty():
             return reduce(DataFrame.unionByName, findings)
-        children = _split(rows, _choose_pivots(rows, regions.where(~of_strays), radius), radius)
+        children = _split(_with_pivots(rows, regions.where(~of_strays), radius), radius)
         children = children.unionByName(_gather_strays(rows, regions.where(of_strays)))
 
 
@@ -86,8 +86,11 @@ def _summarize(rows: DataFrame) -> DataFrame:
     return summary.where("homes > 0")
 
 
-def _choose_pivots(rows: DataFrame, regions: DataFrame, radius: float) -> DataFrame:
-    """Each region's `pivots`, made from about a dozen of its home sets, and its `pairs`."""
+def _with_pivots(rows: DataFrame, regions: DataFrame, radius: float) -> DataFrame:
+    """The rows of these regions, with their region's `pairs` and its `pivots`, made from about a dozen home sets.
+
+    A small region meets in one task and gets its pivots there. A large one stays spread out and sends its sample.
+    """
 
     @F.arrow_udf("array<array<bigint>>")
     def pivots(samples: pa.Array) -> pa.Array:
@@ -95,11 +98,18 @@ def _choose_pivots(rows: DataFrame, regions: DataFrame, radius: float) -> DataFr
         offsets = pa.array(offsets_of(np.array([len(own) for own in chosen])), pa.int32())
         return pa.ListArray.from_arrays(offsets, list_array([pivot for own in chosen for pivot in own], np.int64))
 
-    homes = join_dimension(rows.where("home"), regions.select("region", "homes", "first_home", "pairs"), ["region"])
-    drawn = F.pmod(F.xxhash64("region", "node"), F.col("homes")) < _PIVOT_SAMPLE
-    sample = homes.where(drawn | (F.col("node") == F.col("first_home"))).select("region", "pairs", "elements")
-    by_region = sample.repartition(task_count(rows), "region").groupBy("region", "pairs")
-    return by_region.agg(pivots(F.sort_array(F.collect_list("elements"))).alias("pivots"))
+    small = (F.col("home_load") + F.col("offered_load") <= TILE_LOAD.of(rows)).alias("small")
+    facts = regions.select("region", "homes", "first_home", "pairs", small)
+    members = join_dimension(rows.where("home OR offered"), facts, ["region"])
+    lucky = F.pmod(F.xxhash64("region", "node"), F.col("homes")) < _PIVOT_SAMPLE
+    drawn = F.col("home") & (lucky | (F.col("node") == F.col("first_home")))
+    from_sample = pivots(F.sort_array(F.collect_list(F.when(drawn, F.col("elements"))))).alias("pivots")
+
+    gathered = members.where("small").repartition(task_count(rows), "region").groupBy("region")
+    gathered = gathered.agg(from_sample, F.collect_list(F.struct(*members.columns)).alias("members"))
+    large = members.where("NOT small")
+    spread = join_dimension(large, large.where(drawn).groupBy("region").agg(from_sample), ["region"])
+    return gathered.select("pivots", F.inline_outer("members")).unionByName(spread)
 
 
 def _centres(sample: list[np.ndarray], reach: float) -> list[np.ndarray]:
@@ -118,8 +128,8 @@ def _centres(sample: list[np.ndarray], reach: float) -> list[np.ndarray]:
     return centres
 
 
-def _split(rows: DataFrame, pivots: DataFrame, radius: float) -> DataFrame:
-    """Deal the rows of the regions that have pivots to the cores and rims of their cells, and to the strays."""
+def _split(rows: DataFrame, radius: float) -> DataFrame:
+    """Deal rows that have their `pivots` to the cores and rims of their cells, and to the strays."""
     home, offered, nearest = F.col("home"), F.col("offered"), F.col("nearest.distance")
     reach = max(1 - 2 * radius, radius)
 
@@ -146,8 +156,7 @@ def _split(rows: DataFrame, pivots: DataFrame, radius: float) -> DataFrame:
     strays = place(F.lit(_STRAYS), home & (nearest > reach), offered & near_strays, F.lit(False))
     places = F.concat(F.flatten(F.transform("distances", core_and_rim)), F.array(strays))
     return (
-        join_dimension(rows, pivots, ["region"])
-        .withColumn("distances", F.transform("pivots", distance_to))
+        rows.withColumn("distances", F.transform("pivots", distance_to))
         .withColumn("nearest", F.array_min(F.transform("distances", rank)))
         .select(*_POINT, F.col("pairs").alias("parent_pairs"), F.inline_outer(places))
         .where("home OR offered OR in_core")

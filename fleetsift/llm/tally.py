@@ -21,8 +21,9 @@ from fleetsift.plans.limits import Limit
 BLOCK_SCHEMA = "shard int, records int, widths binary, planes binary"
 _BLOCK_FIELDS = pa.schema({"shard": pa.int32(), "records": pa.int32(), "widths": pa.binary(), "planes": pa.binary()})
 
-# About how many records one task sums.
+# About how many records are summed at a time. With very many shards, each task takes several in turn.
 SHARD_RECORDS = Limit("spark.fleetsift.llm.shardRecords", 1_000_000)
+_MOST_TASKS = 100_000
 
 Columns = list[np.ndarray]
 
@@ -78,7 +79,8 @@ class Tally:
             summed = self._sum(_unpack(table.drop_null(), self.key_columns + self.value_columns))
             return pa.Table.from_batches([use(table["shard"][0].as_py(), *summed)])
 
-        return blocks.repartitionById(self.shards, "shard").groupBy("shard").applyInArrow(apply, schema)
+        dealt = blocks.repartitionById(min(self.shards, _MOST_TASKS), "shard")
+        return dealt.groupBy("shard").applyInArrow(apply, schema)
 
     def _sum(self, columns: Columns) -> tuple[np.ndarray, Columns]:
         hashes = hash_rows(columns[: self.key_columns])

@@ -31,7 +31,8 @@ def test_words_and_their_hashes_agree_with_a_regular_expression(separators, word
 
 
 @pytest.mark.parametrize("fan_out", [1024, 2])
-def test_a_tally_sums_by_key_in_one_hop_or_several(spark, fan_out):
+def test_a_tally_sums_by_key_in_one_hop_or_several(spark, monkeypatch, fan_out):
+    monkeypatch.setattr("fleetsift.llm.tally._MOST_TASKS", 4)
     tally = Tally(key_columns=2, value_columns=1, shards=7, fan_out=fan_out)
     records = spark.range(6000, numPartitions=3).selectExpr(
         "if(id % 3 = 0, 0, id % 500) AS a", "id % 2 AS b", "id AS n"

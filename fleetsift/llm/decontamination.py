@@ -39,4 +39,4 @@ def summarize(found: DataFrame) -> DataFrame:
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = 10, slop: int = 0) -> DataFrame:
     """The documents, all columns unchanged, in which no window of the benchmark occurs."""
-    return without_rows(documents, find_contamination(documents, benchmark, window, slop).where("n_hit > 0"))
+    return without_rows(documents, lambda: find_contamination(documents, benchmark, window, slop).where("n_hit > 0"))

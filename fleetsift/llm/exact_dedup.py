@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetsift.llm.frames import one_row_each, row_key, whole_text
+from fleetsift.llm.frames import one_per_group, row_key, whole_text
 from fleetsift.plans.scratch import materialize, scratch_folder, scratch_scope
 from fleetsift.plans.skew import join_dimension
 from fleetsift.session import DISK_STATE, session_settings
@@ -127,13 +127,15 @@ class StreamingDeduplicator:
 
 def drop_exact_copies(documents: DataFrame) -> DataFrame:
     """One row, all columns unchanged, of each distinct text, chosen as `StreamingDeduplicator` says."""
-    spark = documents.sparkSession
-    folder = scratch_folder(spark)
-    # Locators need files to point into, which a frame may not have.
-    documents.select("doc_id", "text").write.parquet(f"{folder}/documents")
-    verdicts = StreamingDeduplicator(spark, f"{folder}/documents", f"{folder}/findings").catch_up()
-    kept = verdicts.where("kept").select("row_key", (F.col("group_size") > 1).alias("repeated"))
-    return one_row_each(documents, kept, row_key()).select("row.*")
+
+    def find_copies() -> DataFrame:
+        folder = scratch_folder(documents.sparkSession)
+        # Locators need files to point into, which a frame may not have.
+        documents.select(F.col("doc_id").cast("long"), whole_text().alias("text")).write.parquet(f"{folder}/texts")
+        deduplicator = StreamingDeduplicator(documents.sparkSession, f"{folder}/texts", f"{folder}/findings")
+        return deduplicator.catch_up().where("group_size > 1")
+
+    return one_per_group(documents, find_copies)
 
 
 def _locator() -> Column:

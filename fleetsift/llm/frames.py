@@ -8,7 +8,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetsift.plans.scratch import materialize
+from fleetsift.plans.scratch import Measured, materialize, scratch_folder, scratch_scope
 from fleetsift.plans.skew import join_dimension
 
 Model = TypeVar("Model")
@@ -31,24 +31,46 @@ def row_key(*others: str) -> Column:
     return F.concat_ws(":", F.col("doc_id").cast("string"), F.hex(F.xxhash64(whole_text(), *others)))
 
 
-def without_rows(documents: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents, all columns unchanged, whose `row_key` is not among the `rejected`."""
+def without_rows(documents: DataFrame, find_rejected: Callable[[], DataFrame]) -> DataFrame:
+    """The documents, all columns unchanged, whose `row_key` is not among the rejected ones."""
+    rejected = _distill(documents.sparkSession, lambda: find_rejected().select("row_key").distinct())
     keyed = documents.select(row_key().alias("row_key"), F.struct("*").alias("row"))
-    return join_dimension(keyed, rejected.select("row_key").distinct(), ["row_key"], "left_anti").select("row.*")
+    return join_dimension(keyed, rejected, ["row_key"], "left_anti").select("row.*")
 
 
-def one_row_each(documents: DataFrame, verdicts: DataFrame, key: Column) -> DataFrame:
-    """Add to each verdict one document, whole, as the struct `row`.
+def with_verdicts(documents: DataFrame, key: Column, find_verdicts: Callable[[], DataFrame]) -> DataFrame:
+    """Each document, whole, as the struct `row`, beside the columns of its verdict, which are null if it has none.
 
-    `verdicts` has one row per `row_key`, and `repeated` says whether several documents may share that key.
-    Only those are shuffled to choose among them; the choice depends on their content alone.
+    There is one verdict per `row_key`. Where it says `repeated`, several documents may share the key, and only one
+    of them comes out. Only those are shuffled to choose among them; the choice depends on their content alone.
     """
-    stored = materialize(verdicts)
-    joined = join_dimension(documents.select(key.alias("row_key"), F.struct("*").alias("row")), stored, ["row_key"])
-    if stored.frame.where("repeated").isEmpty():
+    verdicts = _distill(documents.sparkSession, find_verdicts)
+    keyed = documents.select(key.alias("row_key"), F.struct("*").alias("row"))
+    joined, repeated = join_dimension(keyed, verdicts, ["row_key"], "left"), F.col("repeated").eqNullSafe(True)
+    if verdicts.frame.where(repeated).isEmpty():
         return joined
     choice = F.min_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row")
-    return joined.where(~F.col("repeated")).unionByName(joined.where("repeated").groupBy(*verdicts.columns).agg(choice))
+    return joined.where(~repeated).unionByName(joined.where(repeated).groupBy(*verdicts.frame.columns).agg(choice))
+
+
+def one_per_group(documents: DataFrame, find_members: Callable[[], DataFrame]) -> DataFrame:
+    """The documents, all columns unchanged, less those members of groups (`row_key`) that aren't `kept`.
+
+    A kept member stays once, however many rows share its key. Rows that are no members stay as they are.
+    """
+
+    def find_verdicts() -> DataFrame:
+        members = find_members().groupBy("row_key").agg(F.bool_or("kept").alias("kept"))
+        return members.withColumn("repeated", F.col("kept"))
+
+    return with_verdicts(documents, row_key(), find_verdicts).where("kept IS NOT FALSE").select("row.*")
+
+
+def _distill(spark: SparkSession, compute: Callable[[], DataFrame]) -> Measured:
+    """Store a result, and remove the scratch tables that led to it, which can be as large as the corpus."""
+    path = f"{scratch_folder(spark)}/rows"
+    with scratch_scope():
+        return materialize(compute(), path)
 
 
 def training_sample(examples: DataFrame, max_rows: int, max_bytes: int) -> pa.Table:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetsift.llm.arrays import distinct, hash_rows, list_array, offsets_of, ranges
-from fleetsift.llm.frames import one_row_each, row_key, whole_text
+from fleetsift.llm.frames import one_per_group, row_key, whole_text
 from fleetsift.llm.metric_join import join_regions
 from fleetsift.llm.tally import BLOCK_SCHEMA, Columns, Tally, shard_count
 from fleetsift.llm.words import Words, by_text_bytes
@@ -74,15 +74,15 @@ def similar_groups(documents: DataFrame, shingle_words: int = 5, threshold: floa
 
 
 def drop_near_copies(documents: DataFrame, shingle_words: int = 5, threshold: float = 0.75) -> DataFrame:
-    """Of each group of `similar_groups`, one row with the smallest id, all columns unchanged.
+    """Of each group of `similar_groups`, one row with the smallest id, all columns unchanged."""
 
-    Rows that agree in id and text stay once, even if they have no words.
-    """
-    rows = similar_groups(documents, shingle_words, threshold)
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))["row_key"]
-    by_group = rows.groupBy("group", F.when(F.col("group").isNull(), F.col("row_key")).alias("alone"))
-    kept = by_group.agg(first.alias("row_key"), (F.count("*") > 1).alias("repeated")).select("row_key", "repeated")
-    return one_row_each(documents, kept, row_key()).select("row.*")
+    def find_linked() -> DataFrame:
+        linked = similar_groups(documents, shingle_words, threshold).where("n_links > 0")
+        first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))["row_key"].alias("first")
+        members = join_dimension(linked, linked.groupBy("group").agg(first), ["group"])
+        return members.withColumn("kept", F.col("row_key") == F.col("first"))
+
+    return one_per_group(documents, find_linked)
 
 
 def shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:

@@ -135,7 +135,8 @@ def train_identifier(
         words = text.split()
         excerpts = [" ".join(words[len(words) // size :][:size]) for size in _EXCERPT_WORDS]
         examples = by_family.setdefault(family_of.get(language, language), [])
-        examples += [(language, gram_features(example)) for example in (text, *excerpts)]
+        for buckets, values in map(gram_features, (text, *excerpts)):
+            examples.append((language, (buckets.astype(np.uint16), values)))
     return LanguageIdentifier(
         OneVersusOne.fit([(family, features) for family, own in by_family.items() for _, features in own]),
         {family: OneVersusOne.fit(own) for family, own in by_family.items()},

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetsift.llm.arrays import distinct
-from fleetsift.llm.frames import one_row_each, row_key
+from fleetsift.llm.frames import row_key, with_verdicts
 from fleetsift.llm.words import Words, by_text_bytes
 from fleetsift.plans.ordered import SLICE, Running, range_slices, running_sum, with_running
 from fleetsift.plans.scratch import materialize
@@ -75,9 +75,12 @@ def mix_documents(documents: DataFrame, recipe: Recipe, quality: Column | None =
 
     A column of that name is replaced. Rows that agree in id, text and source are numbered as one document.
     """
-    plan = plan_mix(documents, recipe, quality).groupBy("row_key")
-    verdicts = plan.agg(F.sum("copies").alias("copies"), (F.count("*") > 1).alias("repeated")).where("copies > 0")
-    chosen = one_row_each(documents.drop("epoch"), verdicts, row_key("source"))
+
+    def count_copies() -> DataFrame:
+        plan = plan_mix(documents, recipe, quality).groupBy("row_key")
+        return plan.agg(F.sum("copies").alias("copies"), (F.count("*") > 1).alias("repeated")).where("copies > 0")
+
+    chosen = with_verdicts(documents.drop("epoch"), row_key("source"), count_copies).where("copies > 0")
     return chosen.select("row.*", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("epoch"))
 
 

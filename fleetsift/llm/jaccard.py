@@ -23,8 +23,11 @@ from fleetsift.llm.words import Words, by_text_bytes
 from fleetsift.plans.graphs import connected_components
 from fleetsift.plans.scratch import materialize
 from fleetsift.plans.skew import join_dimension
+from fleetsift.session import session_settings
 
 _BATCH_BYTES, _HASHING_BYTES = 8 * 2**20, 2**19
+# Each Arrow batch is held several times over outside the heap, which the joins here fill.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "6m"}
 _BYTES_PER_WORD = 6
 # How many times more of the shingles are counted than it takes to prove a wholly original text isolated.
 _PROOF_MARGIN = 1.6
@@ -47,10 +50,11 @@ def similar_groups(documents: DataFrame, shingle_words: int = 5, threshold: floa
     texts = documents.select(
         F.col("doc_id").cast("long"), row_key().alias("row_key"), F.xxhash64(whole_text()).alias("owner"), "text"
     )
-    profiles = materialize(_profile(texts, shingle_words, exact_threshold)).frame
-    points = materialize(_distinct_sets(profiles)).frame
-    placed = materialize(_starting_regions(points, exact_threshold)).frame
-    findings = materialize(join_regions(_assign_roles(placed), exact_threshold)).frame
+    with session_settings(documents.sparkSession, _SMALL_BATCHES):
+        profiles = materialize(_profile(texts, shingle_words, exact_threshold)).frame
+        points = materialize(_distinct_sets(profiles)).frame
+        placed = materialize(_starting_regions(points, exact_threshold)).frame
+        findings = materialize(join_regions(_assign_roles(placed), exact_threshold)).frame
 
     # A set that isn't offered to itself still links to its own copies.
     own_copies = placed.where("NOT may_be_smaller").select("node", "weight")

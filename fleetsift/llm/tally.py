@@ -86,9 +86,10 @@ class Tally:
         hashes = hash_rows(columns[: self.key_columns])
         order = sort_order(hashes)
         starts = run_starts(hashes[order])
-        first = order[starts]
-        keys = [column[first] for column in columns[: self.key_columns]]
-        return hashes[first], keys + [np.add.reduceat(column[order], starts) for column in columns[self.key_columns :]]
+        sums = [np.add.reduceat(column[order], starts) for column in columns[self.key_columns :]]
+        order = order[starts]
+        hashes = hashes[order]
+        return hashes, [column[order] for column in columns[: self.key_columns]] + sums
 
     def _cut(self, hashes: np.ndarray, columns: Columns, span: int) -> pa.RecordBatch:
         destinations = shard_of(hashes, self.shards) // span * span

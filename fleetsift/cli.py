@@ -18,13 +18,16 @@ from fleetsift.functions.indicators import STANDING_STATEMENT
 from fleetsift.jobs.enrichment import OUTPUT_FORMATS, run_enrichment
 from fleetsift.jobs.ingest import ScanTable
 from fleetsift.jobs.publishing import Redrive, publish_events, repeat_events, replay_alerts
+from fleetsift.jobs.upkeep import ROWS_PER_FILE, compact, purge_hosts
 from fleetsift.learning.hash_screen import HashScreen
 from fleetsift.learning.name_model import NameModel
 from fleetsift.operators.events import DEFAULT_WINDOW, reported_time, time_key
+from fleetsift.operators.inventory import retired_hosts
 from fleetsift.operators.records import parse_records
 from fleetsift.queries import catalog
-from fleetsift.schemas import UPLOADED_EVENT_SCHEMA
+from fleetsift.schemas import LINE_SCHEMA, MESSAGE_SCHEMA, UPLOADED_EVENT_SCHEMA
 from fleetsift.session import build_session
+from fleetsift.sources.stores import FileStore
 from fleetsift.sources.text import read_lines, read_numbered_lines, stream_lines
 from fleetsift.sources.topics import EARLIEST, LATEST, StartingOffsets, open_destination, open_source, stream_parquet
 from fleetsift.streaming import detection, hosts, landing, reloading, summaries, upserts, windows
@@ -75,6 +78,13 @@ STREAM_JOBS = {
     "enrich": JobKind(upserts.IncrementalEnrichment, stream_lines, using=read_numbered_lines),
 }
 
+STORE_SCHEMAS = {
+    "archive": landing.TopicArchive.SCHEMA,
+    "messages": MESSAGE_SCHEMA,
+    "uploads": UPLOADED_EVENT_SCHEMA,
+    "scan-lines": LINE_SCHEMA,
+}
+
 
 def parse_starting_offsets(text: str) -> StartingOffsets:
     if text in (EARLIEST, LATEST):
@@ -161,6 +171,20 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     _build_job(spark, args).read().write.parquet(args.output)
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the small files of a topic's archive, and list those that may now be removed."""
+    store = FileStore(spark, args.archive, STORE_SCHEMAS["archive"])
+    print(json.dumps({**asdict(compact(store, args.max_rows)), "superseded": store.superseded_paths()}))
+
+
+def _purge(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Erase the hosts that inventory patches have deleted, and list the old files that must still be removed."""
+    store = FileStore(spark, args.store, STORE_SCHEMAS[args.kind])
+    hosts = retired_hosts(parse_records(read_numbered_lines(spark, args.patches)))
+    purge_hosts(store, hosts).write.parquet(args.output)
+    print(json.dumps({"superseded": store.superseded_paths()}))
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query on a folder of tables, and write its result as Parquet."""
     catalog()[args.name](spark, args.data).write.parquet(args.output)
@@ -221,6 +245,9 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("job", choices=STREAM_JOBS)
         command.add_argument("--using", help="the job's output topic, rules, watchlist, lookup files, screen or model")
 
+    add("compact", _compact, "--archive").add_argument("--max-rows", type=int, default=ROWS_PER_FILE)
+    add("purge", _purge, "--store", "--patches", "--output").add_argument("kind", choices=STORE_SCHEMAS)
+
     add("query", _query, "--data", "--output").add_argument("name", choices=sorted(catalog()))
     return parser
 

@@ -3,12 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetsift.functions.lines import payload_field
+from fleetsift.functions.lines import DELETION_PAYLOAD, payload_field
 from fleetsift.functions.times import parse_instant
 from fleetsift.operators.records import with_scan_fields
 from fleetsift.plans.as_of import as_of_join
 from fleetsift.plans.ordered import running_max, running_min, slice_heavy_groups, with_running
 from fleetsift.plans.skew import join_dimension
+from fleetsift.schemas import HOST
 
 PLACEMENT = ("site", "os", "team")
 
@@ -30,6 +31,13 @@ def current_inventory(lookup: DataFrame) -> DataFrame:
     return latest.select("line_key", *_placement(F.col("latest.payload")))
 
 
+def retired_hosts(patches: DataFrame) -> DataFrame:
+    """The `host_name` of each key whose records in the last patch file that has any are all deletions."""
+    lives_on = (F.col("payload") != DELETION_PAYLOAD).alias("lives_on")
+    latest = patches.groupBy(F.col("line_key").alias(HOST)).agg(F.max(F.struct("source_file", lives_on)).alias("last"))
+    return latest.where(~F.col("last.lives_on")).select(HOST)
+
+
 def inventory_versions(lookup: DataFrame) -> DataFrame:
     """One row per key and well-formed since (`valid_from`), from the record with the greatest payload."""
     winners = lookup.groupBy("line_key", _since()).agg(F.max("payload").alias("payload"))

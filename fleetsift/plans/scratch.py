@@ -33,18 +33,23 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not context.master.startswith("local"):
         raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach")
-    own_folder = tempfile.mkdtemp(prefix="fleetsift-")
-    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
-    context.setCheckpointDir(own_folder)
+    fallback = tempfile.mkdtemp(prefix="fleetsift-")
+    atexit.register(shutil.rmtree, fallback, ignore_errors=True)
+    context.setCheckpointDir(fallback)
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession) -> str:
+def own_folder(spark: SparkSession) -> TemporaryFolder:
     """A new folder that lasts until the enclosing `scratch_scope`, or else the application, ends."""
     folder = TemporaryFolder(spark, f"{shared_folder(spark)}/fleetsift-{uuid.uuid4().hex}")
     if (made := _scope.get()) is not None:
         made.append(folder)
-    return folder.path
+    return folder
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """The path of a new `own_folder`."""
+    return own_folder(spark).path
 
 
 class ScratchSpace:

@@ -2,7 +2,7 @@
 
 import re
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _SEPARATOR = "\0"
 
@@ -12,6 +12,12 @@ def escape_pattern(path: str) -> str:
     return re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", path)
 
 
+def input_files(rows: DataFrame) -> list[str]:
+    """Like `DataFrame.inputFiles`, but fetched all at once."""
+    listing = rows.sparkSession._jvm.scala.Predef.genericWrapArray(rows._jdf.inputFiles()).mkString(_SEPARATOR)
+    return listing.split(_SEPARATOR) if listing else []
+
+
 class Folder:
     """A path on the cluster's file system, whether or not it exists yet."""
 
@@ -37,6 +43,10 @@ class Folder:
         self.create()
         return self._system.makeQualified(self._location).toString()
 
+    def absolute_path(self) -> str:
+        """The path from the root of its file system, without scheme and host."""
+        return self._system.makeQualified(self._location).toUri().getPath()
+
     def size(self) -> int:
         """The bytes of all files inside."""
         return self._system.getContentSummary(self._location).getLength()
@@ -87,3 +97,6 @@ class TemporaryFolder(Folder):
     def remove(self) -> None:
         self._system.cancelDeleteOnExit(self._location)
         self._system.delete(self._location, True)
+
+    def remove_inside(self, relative_path: str) -> None:
+        self._system.delete(self._hadoop("fs.Path")(f"{self.path}/{relative_path}"), True)

@@ -94,9 +94,13 @@ class AppendTable:
             # A stateful stream saves its state only as its micro-batch is computed, in a replay too.
             rows.write.save(format="noop", mode="append")
             return earlier[0]
+        return self.commit(lambda own: self._write(rows.withColumn(COMMIT_NUMBER, F.lit(own.number)), own), name)
+
+    def commit(self, write: Callable[[Commit], None], name: str | None = None) -> Commit:
+        """Have `write` fill the folder of a new commit, and then make it count."""
         last = self.last_commit()
         commit = Commit(last.number + 1 if last else 1, uuid.uuid4().hex[:16], name or uuid.uuid4().hex)
-        self._write(rows.withColumn(COMMIT_NUMBER, F.lit(commit.number)), commit)
+        write(commit)
         self._at("_latest").write_text(json.dumps([astuple(own) for own in (commit, last) if own]))
         self._at(f"{commit.folder}/{_MARKER}").create()
         return commit

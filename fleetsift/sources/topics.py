@@ -23,6 +23,7 @@ from fleetsift.plans.scratch import materialize
 from fleetsift.plans.skew import join_dimension
 from fleetsift.schemas import MESSAGE_COLUMNS, MESSAGE_SCHEMA
 from fleetsift.sources.folders import Folder
+from fleetsift.sources.stores import FileStore
 from fleetsift.sources.tables import AppendTable
 
 EARLIEST = "earliest"
@@ -195,8 +196,8 @@ class CapturedTopic(Source):
 
     def read(self) -> DataFrame:
         table = AppendTable(self.spark, self.path, MESSAGE_SCHEMA)
-        stored = table.read() if table.exists() else self.spark.read.schema(MESSAGE_SCHEMA).parquet(self.path)
-        return stored.select(*MESSAGE_COLUMNS)
+        stored = table if table.exists() else FileStore(self.spark, self.path, MESSAGE_SCHEMA)
+        return stored.read().select(*MESSAGE_COLUMNS)
 
     def read_between(self, start: datetime, end: datetime) -> DataFrame:
         messages, offset, time = self.read(), F.col("msg_offset"), F.col("msg_time")
@@ -223,6 +224,8 @@ class CapturedTopic(Source):
 
     def stream(self, starting_offsets: StartingOffsets = EARLIEST, checkpoint: str | None = None) -> DataFrame:
         """Partitions that `starting_offsets` doesn't name, or that appear later, are read from their start."""
+        if FileStore(self.spark, self.path, MESSAGE_SCHEMA).is_revised():
+            raise ValueError(f"Files of {self.path} have been replaced, which a stream can't follow; use read()")
         messages = self._stream_all()
         if starting_offsets == EARLIEST:
             return messages

@@ -17,6 +17,7 @@ from fleetsift.operators.events import (
     undecodable_messages,
 )
 from fleetsift.sources.layouts import by_time
+from fleetsift.sources.stores import FileStore
 from fleetsift.sources.topics import FolderTopic, KafkaTopic, forwarded
 from fleetsift.streaming.incremental import Ledger
 from fleetsift.streaming.runner import AppendJob, BatchwiseAppendJob, StreamJob, StreamRun
@@ -78,6 +79,14 @@ class TopicArchive(AppendJob):
     SCHEMA = f"{schemas.MESSAGE_SCHEMA}, msg_date DATE"
     PARTITION_BY = ("msg_date",)
 
+    @property
+    def store(self) -> FileStore:
+        """The archive's files, for the jobs in `jobs.upkeep`."""
+        return FileStore(self.spark, self.table_path, self.SCHEMA)
+
+    def read(self) -> DataFrame:
+        return self.store.read()
+
     def transform(self, rows: DataFrame) -> DataFrame:
         # Without the rebalance, late messages would give every task a tiny file for each of many dates.
         return rows.withColumn("msg_date", F.col("msg_time").cast("date")).hint("rebalance", "msg_date")

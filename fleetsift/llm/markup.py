@@ -8,9 +8,10 @@ from xxhash import xxh3_64_intdigest
 
 # HTML element names by how they affect the flow of text.
 CONTAINERS = frozenset("html body main article section div center td".split())
-_BLOCKS = CONTAINERS | set(
-    "address blockquote caption dd details dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hgroup li ol p pre "
-    "summary table tbody tfoot th thead tr ul".split()
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_BLOCKS = (CONTAINERS | HEADINGS).union(
+    "address blockquote caption dd details dl dt fieldset figcaption figure hgroup li ol p pre summary table tbody "
+    "tfoot th thead tr ul".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _CLOSED_BY_SIBLING = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
@@ -21,16 +22,17 @@ _FURNITURE_TAGS = frozenset(
     "aside audio button canvas dialog footer form header menu nav object select svg video".split()
 )
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies dialog footer header masthead menu modal nav navbar navigation newsletter notice "
-    "pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe toolbar".split()
+    "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment "
+    "commentlist comments complementary consent contentinfo cookie cookies dialog disqus footer gdpr header masthead "
+    "menu modal nav navbar navigation newsletter notice pagination paywall popup promo related replies reply share "
+    "sidebar signup social sponsor sponsored subscribe toolbar topbar".split()
 )
 # Class names that describe an element's surroundings or subject, such as `has-sidebar`.
 _DESCRIPTIVE_PREFIXES = ("has-", "with-", "no-", "category-", "tag-")
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
-    | <(script|style|title|textarea|noscript|iframe|template)(?=[\s/>]) .*? (?:</\1(?=[\s/>])[^>]*>?|\Z)
+    | <(script|style|title|textarea|noscript|iframe(?![^>]*/>)|template)(?=[\s/>]) .*? (?:</\1(?=[\s/>])[^>]*>?|\Z)
     | <(/?)([a-z][^\s/>]*) ((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*) >?
     | <[!?/][^>]*>?""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
@@ -38,16 +40,22 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Eight digits are beyond the last code point already, and Python refuses to read a number of thousands.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """`token` stands for the path from the root, so equal tags in different places play different roles."""
+    """`token` stands for the path from the root, so equal tags in different places play different parts.
+
+    `role` is the tag, unless the element is a plain container with a `role` attribute.
+    """
 
     tag: str
     token: int
     parent: "Element | None"
     furniture: bool = False
+    role: str = ""
     anonymous_children: int = 0
 
 
@@ -92,6 +100,8 @@ class _PageBuilder:
         self._push(Element("", 0, None))
 
     def add_text(self, text: str) -> None:
+        if "&#" in text:
+            text = _LONG_REFERENCE.sub(r"&#\1", text)
         self._pending.append(text := html.unescape(text))
         if self._in_link:
             self._link_chars += len(text.strip())
@@ -101,7 +111,9 @@ class _PageBuilder:
             self._pending.append(" " if tag in ("br", "hr") else "")
             return
         self._in_link = self._in_link or tag == "a"
-        name, furniture = _read_attributes(attributes) if attributes and tag not in ("html", "body") else ("", False)
+        # The classes of a whole page describe its layout, and those in a listing the syntax of its code.
+        telling = attributes and tag not in ("html", "body") and not (tag == "span" and self._open_tags.get("pre"))
+        name, furniture, role = _read_attributes(tag, attributes) if telling else ("", False, "")
         furniture = furniture or tag in _FURNITURE_TAGS
         if tag not in _BLOCKS and (attributes.endswith("/") or not (furniture or self._open_tags.get(tag))):
             return
@@ -113,7 +125,8 @@ class _PageBuilder:
         if tag in CONTAINERS and not name:
             parent.anonymous_children += 1
             name = str(parent.anonymous_children)
-        self._push(Element(tag, _token(parent, f"<{tag} {name}"), parent, furniture))
+        role = role if role and tag in ("div", "section", "td") else tag
+        self._push(Element(tag, _token(parent, f"<{tag} {name}"), parent, furniture, role))
 
     def end_tag(self, tag: str) -> None:
         self._in_link = self._in_link and tag != "a" and tag not in _BLOCKS
@@ -154,11 +167,12 @@ def _token(parent: Element, step: str) -> int:
     return xxh3_64_intdigest(step.encode(), seed=parent.token) >> 1
 
 
-def _read_attributes(source: str) -> tuple[str, bool]:
-    """An element's first class or id, without the digits that vary from page to page, and whether it is furniture."""
+def _read_attributes(tag: str, source: str) -> tuple[str, bool, str]:
+    """An element's first class or id, less the digits that vary between pages, if it is furniture, and its role."""
     attributes = {name.lower(): "".join(values) for name, *values in _ATTRIBUTE.findall(source)}
     names = f"{attributes.get('class', '')} {attributes.get('id', '')} {attributes.get('role', '')}".split()
     words = [_WORD.findall(name) for name in names if not name.startswith(_DESCRIPTIVE_PREFIXES)]
     hidden = "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style", "")))
-    named = any(word.lower() in _FURNITURE_WORDS for own in words for word in own)
-    return "-".join(words[0]) if words else "", hidden or named
+    marks = _FURNITURE_WORDS.intersection(word.lower() for own in words for word in own)
+    named = bool(marks - {"header"} if tag in HEADINGS else marks)
+    return "-".join(words[0]) if words else "", hidden or named, attributes.get("role", "").lower()

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from fleetsift.llm.arrays import in_parts
 from fleetsift.llm.frames import whole_text
-from fleetsift.llm.markup import CONTAINERS, Block, Element, Page, parse
+from fleetsift.llm.markup import CONTAINERS, HEADINGS, Block, Element, Page, parse
 from fleetsift.plans.scratch import materialize
 from fleetsift.plans.skew import join_dimension
 
@@ -32,6 +32,7 @@ _AGREEMENT = 0.9
 # the title, and if nothing else speaks for it.
 _MARKED_SHARE, _TITLED_SHARE, _MAIN_SHARE = 0.1, 0.2, 2 / 3
 _MENU_LINK_SHARE = 0.6
+_ARTICLE_ROLES = ("article", "main")
 
 _LAYOUT = "class_id long, tokens array<long>, parent long, gap int"
 
@@ -170,18 +171,25 @@ def _observe(page: Page, candidates: _Template) -> tuple:
 
 def _content_blocks(page: Page) -> list[Block]:
     """The blocks outside furniture. What wraps the main element or an article's title is no furniture, whatever its
-    name."""
-    articles = _within(page, lambda element: element.tag in ("article", "main"))
+    name, and neither is the heading in the header of one of an article's sections."""
+    articles = _within(page, lambda element: element.role in _ARTICLE_ROLES)
     title = next((element for element in page.elements if element.tag == "h1" and element in articles), None)
-    wrappers, element = set(), title or next((element for element in page.elements if element.tag == "main"), None)
-    while element:
-        if element.tag != "header":
-            wrappers.add(element)
-        element = element.parent
+    core = title or next((element for element in page.elements if element.role == "main"), None)
+    wrappers = {element for element in _lineage(core) if element.tag != "header"}
     furniture = _within(page, lambda element: element.furniture and element not in wrappers)
+    sections = {element for element in articles - furniture if element.tag == "section"}
+    headings = (element for element in furniture if element.tag in HEADINGS and not element.furniture)
+    furniture -= {own for own in headings if own.parent.tag == "header" and own.parent.parent in sections}
     return [block for block in page.blocks if block.element not in furniture]
 
 
+def _lineage(element: Element | None) -> Iterator[Element]:
+    """The element and all around it, innermost first."""
+    while element:
+        yield element
+        element = element.parent
+
+
 def _within(page: Page, chosen: Callable[[Element], bool]) -> set[Element]:
     """The chosen elements and all inside them."""
     inside = set()
@@ -192,19 +200,23 @@ def _within(page: Page, chosen: Callable[[Element], bool]) -> set[Element]:
 
 
 def _likeliest_article(page: Page, blocks: list[Block], template: _Template) -> Element:
-    """The weightiest marked article or main element. Else the innermost container of the title and a fair share of
-    the slots' prose, or one inside it, or failing that anywhere, that holds most of this prose."""
+    """The marked article that holds the title, or the weightiest marked article or main element. Else the innermost
+    container of the title and a fair share of the slots' prose, or one inside it, or failing that anywhere, that
+    holds most of this prose."""
     weight = dict.fromkeys(page.elements, 0)
     for block in [block for block in blocks if block.token not in template.class_of] or blocks:
         weight[block.element] += max(len(block.text) - block.link_chars, 0)
     for element in page.elements[:0:-1]:
         weight[element.parent] += weight[element]
     root = page.elements[0]
-    for tag in ("article", "main"):
-        marked = max((element for element in page.elements if element.tag == tag), key=weight.get, default=None)
+    title, *other_titles = [block.element for block in blocks if block.element.tag == "h1"] or [root]
+    owner = next((own for own in _lineage(title) if own.role == "article"), None)
+    if owner and not other_titles and weight[owner] > weight[title]:
+        return owner
+    for role in _ARTICLE_ROLES:
+        marked = max((element for element in page.elements if element.role == role), key=weight.get, default=None)
         if marked and weight[marked] >= _MARKED_SHARE * weight[root]:
             return marked
-    title = next((block.element for block in blocks if block.element.tag == "h1"), root)
     titled = title
     while titled.parent and weight[titled] - weight[title] < _TITLED_SHARE * weight[root]:
         titled = titled.parent
@@ -219,7 +231,7 @@ def _main_text(page: Page, template: _Template) -> tuple:
     article = next(elected, None) or _likeliest_article(page, blocks, template)
     inside = _within(page, lambda element: element.token == article.token)
     kept = [block for block in blocks if block.element in inside]
-    if article.tag not in ("article", "main"):
+    if article.role not in _ARTICLE_ROLES:
         # Without marks, menus are known by their links.
         kept = [block for block in kept if block.link_chars < _MENU_LINK_SHARE * len(block.text)]
     if kept and not any(block.element.tag == "h1" for block in kept) and kept[0].element.tag != "h2":

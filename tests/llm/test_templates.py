@@ -40,6 +40,14 @@ MARKED = {
     "<header><h1>Site</h1></header><article><p>Untitled</p></article>": "Untitled",
     "<div class=post><div class=post-header><h2>Title</h2><p>Monday</div><p>Story</p></div>": "Title Story",
     "<nav>Only</nav><article></article><footer>furniture</footer>": "",
+    "<article><pre><span class='token comment'># why</span> x = 1</pre></article>": "# why x = 1",
+    "<article><h1>Title</h1><h2 class=section-header>One</h2><section><header><h2>Two</h2><p>Monday</header><p>End": (
+        "Title One Two End"
+    ),
+    f"<article><h1>Title</h1><p>Short</p></article><div><p>{prose(1, 400)}</div>": "Title Short",
+    "<div>Words around it all</div><div role=main>Story<ins class=adsbygoogle>Buy</ins></div>": "Story",
+    "<iframe src=x /><article>Story</article>": "Story",
+    f"<p>&#{'1' * 5000}; &#{'0' * 5000}65; &#{'0' * 5000};": "\ufffd A \ufffd",
     "just </div> text <unfinished": "just text",
     "<div>" * 5000 + "deep": "deep",
     f"<article><p>{LONG_TEXT}</p></article>": LONG_TEXT,
@@ -97,6 +105,6 @@ def test_no_pages(spark):
     assert not texts_of(spark, [])
 
 
-@pytest.mark.parametrize("piece", ["<a b='", "<!--", "<script ", "<", "</p>", '<a b="" c=', "<p>"])
+@pytest.mark.parametrize("piece", ["<a b='", "<!--", "<script ", "<iframe ", "<", "</p>", '<a b="" c=', "<p>"])
 def test_hostile_markup_is_read_in_linear_time(piece):
     assert len(parse(piece * 100_000).blocks) <= 1

@@ -6,6 +6,7 @@ never a file. Archives are many and bounded in size, which is what spreads the w
 
 import base64
 import hashlib
+import re
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
@@ -36,6 +37,7 @@ _BLANK_LINE = b"\r\n\r\n"
 _PIECE_BYTES = 2**14
 _MOST_HEADER_BYTES = 2**20
 _BATCH_BYTES = 8 * 2**20
+_INTEGER = re.compile(r"-?[0-9]{1,19}")
 
 _RECORD_FIELDS = pa.schema(
     {
@@ -152,7 +154,9 @@ class Record:
             return None
         algorithm, _, value = self.headers[header].partition(":")
         try:
-            if len(value) == 2 * hashlib.new(algorithm).digest_size and "=" not in value:
+            if not (size := hashlib.new(algorithm).digest_size):
+                raise ValueError(f"{algorithm} has no fixed length")
+            if len(value) == 2 * size and "=" not in value:
                 return algorithm, bytes.fromhex(value)
             return algorithm, base64.b32decode(value + "=" * (-len(value) % 8), casefold=True)
         except ValueError as error:
@@ -184,10 +188,10 @@ class RecordReader:
                 raise DamagedArchive("the headers don't end")
             data += self._inflate(member, _PIECE_BYTES)
         headers = _parse_headers(data[:head_length].decode(errors="replace"))
-        if not headers.get("content-length", "").isdecimal():
+        if (length := _integer(headers.get("content-length", ""))) is None or length < 0:
             raise DamagedArchive("no valid Content-Length")
         start = head_length + len(_BLANK_LINE)
-        end = start + int(headers["content-length"])
+        end = start + length
         while not member.eof and len(data) <= end + len(_BLANK_LINE):
             data += self._inflate(member, 64 * _PIECE_BYTES)
         if data[end:] != _BLANK_LINE:
@@ -211,6 +215,11 @@ class RecordReader:
         return data
 
 
+def _integer(text: str) -> int | None:
+    """The number that a header states, if it is one of 64 bits."""
+    return int(text) if _INTEGER.fullmatch(text) and -(2**63) <= int(text) < 2**63 else None
+
+
 def _parse_headers(head: str) -> dict[str, str]:
     version, *lines = head.replace("\r\n ", " ").replace("\r\n\t", " ").split("\r\n")
     if not version.startswith("WARC/"):
@@ -255,13 +264,12 @@ def _describe(record: Record, payloads: bool) -> dict:
         record.verify()
     except DamagedArchive as error:
         return {"offset": record.offset, "error": str(error)}
-    page_id = record.headers.get(_PAGE_ID.lower(), "")
     row = {
         "offset": record.offset,
         "record_id": record.headers.get("warc-record-id"),
         "record_type": record.headers.get("warc-type"),
         "url": record.headers.get("warc-target-uri"),
-        "page_id": int(page_id) if page_id.removeprefix("-").isdecimal() else None,
+        "page_id": _integer(record.headers.get(_PAGE_ID.lower(), "")),
         "refers_to_record": record.headers.get("warc-refers-to"),
     }
     if (payload := record.payload) is not None:

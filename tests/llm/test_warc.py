@@ -65,17 +65,25 @@ def test_records_are_framed_rightly_however_the_bytes_trickle_in():
     "damaged",
     [
         record(b"block")[:-3],
-        *(record(b"block", length) for length in (4, 6, "x")),
+        *(record(b"block", length) for length in (4, 6, "x", -5, "9" * 5000)),
         b"no gzip",
         gzip.compress(b"a\r\n\r\n"),
     ],
-    ids=["cut", "too long", "too short", "no length", "no gzip", "no record"],
+    ids=["cut", "too long", "too short", "no length", "negative length", "absurd length", "no gzip", "no record"],
 )
 def test_broken_framing_is_noticed(damaged):
     with pytest.raises(DamagedArchive):
         list(RecordReader(io.BytesIO(record(b"sound") + damaged)))
 
 
+def test_a_page_id_beyond_64_bits_is_null_and_a_digest_without_a_length_is_damage(spark, tmp_path):
+    headers = [f"X-Page-Id: {2**63}", "WARC-Block-Digest: shake_128:"]
+    records = (f"WARC/1.1\r\n{header}\r\nContent-Length: 0\r\n\r\n\r\n\r\n".encode() for header in headers)
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
+    rows = read_archives(spark, str(tmp_path), strict=False).orderBy("offset").select("page_id", "error").collect()
+    assert rows == [(None, None), (None, "unreadable warc-block-digest")]
+
+
 def test_damage_fails_the_job_or_is_reported_in_place(spark, tmp_path):
     (tmp_path / "a.warc.gz").write_bytes(record(b"changed", digest="00" * 32) + record(b"sound") + record(b"cut")[:-9])
     with pytest.raises(Exception, match="a.warc.gz at byte 0: wrong warc-block-digest"):

@@ -1,7 +1,8 @@
 """Toxicity scores from a convolutional network over hashed word embeddings (Kim, 2014), in NumPy.
 
 Filters one, two and three words wide slide over the whole text, and each keeps its strongest response, so one insult
-counts as much in a book as in a line. The network is surer in some languages than in others, so each language, as
+counts as much in a book as in a line. Filters specialise in different parts of the vocabulary, so several insults
+weigh more than one doubtful word. The network is surer in some languages than in others, so each language, as
 identified from the text itself, gets a threshold of its own.
 """
 
@@ -27,13 +28,20 @@ _BUCKET_BITS = 24
 # A word is embedded whole and by its first bytes, which lets rare inflections share what their stem has taught.
 _STEM_BYTES = (None, 5, 7)
 _DIMENSIONS = 4
+# It is also embedded by its lot, a hash with so few values that every word, seen or not, has a known one.
+_LOT_DIRECTIONS = np.vstack([np.eye(_DIMENSIONS), -np.eye(_DIMENSIONS)]).astype(np.float32)
+_LOTS = len(_LOT_DIRECTIONS)
+# How far below zero a lot's filter starts: more than the evidence of any word can make up for.
+_LOT_HURDLE = 8.0
+_PARTS = len(_STEM_BYTES) + 1
+_WORD_SIZE = _PARTS * _DIMENSIONS
 _WIDTHS, _FILTERS_PER_WIDTH = (1, 2, 3), 8
-_WORD_SIZE = len(_STEM_BYTES) * _DIMENSIONS
-# Which of a window's inputs each filter sees.
-_REACH = np.arange(max(_WIDTHS) * _WORD_SIZE) < np.repeat(_WIDTHS, _FILTERS_PER_WIDTH)[:, None] * _WORD_SIZE
+# Which of a window's inputs each filter sees. The last filters are one word wide, and there is one per lot.
+_FILTER_WIDTHS = np.append(np.repeat(_WIDTHS, _FILTERS_PER_WIDTH), [1] * _LOTS)
+_REACH = np.arange(max(_WIDTHS) * _WORD_SIZE) < _FILTER_WIDTHS[:, None] * _WORD_SIZE
 
 # For the starting evidence: the most that one text counts, and the standard deviations of doubt.
-_MOST_USES, _CERTAINTY = 3, 3.0
+_MOST_USES, _CERTAINTY = 6, 3.0
 
 _WORDS_AT_ONCE = 2**16
 _BATCH_BYTES = 2**21
@@ -45,8 +53,8 @@ def word_buckets(texts: pa.Array) -> list[np.ndarray]:
     """For each text, the hash buckets of its words, shaped (words, stems)."""
     words = Words.split(pc.utf8_lower(texts), NOT_ALPHANUMERIC)
     hashes = [words.hashes(length) * np.uint64(2 * place + 1) for place, length in enumerate(_STEM_BYTES)]
-    buckets = np.stack([(own >> np.uint64(64 - _BUCKET_BITS)).astype(np.int32) for own in hashes], axis=1)
-    return np.split(buckets, words.offsets[1:-1])
+    buckets = [(own >> np.uint64(64 - _BUCKET_BITS)).astype(np.int32) for own in hashes]
+    return np.split(np.stack(buckets, axis=1), words.offsets[1:-1])
 
 
 def _each_text_buckets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -56,7 +64,10 @@ def _each_text_buckets(texts: pa.Array) -> Iterator[np.ndarray]:
 
 @dataclass(frozen=True)
 class ToxicityNetwork:
-    """Only the `buckets` that several training texts use have an embedding; row 0, all zeros, serves the rest."""
+    """Only the `buckets` that several training texts use have an embedding; row 0, all zeros, serves the rest.
+
+    The embeddings of the lots come last, and stay fixed.
+    """
 
     buckets: np.ndarray
     embeddings: np.ndarray
@@ -71,20 +82,24 @@ class ToxicityNetwork:
 
         Max pooling passes gradient to one place per filter, so from a random start it would hardly ever find the few
         telling words of a long text. One dimension of each embedding therefore starts as the bucket's evidence for
-        toxicity, and one filter of each width starts out reading that dimension.
+        toxicity. One filter of each width starts out reading that dimension, and one per lot reads it for its own
+        words only, as the words of other lots don't make up for its bias.
         """
         random = np.random.default_rng(0)
         buckets, evidence = _evidence(texts, labels)
         embeddings = np.zeros((len(buckets) + 1, _DIMENSIONS), np.float32)
         embeddings[1:, 0] = 3 * evidence
+        embeddings = np.vstack([embeddings, _LOT_DIRECTIONS])
         filters = 0.1 * random.standard_normal(_REACH.shape, np.float32)
-        filters[::_FILTERS_PER_WIDTH, ::_DIMENSIONS] = 0.7
-        output = 0.1 * random.standard_normal(len(filters), np.float32)
-        output[::_FILTERS_PER_WIDTH] = 0.5
-        network = cls(buckets, embeddings, filters * _REACH, np.zeros_like(output), output, np.float32([-3]))
-        rows = [network._rows(text) for text in texts]
-        for step, example in enumerate(random.integers(len(rows), size=steps).tolist() if rows else ()):
-            network._learn(rows[example], labels[example], rate=0.02 * (1 - step / steps))
+        output, bias = 0.1 * random.standard_normal(len(filters), np.float32), np.zeros(len(filters), np.float32)
+        by_part = filters.reshape(len(filters), max(_WIDTHS), _PARTS, _DIMENSIONS)
+        general, special = slice(0, -_LOTS, _FILTERS_PER_WIDTH), slice(-_LOTS, None)
+        by_part[general, :, :-1, 0] = by_part[special, :, :-1, 0] = 0.7
+        by_part[special, 0, -1], bias[special] = _LOT_HURDLE * _LOT_DIRECTIONS, -_LOT_HURDLE
+        output[general] = output[special] = 0.5
+        network = cls(buckets, embeddings, filters * _REACH, bias, output, np.float32([-3]))
+        for step, example in enumerate(random.integers(len(texts), size=steps).tolist() if texts else ()):
+            network._learn(network._rows(texts[example]), labels[example], rate=0.02 * (1 - step / steps))
         # A fresh copy leaves the large table of rows behind; each worker rebuilds it.
         return replace(network)
 
@@ -101,8 +116,9 @@ class ToxicityNetwork:
 
     def _rows(self, buckets: np.ndarray) -> np.ndarray:
         """Embedding rows, padded so that a window starts at every word, and one even in an empty text."""
-        rows = np.zeros((max(len(buckets), 1) + max(_WIDTHS) - 1, len(_STEM_BYTES)), np.int32)
-        rows[: len(buckets)] = self._row_of_bucket.take(buckets)
+        rows = np.zeros((max(len(buckets), 1) + max(_WIDTHS) - 1, _PARTS), np.int32)
+        rows[: len(buckets), :-1] = self._row_of_bucket.take(buckets)
+        rows[: len(buckets), -1] = len(self.buckets) + 1 + buckets[:, 0] % _LOTS
         return rows
 
     def _pool(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -126,7 +142,7 @@ class ToxicityNetwork:
         windows = self.embeddings[read].reshape(self.filters.shape)
         # Embeddings learn slowly, or rare words would memorise the texts that they occur in.
         np.subtract.at(self.embeddings, read, 0.1 * (through * self.filters).reshape(*read.shape, _DIMENSIONS))
-        self.embeddings[0] = 0
+        self.embeddings[0], self.embeddings[-_LOTS:] = 0, _LOT_DIRECTIONS
         self.filters[:] -= through * windows * _REACH
         self.filter_bias[:] -= through[:, 0]
         self.output[:] -= step * strongest

@@ -3,6 +3,8 @@
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from fleetsift.llm import queries, toxicity
@@ -49,6 +51,21 @@ def test_odd_rows_and_one_insult_at_the_end_of_a_book(spark, tmp_path):
     assert rows_of(queries.toxicity_scores(spark, forged)) == rows_of(scored)
 
 
+def test_several_insults_far_apart_weigh_more_than_one_however_often_it_is_repeated():
+    insults = [f"zork{letter}" for letter in "abcdefghijkl"]
+
+    def text(number, words):
+        return " ".join(f"{prose((number, place), 8)} {word}" for place, word in enumerate([*words, ""]))
+
+    labels = np.arange(600) % 4 == 0
+    counts = np.where(labels, 4, np.arange(600) % 10 == 1)
+    texts = [text(number, random.Random(number).sample(insults, count)) for number, count in enumerate(counts.tolist())]
+    network = toxicity.ToxicityNetwork.fit(toxicity.word_buckets(pa.array(texts)), labels, steps=6000)
+    probes = [text("several", insults[:6]), *(text("one", [insult] * 6) for insult in insults)]
+    several, *single = map(network.logit, toxicity.word_buckets(pa.array(probes)))
+    assert several > 0 > max(single)
+
+
 def test_each_language_gets_the_threshold_that_separates_its_labels(spark):
     typical = {"harsh": (1.0, 4.0), "mild": (-6.0, -3.0)}
     rows = [

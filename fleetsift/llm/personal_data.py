@@ -22,6 +22,8 @@ KINDS = ("email", "ip", "card", "phone")
 
 # (kind, start, end) in code points, the end exclusive.
 Span = tuple[str, int, int]
+# A span, and whether it is verified.
+Finding = tuple[str, int, int, bool]
 
 # The shape of each kind. An address is matched from its `@` outwards, which takes linear time on any text.
 _MAILBOX_CHARACTERS = string.ascii_letters + string.digits + "._%+-"
@@ -159,15 +161,47 @@ def find_personal_data(documents: DataFrame, tagger: Tagger | None) -> DataFrame
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = load()
         for batch in by_text_bytes(batches, _BATCH_BYTES):
-            texts = batch["text"].to_pylist()
-            tagged = model.tag(texts) if model else [[] for _ in texts]
-            yield pa.record_batch([batch["doc_id"], list(map(_reconcile, texts, tagged))], schema=_RESULT_FIELDS)
+            spans = _spans_of(batch["text"].to_pylist(), model)
+            yield pa.record_batch([batch["doc_id"], spans], schema=_RESULT_FIELDS)
 
     rows = documents.select(F.col("doc_id").cast("long"), readable_text().alias("text"))
     return rows.mapInArrow(find, from_arrow_schema(_RESULT_FIELDS))
 
 
-def _reconcile(text: str, tagged: Sequence[tuple[int, int, int]]) -> list[tuple[str, int, int, bool]]:
+def mask_personal_data(documents: DataFrame, tagger: Tagger | None) -> DataFrame:
+    """The documents with each span of `find_personal_data` replaced by its kind, as in `[EMAIL]`.
+
+    Spans that overlap get one mask, of the one that starts first. A null text and all other columns stay as they are.
+    """
+    load = ship(documents.sparkSession, tagger)
+
+    @F.arrow_udf("string")
+    def mask(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        model = load()
+        for batch in batches:
+            masked = []
+            for part in by_text_bytes([pa.record_batch({"text": batch})], _BATCH_BYTES):
+                texts = part["text"].to_pylist()
+                masked += map(_masked, texts, _spans_of(texts, model))
+            yield pa.array(masked, pa.string())
+
+    return documents.withColumn("text", F.when(F.col("text").isNotNull(), mask(readable_text())))
+
+
+def _masked(text: str, spans: Sequence[Finding]) -> str:
+    pieces, done = [], 0
+    for kind, start, end, _ in sorted(spans, key=lambda span: span[1]):
+        if start >= done:
+            pieces += [text[done:start], f"[{kind.upper()}]"]
+        done = max(done, end)
+    return "".join([*pieces, text[done:]])
+
+
+def _spans_of(texts: Sequence[str], tagger: Tagger | None) -> list[list[Finding]]:
+    return list(map(_reconcile, texts, tagger.tag(texts) if tagger else [[] for _ in texts]))
+
+
+def _reconcile(text: str, tagged: Sequence[tuple[int, int, int]]) -> list[Finding]:
     spans = [(kind, start, end, True) for kind, start, end in shaped_spans(text) if is_valid(kind, text[start:end])]
     taken = bytearray(len(text))
     for _, start, end, _ in spans:

@@ -14,9 +14,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from fleetsift.llm import queries
-from fleetsift.llm.personal_data import KINDS, find_personal_data, is_valid, shaped_spans, train_tagger
+from fleetsift.llm.personal_data import KINDS, find_personal_data, is_valid, mask_personal_data, shaped_spans, train_tagger
 from fleetsift.llm.tagger import PADDING, Tagger
-from tests.llm.corpus import LONG_TEXT, ODD_DOCUMENTS, documents_of, prose, table, write_tables
+from tests.llm.corpus import LONG_TEXT, ODD_DOCUMENTS, documents_of, own_rows, prose, table, write_tables
 
 
 def plain_spans(text):
@@ -98,6 +98,16 @@ def test_the_tagger_adds_to_the_patterns_and_leaves_clean_texts_alone(spark, tag
     assert [found[number] for number in range(len(texts))] == expected + [[]] * len(clean)
 
 
+def test_masking_replaces_every_span_and_nothing_else(spark, tagger):
+    masked = {
+        "\U0001f600 a@b.example and 10.0.0.1@a.example ly": "\U0001f600 [EMAIL] and [EMAIL] ly",
+        "the ing (212) 555-0187 ander ly": "the ing [PHONE] ander ly",
+    }
+    result = mask_personal_data(table(spark, ODD_DOCUMENTS + documents_of(masked)), tagger)
+    assert own_rows(result) == Counter(ODD_DOCUMENTS + documents_of(masked.values()))
+    assert not own_rows(mask_personal_data(table(spark, []), None))
+
+
 def test_odd_rows(spark, tmp_path):
     rows = ODD_DOCUMENTS + documents_of(
         [f"{LONG_TEXT} \U0001f600 a@b.example", "+1 212 555 0187, 10.0.0.1@a.example 1.2.3.400"]

@@ -1,7 +1,8 @@
 """Finding email addresses, IP addresses, card numbers and phone numbers.
 
-Strict patterns with checksums find the certain cases. A character-level tagger (see `tagger`) reads every text as
-well and adds what they miss: mistyped card numbers, phone numbers without a country code, spelled-out addresses.
+Strict patterns with checksums find the certain cases. A character-level tagger (see `tagger`) adds what they miss:
+mistyped card numbers, phone numbers without a country code, spelled-out addresses. Whatever the patterns find, it
+reads the whole of every text that could hold a plausible span.
 """
 
 import re
@@ -10,6 +11,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -41,6 +43,8 @@ _PLAUSIBLE = {
     "card": re.compile(r"^(?:[0-9]\D?){13,19}$"),
     "phone": re.compile(r"^(?:\D{0,2}[0-9]){9,15}$"),
 }
+# What every plausible span contains: an at sign, a spelled-out one, four groups of digits, or nine digits close by.
+_PLAUSIBLE_PART = r"@|[\[(]at[\])]|[0-9](?:[^0-9]{1,3}[0-9]{1,3}){3}|[0-9](?:[^0-9]{0,2}[0-9]){8}"
 
 # Other ways to write a labelled span, and formats of harmless numbers. Training mixes both into its windows.
 _RESPELLINGS: dict[str, Callable[[str], str]] = {
@@ -161,7 +165,7 @@ def find_personal_data(documents: DataFrame, tagger: Tagger | None) -> DataFrame
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = load()
         for batch in by_text_bytes(batches, _BATCH_BYTES):
-            spans = _spans_of(batch["text"].to_pylist(), model)
+            spans = _spans_of(batch["text"], model)
             yield pa.record_batch([batch["doc_id"], spans], schema=_RESULT_FIELDS)
 
     rows = documents.select(F.col("doc_id").cast("long"), readable_text().alias("text"))
@@ -181,8 +185,8 @@ def mask_personal_data(documents: DataFrame, tagger: Tagger | None) -> DataFrame
         for batch in batches:
             masked = []
             for part in by_text_bytes([pa.record_batch({"text": batch})], _BATCH_BYTES):
-                texts = part["text"].to_pylist()
-                masked += map(_masked, texts, _spans_of(texts, model))
+                spans = _spans_of(part["text"], model)
+                masked += map(_masked, part["text"].to_pylist(), spans)
             yield pa.array(masked, pa.string())
 
     return documents.withColumn("text", F.when(F.col("text").isNotNull(), mask(readable_text())))
@@ -197,8 +201,12 @@ def _masked(text: str, spans: Sequence[Finding]) -> str:
     return "".join([*pieces, text[done:]])
 
 
-def _spans_of(texts: Sequence[str], tagger: Tagger | None) -> list[list[Finding]]:
-    return list(map(_reconcile, texts, tagger.tag(texts) if tagger else [[] for _ in texts]))
+def _spans_of(column: pa.Array, tagger: Tagger | None) -> list[list[Finding]]:
+    texts = column.to_pylist()
+    # In any other row, `_reconcile` would refuse whatever the tagger proposed.
+    rows = pc.indices_nonzero(pc.match_substring_regex(column, _PLAUSIBLE_PART)).to_pylist()
+    tagged = dict(zip(rows, tagger.tag([texts[row] for row in rows]))) if tagger and rows else {}
+    return [_reconcile(text, tagged.get(row, ())) for row, text in enumerate(texts)]
 
 
 def _reconcile(text: str, tagged: Sequence[tuple[int, int, int]]) -> list[Finding]:

@@ -6,14 +6,16 @@ import random
 import re
 from collections import Counter
 from dataclasses import replace
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from fleetsift.llm import queries
+from fleetsift.llm import personal_data, queries
 from fleetsift.llm.personal_data import KINDS, find_personal_data, is_valid, mask_personal_data, shaped_spans, train_tagger
 from fleetsift.llm.tagger import PADDING, Tagger
 from tests.llm.corpus import LONG_TEXT, ODD_DOCUMENTS, documents_of, own_rows, prose, table, write_tables
@@ -98,6 +100,37 @@ def test_the_tagger_adds_to_the_patterns_and_leaves_clean_texts_alone(spark, tag
     assert [found[number] for number in range(len(texts))] == expected + [[]] * len(clean)
 
 
+def test_the_tagger_is_spared_texts_that_cannot_hold_a_plausible_span(spark):
+    def tag(texts):
+        assert texts == ["call 212 555 0187"]
+        return [[(KINDS.index("phone") + 1, 5, 17)]]
+
+    texts = ["call 212 555 0187", None, "", "meet at noon", "version 2.0.1 was out on 2024-05-17", prose(1, 200)]
+    found = find_personal_data(table(spark, documents_of(texts)), SimpleNamespace(tag=tag)).collect()
+    assert [row.spans for row in sorted(found)] == [[("phone", 5, 17, False)], [], [], [], [], []]
+
+
+@pytest.mark.parametrize("kind", KINDS)
+@settings(database=None, deadline=None, max_examples=200)
+@given(st.data())
+def test_no_plausible_span_is_kept_from_the_tagger(kind, data):
+    text = data.draw(st.from_regex(personal_data._PLAUSIBLE[kind]))
+    proposed = [(KINDS.index(kind) + 1, 0, len(text))]
+    found = personal_data._spans_of(pa.array([text]), SimpleNamespace(tag=lambda texts: [proposed]))
+    assert found == [personal_data._reconcile(text, proposed)]
+
+
+def test_the_spans_are_those_of_tagging_every_text(spark, tagger):
+    secrets = ["(212) 555-0187", "212\n555–0187", "thing.4 (at) mail2.example.com", "10[.]0[.]0[.]1", "@"]
+    rows = ODD_DOCUMENTS + documents_of(f"the ing {secret} ander ly" for secret in secrets)
+    rows += [(doc_id, planted(seed, 70)[0], None, None) for seed in range(8) for doc_id in (None, 9007, 9007)]
+    texts = [row[1] or "" for row in rows]
+    expected = map(tuple, map(personal_data._reconcile, texts, tagger.tag(texts)))
+    found = find_personal_data(table(spark, rows), tagger).collect()
+    assert Counter((row.doc_id, tuple(row.spans)) for row in found) == Counter(zip((row[0] for row in rows), expected))
+    assert any(not span.verified for row in found for span in row.spans)
+
+
 def test_masking_replaces_every_span_and_nothing_else(spark, tagger):
     masked = {
         "\U0001f600 a@b.example and 10.0.0.1@a.example ly": "\U0001f600 [EMAIL] and [EMAIL] ly",
